@@ -113,7 +113,7 @@ def _lookback(models: DataFrame) -> int:
 
 
 def _fitted(models: DataFrame) -> DataFrame:
-    return models.where(F.col("n_samples") > 0)
+    return models.where(F.col("status") == "ok")
 
 
 def _with_anchor(rows: DataFrame, lookback: int) -> DataFrame:

@@ -80,8 +80,9 @@ def model_scores(predictions: DataFrame) -> DataFrame:
 def with_failed_models(scores: DataFrame, tickers: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """One row for each of ``tickers`` and ``models``; those without scores get :data:`FAILED_SCORES`."""
     expected = tickers.withColumn("model_name", F.explode(F.lit(list(models))))
+    has_failed = F.isnull("n_predictions")
     return expected.join(scores, list(MODEL_KEY), "left").withColumns(
-        {name: F.coalesce(name, F.lit(value)) for name, value in FAILED_SCORES.items()}
+        {name: F.when(has_failed, value).otherwise(F.col(name)) for name, value in FAILED_SCORES.items()}
     )
 
 
