@@ -2,16 +2,16 @@
 
 A series has one row per date, so its length is bounded by the calendar however large the table grows.
 Time is counted in rows, not in calendar days. Everything here uses the same partitioning and order, so
-any number of these expressions costs one shuffle and one sort.
+any number of these expressions costs one shuffle and one sort. A ``value`` is a column name or other SQL.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerframe.schemas import MODEL_KEY
 
+_TICKER_DAYS = "PARTITION BY ticker ORDER BY trade_date"
+
 
 def ticker_days() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -38,25 +38,36 @@ def entire(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def previous(value: Column | str, rows_back: int = 1) -> Column:
+def previous(value: str, rows_back: int = 1) -> Column:
     """The ticker's value some rows earlier."""
-    return F.lag(value, rows_back).over(ticker_days())
-
+    return F.expr(f"lag({value}, {rows_back}) OVER ({_TICKER_DAYS})")
 
-def trailing(aggregate: Callable[[Column | str], Column], value: Column | str, rows: int) -> Column:
-    """An aggregate of the last ``rows`` values, the current one included; null unless all are known."""
-    frame = ticker_days().rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
+def previous_known(value: str) -> Column:
+    """The ticker's nearest non-null value before the current row."""
+    return F.expr(f"lag({value}) IGNORE NULLS OVER ({_TICKER_DAYS})")
 
-def last_known(column: str) -> Column:
-    """The nearest non-null value at or before the current row."""
-    return F.last(column, ignorenulls=True).over(so_far(ticker_days()))
 
-
-def next_known(column: str) -> Column:
-    """The nearest non-null value after the current row.
+def next_known(value: str) -> Column:
+    """The ticker's nearest non-null value after the current row.
 
     ``first`` over a frame that runs to the end of the series would rescan that frame for every row.
     """
-    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(ticker_days())
+    return F.expr(f"lead({value}) IGNORE NULLS OVER ({_TICKER_DAYS})")
+
+
+def trailing_mean(value: str, rows: int) -> Column:
+    """The mean of the last ``rows`` values, the current one included; null unless all are known."""
+    return _trailing("sum", value, rows) / rows
+
+
+def trailing_deviation(value: str, rows: int) -> Column:
+    """The sample standard deviation of the last ``rows`` values; null unless all are known."""
+    return _trailing("stddev_samp", value, rows)
+
+
+def _trailing(aggregate: str, value: str, rows: int) -> Column:
+    """Unknown values enter as NaN and spoil the result, which is twice as fast as counting the known ones."""
+    result = f"{aggregate}(coalesce({value}, double('NaN'))) OVER ({_TICKER_DAYS} ROWS {rows - 1} PRECEDING)"
+    is_full = f"lag({value}, {rows - 1}) OVER ({_TICKER_DAYS}) IS NOT NULL"
+    return F.expr(f"if({is_full}, nanvl({result}, NULL), NULL)")

@@ -4,59 +4,69 @@ Each column is filled on its own, and by default all but the key. Known values s
 and no value crosses tickers. Only :func:`forward_fill` is free of hindsight: the others use later days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tickerframe.functions.windows import last_known, next_known, ticker_days
+from tickerframe.functions.windows import next_known, previous_known, ticker_days
 from tickerframe.schemas import BAR_KEY
 
 
 def forward_fill(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Give each null the nearest earlier value."""
-    return panel.withColumns({name: last_known(name) for name in _chosen(panel, columns)})
+    return panel.withColumns({name: _carried(name, previous_known) for name in _chosen(panel, columns)})
 
 
 def backward_fill(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Give each null the nearest later value."""
-    return panel.withColumns({name: F.coalesce(name, next_known(name)) for name in _chosen(panel, columns)})
+    return panel.withColumns({name: _carried(name, next_known) for name in _chosen(panel, columns)})
 
 
-def interpolate_linear(
-    panel: DataFrame, columns: Sequence[str] | None = None, fill_leading: bool = False
-) -> DataFrame:
+def interpolate_linear(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill numeric gaps along the straight line between the known neighbours, by row position.
 
-    Gaps at the end take the last value. Gaps at the start stay null, or with ``fill_leading`` take the
-    first value.
+    Gaps at the end take the last value, and gaps at the start stay null.
     """
-    numbers = _numeric(panel, _chosen(panel, columns))
-    row = F.col("_row")
-    points, neighbours, filled = {}, {}, {}
-    for name in numbers:
-        value, start, end = F.col(name), F.col(f"_start_{name}"), F.col(f"_end_{name}")
-        points[f"_point_{name}"] = F.when(value.isNotNull(), F.struct(row.alias("x"), value.alias("y")))
-        neighbours[f"_start_{name}"] = last_known(f"_point_{name}")
-        neighbours[f"_end_{name}"] = next_known(f"_point_{name}")
-        on_line = start.y + (end.y - start.y) * (row - start.x) / (end.x - start.x)
-        filled[name] = F.coalesce(value, on_line, start.y, *([end.y] if fill_leading else []))
+    return _interpolate(panel, _numeric(panel, _chosen(panel, columns)), fill_leading=False, others={})
+
+
+def fill_gaps(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Leave no fillable gap: interpolate numbers, then carry values forward, then backward."""
+    chosen = _chosen(panel, columns)
+    numbers = _numeric(panel, chosen)
+    others = {name: _carried(name, previous_known, next_known) for name in chosen if name not in numbers}
+    return _interpolate(panel, numbers, fill_leading=True, others=others)
+
+
+def _carried(name: str, *sources: Callable[[str], Column]) -> Column:
+    return F.coalesce(_quoted(name), *[source(_quoted(name)) for source in sources])
+
+
+def _interpolate(
+    panel: DataFrame, numbers: Sequence[str], fill_leading: bool, others: Mapping[str, Column]
+) -> DataFrame:
+    """Interpolate ``numbers``, and replace the ``others`` in the same pass over each series."""
+    ends, filled = {}, {}
+    for place, name in enumerate(numbers):
+        value = _quoted(name)
+        known_row = f"if({value} IS NULL, NULL, _row)"
+        x0, y0, x1, y1 = (f"_{end}_{place}" for end in ("x0", "y0", "x1", "y1"))
+        ends |= {x0: previous_known(known_row), y0: previous_known(value)}
+        ends |= {x1: next_known(known_row), y1: next_known(value)}
+        on_line = f"{y0} + ({y1} - {y0}) * (_row - {x0}) / ({x1} - {x0})"
+        filled[name] = F.expr(f"coalesce({value}, {on_line}, {y0}, {y1 if fill_leading else 'NULL'})")
     return (
         panel.withColumn("_row", F.row_number().over(ticker_days()))
-        .withColumns(points)
-        .withColumns(neighbours)
+        .withColumns({**ends, **others})
         .withColumns(filled)
-        .select(*panel.columns)
+        .drop("_row", *ends)
     )
 
 
-def fill_gaps(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Leave no fillable gap: interpolate numbers, and carry other values forward, then backward."""
-    chosen = _chosen(panel, columns)
-    numbers = _numeric(panel, chosen)
-    carried = {name: F.coalesce(last_known(name), next_known(name)) for name in chosen if name not in numbers}
-    return interpolate_linear(panel.withColumns(carried), numbers, fill_leading=True)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _chosen(panel: DataFrame, columns: Sequence[str] | None) -> Sequence[str]:

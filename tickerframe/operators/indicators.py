@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.functions.windows import previous, trailing
+from tickerframe.functions.windows import previous, trailing_deviation, trailing_mean
 from tickerframe.operators.cleaning import recent_years
 from tickerframe.operators.gaps import fill_gaps
+from tickerframe.schemas import INDICATORS
 
 
 def with_daily_return(panel: DataFrame) -> DataFrame:
@@ -21,12 +22,12 @@ def with_daily_return(panel: DataFrame) -> DataFrame:
 
 def with_moving_averages(panel: DataFrame, windows: Sequence[int] = (7, 30)) -> DataFrame:
     """Add ``ma_<n>``, the mean of the last n closes, for each window length."""
-    return panel.withColumns({f"ma_{rows}": trailing(F.avg, "close_price", rows) for rows in windows})
+    return panel.withColumns({f"ma_{rows}": trailing_mean("close_price", rows) for rows in windows})
 
 
 def with_volatility(returns: DataFrame, window: int = 30) -> DataFrame:
     """Add ``volatility_<window>``: the sample standard deviation of ``daily_return``, not annualised."""
-    return returns.withColumn(f"volatility_{window}", trailing(F.stddev_samp, "daily_return", window))
+    return returns.withColumn(f"volatility_{window}", trailing_deviation("daily_return", window))
 
 
 def with_rsi(panel: DataFrame, window: int = 14) -> DataFrame:
@@ -34,42 +35,46 @@ def with_rsi(panel: DataFrame, window: int = 14) -> DataFrame:
 
     An unknown change counts as 0, so they start at row ``window``. ``rsi`` is null if nothing moved.
     """
-    gain, loss = _mean_gain_and_loss(window)
     return (
         panel.withColumn("_change", _close_change())
-        .withColumns({"avg_gain": gain, "avg_loss": loss})
-        .withColumn("rsi", _strength_index("avg_gain", "avg_loss"))
+        .withColumns(_mean_gain_and_loss(window))
+        .withColumn("rsi", _strength_index())
         .drop("_change")
     )
 
 
 def with_bollinger_bands(panel: DataFrame, window: int = 20, deviations: float = 2.0) -> DataFrame:
     """Add ``bb_upper`` and ``bb_lower`` around the mean close, and their distance ``bb_width``."""
-    middle, reach = F.col("_middle"), deviations * F.col("_deviation")
-    moments = {
-        "_middle": trailing(F.avg, "close_price", window),
-        "_deviation": trailing(F.stddev_samp, "close_price", window),
-    }
-    bands = {"bb_upper": middle + reach, "bb_lower": middle - reach, "bb_width": 2 * reach}
-    return panel.withColumns(moments).withColumns(bands).drop(*moments)
+    middle, reach = F.col("_middle"), F.col("bb_width") / 2
+    moments = {"_middle": trailing_mean("close_price", window), "bb_width": _band_width(window, deviations)}
+    bands = [(middle + reach).alias("bb_upper"), (middle - reach).alias("bb_lower"), "bb_width"]
+    return panel.withColumns(moments).select(panel["*"], *bands)
 
 
 def with_volume_ratio(panel: DataFrame, window: int = 10) -> DataFrame:
     """Add the mean volume ``volume_ma``, and ``volume_ratio``: the day's volume over that mean."""
-    averaged = panel.withColumn("volume_ma", trailing(F.avg, "volume", window))
-    return averaged.withColumn("volume_ratio", F.try_divide("volume", "volume_ma"))
+    averaged = panel.withColumn("volume_ma", trailing_mean("volume", window))
+    return averaged.withColumn("volume_ratio", _volume_ratio())
 
 
 def with_indicators(panel: DataFrame) -> DataFrame:
-    """Add the eight standard indicators, :data:`tickerframe.schemas.INDICATORS`."""
+    """Add the eight standard :data:`~tickerframe.schemas.INDICATORS`.
+
+    This equals a chain of the operators above, but all trailing windows share one pass over each series.
+    """
+    windows = {
+        "ma_7": trailing_mean("close_price", 7),
+        "ma_30": trailing_mean("close_price", 30),
+        "volatility_30": trailing_deviation("daily_return", 30),
+        "bb_width": _band_width(20, 2.0),
+        "volume_ma": trailing_mean("volume", 10),
+        **_mean_gain_and_loss(14),
+    }
     return (
-        panel.transform(with_daily_return)
-        .transform(with_moving_averages)
-        .transform(with_volatility)
-        .transform(with_rsi)
-        .transform(with_bollinger_bands)
-        .transform(with_volume_ratio)
-        .drop("avg_gain", "avg_loss", "bb_upper", "bb_lower")
+        panel.withColumns({"daily_return": _daily_return(), "_change": _close_change()})
+        .withColumns(windows)
+        .withColumns({"rsi": _strength_index(), "volume_ratio": _volume_ratio()})
+        .select(panel["*"], *INDICATORS)
     )
 
 
@@ -89,10 +94,20 @@ def _close_change() -> Column:
     return F.col("close_price") - previous("close_price")
 
 
-def _mean_gain_and_loss(window: int) -> tuple[Column, Column]:
-    change, zero = F.col("_change"), F.lit(0.0)
-    return trailing(F.avg, F.greatest(zero, change), window), trailing(F.avg, F.greatest(zero, -change), window)
+def _mean_gain_and_loss(window: int) -> dict[str, Column]:
+    return {
+        "avg_gain": trailing_mean("greatest(0D, _change)", window),
+        "avg_loss": trailing_mean("greatest(0D, -_change)", window),
+    }
+
+
+def _strength_index() -> Column:
+    return F.expr("100 * try_divide(avg_gain, avg_gain + avg_loss)")
+
+
+def _band_width(window: int, deviations: float) -> Column:
+    return 2 * deviations * trailing_deviation("close_price", window)
 
 
-def _strength_index(gain: str, loss: str) -> Column:
-    return 100 * F.try_divide(gain, F.col(gain) + F.col(loss))
+def _volume_ratio() -> Column:
+    return F.try_divide("volume", "volume_ma")
