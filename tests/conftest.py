@@ -51,3 +51,18 @@ def data_dir(request):
     if request.param == HAND_MADE:
         return request.getfixturevalue("odd_dir")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture
+def spark_settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -108,6 +108,16 @@ def test_likelihood_fits_report_a_maximum_of_the_exact_likelihood(spark, data_di
             assert brute_force.log_likelihood(changes, random.normal(weights, reach)) <= fit.log_likelihood + 1e-5
 
 
+def test_likelihood_forecasts(spark, data_dir):
+    expected = []
+    for fit in models.arima_likelihood_fit(spark, data_dir).where("status = 'ok'").collect():
+        series = brute_force.known_closes(data_dir)[fit.ticker]
+        test = range(series.n_train, len(series.closes))
+        path = brute_force.autoregression_forecast(series.train, fit[3:8], len(test))
+        expected += [(fit.ticker, k + 1, series.dates[t], series.closes[t], path[k]) for k, t in enumerate(test)]
+    assert_same_rows(models.arima_likelihood_forecasts(spark, data_dir), expected, rel=1e-6)
+
+
 def test_the_likelihood_of_a_perfectly_regular_series_has_no_maximum(spark):
     regular = {
         "flat": [5.0] * 40,

@@ -45,8 +45,13 @@ def with_training_error(models: DataFrame, split: DataFrame) -> DataFrame:
     """Add ``train_mae``, each model's mean absolute error on the samples that it was fitted to."""
     samples = lag_samples(split, _lookback(models)).where(in_training())
     fitted = _with_prediction(models.join(samples, "ticker", "left"))
-    errors = fitted.groupBy("ticker").agg(*[F.first(name).alias(name) for name in models.columns[1:]], mae())
-    return errors.toDF(*models.columns, "train_mae")
+    estimates = [F.first(name).alias(name) for name in models.drop("ticker", "status").columns]
+    return fitted.groupBy("ticker", "status").agg(*estimates, mae().alias("train_mae"))
+
+
+def linear_summaries(models: DataFrame) -> DataFrame:
+    """Each model's status, number of samples and features, and its :func:`with_training_error`."""
+    return models.select("ticker", "status", "n_samples", F.lit(_lookback(models)).alias("n_features"), "train_mae")
 
 
 def predict_linear(models: DataFrame, split: DataFrame) -> DataFrame:

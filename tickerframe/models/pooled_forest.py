@@ -20,7 +20,10 @@ _STATISTICS_MEGABYTES = 512
 def fit_pooled_forest(
     samples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, max_bins: int = 64
 ) -> PipelineModel:
-    """Train on the training rows of ``samples``. Splits are sought at ``max_bins`` quantiles per feature."""
+    """Train on the training rows of ``samples``. Splits are sought at ``max_bins`` quantiles per feature.
+
+    Prices that fall into one bin cannot be told apart, so more bins buy accuracy, at the cost of time.
+    """
     assembler = VectorAssembler(inputCols=available_features(samples), outputCol="features")
     forest = RandomForestRegressor(
         labelCol="next_close",

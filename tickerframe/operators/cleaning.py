@@ -43,12 +43,16 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
     return rows.select("ticker").distinct()
 
 
-def select_ticker(rows: DataFrame, ticker: str) -> DataFrame:
-    """One ticker's rows. If there are none, fail with an error that lists the available tickers."""
-    selected = rows.where(F.col("ticker") == ticker)
-    if selected.isEmpty():
+def require_ticker(rows: DataFrame, ticker: str) -> None:
+    """Fail with an error that lists the available tickers, unless ``ticker`` is one of them."""
+    if rows.where(F.col("ticker") == ticker).isEmpty():
         raise UnknownTickerError(ticker, distinct_tickers(rows))
-    return selected
+
+
+def select_ticker(rows: DataFrame, ticker: str) -> DataFrame:
+    """The rows of one ticker, which must have some."""
+    require_ticker(rows, ticker)
+    return rows.where(F.col("ticker") == ticker)
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

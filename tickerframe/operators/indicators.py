@@ -45,10 +45,10 @@ def with_rsi(panel: DataFrame, window: int = 14) -> DataFrame:
 
 def with_bollinger_bands(panel: DataFrame, window: int = 20, deviations: float = 2.0) -> DataFrame:
     """Add ``bb_upper`` and ``bb_lower`` around the mean close, and their distance ``bb_width``."""
-    middle, reach = F.col("_middle"), F.col("bb_width") / 2
-    moments = {"_middle": trailing_mean("close_price", window), "bb_width": _band_width(window, deviations)}
-    bands = [(middle + reach).alias("bb_upper"), (middle - reach).alias("bb_lower"), "bb_width"]
-    return panel.withColumns(moments).select(panel["*"], *bands)
+    middle, width = F.col("_middle"), F.col("_width")
+    moments = {"_middle": trailing_mean("close_price", window), "_width": _band_width(window, deviations)}
+    bands = {"bb_upper": middle + width / 2, "bb_lower": middle - width / 2, "bb_width": width}
+    return panel.withColumns(moments).withColumns(bands).drop(*moments)
 
 
 def with_volume_ratio(panel: DataFrame, window: int = 10) -> DataFrame:
@@ -62,6 +62,7 @@ def with_indicators(panel: DataFrame) -> DataFrame:
 
     This equals a chain of the operators above, but all trailing windows share one pass over each series.
     """
+    panel = panel.drop(*INDICATORS)
     windows = {
         "ma_7": trailing_mean("close_price", 7),
         "ma_30": trailing_mean("close_price", 30),

@@ -1,6 +1,6 @@
 """Statistics of daily returns, and the tickers and months that lead in them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +53,18 @@ def monthly_statistics(returns: DataFrame) -> DataFrame:
 
 def highest_mean_return(returns: DataFrame) -> DataFrame:
     """The ticker with the highest mean daily return; of tied ones the smallest."""
-    return _leader(mean_returns(returns).select("ticker", "mean_return"), "mean_return")
+    return leader(materialize(mean_returns(returns)), ["ticker"], "mean_return")
 
 
 def most_volatile_month(returns: DataFrame) -> DataFrame:
     """The ticker and month whose returns vary most; of tied ones the smallest ticker, then the earliest."""
-    return _leader(monthly_statistics(returns).select("ticker", "trade_month", "volatility"), "volatility")
+    return leader(materialize(monthly_statistics(returns)), ["ticker", "trade_month"], "volatility")
+
+
+def leader(candidates: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
+    """The key with the highest ``figure``; of tied ones the smallest. Reads ``candidates`` twice."""
+    highest = candidates.agg(F.max(figure)).scalar()
+    return candidates.where(ties_with(F.col(figure), highest)).select(*key, figure).orderBy(*key).limit(1)
 
 
 def monthly_leaders(returns: DataFrame) -> DataFrame:
@@ -79,11 +85,3 @@ def return_quantiles(returns: DataFrame, quantiles: Mapping[str, float] = RETURN
     monthly = returns.withColumn("trade_month", F.trunc("trade_date", "month"))
     estimates = approximate_quantiles(monthly, "trade_month", "daily_return", quantiles, "n_returns")
     return estimates.withColumn("trade_month", month_of("trade_month"))
-
-
-def _leader(candidates: DataFrame, figure: str) -> DataFrame:
-    """The row with the highest ``figure``; the order of the other columns settles ties."""
-    candidates = materialize(drop_nulls_in(candidates, [figure]))
-    highest = candidates.agg(F.max(figure)).scalar()
-    tied = candidates.where(ties_with(F.col(figure), highest))
-    return tied.orderBy(*candidates.drop(figure).columns).limit(1)

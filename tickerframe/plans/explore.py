@@ -10,11 +10,16 @@ from tickerframe.operators.cleaning import recent_years, union_by_name
 from tickerframe.operators.gaps import fill_gaps
 from tickerframe.operators.indicators import with_daily_return, with_moving_averages, with_volatility
 from tickerframe.operators.ordering import head_per_ticker, head_rows
-from tickerframe.operators.rankings import highest_mean_return, most_volatile_month
+from tickerframe.operators.rankings import leader, monthly_statistics
 from tickerframe.plans.ingest import panel_from_files
-from tickerframe.schemas import BAR_KEY
 from tickerframe.session import materialize
-from tickerframe.sources.price_files import audit_files, missing_values, skipped_files
+from tickerframe.sources.price_files import (
+    STANDARD_LAYOUT,
+    FileLayout,
+    audit_files,
+    missing_values,
+    skipped_files,
+)
 
 
 @dataclass(frozen=True)
@@ -28,17 +33,21 @@ class Exploration:
     findings: DataFrame
 
 
-def explore(files: DataFrame, as_of: datetime.date, years: int | None = 10) -> Exploration:
+def explore(
+    files: DataFrame, as_of: datetime.date, years: int | None = 10, layout: FileLayout = STANDARD_LAYOUT
+) -> Exploration:
     """Count and fill the files' gaps, keep the recent years, and add returns, mean closes and volatility.
 
     ``findings`` names the ticker with the 'highest_mean_return' and the 'most_volatile_month'.
     """
-    kept = recent_years(fill_gaps(panel_from_files(files)), as_of, years)
+    kept = recent_years(fill_gaps(panel_from_files(files, layout)), as_of, years)
     panel = with_volatility(with_moving_averages(with_daily_return(kept)))
-    returns = materialize(panel.select(*BAR_KEY, "daily_return"))
+    months = materialize(monthly_statistics(panel))
+    overall_mean = F.try_divide(F.sum(F.col("mean_return") * F.col("n_returns")), F.sum("n_returns"))
+    tickers = months.groupBy("ticker").agg(overall_mean.alias("mean_return"))
     findings = union_by_name(
-        _finding("highest_mean_return", highest_mean_return(returns), "mean_return"),
-        _finding("most_volatile_month", most_volatile_month(returns), "volatility"),
+        _finding("highest_mean_return", tickers, ["ticker"], "mean_return"),
+        _finding("most_volatile_month", months, ["ticker", "trade_month"], "volatility"),
     )
     return Exploration(
         skipped_files=skipped_files(audit_files(files)),
@@ -49,5 +58,5 @@ def explore(files: DataFrame, as_of: datetime.date, years: int | None = 10) -> E
     )
 
 
-def _finding(name: str, leader: DataFrame, figure: str) -> DataFrame:
-    return leader.withColumnRenamed(figure, "figure").withColumn("finding", F.lit(name))
+def _finding(name: str, candidates: DataFrame, key: list[str], figure: str) -> DataFrame:
+    return leader(candidates, key, figure).select(F.lit(name).alias("finding"), *key, F.col(figure).alias("figure"))

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from tickerframe.errors import NoPriceFilesError
 from tickerframe.operators.indicators import technical_features
-from tickerframe.operators.versions import price_panel
+from tickerframe.operators.versions import latest_versions
+from tickerframe.parallelism import spread_scan
+from tickerframe.schemas import BAR_KEY
 from tickerframe.sources.price_files import (
     SKIP_REASONS,
+    STANDARD_LAYOUT,
+    FileLayout,
     audit_files,
     date_problems,
     parse_prices,
@@ -32,8 +36,9 @@ def screen_files(files: DataFrame, output: str) -> DataFrame:
     audit = audit_files(files).select("file_path", "ticker", "status").observe(statuses, *counts)
     skipped = store(skipped_files(audit), f"{output}/skipped_files")
 
-    tally = ", ".join(f"{statuses.get[reason]} {reason}" for reason in SKIP_REASONS if statuses.get[reason])
-    if not statuses.get["ok"]:
+    n_files = statuses.get
+    tally = ", ".join(f"{n_files[reason]} {reason}" for reason in SKIP_REASONS if n_files[reason])
+    if not n_files["ok"]:
         raise NoPriceFilesError(f"No price file loads: {tally}" if tally else "No file is named <ticker>.txt")
     if tally:
         logger.warning("Skipped price files (%s) are listed in %s/skipped_files", tally, output)
@@ -41,7 +46,7 @@ def screen_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def load_prices(
-    files: DataFrame, output: str, date_format: str | None = None, strict_dates: bool = False
+    files: DataFrame, output: str, layout: FileLayout = STANDARD_LAYOUT, strict_dates: bool = False
 ) -> DataFrame:
     """Stack the records of all files that load into the stored table ``prices``, and return it.
 
@@ -49,20 +54,27 @@ def load_prices(
     """
     screen_files(files, output)
     if strict_dates:
-        date_problems(files, date_format, strict=True)
-    return store(parse_prices(files, date_format), f"{output}/prices")
+        date_problems(files, layout.date_format, strict=True)
+    return store(parse_prices(spread_scan(files), layout), f"{output}/prices")
 
 
-def panel_from_files(files: DataFrame, date_format: str | None = None) -> DataFrame:
+def panel_from_files(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Each file's last record of every date.
 
     A file holds all rows of its ticker. Partitioning the compact file text by ticker before it is parsed
     thus spares every later per-ticker step its shuffle.
     """
-    return price_panel(parse_prices(with_ticker(files).repartition("ticker"), date_format), "record_no")
+    prices = parse_prices(spread_scan(with_ticker(files), by="ticker"), layout)
+    return latest_versions(prices.drop("other_columns"), BAR_KEY, "record_no").drop("record_no")
 
 
-def prepare_features(files: DataFrame, as_of: datetime.date, output: str, years: int | None = 10) -> DataFrame:
+def prepare_features(
+    files: DataFrame,
+    as_of: datetime.date,
+    output: str,
+    years: int | None = 10,
+    layout: FileLayout = STANDARD_LAYOUT,
+) -> DataFrame:
     """Store and return ``features``: the gap-free recent panel of the files, with all indicators."""
     screen_files(files, output)
-    return store(technical_features(panel_from_files(files), as_of, years), f"{output}/features")
+    return store(technical_features(panel_from_files(files, layout), as_of, years), f"{output}/features")

@@ -5,6 +5,8 @@ without changing a price.
 """
 
 import datetime
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,32 @@ from tickerframe.schemas import BAR_COLUMNS, BAR_KEY
 from tickerframe.sources.stored_table import StoredTable, store
 
 
+@dataclass(frozen=True)
+class MaintainedTables:
+    """The stored tables after a delivery."""
+
+    panel: DataFrame
+    features: DataFrame
+
+
+def apply_delivery(
+    history: DataFrame, updates: DataFrame, as_of: datetime.date, output: str, years: int | None = 10
+) -> MaintainedTables:
+    """Merge a delivery into the stored panel, and refresh the stored features.
+
+    The first run builds both tables from the panel ``history``. Later runs should pass the same ``as_of``,
+    because tickers without an update keep the period that they were prepared for.
+    """
+    prices, features = panel_table(history.sparkSession, output), feature_table(history.sparkSession, output)
+    if not prices.exists():
+        start_panel(prices, history)
+    merged = merge_delivery(prices, updates)
+    panel = merged.select(*BAR_COLUMNS)
+    if features.exists():
+        return MaintainedTables(merged, refresh_features(features, panel, updates, as_of, years))
+    return MaintainedTables(merged, features.write(technical_features(panel, as_of, years)))
+
+
 def panel_table(spark: SparkSession, output: str) -> StoredTable:
     """The stored price panel, in which single days are replaced."""
     return StoredTable(spark, f"{output}/panel", BAR_KEY)
@@ -27,16 +55,22 @@ def feature_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/features", ["ticker"])
 
 
+def start_panel(table: StoredTable, panel: DataFrame) -> None:
+    """Store a panel, with room to note for each row which merge last changed it, and how."""
+    unchanged = F.lit(None).cast("string")
+    table.write(panel.select(*BAR_COLUMNS, unchanged.alias("change_kind"), unchanged.alias("merge_id")))
+
+
 def merge_delivery(table: StoredTable, updates: DataFrame) -> DataFrame:
     """Merge a delivery into the stored panel, writing only the delivered days.
 
     Returns the stored result, with what this merge did to each row as ``change_kind``: 'inserted',
     'updated' or 'kept'.
     """
-    changes = changed_bars(table.read(), delivered_bars(updates))
-    table.upsert(changes.select(*BAR_COLUMNS))
-    kinds = changes.select(*BAR_KEY, "change_kind")
-    return table.read().join(kinds, list(BAR_KEY), "left").fillna("kept", "change_kind")
+    merge_id = uuid.uuid4().hex
+    table.upsert(changed_bars(table.read(), delivered_bars(updates)).withColumn("merge_id", F.lit(merge_id)))
+    change_kind = F.when(F.col("merge_id") == merge_id, F.col("change_kind")).otherwise("kept")
+    return table.read().select(*BAR_COLUMNS, change_kind.alias("change_kind"))
 
 
 def refresh_features(

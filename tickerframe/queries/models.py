@@ -7,7 +7,7 @@ from tickerframe.models import arima, forest, linear
 from tickerframe.models.series import unit_root_tests
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import backtest_summary
-from tickerframe.plans.pooled import train_pooled_forest
+from tickerframe.plans import pooled, study
 from tickerframe.queries import inputs
 from tickerframe.schemas import LINEAR
 from tickerframe.session import new_work_folder
@@ -86,6 +86,13 @@ def arima_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("ticker", "step_no", "target_date", "actual", "predicted")
 
 
+def arima_likelihood_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts through each ticker's test period by its maximum-likelihood ARIMA(5,1,0)."""
+    split = inputs.split_closes(spark, data_dir)
+    forecasts = arima.forecast_arima(arima.fit_by_likelihood(split), split)
+    return forecasts.select("ticker", "step_no", "target_date", "actual", "predicted")
+
+
 def arima_111_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(1,1,1) forecasts through each ticker's test period, beside the actual closes and the weights."""
     split = inputs.split_closes(spark, data_dir)
@@ -111,4 +118,14 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one forest trained on all tickers, and predict every ticker's test period with it."""
     split = inputs.split_features(spark, data_dir)
-    return train_pooled_forest(split, new_work_folder(spark, "pooled-forest")).predictions
+    return pooled.train_pooled_forest(split, new_work_folder(spark, "pooled-forest")).predictions
+
+
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's linear model and forest, trained on the same days, with their in-sample errors."""
+    return study.training_summary(store(inputs.split_features(spark, data_dir), new_work_folder(spark, "split")))
+
+
+def forecast_study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score the three models on every ticker of the panel, and backtest each ticker's best."""
+    return study.study_panel(inputs.panel(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "study")).scores

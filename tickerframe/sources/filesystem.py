@@ -1,4 +1,4 @@
-"""Listings on any file system that the Spark session can reach."""
+"""Paths and listings on any file system that the Spark session can reach."""
 
 import re
 from typing import NamedTuple
@@ -19,12 +19,23 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().getPath()
+
+
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
     """The files below ``folder`` that match a glob pattern; none if the folder does not exist."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
-    return [
-        FileEntry(match.getPath().toString(), match.getPath().toUri().toASCIIString(), match.getModificationTime())
-        for match in matches
-        if match.isFile()
-    ]
+    filesystem, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [_entry(match) for match in filesystem.globStatus(glob) or () if match.isFile()]
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _entry(status) -> FileEntry:
+    path = status.getPath()
+    return FileEntry(path.toString(), path.toUri().toASCIIString(), status.getModificationTime())

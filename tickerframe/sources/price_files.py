@@ -6,6 +6,7 @@ shuffle, so :func:`audit_files` and :func:`parse_prices` also work on a stream.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ SKIP_REASONS = ("unreadable", "empty", "no_date", "malformed")
 _PRICE_FILE_NAME = r"\A([^./][^/]*)\.txt\z"
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How a set of files departs from the standard layout.
+
+    ``date_format`` is a Spark pattern such as 'dd.MM.yyyy'. ``other_numbers`` names further numeric columns
+    as ``{header name: column name}``; they are then filled and checked like the prices.
+    """
+
+    date_format: str | None = None
+    other_numbers: Mapping[str, str] = field(default_factory=dict)
+
+
+STANDARD_LAYOUT = FileLayout()
+
+
 def ticker_from_path(file_path: Column) -> Column:
     """The file name without ``.txt``; null for hidden files, other endings and files in subfolders."""
     return F.nullif(F.regexp_extract(file_path, _PRICE_FILE_NAME, 1), F.lit(""))
@@ -68,30 +84,26 @@ def skipped_files(audit: DataFrame) -> DataFrame:
     return skipped.select("file_path", "ticker", F.col("status").alias("reason"))
 
 
-def parse_prices(files: DataFrame, date_format: str | None = None) -> DataFrame:
+def parse_prices(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per record of the files that load, with columns bound by header name.
 
-    ``record_no`` counts within the file. Absent, empty and unparsable fields are null. Columns beyond
-    :data:`FILE_COLUMNS` are carried as text in the map ``other_columns``, keyed by header name, so that
-    one odd file cannot change the schema of the whole table.
+    ``record_no`` counts within the file. Absent, empty and unparsable fields are null. Columns that are not
+    declared are carried as text in the map ``other_columns``, keyed by header name, so that one odd file
+    cannot change the schema of the whole table.
     """
-    inspected = _inspect(files).withColumn("other_places", _places(_column_names(*FILE_COLUMNS)))
-    return _bind(inspected, FILE_COLUMNS).select(
+    columns = {**FILE_COLUMNS, **layout.other_numbers}
+    inspected = _inspect(files).withColumn("other_places", _places(_column_names(*columns)))
+    return _bind(inspected, columns).select(
         "ticker",
         "record_no",
-        parse_date(F.col("trade_date"), date_format).alias("trade_date"),
+        parse_date(F.col("trade_date"), layout.date_format).alias("trade_date"),
         *[parse_number(F.col(name)).alias(name) for name in BAR_NUMBERS],
         _unless_empty(F.col("venue")).alias("venue"),
+        *[parse_number(F.col(name)).alias(name) for name in layout.other_numbers.values()],
         F.transform_values("other_places", lambda _, at: _unless_empty(_field(at))).alias("other_columns"),
     )
 
 
-def with_other_numbers(prices: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Turn entries of ``other_columns`` into numeric columns, given as ``{header name: column name}``."""
-    others = F.col("other_columns")
-    return prices.withColumns({column: parse_number(others[name]) for name, column in columns.items()})
-
-
 def date_problems(files: DataFrame, date_format: str | None = None, strict: bool = False) -> DataFrame:
     """The records without a usable date, as 'missing' or 'invalid'. ``strict`` fails on an invalid one."""
     dated = _bind(_inspect(files), {"Date": "date_text"})
@@ -121,9 +133,8 @@ def missing_values(files: DataFrame, buckets: int = 1024) -> DataFrame:
     def n_present(_: Column, place: Column) -> Column:
         return F.size(F.filter("rows", lambda row: ~_field(place, row).isin(*MISSING_MARKERS)))
 
-    data_records = F.filter(csv_text.records(F.col("text")), lambda _, place: place > 0)
     counted = (
-        inspected.withColumn("rows", F.explode(_if_ok(F.array(F.transform(data_records, csv_text.fields)))))
+        inspected.withColumn("rows", F.explode(_if_ok(F.array(_data_records()))))
         .where(F.size("rows") > 0)
         .select(
             "ticker",
@@ -159,20 +170,32 @@ def _inspect(files: DataFrame) -> DataFrame:
 
 
 def _bind(inspected: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per data record, with its ``fields`` and the text of each of the named columns."""
+    """One row per data record, with its ``fields`` and the text of each of the named columns.
+
+    The generator yields records that are already split, so a filter that Spark pushes down stops above it
+    instead of splitting each record again.
+    """
     places = {
         f"{column}_place": F.array_position("header", name).cast("int") - 1 for name, column in columns.items()
     }
     return (
         inspected.withColumns(places)
-        .select("*", F.posexplode(_if_ok(csv_text.records(F.col("text")))).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-        .withColumns({column: _field(F.col(f"{column}_place")) for column in columns.values()})
+        .select("*", F.posexplode(_if_ok(_data_records())).alias("record_no", "fields"))
+        .withColumns(
+            {
+                "record_no": F.col("record_no").cast("bigint") + 1,
+                **{column: _field(F.col(f"{column}_place")) for column in columns.values()},
+            }
+        )
     )
 
 
+def _data_records() -> Column:
+    """The records after the header, each as an array of fields."""
+    records = F.filter(csv_text.records(F.col("text")), lambda _, place: place > 0)
+    return F.transform(records, csv_text.fields)
+
+
 def _if_ok(value: Column) -> Column:
     """Null for files that do not load. A filter would be pushed down and judge each file twice."""
     return F.when(F.col("status") == "ok", value)

@@ -4,8 +4,6 @@ Spark's file reader does the bulk of the work, but it passes over empty files an
 with an underscore or a dot. Those are found separately, so that every file gets loaded or reported.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.errors import AnalysisException
@@ -13,78 +11,88 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.errors import NoPriceFilesError
-from tickerframe.sources.filesystem import escape_glob, find_files
+from tickerframe.sources.filesystem import absolute_path, escape_glob, find_files
 from tickerframe.sources.price_files import ticker_from_path
-from tickerframe.sources.tables import batch_limit
+from tickerframe.sources.tables import file_stream_options
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The recursive lookup keeps Spark from taking subfolders for the partitions of a table.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file directly in ``folder``. ``file_text`` is null if the file is not UTF-8."""
-    return _as_text(_scan(spark, folder)).unionByName(overlooked_files(spark, folder))
+    """One row per file of ``folder``. Only price files are opened; one that is not UTF-8 has a null text."""
+    scan = _scan(spark, folder)
+    return _price_texts(scan, folder).unionByName(_overlooked(scan, folder))
 
 
 def stream_price_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that land in ``folder``, apart from the :func:`overlooked_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_text(reader.load(escape_glob(folder), **batch_limit(spark, files_per_batch)))
+    """Stream the price files that land in ``folder``, apart from the :func:`overlooked_files`."""
+    options = {**_WHOLE_FILES, **file_stream_options(spark, files_per_batch)}
+    return _price_texts(spark.readStream.load(escape_glob(folder), **options), folder)
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``folder`` for which Spark's file reader gives no row."""
-    return _empty_files(spark, folder).unionByName(_hidden_files(spark, folder))
+    """The files of ``folder`` that Spark's file reader gives no text for."""
+    return _overlooked(_scan(spark, folder), folder)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     try:
-        return spark.read.format("binaryFile").load(escape_glob(folder))
+        return spark.read.load(escape_glob(folder), **_WHOLE_FILES)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise NoPriceFilesError(f"The folder {folder} does not exist") from error
         raise
 
 
-def _as_text(files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
-    return files.select(
-        _file_name(F.col(uri)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+def _price_texts(scan: DataFrame, folder: str) -> DataFrame:
+    """The filter is on file metadata, so Spark applies it to the listing, before any file is opened."""
+    file_path = _relative_path(F.col("_metadata.file_path"), scan.sparkSession, folder)
+    return scan.where(ticker_from_path(file_path).isNotNull()).select(
+        file_path.alias("file_path"), F.col("modificationTime").alias("modified_at"), _text(F.col("content"))
     )
 
 
-def _file_name(uri: Column) -> Column:
-    """The decoded last part of a URI. A plus sign stands for itself there, not for a space."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that the scan lists but gives no row for. Only names are compared; no content is read."""
-    scan = _scan(spark, folder)
+def _overlooked(scan: DataFrame, folder: str) -> DataFrame:
+    """The files that the scan lists but does not open, by name alone, and the hidden ones."""
+    spark = scan.sparkSession
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     return (
-        listed.select(_file_name(F.col("uri")).alias("file_path"))
-        .join(_as_text(scan), "file_path", "left_anti")
+        listed.select(_relative_path(F.col("uri"), spark, folder).alias("file_path"))
+        .join(_price_texts(scan, folder), "file_path", "left_anti")
         .withColumns({"modified_at": F.lit(None).cast("timestamp"), "file_text": F.lit("")})
+        .unionByName(_hidden_files(spark, folder))
     )
 
 
 def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
     """Names that start with an underscore or a dot. Tasks fetch those that are price files."""
     entries = [(file.uri, file.modified_millis) for file in find_files(spark, folder, "[_.]*")]
-    listed = spark.createDataFrame(entries, "uri string, modified_millis bigint")
-    wanted = F.when(ticker_from_path(_file_name(F.col("uri"))).isNotNull(), F.col("uri"))
-    fetched = listed.select(
-        "uri",
-        F.timestamp_millis("modified_millis").alias("modificationTime"),
-        F.arrow_udf(_fetch, "binary")(wanted).alias("content"),
+    file_path = _relative_path(F.col("uri"), spark, folder)
+    content = F.arrow_udf(_fetch, "binary")(F.when(ticker_from_path(file_path).isNotNull(), F.col("uri")))
+    hidden = spark.createDataFrame(entries, "uri string, modified_millis bigint").select(
+        file_path.alias("file_path"), F.timestamp_millis("modified_millis").alias("modified_at"), _text(content)
     )
-    return _as_text(fetched if entries else fetched.limit(0), "uri")
+    return hidden if entries else hidden.limit(0)
+
+
+def _relative_path(uri: Column, spark: SparkSession, folder: str) -> Column:
+    """The decoded path within the folder. In a URI's path a plus sign stands for itself, not for a space."""
+    path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
+
+
+def _text(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string")).alias("file_text")
 
 
-def _fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for uris in batches:
-        yield pa.array([uri and _content(uri) for uri in uris.to_pylist()], pa.binary())
+def _fetch(uris: pa.Array) -> pa.Array:
+    return pa.array([uri and _content(uri) for uri in uris.to_pylist()], pa.binary())
 
 
 def _content(uri: str) -> bytes | None:

@@ -8,23 +8,29 @@ from tickerframe.sources.filesystem import escape_glob
 # The most input that one micro-batch takes on, for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """Options that make a file stream work off a backlog in batches that the cluster can hold."""
+def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options that make a file stream take every file, in batches that the cluster can hold.
+
+    By default Spark would ignore a file whose timestamp is a week older than the newest it has seen, as that
+    of a copied or restored file may be.
+    """
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream an input table with its declared schema, picking up files as they are added."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**file_stream_options(spark, files_per_batch))
     # A file stream accepts a single file only as a glob, hence the braces.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -20,8 +20,8 @@ _AUDIT_SCHEMA = "file_path string, ticker string, status string"
 class PriceFileLoader:
     """Appends to the Parquet tables ``prices`` and ``audit`` in ``folder``, and resumes from there.
 
-    A file is judged and parsed on its own, so this needs no state and no shuffle, and Spark's file sink makes
-    each append exactly-once.
+    A file is judged and parsed on its own, so this needs no state, and Spark's file sink makes each append
+    exactly-once. A batch is dealt out evenly, so however many files it has, it adds one file per core.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,7 +30,10 @@ class PriceFileLoader:
 
     def start(self, files: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Load a stream of ``(file_path, file_text)``; ``interval`` is a Spark duration such as '1 minute'."""
-        tables = {"prices": parse_prices(files), "audit": audit_files(files).select("file_path", "ticker", "status")}
+        tables = {
+            "prices": parse_prices(files.repartition(self.spark.sparkContext.defaultParallelism)),
+            "audit": audit_files(files).select("file_path", "ticker", "status"),
+        }
         return [
             stream_writer(rows, f"{self.folder}/checkpoint/{name}", interval).start(f"{self.folder}/{name}", "parquet")
             for name, rows in tables.items()
