@@ -192,7 +192,7 @@ def _price_files(random) -> list[dict]:
 
     files = {
         "zqxcorp.us.txt": text(_with(walk(random, 320), {5: "", 200: "NA", 201: "inf"}), "2015-02-02"),
-        "^dow x+y%20[1].txt": "﻿" + text(walk(random, 80), line_end="\r\n"),
+        "^dow x+y%20[1].txt": "\ufeff" + text(walk(random, 80), line_end="\r\n"),
         "_under.txt": text(walk(random, 60)).replace("\n", "\n\n"),
         "double.txt.txt": text(walk(random, 31)),
         "ü株.txt": text(walk(random, 33)),
@@ -203,11 +203,13 @@ def _price_files(random) -> list[dict]:
         "reordered.txt": "Volume,Close,OpenInt,Date\n7,+5.1,0,2024-01-03\n8, 1.25e1 ,,2024-01-02\n9,6,N/A,2024-01-03",
         "quoted.txt": '"Date","Close","Venue","Remark"\n"2024-01-02","12,400","A ""B""","x,\ny"\n2024-01-03,.5,NA,""\n',
         "equal names.txt": "Date,Close,Close,,close\n2024-01-02,1,2,3,4\n2024-01-03,,2\n",
-        "bad dates.txt": "Close,Date\n1,2024-02-30\n2,2024-1-2\n3, 2024-01-02\n4,\n5\n \nClose,Date\n6,2024-01-02T00:00\n",
+        "bad dates.txt": (
+            "Close,Date\n1,2024-02-30\n2,2024-1-2\n3, 2024-01-02\n4,\n5\n \nClose,Date\n6,2024-01-02T00:00\n"
+        ),
         "bad numbers.txt": f"{HEADER}\n2024-01-02,1d,0x1p3,1e999,3.1K,NaN,\n2024-01-03,5.,-0,1_0,\t1,e5,5\" disk\n",
         "header only.txt": "Date,Unused\n",
         "empty.txt": "",
-        "blank lines.txt": "﻿\r\n\n",
+        "blank lines.txt": "\ufeff\r\n\n",
         "unreadable.txt": None,
         "prose.txt": "nothing to see here.\n",
         "semicolons.txt": "Date;Close\n2024-01-02;1\n",

@@ -106,7 +106,8 @@ def test_coverage_is_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_repeating_or_moving_rows_does_not_change_the_estimates(spark):
-    bars = spark.range(150_000).selectExpr("string(id % 200) ticker", "date_add('2020-01-01', int(id / 200)) trade_date")
+    columns = ("string(id % 200) AS ticker", "date_add('2020-01-01', int(id / 200)) AS trade_date")
+    bars = spark.range(150_000).selectExpr(*columns)
     once = by_key(approximate_coverage(bars.coalesce(1)), "trade_year")
     twice = by_key(approximate_coverage(bars.union(bars).repartition(5)), "trade_year")
     assert once["all"].n_ticker_days == approx(150_000, rel=0.03)

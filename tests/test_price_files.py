@@ -1,4 +1,4 @@
-"""Judging and parsing price files, from a table and from a real folder. All file contents are made up."""
+"""Checking and parsing price files, from a table and from a real folder. All file contents are made up."""
 
 import csv
 import io

@@ -82,7 +82,8 @@ def test_trades_and_account_values_are_the_winners(study):
 
 
 def test_periods_and_model_summaries(study, all_series):
-    summaries, periods = by_key(study.model_summaries, "ticker", "model_name"), by_key(study.periods, "ticker", "period")
+    summaries = by_key(study.model_summaries, "ticker", "model_name")
+    periods = by_key(study.periods, "ticker", "period")
     assert set(summaries) == {(ticker, name) for ticker in all_series for name in MODEL_NAMES}
     series = all_series["zqxcorp.us"]
     assert periods["zqxcorp.us", "all"][2:] == (series.dates[0], series.dates[-1], len(series.dates))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.errors import InputError
 from tickerframe.functions.windows import earlier, entire, model_days, so_far
-from tickerframe.operators.scoring import forecast_errors, winners
+from tickerframe.operators.scoring import mae, winners
 from tickerframe.schemas import FORECAST_COLUMNS, FORECAST_KEY, MODEL_KEY
 
 BUY = "BUY"
@@ -198,9 +198,10 @@ def holdout_predictions(predictions: DataFrame) -> DataFrame:
         .where("is_middle")
         .select("ticker", F.col("target_date").alias("cutoff"))
     )
-    halves = predictions.join(cutoffs, "ticker").withColumn("is_later", F.col("target_date") > F.col("cutoff"))
-    chosen = winners(forecast_errors(halves.where(~F.col("is_later"))))
-    return halves.where("is_later").join(chosen, list(MODEL_KEY), "left_semi").select(*FORECAST_COLUMNS)
+    is_later = F.col("target_date") > F.col("cutoff")
+    earlier_days = predictions.join(cutoffs, "ticker").where(~is_later)
+    chosen = winners(earlier_days.groupBy(*MODEL_KEY, "cutoff").agg(mae().alias("mae")))
+    return predictions.join(chosen, list(MODEL_KEY)).where(is_later).select(*FORECAST_COLUMNS)
 
 
 def _tradable(predictions: DataFrame) -> DataFrame:

@@ -42,10 +42,13 @@ def train_pooled_forest(split: DataFrame, output: str, settings: ForestSettings
     model_path = f"{output}/model-{uuid.uuid4().hex[:12]}"
     model.save(model_path)
 
-    n_samples, train_mae = predict_pooled(model, training).agg(F.count("*"), mae()).first()
-    summary = (model_path, n_samples, train_mae, pooled_importances(model))
-    logger.info("Stored %s: %d samples, training MAE %.4f, importances %s", *summary)
-    return PooledForest(
-        summary=store(spark.createDataFrame([summary], _SUMMARY_SCHEMA), f"{output}/summary"),
-        predictions=predict_pooled(model, test).drop("split_name"),
+    shares = pooled_importances(model)
+    summary = predict_pooled(model, training).agg(
+        F.lit(model_path).alias("model_path"),
+        F.count("*").alias("n_samples"),
+        mae().alias("train_mae"),
+        F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values()))).alias("importances"),
     )
+    summary = store(summary, f"{output}/summary")
+    logger.info("Stored %s: %d samples, training MAE %.4f, importances %s", *summary.first())
+    return PooledForest(summary, predict_pooled(model, test).drop("split_name"))

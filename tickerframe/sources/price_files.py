@@ -1,7 +1,7 @@
 """From the text of per-ticker CSV files to price rows.
 
 Every function takes a DataFrame of ``(file_path, file_text)``: the ``price_files`` table, or a real folder
-read by :mod:`tickerframe.sources.price_folder`. Files are judged and parsed where they are read, without a
+read by :mod:`tickerframe.sources.price_folder`. Files are checked and parsed where they are read, without a
 shuffle, so :func:`audit_files` and :func:`parse_prices` also work on a stream.
 """
 
@@ -197,7 +197,7 @@ def _data_records() -> Column:
 
 
 def _if_ok(value: Column) -> Column:
-    """Null for files that do not load. A filter would be pushed down and judge each file twice."""
+    """Null for files that do not load. A filter would be pushed down and check each file twice."""
     return F.when(F.col("status") == "ok", value)
 
 

@@ -31,13 +31,22 @@ class StoredTable:
     """A table at ``path``: its newest full version, overlaid with the upserts made since.
 
     An upsert writes only the rows it is given. After ``max_changes`` of them the table is written in
-    full again, which keeps reading cheap.
+    full again, which keeps reading cheap. Files are sorted by ``sort_by``, if given, so that a bound on that
+    column lets a scan skip most of each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        sort_by: str | None = None,
+        max_changes: int = 16,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.sort_by = sort_by
         self.max_changes = max_changes
         self._schemas: dict[int, StructType] = {}
 
@@ -89,7 +98,8 @@ class StoredTable:
 
     def _add_version(self, rows: DataFrame, kind: str) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
         self._schemas[number] = rows.schema
         self._schemas.pop(number - self.max_changes - 1, None)

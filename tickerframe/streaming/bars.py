@@ -20,7 +20,7 @@ class BarsInForce(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = self.table("bars", *BAR_KEY)
+        self.bars = self.table("bars", *BAR_KEY, sort_by="trade_date")
 
     def apply(self, batch: DataFrame) -> None:
         upsert_versions(self.bars, with_finite_numbers(batch.select("bar_id", *BAR_COLUMNS)), "bar_id")
@@ -67,28 +67,37 @@ class MonthlyReturns(IncrementalJob):
     """
 
     KEY = ["ticker", "trade_month"]
+    DAY = ("trade_date", "bar_id", "close_price")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.months = self.table("monthly_returns", *self.KEY)
+        self.months = self.table("monthly_returns", *self.KEY, sort_by="trade_month")
 
     def apply(self, batch: DataFrame) -> None:
-        day = ("trade_date", "bar_id", "close_price")
-        bars, nearby = drop_nulls_in(batch, BAR_KEY).select("ticker", *day), None
-        if self.months.exists():
-            stored = self.months.read()
-            nearby = self._nearby_months(bars, stored)
-            bars = bars.unionByName(stored.join(nearby, self.KEY, "left_semi").select("ticker", F.inline("days")))
-        months = (
-            with_daily_return(bars_in_force(bars))
-            .groupBy("ticker", month_of("trade_date").alias("trade_month"))
-            .agg(*return_statistics(), F.collect_list(F.struct(*day)).alias("days"))
-        )
-        self.months.upsert(months.join(nearby.where("is_affected"), self.KEY, "left_semi") if nearby else months)
+        bars = drop_nulls_in(batch, BAR_KEY).select("ticker", *self.DAY)
+        if not self.months.exists():
+            self.months.upsert(self._summarize(bars))
+            return
+        stored = self.months.read()
+        nearby = self._nearby_months(bars, stored).persist()
+        try:
+            (earliest,) = nearby.agg(F.min("trade_month")).first()
+            needed = stored.where(F.col("trade_month") >= earliest).join(nearby, self.KEY, "left_semi")
+            months = self._summarize(bars.unionByName(needed.select("ticker", F.inline("days"))))
+            self.months.upsert(months.join(nearby.where("is_affected"), self.KEY, "left_semi"))
+        finally:
+            nearby.unpersist()
 
     def result(self) -> DataFrame:
         return self.months.read().drop("days")
 
+    def _summarize(self, bars: DataFrame) -> DataFrame:
+        return (
+            with_daily_return(bars_in_force(bars))
+            .groupBy("ticker", month_of("trade_date").alias("trade_month"))
+            .agg(*return_statistics(), F.collect_list(F.struct(*self.DAY)).alias("days"))
+        )
+
     def _nearby_months(self, bars: DataFrame, stored: DataFrame) -> DataFrame:
         """The months that the bars affect, marked ``is_affected``, and the month before each."""
         touched = bars.select("ticker", month_of("trade_date").alias("trade_month"), F.lit(True).alias("is_touched"))
@@ -114,7 +123,7 @@ class NextCloseSignals(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(spark, folder)
         self.strategy = strategy
-        self.closes = self.table("closes", *BAR_KEY)
+        self.closes = self.table("closes", *BAR_KEY, sort_by="trade_date")
         self.models = self.table("linear_models")
         self.signals = self.table("signals", "ticker")
 
@@ -127,11 +136,13 @@ class NextCloseSignals(IncrementalJob):
         return self
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.closes, with_finite_numbers(batch.select("update_id", *BAR_KEY, "close_price")), "update_id")
+        updates = with_finite_numbers(batch.select("update_id", *BAR_KEY, "close_price"))
+        upsert_versions(self.closes, updates, "update_id")
         affected = distinct_tickers(batch)
         closes = drop_nulls_in(self.closes.read(), ["close_price"]).join(affected, "ticker", "left_semi")
+        forecasts = forecast_next_close(self.models.read(), closes, self.strategy)
         # A ticker that has too few closes left is stored with nulls, which withdraws its forecast.
-        self.signals.upsert(affected.join(forecast_next_close(self.models.read(), closes, self.strategy), "ticker", "left"))
+        self.signals.upsert(affected.join(forecasts, "ticker", "left"))
 
     def result(self) -> DataFrame:
         return drop_nulls_in(self.signals.read(), ["origin_date"])

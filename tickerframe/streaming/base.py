@@ -27,6 +27,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -44,24 +45,25 @@ class IncrementalJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that is there now, and return the result."""
         self.start(stream).awaitTermination()
-        if not all(table.exists() for table in vars(self).values() if isinstance(table, StoredTable)):
+        if not all(table.exists() for table in self._tables):
             self.apply(self.spark.createDataFrame([], stream.schema))
         return self.result()
 
-    def table(self, name: str, *key: str) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, *key: str, sort_by: str | None = None) -> StoredTable:
+        """Declare one of the job's stored tables."""
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key, sort_by))
+        return self._tables[-1]
 
 
 def upsert_versions(table: StoredTable, batch: DataFrame, version: str) -> None:
     """Store the rows of ``batch`` that are new, or have a higher ``version`` than the stored row of their key.
 
-    The last column of the key is a date. Stored rows older than the whole batch cannot match, and a bound on
-    that date lets the scan skip them.
+    The table is sorted by the date in its key. Stored rows older than the whole batch cannot match, so the
+    scan skips them, and a batch costs what its own span of days does.
     """
     arrivals = latest_versions(batch, table.key, version)
     if table.exists():
-        date = table.key[-1]
+        date = table.sort_by
         (earliest,) = batch.agg(F.min(date)).first()
         stored = table.read().where(F.col(date) >= earliest).select(*table.key, F.col(version).alias("_stored"))
         is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))

@@ -20,7 +20,7 @@ _AUDIT_SCHEMA = "file_path string, ticker string, status string"
 class PriceFileLoader:
     """Appends to the Parquet tables ``prices`` and ``audit`` in ``folder``, and resumes from there.
 
-    A file is judged and parsed on its own, so this needs no state, and Spark's file sink makes each append
+    A file is checked and parsed on its own, so this needs no state, and Spark's file sink makes each append
     exactly-once. A batch is dealt out evenly, so however many files it has, it adds one file per core.
     """
 

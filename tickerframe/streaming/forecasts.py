@@ -18,7 +18,7 @@ class _PerModelSummary(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.forecasts = self.table("forecasts", *FORECAST_KEY)
+        self.forecasts = self.table("forecasts", *FORECAST_KEY, sort_by="target_date")
         self.summaries = self.table("summaries", *MODEL_KEY)
 
     @abstractmethod
