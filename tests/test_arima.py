@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, frame, panel_of
 from tests.odd_tables import walk
 from tickerframe.models import arima
-from tickerframe.models.series import unit_root_tests
+from tickerframe.models.unit_root import unit_root_tests
 from tickerframe.numerics.dickey_fuller import p_value
 from tickerframe.operators.samples import chronological_split
 from tickerframe.queries import models

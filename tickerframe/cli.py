@@ -58,7 +58,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Show a folder's gaps and first rows, its highest mean return and its most volatile month."""
-    return vars(explore.explore(read_price_folder(spark, args.folder), args.as_of, args.years, _layout(args)))
+    files, output = read_price_folder(spark, args.folder), args.output or new_work_folder(spark, "explore")
+    return vars(explore.explore(files, args.as_of, output, args.years, _layout(args)))
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -80,7 +81,8 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Score logged forecasts, and backtest each ticker's best model."""
-    return _stored(vars(evaluate.evaluate(inputs.predictions(spark, args.data_dir), _strategy(args))), args.output)
+    output = args.output or new_work_folder(spark, "evaluate")
+    return vars(evaluate.evaluate(inputs.predictions(spark, args.data_dir), output, _strategy(args)))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -106,7 +108,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Run a ready-made query on the input tables."""
-    return _stored({args.name: all_queries()[args.name](spark, args.data_dir)}, args.output)
+    rows = all_queries()[args.name](spark, args.data_dir)
+    return {args.name: store(rows, f"{args.output}/{args.name}") if args.output else rows}
 
 
 def _follow(job, stream: DataFrame, interval: str | None) -> DataFrame:
@@ -129,10 +132,6 @@ def _skipped(spark: SparkSession, output: str) -> Results:
     return {"skipped_files": StoredTable(spark, f"{output}/skipped_files").read()}
 
 
-def _stored(results: Results, output: str | None) -> Results:
-    return {name: store(rows, f"{output}/{name}") for name, rows in results.items()} if output else results
-
-
 def _years(text: str) -> int | None:
     return None if text == "all" else int(text)
 
@@ -161,17 +160,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *options: argparse.ArgumentParser, needs_output: bool | None):
+    def command(run: Callable, *options: argparse.ArgumentParser, needs_output: bool):
         sub = commands.add_parser(run.__name__.lstrip("_"), parents=options, help=run.__doc__, description=run.__doc__)
-        if needs_output is not None:
-            sub.add_argument("--output", required=needs_output, help="folder to store the results in")
+        sub.add_argument("--output", required=needs_output, help="folder to store the results in")
         sub.add_argument("--rows", type=int, default=20, help="rows to print of each result")
         sub.set_defaults(run=run)
         return sub
 
     load = command(_load, folder, layout, needs_output=True)
     load.add_argument("--strict-dates", action="store_true", help="stop on an invalid date")
-    command(_explore, folder, layout, period, needs_output=None)
+    command(_explore, folder, layout, period, needs_output=False)
     command(_prepare, folder, layout, period, needs_output=True)
     models = command(_study, folder, layout, period, trading, needs_output=False)
     models.add_argument("--ticker", help="study only this ticker")

@@ -26,3 +26,10 @@ class UnknownTickerError(InputError):
         if len(names) > self.NAMED_TICKERS:
             names[-1] = f"... ({available.count()} in all)"
         super().__init__(f"Ticker {ticker!r} not found. Available tickers: {', '.join(names) or 'none'}")
+
+
+def require_at_least(minimum: int, **settings: int) -> None:
+    """Fail on the first of the named settings that lies below ``minimum``."""
+    for name, value in settings.items():
+        if value < minimum:
+            raise InputError(f"{name} must be at least {minimum}, not {value}")

@@ -25,8 +25,8 @@ def map_vectors(function: Callable[..., np.ndarray], *vectors: Column | str) ->
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, the shorter ones padded with zeros."""
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max()))
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
     return matrix
 

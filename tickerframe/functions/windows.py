@@ -8,6 +8,7 @@ any number of these expressions costs one shuffle and one sort. A ``value`` is a
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerframe.errors import require_at_least
 from tickerframe.schemas import MODEL_KEY
 
 _TICKER_DAYS = "PARTITION BY ticker ORDER BY trade_date"
@@ -68,6 +69,7 @@ def trailing_deviation(value: str, rows: int) -> Column:
 
 def _trailing(aggregate: str, value: str, rows: int) -> Column:
     """Unknown values enter as NaN and spoil the result, which is twice as fast as counting the known ones."""
+    require_at_least(1, window=rows)
     result = f"{aggregate}(coalesce({value}, double('NaN'))) OVER ({_TICKER_DAYS} ROWS {rows - 1} PRECEDING)"
     is_full = f"lag({value}, {rows - 1}) OVER ({_TICKER_DAYS}) IS NOT NULL"
     return F.expr(f"if({is_full}, nanvl({result}, NULL), NULL)")

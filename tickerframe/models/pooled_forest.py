@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tickerframe.models.forest import DEFAULT_FOREST, ForestSettings
 from tickerframe.operators.samples import available_features, in_training
+from tickerframe.session import heap_megabytes_per_core
 
-# Room for split statistics per task. The more nodes fit into it, the fewer passes over the data it takes.
-_STATISTICS_MEGABYTES = 512
+# The share of a task's memory for split statistics. The more nodes fit, the fewer passes over the data it takes.
+_STATISTICS_SHARE = 0.125
 
 
 def fit_pooled_forest(
@@ -24,6 +25,7 @@ def fit_pooled_forest(
 
     Prices that fall into one bin cannot be told apart, so more bins buy accuracy, at the cost of time.
     """
+    spark = samples.sparkSession
     assembler = VectorAssembler(inputCols=available_features(samples), outputCol="features")
     forest = RandomForestRegressor(
         labelCol="next_close",
@@ -33,10 +35,12 @@ def fit_pooled_forest(
         seed=settings.seed,
         featureSubsetStrategy="all",
         maxBins=max_bins,
-        maxMemoryInMB=_STATISTICS_MEGABYTES,
+        maxMemoryInMB=int(_STATISTICS_SHARE * heap_megabytes_per_core(spark)),
         cacheNodeIds=True,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(samples.where(in_training())))])
+    # Every partition shuffles statistics for all nodes, so there should be no more of them than cores.
+    training = samples.where(in_training()).coalesce(spark.sparkContext.defaultParallelism)
+    return PipelineModel([assembler, forest.fit(assembler.transform(training))])
 
 
 def predict_pooled(model: PipelineModel, samples: DataFrame) -> DataFrame:

@@ -53,18 +53,12 @@ def monthly_statistics(returns: DataFrame) -> DataFrame:
 
 def highest_mean_return(returns: DataFrame) -> DataFrame:
     """The ticker with the highest mean daily return; of tied ones the smallest."""
-    return leader(materialize(mean_returns(returns)), ["ticker"], "mean_return")
+    return _leader(mean_returns(returns), ["ticker"], "mean_return")
 
 
 def most_volatile_month(returns: DataFrame) -> DataFrame:
     """The ticker and month whose returns vary most; of tied ones the smallest ticker, then the earliest."""
-    return leader(materialize(monthly_statistics(returns)), ["ticker", "trade_month"], "volatility")
-
-
-def leader(candidates: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
-    """The key with the highest ``figure``; of tied ones the smallest. Reads ``candidates`` twice."""
-    highest = candidates.agg(F.max(figure)).scalar()
-    return candidates.where(ties_with(F.col(figure), highest)).select(*key, figure).orderBy(*key).limit(1)
+    return _leader(monthly_statistics(returns), ["ticker", "trade_month"], "volatility")
 
 
 def monthly_leaders(returns: DataFrame) -> DataFrame:
@@ -85,3 +79,10 @@ def return_quantiles(returns: DataFrame, quantiles: Mapping[str, float] = RETURN
     monthly = returns.withColumn("trade_month", F.trunc("trade_date", "month"))
     estimates = approximate_quantiles(monthly, "trade_month", "daily_return", quantiles, "n_returns")
     return estimates.withColumn("trade_month", month_of("trade_month"))
+
+
+def _leader(candidates: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
+    """The key with the highest ``figure``; of tied ones the smallest. One pass finds the figure, a second the key."""
+    candidates = materialize(candidates.select(*key, figure))
+    highest = candidates.agg(F.max(figure)).scalar()
+    return candidates.where(ties_with(F.col(figure), highest)).orderBy(*key).limit(1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.errors import InputError
+from tickerframe.errors import InputError, require_at_least
 from tickerframe.functions.windows import entire, previous, ticker_days
 
 TRAIN = "train"
@@ -49,6 +49,7 @@ def lag_names(lookback: int) -> list[str]:
 
 def with_lags(panel: DataFrame, lookback: int = 5) -> DataFrame:
     """Add the earlier closes ``lag_1`` to ``lag_<lookback>``, and ``origin_date``, the date of the latest."""
+    require_at_least(1, lookback=lookback)
     lags = {name: previous("close_price", back) for back, name in enumerate(lag_names(lookback), start=1)}
     return panel.withColumns({"origin_date": previous("trade_date"), **lags})
 

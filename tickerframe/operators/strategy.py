@@ -107,31 +107,24 @@ def first_trades(ledger: DataFrame, trades: int = 5) -> DataFrame:
     return ledger.where(F.col("trade_no") <= trades).drop("shares", "capital")
 
 
-def final_accounts(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
-    """Each account after its last day. An open position is valued at the last price, not sold."""
-    is_long, is_trade = F.col("is_long"), F.col("is_trade")
-    totals = (
-        positions(predictions, strategy)
-        .groupBy(*MODEL_KEY)
-        .agg(
-            F.max("target_date").alias("last_date"),
-            F.min_by("actual", "target_date").alias("first_price"),
-            F.max_by("actual", "target_date").alias("last_price"),
-            F.count("*").alias("n_days"),
-            F.count_if(is_trade).alias("n_trades"),
-            (strategy.capital * F.product(_exchange_rate(is_long, is_trade))).alias("amount"),
-        )
+def final_accounts(curve: DataFrame) -> DataFrame:
+    """Where each account of an :func:`equity_curve` ends. An open position is valued, not sold."""
+    return curve.groupBy(*MODEL_KEY).agg(
+        F.count("*").alias("n_days"),
+        F.max("target_date").alias("last_date"),
+        F.min_by("price", "target_date").alias("first_price"),
+        F.max_by("price", "target_date").alias("last_price"),
+        *[F.max_by(name, "target_date").alias(name) for name in ("shares", "cash", "portfolio_value", "n_trades")],
     )
-    return _with_final_holdings(totals)
 
 
-def backtest_summary(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+def summarize_accounts(curve: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Each account's result in percent, against buying on its first day and holding to its last."""
     value, first, last = F.col("portfolio_value"), F.col("first_price"), F.col("last_price")
     total_return = (value - strategy.capital) / strategy.capital * 100
     buy_hold_return = (last - first) / first * 100
     lead = total_return - buy_hold_return
-    return final_accounts(predictions, strategy).select(
+    return final_accounts(curve).select(
         *MODEL_KEY,
         "n_days",
         value.alias("final_value"),
@@ -143,6 +136,11 @@ def backtest_summary(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATE
     )
 
 
+def backtest_summary(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """Trade on ``predictions``, and :func:`summarize_accounts`."""
+    return summarize_accounts(equity_curve(predictions, strategy), strategy)
+
+
 def threshold_sweep(
     predictions: DataFrame,
     thresholds_bp: Sequence[int] = (0, 50, 100, 200, 500),
@@ -171,8 +169,9 @@ def threshold_sweep(
         .agg(F.max_by("actual", "target_date").alias("last_price"), F.array(*outcomes).alias("outcomes"))
         .select("model_name", "last_price", F.inline("outcomes"))
     )
+    ends_long = F.col("n_trades") % 2 == 1
     return (
-        _with_final_holdings(totals)
+        totals.select("*", *_holdings(F.col("amount"), ends_long, F.col("last_price")))
         .groupBy("model_name", "threshold_bp")
         .agg(
             F.count("*").alias("n_tickers"),
@@ -231,8 +230,3 @@ def _exchange_rate(is_long: Column, is_trade: Column) -> Column:
 def _holdings(amount: Column, is_long: Column, price: Column) -> list[Column]:
     shares, cash = F.when(is_long, amount).otherwise(0.0), F.when(is_long, 0.0).otherwise(amount)
     return [shares.alias("shares"), cash.alias("cash"), (cash + shares * price).alias("portfolio_value")]
-
-
-def _with_final_holdings(totals: DataFrame) -> DataFrame:
-    ends_long = F.col("n_trades") % 2 == 1
-    return totals.select("*", *_holdings(F.col("amount"), ends_long, F.col("last_price"))).drop("amount")

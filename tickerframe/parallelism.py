@@ -18,8 +18,9 @@ def spread_scan(scan: DataFrame, by: str | None = None) -> DataFrame:
     return scan if partitions >= cores else scan.repartition(cores)
 
 
-def run_together(spark: SparkSession, *steps: Callable) -> list:
+def run_together(*steps: Callable) -> list:
     """Submit independent steps at once, so that one's idle cores serve another. Returns their results."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

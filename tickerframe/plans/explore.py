@@ -10,21 +10,16 @@ from tickerframe.operators.cleaning import recent_years, union_by_name
 from tickerframe.operators.gaps import fill_gaps
 from tickerframe.operators.indicators import with_daily_return, with_moving_averages, with_volatility
 from tickerframe.operators.ordering import head_per_ticker, head_rows
-from tickerframe.operators.rankings import leader, monthly_statistics
+from tickerframe.operators.rankings import highest_mean_return, most_volatile_month
+from tickerframe.parallelism import run_together, spread_scan
 from tickerframe.plans.ingest import panel_from_files
-from tickerframe.session import materialize
-from tickerframe.sources.price_files import (
-    STANDARD_LAYOUT,
-    FileLayout,
-    audit_files,
-    missing_values,
-    skipped_files,
-)
+from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout, audit_files, missing_values, skipped_files
+from tickerframe.sources.stored_table import store
 
 
 @dataclass(frozen=True)
 class Exploration:
-    """The parts of an exploration, in reading order."""
+    """The stored reports of an exploration, in reading order."""
 
     skipped_files: DataFrame
     missing_values: DataFrame
@@ -34,29 +29,27 @@ class Exploration:
 
 
 def explore(
-    files: DataFrame, as_of: datetime.date, years: int | None = 10, layout: FileLayout = STANDARD_LAYOUT
+    files: DataFrame, as_of: datetime.date, output: str, years: int | None = 10, layout: FileLayout = STANDARD_LAYOUT
 ) -> Exploration:
-    """Count and fill the files' gaps, keep the recent years, and add returns, mean closes and volatility.
+    """Count and fill the files' gaps, and store a recent ``filled_panel`` with returns, means and volatility.
 
     ``findings`` names the ticker with the 'highest_mean_return' and the 'most_volatile_month'.
     """
     kept = recent_years(fill_gaps(panel_from_files(files, layout)), as_of, years)
-    panel = with_volatility(with_moving_averages(with_daily_return(kept)))
-    months = materialize(monthly_statistics(panel))
-    overall_mean = F.try_divide(F.sum(F.col("mean_return") * F.col("n_returns")), F.sum("n_returns"))
-    tickers = months.groupBy("ticker").agg(overall_mean.alias("mean_return"))
-    findings = union_by_name(
-        _finding("highest_mean_return", tickers, ["ticker"], "mean_return"),
-        _finding("most_volatile_month", months, ["ticker", "trade_month"], "volatility"),
+    skipped, missing, panel = run_together(
+        lambda: store(skipped_files(audit_files(files)), f"{output}/skipped_files"),
+        lambda: store(missing_values(spread_scan(files)), f"{output}/missing_values"),
+        lambda: store(with_volatility(with_moving_averages(with_daily_return(kept))), f"{output}/filled_panel"),
     )
-    return Exploration(
-        skipped_files=skipped_files(audit_files(files)),
-        missing_values=missing_values(files),
-        first_rows_per_ticker=head_per_ticker(kept),
-        first_rows=head_rows(panel),
-        findings=findings.select("finding", "ticker", "trade_month", "figure"),
+    heads, head, best_ticker, wildest_month = run_together(
+        lambda: store(head_per_ticker(panel.select(kept.columns)), f"{output}/first_rows_per_ticker"),
+        lambda: store(head_rows(panel), f"{output}/first_rows"),
+        lambda: _finding("highest_mean_return", highest_mean_return(panel), "mean_return"),
+        lambda: _finding("most_volatile_month", most_volatile_month(panel), "volatility"),
     )
+    findings = union_by_name(best_ticker, wildest_month).select("finding", "ticker", "trade_month", "figure")
+    return Exploration(skipped, missing, heads, head, store(findings, f"{output}/findings"))
 
 
-def _finding(name: str, candidates: DataFrame, key: list[str], figure: str) -> DataFrame:
-    return leader(candidates, key, figure).select(F.lit(name).alias("finding"), *key, F.col(figure).alias("figure"))
+def _finding(name: str, leader: DataFrame, figure: str) -> DataFrame:
+    return leader.withColumnRenamed(figure, "figure").withColumn("finding", F.lit(name))

@@ -32,7 +32,7 @@ def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files' ticker with the highest mean return and their most volatile month, over ten years."""
-    return explore.explore(inputs.files(spark, data_dir), inputs.AS_OF).findings
+    return explore.explore(inputs.files(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "explore")).findings
 
 
 def prepare_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

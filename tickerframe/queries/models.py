@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.models import arima, forest, linear
-from tickerframe.models.series import unit_root_tests
+from tickerframe.models.unit_root import unit_root_tests
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import backtest_summary
 from tickerframe.plans import pooled, study

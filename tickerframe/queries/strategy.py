@@ -6,6 +6,7 @@ from tickerframe.operators import strategy
 from tickerframe.plans.evaluate import evaluate
 from tickerframe.queries import inputs
 from tickerframe.schemas import FORECAST_KEY, MODEL_KEY
+from tickerframe.session import new_work_folder
 
 _FIGURES = ("final_value", "total_return", "n_trades", "buy_hold_return")
 
@@ -54,6 +55,6 @@ def next_day_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's best model by mean absolute error, and its result against buying and holding."""
-    backtests = evaluate(inputs.predictions(spark, data_dir)).backtests
+    """Store all scores and the winners' trades, and return each ticker's best model with its backtest."""
+    backtests = evaluate(inputs.predictions(spark, data_dir), new_work_folder(spark, "evaluate")).backtests
     return backtests.select(*MODEL_KEY, "mae", *_FIGURES, "verdict")

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerframe-"))
     return context.getCheckpointDir()
@@ -39,3 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def heap_megabytes_per_core(spark: SparkSession) -> int:
+    """The share of an executor's heap that falls to each of the tasks it runs at once."""
+    if _is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20 // spark.sparkContext.defaultParallelism
+    as_megabytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb
+    heap = as_megabytes(spark.conf.get("spark.executor.memory", "1g"))
+    return heap // int(spark.conf.get("spark.executor.cores", "1"))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -21,6 +21,7 @@ _WHOLE_FILES = {
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "recursiveFileLookup": True,
 }
+_LISTING = pa.schema({"uri": pa.string(), "modified_millis": pa.int64()})
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +72,12 @@ def _overlooked(scan: DataFrame, folder: str) -> DataFrame:
 
 def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
     """Names that start with an underscore or a dot. Tasks fetch those that are price files."""
-    entries = [(file.uri, file.modified_millis) for file in find_files(spark, folder, "[_.]*")]
+    entries = pa.Table.from_pylist([file._asdict() for file in find_files(spark, folder, "[_.]*")], _LISTING)
     file_path = _relative_path(F.col("uri"), spark, folder)
     content = F.arrow_udf(_fetch, "binary")(F.when(ticker_from_path(file_path).isNotNull(), F.col("uri")))
-    hidden = spark.createDataFrame(entries, "uri string, modified_millis bigint").select(
+    return spark.createDataFrame(entries).select(
         file_path.alias("file_path"), F.timestamp_millis("modified_millis").alias("modified_at"), _text(content)
     )
-    return hidden if entries else hidden.limit(0)
 
 
 def _relative_path(uri: Column, spark: SparkSession, folder: str) -> Column:

@@ -18,12 +18,14 @@ from tickerframe.streaming.base import IncrementalJob, upsert_versions
 class BarsInForce(IncrementalJob):
     """The bar with the highest ``bar_id`` for every ticker and day."""
 
+    INPUT_COLUMNS = ("bar_id", *BAR_COLUMNS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bars = self.table("bars", *BAR_KEY, sort_by="trade_date")
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.bars, with_finite_numbers(batch.select("bar_id", *BAR_COLUMNS)), "bar_id")
+        upsert_versions(self.bars, with_finite_numbers(batch), "bar_id")
 
     def result(self) -> DataFrame:
         return self.bars.read()
@@ -36,6 +38,8 @@ class LatestIndicators(IncrementalJob):
     ticker's row therefore carries just the days of that window, and a batch never reads more history.
     """
 
+    DAY = ("trade_date", "bar_id", "close_price", "volume")
+    INPUT_COLUMNS = ("ticker", *DAY)
     # Thirty returns take 31 closes.
     DAYS_NEEDED = 31
 
@@ -44,15 +48,14 @@ class LatestIndicators(IncrementalJob):
         self.latest = self.table("latest_indicators", "ticker")
 
     def apply(self, batch: DataFrame) -> None:
-        day = ("trade_date", "bar_id", "close_price", "volume")
-        bars = batch.select("ticker", *day)
+        bars = batch
         if self.latest.exists():
             affected = self.latest.read().join(distinct_tickers(batch), "ticker", "left_semi")
             bars = bars.unionByName(affected.select("ticker", F.inline("days")))
         age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
         recent = bars_in_force(bars).withColumn("age", age).where(F.col("age") <= self.DAYS_NEEDED)
         newest = [F.max_by(name, "trade_date").alias(name) for name in ("trade_date", "close_price", *INDICATORS)]
-        days = F.collect_list(F.struct(*day)).alias("days")
+        days = F.collect_list(F.struct(*self.DAY)).alias("days")
         self.latest.upsert(with_indicators(recent).groupBy("ticker").agg(*newest, days))
 
     def result(self) -> DataFrame:
@@ -68,13 +71,14 @@ class MonthlyReturns(IncrementalJob):
 
     KEY = ["ticker", "trade_month"]
     DAY = ("trade_date", "bar_id", "close_price")
+    INPUT_COLUMNS = ("ticker", *DAY)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.months = self.table("monthly_returns", *self.KEY, sort_by="trade_month")
 
     def apply(self, batch: DataFrame) -> None:
-        bars = drop_nulls_in(batch, BAR_KEY).select("ticker", *self.DAY)
+        bars = drop_nulls_in(batch, BAR_KEY)
         if not self.months.exists():
             self.months.upsert(self._summarize(bars))
             return
@@ -120,6 +124,8 @@ class NextCloseSignals(IncrementalJob):
     removes its day, which can bring back a close of any age, so all closes stay stored.
     """
 
+    INPUT_COLUMNS = ("update_id", *BAR_KEY, "close_price")
+
     def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(spark, folder)
         self.strategy = strategy
@@ -136,8 +142,7 @@ class NextCloseSignals(IncrementalJob):
         return self
 
     def apply(self, batch: DataFrame) -> None:
-        updates = with_finite_numbers(batch.select("update_id", *BAR_KEY, "close_price"))
-        upsert_versions(self.closes, updates, "update_id")
+        upsert_versions(self.closes, with_finite_numbers(batch), "update_id")
         affected = distinct_tickers(batch)
         closes = drop_nulls_in(self.closes.read(), ["close_price"]).join(affected, "ticker", "left_semi")
         forecasts = forecast_next_close(self.models.read(), closes, self.strategy)

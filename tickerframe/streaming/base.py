@@ -6,6 +6,7 @@ after a stop is neither lost nor counted twice.
 """
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> D
 class IncrementalJob(ABC):
     """A job that keeps its tables and its progress in ``folder``, and resumes from there."""
 
+    # Spark cannot prune a scan from inside a batch, so the stream is narrowed to these beforehand.
+    INPUT_COLUMNS: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -31,7 +35,7 @@ class IncrementalJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch of input."""
+        """Bring the stored tables up to date with one batch of :attr:`INPUT_COLUMNS`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -39,14 +43,14 @@ class IncrementalJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Apply each micro-batch of ``stream``; ``interval`` is a Spark duration such as '1 minute'."""
-        writer = stream_writer(stream, f"{self.folder}/checkpoint", interval)
+        writer = stream_writer(stream.select(*self.INPUT_COLUMNS), f"{self.folder}/checkpoint", interval)
         return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all input that is there now, and return the result."""
+        """Process all input that is there now, and return the result, which is empty if none ever came."""
         self.start(stream).awaitTermination()
         if not all(table.exists() for table in self._tables):
-            self.apply(self.spark.createDataFrame([], stream.schema))
+            self.apply(self.spark.createDataFrame([], stream.select(*self.INPUT_COLUMNS).schema))
         return self.result()
 
     def table(self, name: str, *key: str, sort_by: str | None = None) -> StoredTable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import drop_nulls_in
 from tickerframe.operators.scoring import error_scores, of_models
-from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy, final_accounts
+from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy, equity_curve, final_accounts
 from tickerframe.operators.versions import usable_predictions
 from tickerframe.schemas import FORECAST_COLUMNS, FORECAST_KEY, MODEL_KEY
 from tickerframe.streaming.base import IncrementalJob, upsert_versions
@@ -16,6 +16,8 @@ from tickerframe.streaming.base import IncrementalJob, upsert_versions
 class _PerModelSummary(IncrementalJob):
     """One row per ticker and model, restated from the forecasts in force whenever a batch touches it."""
 
+    INPUT_COLUMNS = ("forecast_id", *FORECAST_COLUMNS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.forecasts = self.table("forecasts", *FORECAST_KEY, sort_by="target_date")
@@ -26,7 +28,7 @@ class _PerModelSummary(IncrementalJob):
         """One row per ticker and model, with its ``last_date``."""
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.forecasts, batch.select("forecast_id", *FORECAST_COLUMNS), "forecast_id")
+        upsert_versions(self.forecasts, batch, "forecast_id")
         affected = batch.select(*MODEL_KEY).distinct()
         summaries = self.summarize(usable_predictions(of_models(self.forecasts.read(), affected)))
         # A model that has no usable forecast left is stored with nulls, which withdraws its row.
@@ -52,5 +54,5 @@ class AccountValues(_PerModelSummary):
         self.strategy = strategy
 
     def summarize(self, predictions: DataFrame) -> DataFrame:
-        accounts = final_accounts(predictions, self.strategy)
+        accounts = final_accounts(equity_curve(predictions, self.strategy))
         return accounts.select(*MODEL_KEY, "last_date", "shares", "cash", "portfolio_value", "n_trades")
