@@ -1,7 +1,7 @@
 """Slow, direct versions of the models and the strategy, one series at a time, to check the Spark jobs by."""
 
 import math
-from fractions import Fraction
+from decimal import Decimal
 from functools import cache
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ def known_closes(data_dir: str) -> dict[str, Series]:
 
 def linear_model(closes: np.ndarray, lookback: int = 5) -> tuple[float, np.ndarray]:
     """The intercept and the slopes, oldest lag first. Centring in exact decimals keeps the rank clear."""
-    decimals = np.array([Fraction(str(close)) for close in closes])
+    decimals = np.array([Decimal(str(close)) for close in closes])
     samples = sliding_window_view((decimals - decimals[lookback - 1]).astype(float), lookback + 1)
     centred = samples - samples[0]
     centred = centred - centred.mean(axis=0)

@@ -1,29 +1,29 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB does for its statement."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
-from tickerframe import queries
+from tickerframe.queries.catalog import all_queries, all_statements
 
 
-def queries_with_statements():
-    """Each query whose name, in capitals, is a constant of the ``_sql`` module beside it."""
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("inputs_sql"):
-            statements = importlib.import_module(found.name)
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+@pytest.fixture(scope="session")
+def results(spark, data_dir, request):
+    """The pending results of the selected queries. On small tables one query alone leaves most cores idle."""
 
+    def run(name):
+        return all_queries()[name](spark, data_dir).toArrow(), run_sql(all_statements()[name], data_dir)
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_statements()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(statement, data_dir)
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_statement]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", all_statements())
+def test_query_matches_its_statement(results, name):
+    actual, expected = results[name].result()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

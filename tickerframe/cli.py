@@ -5,6 +5,7 @@ import datetime
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tickerframe.sources.price_folder import read_price_folder
 from tickerframe.sources.stored_table import StoredTable, store
 from tickerframe.sources.tables import stream_table
 from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns, NextCloseSignals
+from tickerframe.streaming.base import IncrementalJob
 from tickerframe.streaming.files import PriceFileLoader
 from tickerframe.streaming.forecasts import AccountValues, ForecastScores
 
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for title, rows in args.run(build_session(), args).items():
             print(title.replace("_", " ").capitalize())
-            rows.show(args.rows, truncate=False)
+            _in_reading_order(rows).show(args.rows, truncate=False)
     except InputError as error:
         print(f"tickerframe: {error}", file=sys.stderr)
         return 1
@@ -88,7 +90,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Results:
 def _update(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Apply bar_updates to the stored panel and features, which the first run builds from daily_bars."""
     history, updates = inputs.panel(spark, args.data_dir), inputs.updates(spark, args.data_dir)
-    return vars(maintain.apply_delivery(history, updates, args.as_of, args.output, args.years))
+    tables = maintain.apply_delivery(history, updates, args.as_of, args.output, args.years)
+    return {"changes": tables.panel.groupBy("change_kind").count(), **vars(tables)}
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -112,7 +115,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {args.name: store(rows, f"{args.output}/{args.name}") if args.output else rows}
 
 
-def _follow(job, stream: DataFrame, interval: str | None) -> DataFrame:
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Results lead with their key, so they are ordered by the columns before the first figure."""
+    key = takewhile(lambda column: column[1] in ("string", "date", "int", "bigint"), rows.dtypes)
+    return rows.orderBy(*[name for name, _ in key])
+
+
+def _follow(job: IncrementalJob | PriceFileLoader, stream: DataFrame, interval: str | None) -> DataFrame:
     if not interval:
         return job.catch_up(stream)
     job.start(stream, interval)

@@ -44,9 +44,9 @@ def previous(value: str, rows_back: int = 1) -> Column:
     return F.expr(f"lag({value}, {rows_back}) OVER ({_TICKER_DAYS})")
 
 
-def previous_known(value: str) -> Column:
-    """The ticker's nearest non-null value before the current row."""
-    return F.expr(f"lag({value}) IGNORE NULLS OVER ({_TICKER_DAYS})")
+def last_known(value: str) -> Column:
+    """The ticker's nearest non-null value up to and including the current row."""
+    return F.expr(f"last({value}) IGNORE NULLS OVER ({_TICKER_DAYS} ROWS UNBOUNDED PRECEDING)")
 
 
 def next_known(value: str) -> Column:
@@ -71,5 +71,4 @@ def _trailing(aggregate: str, value: str, rows: int) -> Column:
     """Unknown values enter as NaN and spoil the result, which is twice as fast as counting the known ones."""
     require_at_least(1, window=rows)
     result = f"{aggregate}(coalesce({value}, double('NaN'))) OVER ({_TICKER_DAYS} ROWS {rows - 1} PRECEDING)"
-    is_full = f"lag({value}, {rows - 1}) OVER ({_TICKER_DAYS}) IS NOT NULL"
-    return F.expr(f"if({is_full}, nanvl({result}, NULL), NULL)")
+    return F.expr(f"if(row_number() OVER ({_TICKER_DAYS}) >= {rows}, nanvl({result}, NULL), NULL)")

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tickerframe.functions.windows import next_known, previous_known, ticker_days
+from tickerframe.functions.windows import last_known, next_known, ticker_days
 from tickerframe.schemas import BAR_KEY
 
 
 def forward_fill(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Give each null the nearest earlier value."""
-    return panel.withColumns({name: _carried(name, previous_known) for name in _chosen(panel, columns)})
+    return panel.withColumns({name: _carried(name, last_known) for name in _chosen(panel, columns)})
 
 
 def backward_fill(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def fill_gaps(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """Leave no fillable gap: interpolate numbers, then carry values forward, then backward."""
     chosen = _chosen(panel, columns)
     numbers = _numeric(panel, chosen)
-    others = {name: _carried(name, previous_known, next_known) for name in chosen if name not in numbers}
+    others = {name: _carried(name, last_known, next_known) for name in chosen if name not in numbers}
     return _interpolate(panel, numbers, fill_leading=True, others=others)
 
 
@@ -51,12 +51,13 @@ def _interpolate(
     ends, filled = {}, {}
     for place, name in enumerate(numbers):
         value = _quoted(name)
-        known_row = f"if({value} IS NULL, NULL, _row)"
-        x0, y0, x1, y1 = (f"_{end}_{place}" for end in ("x0", "y0", "x1", "y1"))
-        ends |= {x0: previous_known(known_row), y0: previous_known(value)}
-        ends |= {x1: next_known(known_row), y1: next_known(value)}
-        on_line = f"{y0} + ({y1} - {y0}) * (_row - {x0}) / ({x1} - {x0})"
-        filled[name] = F.expr(f"coalesce({value}, {on_line}, {y0}, {y1 if fill_leading else 'NULL'})")
+        x0, y0, end = f"_x0_{place}", f"_y0_{place}", f"_end_{place}"
+        ends[x0] = last_known(f"if({value} IS NULL, NULL, _row)")
+        ends[y0] = last_known(value)
+        ends[end] = next_known(f"if({value} IS NULL, NULL, named_struct('x', _row, 'y', {value}))")
+        on_line = f"{y0} + ({end}.y - {y0}) * (_row - {x0}) / ({end}.x - {x0})"
+        first_value = f"{end}.y" if fill_leading else "NULL"
+        filled[name] = F.expr(f"coalesce({value}, {on_line}, {y0}, {first_value})")
     return (
         panel.withColumn("_row", F.row_number().over(ticker_days()))
         .withColumns({**ends, **others})

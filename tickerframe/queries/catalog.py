@@ -1,5 +1,6 @@
-"""The ready-made queries by name."""
+"""The ready-made queries, and their SQL statements, by name."""
 
+import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -16,3 +17,14 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_statements() -> dict[str, str]:
+    """The statement of each query that has one: its name in capitals, in the ``_sql`` module beside it."""
+    statements = {}
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        constants = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+        if name.upper() in constants:
+            statements[name] = constants[name.upper()]
+    return statements

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Each window frame has generated classes of its own, and a job's would not all fit Spark's cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Sides that are both partitioned by ticker can join on ticker and date without another shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and to adaptive execution."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("tickerframe").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tickerframe").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

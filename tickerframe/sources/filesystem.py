@@ -31,6 +31,12 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry
     return [_entry(match) for match in filesystem.globStatus(glob) or () if match.isFile()]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerframe.errors import InputError
-from tickerframe.sources.filesystem import escape_glob, find_files
+from tickerframe.sources.filesystem import escape_glob, find_files, size_in_bytes
 
-_MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|changes)-[0-9a-f]+)/_SUCCESS", re.DOTALL)
+_MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|changes|combined)-[0-9a-f]+)/_SUCCESS", re.DOTALL)
+
+# The table is written in full again only once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
+    """``kind`` is 'full', 'changes' for one upsert, or 'combined' for all upserts since the last full version."""
+
     number: int
     kind: str
     path: str
@@ -30,25 +35,20 @@ class _Version(NamedTuple):
 class StoredTable:
     """A table at ``path``: its newest full version, overlaid with the upserts made since.
 
-    An upsert writes only the rows it is given. After ``max_changes`` of them the table is written in
-    full again, which keeps reading cheap. Files are sorted by ``sort_by``, if given, so that a bound on that
-    column lets a scan skip most of each file.
+    An upsert writes only the rows it is given. Every ``max_changes`` of them are folded together, which keeps
+    reading cheap. Files are sorted by ``sort_by``, if given, so that a bound on that column lets a scan skip
+    most of each file.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        sort_by: str | None = None,
-        max_changes: int = 16,
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), sort_by: str | None = None, max_changes: int = 8
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.key = list(key)
         self.sort_by = sort_by
         self.max_changes = max_changes
-        self._schemas: dict[int, StructType] = {}
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -59,54 +59,61 @@ class StoredTable:
         full, *changes = self._live_versions()
         if not changes:
             return self._scan(full)
+        self._require_key()
         changed = self._newest_rows(changes)
-        kept = self._scan(full).join(changed.select(*self._required_key()).distinct(), self.key, "left_anti")
-        return changed.unionByName(kept)
+        return changed.unionByName(self._scan(full).join(changed.select(self.key).distinct(), self.key, "left_anti"))
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._add_version(rows, "full")
-        return self.read()
+        return self._scan(self._add_version(rows, "full"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, replacing all stored rows that share a key with one of them."""
-        self._required_key()
+        self._require_key()
         self._add_version(rows, "changes" if self.exists() else "full")
-        if len(self._live_versions()) > self.max_changes:
+        full, *changes = self._live_versions()
+        if len(changes) < self.max_changes:
+            return
+        if self._size(*changes) < _REWRITE_SHARE * self._size(full):
+            self._add_version(self._newest_rows(changes), "combined")
+        else:
             self._add_version(self.read(), "full")
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to remove."""
-        live = self._live_versions()
-        return [version.path for version in self._versions() if version.number < live[0].number]
+        versions, live = self._versions(), self._live_versions()
+        return [version.path for version in versions if version not in live]
 
-    def _required_key(self) -> list[str]:
+    def _require_key(self) -> None:
         if not self.key:
             raise InputError(f"The table at {self.path} takes upserts, so it must be opened with its key")
-        return self.key
 
     def _versions(self) -> list[_Version]:
         markers = (_MARKER.fullmatch(file.path) for file in find_files(self.spark, self.path, "*/_SUCCESS"))
-        return sorted(_Version(int(m["number"]), m["kind"], m["path"]) for m in markers if m)
+        return sorted(_Version(int(match["number"]), match["kind"], match["path"]) for match in markers if match)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        full = [place for place, version in enumerate(versions) if version.kind == "full"]
-        if not full:
+        live: list[_Version] = []
+        for version in self._versions():
+            still_needed = {"full": [], "combined": live[:1], "changes": live}[version.kind]
+            live = [*still_needed, version]
+        if not live:
             raise InputError(f"No table has been stored at {self.path}")
-        return versions[full[-1] :]
+        return live
 
-    def _add_version(self, rows: DataFrame, kind: str) -> None:
+    def _add_version(self, rows: DataFrame, kind: str) -> _Version:
         number = max((version.number for version in self._versions()), default=0) + 1
+        version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
         ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        self._schemas[number] = rows.schema
-        self._schemas.pop(number - self.max_changes - 1, None)
+        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        self._schema = rows.schema
+        return version
 
     def _scan(self, version: _Version) -> DataFrame:
-        schema = self._schemas.get(version.number)
-        return self.spark.read.load(escape_glob(version.path), "parquet", schema)
+        return self.spark.read.load(escape_glob(version.path), "parquet", self._schema)
+
+    def _size(self, *versions: _Version) -> int:
+        return sum(size_in_bytes(self.spark, version.path) for version in versions)
 
     def _newest_rows(self, changes: list[_Version]) -> DataFrame:
         scans = [self._scan(version) for version in changes]
@@ -114,8 +121,8 @@ class StoredTable:
             return scans[0]
         numbered = (scan.withColumn("_version", F.lit(number)) for number, scan in enumerate(scans))
         rows = reduce(DataFrame.unionByName, numbered)
-        newest = rows.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        return rows.join(newest, [*self.key, "_version"], "left_semi").select(*scans[0].columns)
+        newest = rows.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        return rows.join(newest, [*self.key, "_version"], "left_semi").select(scans[0].columns)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
