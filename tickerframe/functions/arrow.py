@@ -1,37 +1,46 @@
 """Bridges from Spark columns to the NumPy steps in :mod:`tickerframe.numerics`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def map_vectors(function: Callable[..., np.ndarray], *vectors: Column | str) -> Column:
-    """Apply a NumPy function to array columns of fixed length, a whole Arrow batch at a time.
+def call_numpy(function: Callable[..., Sequence[np.ndarray]], *arguments: Column | str, returns: str) -> Column:
+    """Call a NumPy function on a whole Arrow batch of rows at a time, and get its results as a struct column.
 
-    The function gets one matrix per column, with a row for each input row and NaN for null elements. The
-    rows of the matrix it returns become an array column, in which anything not finite is null.
+    A numeric column corresponds to a vector, an array column to a matrix with a row for each row, and null to NaN.
+    ``returns`` names and types the results in order, as in 'mean double, weights array<double>'.
     """
+    result_type = StructType.fromDDL(returns)
 
-    def apply(*batches: pa.Array) -> pa.Array:
+    def call(*batches: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
-            result = function(*[as_matrix(batch) for batch in batches])
-        return as_lists(result.ravel(), np.full(len(result), result.shape[1]))
+            results = function(*[_to_numpy(batch) for batch in batches])
+        return pa.StructArray.from_arrays([_to_arrow(result) for result in results], result_type.names)
 
-    return F.arrow_udf(apply, "array<double>")(*vectors)
+    return F.arrow_udf(call, result_type)(*arguments)
 
 
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, the shorter ones padded with zeros."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=0)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``values`` as lists."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), _to_arrow(values))
+
+
+def _to_numpy(batch: pa.Array) -> np.ndarray:
+    """Lists that are shorter than the longest are padded with zeros."""
+    if not pa.types.is_list(batch.type):
+        return batch.to_numpy(zero_copy_only=False)
+    lengths = batch.value_lengths().fill_null(0).to_numpy()
+    matrix = np.zeros((len(batch), lengths.max(initial=0)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = _to_numpy(batch.flatten())
     return matrix
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Consecutive runs of ``values`` as lists, in which anything not finite is null."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values, mask=~np.isfinite(values)))
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values, mask=~np.isfinite(values))
+    return as_lists(values.ravel(), np.full(len(values), values.shape[1]))

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerframe.functions.arrow import map_vectors
+from tickerframe.functions.arrow import call_numpy
 from tickerframe.functions.moments import product_sums, running_product_sums
 from tickerframe.functions.scalars import month_of
 from tickerframe.functions.windows import so_far, ticker_days
@@ -132,8 +132,8 @@ def _terms(lookback: int) -> list[str]:
 
 
 def _solution(lookback: int) -> list[Column]:
-    solution = map_vectors(solve_lag_regressions, "sums", F.array("anchor"))
-    return [solution[0].alias("intercept"), *[solution[k].alias(f"coef_{k}") for k in range(lookback, 0, -1)]]
+    fit = call_numpy(solve_lag_regressions, "sums", "anchor", returns="intercept double, slopes array<double>")
+    return [fit.intercept.alias("intercept"), *[fit.slopes[k - 1].alias(f"coef_{k}") for k in range(lookback, 0, -1)]]
 
 
 def _prediction(lookback: int) -> Column:
