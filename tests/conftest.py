@@ -13,7 +13,7 @@ HAND_MADE = "hand-made"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"{HAND_MADE},sf0.01",
+        default=f"{HAND_MADE},sf0.001",
         help=f"comma-separated input tables to check the queries on: {HAND_MADE}, or folders in TEST_DATA_DIR",
     )
 

@@ -7,10 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_key, day, frame
+from tests.helpers import assert_same_rows, by_key, day, frame, run_sql
 from tickerframe.errors import InvalidDateError, NoPriceFilesError
 from tickerframe.plans.ingest import load_prices, prepare_features
+from tickerframe.queries.catalog import all_queries, all_statements
+from tickerframe.sources import price_files
 from tickerframe.sources.price_files import FileLayout, audit_files, date_problems, missing_values, parse_prices
 from tickerframe.sources.price_folder import read_price_folder
 from tickerframe.sources.stored_table import StoredTable
@@ -55,12 +58,13 @@ def test_fields_are_bound_by_name_and_parsed_strictly(spark, odd_dir):
 
 def test_random_text_is_split_as_the_standard_library_splits_it(spark):
     random = np.random.default_rng(0)
-    pieces = ["a", "é", " ", ",", ",", "\n", "\n", "\r\n", ',"x,""y""\n",', ',"",', ',"\r\n"\n', 'b"c']
-    texts = {f"{n}.txt": "Date,Venue,B,C,D,E\n" + "".join(random.choice(pieces, 12)) for n in range(400)}
+    pieces = ["a", "é", " ", ",", ",", "\n", "\n", "\r\n", ',"x,""y""\n",', ',"",', ',"\r\n"\n', 'b"c', '"']
+    texts = {f"{n}.txt": "Date,Venue,B,C,D,E\n" + "".join(random.choice(pieces, 12)) for n in range(3000)}
     expected = {}
     for path, text in texts.items():
-        records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-        if max(map(len, records)) == 6:
+        # A quote that stays open swallows the added last line.
+        *records, last = [record for record in csv.reader(io.StringIO(f"{text}\nend", newline="")) if record]
+        if last == ["end"] and max(map(len, records)) == 6:
             for number, record in enumerate(records[1:], start=1):
                 expected[path[:-4], number] = [field or None for field in (record + [""] * 6)[1:6]]
     rows = by_key(parse_prices(files_of(spark, texts)), "ticker", "record_no")
@@ -75,6 +79,30 @@ def test_very_long_files_and_fields_are_read_whole(spark):
     assert parse_prices(files).first().other_columns["Remark"] == remark.replace('""', '"')
 
 
+@pytest.mark.parametrize(
+    ("name", "records_per_piece"),
+    [
+        ("load_price_files", 1),
+        ("load_price_files", 7),
+        ("file_date_check", 2),
+        ("file_missing_values", 2),
+        ("prepare_features_from_files", 2),
+        ("stream_price_files", 7),
+    ],
+)
+def test_cutting_every_file_into_pieces_changes_no_result(spark, odd_dir, monkeypatch, name, records_per_piece):
+    monkeypatch.setattr(price_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(price_files, "RECORDS_PER_PIECE", records_per_piece)
+    assert_same_rows(all_queries()[name](spark, odd_dir), run_sql(all_statements()[name], odd_dir))
+
+
+def test_a_file_with_most_of_the_records_is_parsed_by_many_tasks(spark):
+    files = files_of(spark, {"hot.txt": "Date,Close\n" + "2024-01-02,1\n" * 400_000, "cold.txt": "Date\n2024-01-02"})
+    per_task = parse_prices(price_files.deal_out(files)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in per_task) == 400_001
+    assert len(per_task) == min(spark.sparkContext.defaultParallelism, 82)
+
+
 def test_a_column_that_a_file_lacks_is_missing_throughout(spark):
     files = files_of(spark, {"a.txt": "Date,Close\nx,1\ny,NA\nz\n", "b.txt": "Extra,Date\n", "c.txt": "Lost\n"})
     assert_same_rows(missing_values(files), [("a", "Close", 3, 2), ("a", "Extra", 3, 3)])

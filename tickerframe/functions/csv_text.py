@@ -14,7 +14,9 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _BARE_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_END = r"(?:\r?\n|\z)"
+# Most lines have no quote, and the first alternative takes those without looking at their fields.
+_RECORD = rf'(?>[^"\r\n]++(?={_LINE_END})|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -27,6 +29,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def runs_of_records(text: Column, size: int) -> Column:
+    """The text cut after every ``size`` records, as an array. Each run but the first starts with a line end."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:(?:\r?\n)*+{_RECORD}){{1,{size}}}+"), 0)
+
+
 def first_record(text: Column) -> Column:
     """The first record, or empty text if there is none."""
     return F.regexp_extract(text, _RECORD, 0)
@@ -39,12 +46,16 @@ def fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    stripped = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(stripped, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text that a field stands for. Anything after its closing quote stays as written.
+
+    A doubled quote is read as two quoted runs that touch, with one quote kept between them.
+    """
+    unquoted = F.regexp_replace(field, r'\G"([^"]*+)(?:(")(?=")|"|\z)', "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def is_well_formed(text: Column, n_columns: Column) -> Column:
     """Whether every quote is closed and no record has more than ``n_columns`` fields."""
-    pattern = rf"\A(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z"
-    return F.regexp_like(text, F.format_string(pattern, n_columns - 1))
+    plain_line = r'[^,"\n]*+(?:,[^,"\n]*+){0,%1$d}+\n'
+    any_line = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%1$d}}+{_LINE_END}"
+    return F.regexp_like(text, F.format_string(rf"\A(?:{plain_line}|{any_line})*+\z", n_columns - 1))

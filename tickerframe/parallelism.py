@@ -7,15 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread_scan(scan: DataFrame, by: str | None = None) -> DataFrame:
-    """Give a scan of compact rows that are costly to process at least one partition per core.
-
-    With ``by`` the rows are also clustered by that column. Without it, a large scan is left as it is.
-    """
-    partitions, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if by:
-        return scan.repartition(max(partitions, cores), by)
-    return scan if partitions >= cores else scan.repartition(cores)
+def task_count(scan: DataFrame) -> int:
+    """How many tasks compact rows that are costly to process should get: their partitions, or one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def run_together(*steps: Callable) -> list:

@@ -11,9 +11,16 @@ from tickerframe.operators.gaps import fill_gaps
 from tickerframe.operators.indicators import with_daily_return, with_moving_averages, with_volatility
 from tickerframe.operators.ordering import head_per_ticker, head_rows
 from tickerframe.operators.rankings import highest_mean_return, most_volatile_month
-from tickerframe.parallelism import run_together, spread_scan
+from tickerframe.parallelism import run_together
 from tickerframe.plans.ingest import panel_from_files
-from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout, audit_files, missing_values, skipped_files
+from tickerframe.sources.price_files import (
+    STANDARD_LAYOUT,
+    FileLayout,
+    audit_files,
+    deal_out,
+    missing_values,
+    skipped_files,
+)
 from tickerframe.sources.stored_table import store
 
 
@@ -38,7 +45,7 @@ def explore(
     kept = recent_years(fill_gaps(panel_from_files(files, layout)), as_of, years)
     skipped, missing, panel = run_together(
         lambda: store(skipped_files(audit_files(files)), f"{output}/skipped_files"),
-        lambda: store(missing_values(spread_scan(files)), f"{output}/missing_values"),
+        lambda: store(missing_values(deal_out(files)), f"{output}/missing_values"),
         lambda: store(with_volatility(with_moving_averages(with_daily_return(kept))), f"{output}/filled_panel"),
     )
     heads, head, best_ticker, wildest_month = run_together(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickerframe.errors import NoPriceFilesError
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.versions import latest_versions
-from tickerframe.parallelism import spread_scan
 from tickerframe.schemas import BAR_KEY
 from tickerframe.sources.price_files import (
     SKIP_REASONS,
@@ -17,9 +16,9 @@ from tickerframe.sources.price_files import (
     FileLayout,
     audit_files,
     date_problems,
+    deal_out,
     parse_prices,
     skipped_files,
-    with_ticker,
 )
 from tickerframe.sources.stored_table import store
 
@@ -53,18 +52,15 @@ def load_prices(
     With ``strict_dates``, an invalid date stops the job before anything is loaded; otherwise it is null.
     """
     screen_files(files, output)
+    dealt = deal_out(files)
     if strict_dates:
-        date_problems(files, layout.date_format, strict=True)
-    return store(parse_prices(spread_scan(files), layout), f"{output}/prices")
+        date_problems(dealt, layout.date_format, strict=True)
+    return store(parse_prices(dealt, layout), f"{output}/prices")
 
 
 def panel_from_files(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Each file's last record of every date.
-
-    A file holds all rows of its ticker. Partitioning the compact file text by ticker before it is parsed
-    thus spares every later per-ticker step its shuffle.
-    """
-    prices = parse_prices(spread_scan(with_ticker(files), by="ticker"), layout)
+    """Each file's last record of every date."""
+    prices = parse_prices(deal_out(files, by_ticker=True), layout)
     return latest_versions(prices.drop("other_columns"), BAR_KEY, "record_no").drop("record_no")
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.parallelism import spread_scan
 from tickerframe.plans import explore, ingest, study
 from tickerframe.queries import inputs
 from tickerframe.session import new_work_folder
@@ -16,12 +15,12 @@ def audit_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each ticker's file lacks, in every column that any file has."""
-    return price_files.missing_values(spread_scan(inputs.files(spark, data_dir)))
+    return price_files.missing_values(price_files.deal_out(inputs.files(spark, data_dir)))
 
 
 def file_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The records whose date is missing or invalid; ``strict`` fails on an invalid one instead."""
-    return price_files.date_problems(spread_scan(inputs.files(spark, data_dir)), strict=strict)
+    return price_files.date_problems(price_files.deal_out(inputs.files(spark, data_dir)), strict=strict)
 
 
 def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every function takes a DataFrame of ``(file_path, file_text)``: the ``price_files`` table, or a real folder
 read by :mod:`tickerframe.sources.price_folder`. Files are checked and parsed where they are read, without a
-shuffle, so :func:`audit_files` and :func:`parse_prices` also work on a stream.
+shuffle, so :func:`audit_files` and :func:`parse_prices` also work on a stream. :func:`deal_out` evens out the
+work beforehand.
 """
 
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerframe.errors import InvalidDateError
 from tickerframe.functions import csv_text
 from tickerframe.functions.scalars import parse_date, parse_number
+from tickerframe.parallelism import task_count
 from tickerframe.schemas import BAR_NUMBERS
 
 # Header names, and the columns that they are bound to.
@@ -33,6 +35,10 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # Why a price file may not load.
 SKIP_REASONS = ("unreadable", "empty", "no_date", "malformed")
 
+# A file of more bytes than this would hold up its task, and is parsed in pieces of so many records.
+LARGE_FILE_BYTES = 2 * 2**20
+RECORDS_PER_PIECE = 5_000
+
 _PRICE_FILE_NAME = r"\A([^./][^/]*)\.txt\z"
 
 
@@ -56,13 +62,6 @@ def ticker_from_path(file_path: Column) -> Column:
     return F.nullif(F.regexp_extract(file_path, _PRICE_FILE_NAME, 1), F.lit(""))
 
 
-def with_ticker(files: DataFrame) -> DataFrame:
-    """Add each file's ticker, unless the files already carry one."""
-    if "ticker" in files.columns:
-        return files
-    return files.withColumn("ticker", ticker_from_path(F.col("file_path")))
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file with its ``status``, and the size of those that are 'ok'.
 
@@ -84,6 +83,36 @@ def skipped_files(audit: DataFrame) -> DataFrame:
     return skipped.select("file_path", "ticker", F.col("status").alias("reason"))
 
 
+def deal_out(files: DataFrame, by_ticker: bool = False) -> DataFrame:
+    """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is.
+
+    A file holds all rows of its ticker. Unless one is large, ``by_ticker`` therefore partitions their compact
+    text by ticker, which spares every later per-ticker step its shuffle.
+    """
+    tasks = task_count(files)
+    if files.where(_is_large()).count():
+        return cut_large_files(files).repartition(tasks)
+    if by_ticker:
+        return _with_ticker(files).repartition(tasks, "ticker")
+    return files if tasks > files.sparkSession.sparkContext.defaultParallelism else files.repartition(tasks)
+
+
+def cut_large_files(files: DataFrame) -> DataFrame:
+    """Cut each large file that loads into pieces with the same header, which together hold all its records.
+
+    ``records_before`` counts the records of a file's earlier pieces, so that they keep their numbers.
+    """
+    runs = csv_text.runs_of_records(F.col("text"), RECORDS_PER_PIECE)
+    pieces = F.when(_is_large() & (F.col("status") == "ok"), runs).otherwise(F.array("file_text"))
+    with_header = F.when(F.col("piece_no") > 0, F.concat("first_record", "piece")).otherwise(F.col("piece"))
+    records_before = F.greatest(F.col("piece_no") * RECORDS_PER_PIECE - 1, F.lit(0))
+    return (
+        _inspect(files)
+        .select("*", F.posexplode(pieces).alias("piece_no", "piece"))
+        .select("file_path", with_header.alias("file_text"), records_before.alias("records_before"))
+    )
+
+
 def parse_prices(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per record of the files that load, with columns bound by header name.
 
@@ -144,11 +173,22 @@ def missing_values(files: DataFrame, buckets: int = 1024) -> DataFrame:
         )
     )
     n_missing = F.col("n_records") - F.coalesce(F.try_element_at("present", "column_name"), F.lit(0))
-    return counted.join(names, "bucket").select(
-        "ticker", "column_name", "n_records", n_missing.alias("n_missing")
+    return (
+        counted.join(names, "bucket")
+        .groupBy("ticker", "column_name")
+        .agg(F.sum("n_records").alias("n_records"), F.sum(n_missing).alias("n_missing"))
     )
 
 
+def _with_ticker(files: DataFrame) -> DataFrame:
+    """A ticker that is already there is kept, and with it any partitioning by ticker."""
+    return files if "ticker" in files.columns else files.withColumn("ticker", ticker_from_path(F.col("file_path")))
+
+
+def _is_large() -> Column:
+    return F.octet_length("file_text") > LARGE_FILE_BYTES
+
+
 def _inspect(files: DataFrame) -> DataFrame:
     """Add ``ticker``, ``text``, the array of ``header`` names and ``status`` to each file."""
     text = F.col("text")
@@ -161,8 +201,8 @@ def _inspect(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        with_ticker(files)
-        .select("file_path", "ticker", csv_text.without_byte_order_mark(F.col("file_text")).alias("text"))
+        _with_ticker(files)
+        .withColumn("text", csv_text.without_byte_order_mark(F.col("file_text")))
         .withColumn("first_record", csv_text.first_record(text))
         .withColumn("header", F.transform(csv_text.fields(F.col("first_record")), csv_text.unquote))
         .withColumn("status", status)
@@ -175,18 +215,13 @@ def _bind(inspected: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     The generator yields records that are already split, so a filter that Spark pushes down stops above it
     instead of splitting each record again.
     """
-    places = {
-        f"{column}_place": F.array_position("header", name).cast("int") - 1 for name, column in columns.items()
-    }
+    places = {f"{column}_place": _place(F.lit(name)) for name, column in columns.items()}
+    texts = {column: _field(F.col(f"{column}_place")) for column in columns.values()}
+    records_before = F.col("records_before") if "records_before" in inspected.columns else 0
     return (
         inspected.withColumns(places)
         .select("*", F.posexplode(_if_ok(_data_records())).alias("record_no", "fields"))
-        .withColumns(
-            {
-                "record_no": F.col("record_no").cast("bigint") + 1,
-                **{column: _field(F.col(f"{column}_place")) for column in columns.values()},
-            }
-        )
+        .withColumns({"record_no": F.col("record_no").cast("bigint") + 1 + records_before, **texts})
     )
 
 
@@ -205,10 +240,13 @@ def _column_names(*excluded: str) -> Column:
     return F.array_except("header", F.lit(["", *excluded]))
 
 
+def _place(name: Column) -> Column:
+    """A name's first place in the header, counted from 0; -1 if it is absent."""
+    return F.array_position("header", name).cast("int") - 1
+
+
 def _places(names: Column) -> Column:
-    """A map from each name to its first place in the header, counted from 0."""
-    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    return F.map_from_arrays(names, places)
+    return F.map_from_arrays(names, F.transform(names, _place))
 
 
 def _field(place: Column, fields: Column | str = "fields") -> Column:

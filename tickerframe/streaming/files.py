@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerframe.schemas import TABLE_SCHEMAS
 from tickerframe.sources.filesystem import escape_glob, find_files
-from tickerframe.sources.price_files import audit_files, parse_prices, skipped_files
+from tickerframe.sources.price_files import audit_files, cut_large_files, parse_prices, skipped_files
 from tickerframe.sources.price_folder import overlooked_files, stream_price_folder
 from tickerframe.streaming.base import stream_writer
 
@@ -31,7 +31,7 @@ class PriceFileLoader:
     def start(self, files: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Load a stream of ``(file_path, file_text)``; ``interval`` is a Spark duration such as '1 minute'."""
         tables = {
-            "prices": parse_prices(files.repartition(self.spark.sparkContext.defaultParallelism)),
+            "prices": parse_prices(cut_large_files(files).repartition(self.spark.sparkContext.defaultParallelism)),
             "audit": audit_files(files).select("file_path", "ticker", "status"),
         }
         return [
