@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, day, frame, run_sql
+from tests.helpers import PREDICTION_SCHEMA, assert_same_rows, day, frame, run_sql
 from tests.test_price_files import write_folder
 from tickerframe.queries import files_sql, inputs, streams, streams_sql
 from tickerframe.sources.stored_table import StoredTable
-from tickerframe.sources.tables import stream_table
-from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns, NextCloseSignals
+from tickerframe.sources.tables import read_table, stream_table
+from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns
 from tickerframe.streaming.files import PriceFileLoader
 from tickerframe.streaming.forecasts import AccountValues, ForecastScores
+from tickerframe.streaming.signals import NextCloseSignals
 
 JOBS = [
     (BarsInForce, "daily_bars", streams_sql.STREAM_BAR_UPSERTS),
@@ -63,6 +64,27 @@ def test_a_job_survives_a_stop_within_a_batch(spark, odd_dir, tmp_path, monkeypa
     assert_same_rows(result, run_sql(statement, odd_dir))
 
 
+@pytest.mark.parametrize(("job", "table", "statement"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+def test_days_that_arrive_in_order_and_then_again(spark, odd_dir, tmp_path, job, table, statement):
+    rows, running = read_table(spark, odd_dir, table).select(*job.INPUT_COLUMNS), job(spark, str(tmp_path))
+    date, cut = ("trade_date", "2024-11-20") if table == "daily_bars" else ("target_date", "2020-01-03")
+    for batch in (f"{date} < '{cut}'", f"{date} >= '{cut}'", f"{date} = '{cut}' AND ticker < 'h'"):
+        running.apply(rows.where(batch))
+    assert_same_rows(running.result(), run_sql(statement, odd_dir))
+
+
+def test_later_days_extend_an_account_without_its_history_unless_they_were_withdrawn(spark, tmp_path, monkeypatch):
+    def forecasts(*rows):
+        logged = [(number, "a", "m", day(f"2024-01-0{date}"), *prices) for number, date, *prices in rows]
+        return frame(spark, logged, f"forecast_id bigint, {PREDICTION_SCHEMA}")
+
+    job = AccountValues(spark, str(tmp_path))
+    job.apply(forecasts((1, 1, 100, 110), (2, 2, 120, 120), (9, 3, 50, None)))
+    monkeypatch.setattr(job, "_restated", None)
+    job.apply(forecasts((3, 3, 50, 10), (4, 4, 150, 100)))
+    assert_same_rows(job.result(), [("a", "m", day("2024-01-04"), 0.0, 15_000.0, 15_000.0, 2)])
+
+
 def test_signals_survive_a_stop_and_keep_their_first_models(spark, odd_dir, tmp_path, monkeypatch):
     def new_job():
         return NextCloseSignals(spark, f"{tmp_path}/job").prepare(inputs.closes(spark, odd_dir))
@@ -106,8 +128,18 @@ def test_watching_a_real_folder_misses_no_file(spark, odd_dir, tmp_path):
     first = loader.catch_up(loader.watch(folder)).collect()
     assert_same_rows(first, run_sql(streams_sql.STREAM_PRICE_FILES, odd_dir))
 
-    for name in ("restored.txt", "_restored.txt"):
-        Path(folder, name).write_text("Date,Close\n2001-01-02,1\n")
-        os.utime(Path(folder, name), (1e9, 1e9))
+    queries = loader.start(loader.watch(folder), "1 second")
+    try:
+        for name in ("restored.txt", "_restored.txt"):
+            (tmp_path / name).write_text("Date,Close\n2001-01-02,1\n")
+            os.utime(tmp_path / name, (1e9, 1e9))
+            (tmp_path / name).rename(Path(folder, name))
+        loader.sweep(folder)
+        loader.sweep(folder)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     added = [(ticker, "ok", 1, 1, day("2001-01-02"), day("2001-01-02")) for ticker in ("restored", "_restored")]
     assert_same_rows(loader.catch_up(loader.watch(folder)), first + added)

@@ -19,10 +19,11 @@ from tickerframe.sources.price_files import FileLayout
 from tickerframe.sources.price_folder import read_price_folder
 from tickerframe.sources.stored_table import StoredTable, store
 from tickerframe.sources.tables import stream_table
-from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns, NextCloseSignals
+from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns
 from tickerframe.streaming.base import IncrementalJob
 from tickerframe.streaming.files import PriceFileLoader
 from tickerframe.streaming.forecasts import AccountValues, ForecastScores
+from tickerframe.streaming.signals import NextCloseSignals
 
 Results = dict[str, DataFrame]
 
@@ -97,7 +98,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> Results:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Load each price file that has landed in a folder since the last run."""
     job = PriceFileLoader(spark, args.output)
-    return {"files": _follow(job, job.watch(args.folder), args.every), "skipped_files": job.skipped_files()}
+    files = _follow(job, job.watch(args.folder), args.every, meanwhile=lambda: job.sweep(args.folder))
+    return {"files": files, "skipped_files": job.skipped_files()}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -121,11 +123,14 @@ def _in_reading_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*[name for name, _ in key])
 
 
-def _follow(job: IncrementalJob | PriceFileLoader, stream: DataFrame, interval: str | None) -> DataFrame:
-    if not interval:
+def _follow(
+    job: IncrementalJob | PriceFileLoader, stream: DataFrame, seconds: int | None, meanwhile: Callable = lambda: None
+) -> DataFrame:
+    if not seconds:
         return job.catch_up(stream)
-    job.start(stream, interval)
-    stream.sparkSession.streams.awaitAnyTermination()
+    job.start(stream, f"{seconds} seconds")
+    while not stream.sparkSession.streams.awaitAnyTermination(seconds):
+        meanwhile()
     return job.result()
 
 
@@ -164,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--years", type=_years, default=10, help="years of history before that day, or 'all'")
     trading.add_argument("--threshold-bp", type=int, default=DEFAULT_STRATEGY.threshold_bp, help="in basis points")
     trading.add_argument("--capital", type=float, default=DEFAULT_STRATEGY.capital, help="starting cash")
-    following.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'")
+    following.add_argument("--every", type=int, metavar="SECONDS", help="keep running, and look for input so often")
 
     parser = argparse.ArgumentParser(prog="tickerframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -39,6 +39,11 @@ def entire(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def age_in_rows() -> Column:
+    """A row's place counted back from its ticker's latest, which has 1."""
+    return F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
+
+
 def previous(value: str, rows_back: int = 1) -> Column:
     """The ticker's value some rows earlier."""
     return F.expr(f"lag({value}, {rows_back}) OVER ({_TICKER_DAYS})")

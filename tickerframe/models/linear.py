@@ -6,13 +6,13 @@ small systems of a whole batch of tickers at once.
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.functions.arrow import call_numpy
 from tickerframe.functions.moments import product_sums, running_product_sums
 from tickerframe.functions.scalars import month_of
-from tickerframe.functions.windows import so_far, ticker_days
+from tickerframe.functions.windows import age_in_rows, so_far, ticker_days
 from tickerframe.numerics.least_squares import solve_lag_regressions
 from tickerframe.operators.samples import in_training, lag_names, lag_samples, with_lags
 from tickerframe.operators.scoring import mae, rmse
@@ -43,7 +43,7 @@ def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
 
 def with_training_error(models: DataFrame, split: DataFrame) -> DataFrame:
     """Add ``train_mae``, each model's mean absolute error on the samples that it was fitted to."""
-    samples = lag_samples(split, _lookback(models)).where(in_training())
+    samples = lag_samples(split, lookback_of(models)).where(in_training())
     fitted = _with_prediction(models.join(samples, "ticker", "left"))
     estimates = [F.first(name).alias(name) for name in models.drop("ticker", "status").columns]
     return fitted.groupBy("ticker", "status").agg(*estimates, mae().alias("train_mae"))
@@ -51,12 +51,12 @@ def with_training_error(models: DataFrame, split: DataFrame) -> DataFrame:
 
 def linear_summaries(models: DataFrame) -> DataFrame:
     """Each model's status, number of samples and features, and its :func:`with_training_error`."""
-    return models.select("ticker", "status", "n_samples", F.lit(_lookback(models)).alias("n_features"), "train_mae")
+    return models.select("ticker", "status", "n_samples", F.lit(lookback_of(models)).alias("n_features"), "train_mae")
 
 
 def predict_linear(models: DataFrame, split: DataFrame) -> DataFrame:
     """Predict each test close one step ahead, from the actual test closes before it."""
-    samples = lag_samples(split, _lookback(models)).where(~in_training())
+    samples = lag_samples(split, lookback_of(models)).where(~in_training())
     return _with_prediction(samples.join(_fitted(models), "ticker")).select(
         "ticker", F.col("trade_date").alias("target_date"), "origin_date", "actual", "predicted"
     )
@@ -66,11 +66,10 @@ def forecast_next_close(
     models: DataFrame, closes: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
 ) -> DataFrame:
     """Apply each model to its ticker's latest closes, and set the forecast against the last for a signal."""
-    lags = lag_names(_lookback(models))
-    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
+    lags = lag_names(lookback_of(models))
     by_age = [F.max(F.when(F.col("age") == n, F.col("close_price"))).alias(lag) for n, lag in enumerate(lags, 1)]
     latest = (
-        closes.withColumn("age", age)
+        closes.withColumn("age", age_in_rows())
         .where(F.col("age") <= len(lags))
         .groupBy("ticker")
         .agg(F.max("trade_date").alias("origin_date"), *by_age)
@@ -113,7 +112,8 @@ def walk_forward(closes: DataFrame, lookback: int = 5, min_samples: int = 30) ->
     )
 
 
-def _lookback(models: DataFrame) -> int:
+def lookback_of(models: DataFrame) -> int:
+    """How many earlier closes the models weigh."""
     return sum(name.startswith("coef_") for name in models.columns)
 
 
@@ -142,4 +142,4 @@ def _prediction(lookback: int) -> Column:
 
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
-    return rows.select("*", F.col("close_price").alias("actual"), _prediction(_lookback(rows)))
+    return rows.select("*", F.col("close_price").alias("actual"), _prediction(lookback_of(rows)))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerframe.queries import inputs
 from tickerframe.session import new_work_folder
 from tickerframe.sources.tables import stream_table
-from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns, NextCloseSignals
+from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns
 from tickerframe.streaming.files import PriceFileLoader
 from tickerframe.streaming.forecasts import AccountValues, ForecastScores
+from tickerframe.streaming.signals import NextCloseSignals
 
 
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerframe.functions.scalars import month_of
-from tickerframe.models.linear import fit_linear, forecast_next_close
+from tickerframe.functions.windows import age_in_rows
 from tickerframe.operators.cleaning import distinct_tickers, drop_nulls_in, with_finite_numbers
 from tickerframe.operators.indicators import with_daily_return, with_indicators
 from tickerframe.operators.rankings import return_statistics
-from tickerframe.operators.samples import chronological_split
-from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
 from tickerframe.operators.versions import bars_in_force
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY, INDICATORS
-from tickerframe.streaming.base import IncrementalJob, upsert_versions
+from tickerframe.streaming.base import IncrementalJob, cached, rows_since, upsert_versions
 
 
 class BarsInForce(IncrementalJob):
@@ -52,8 +50,7 @@ class LatestIndicators(IncrementalJob):
         if self.latest.exists():
             affected = self.latest.read().join(distinct_tickers(batch), "ticker", "left_semi")
             bars = bars.unionByName(affected.select("ticker", F.inline("days")))
-        age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
-        recent = bars_in_force(bars).withColumn("age", age).where(F.col("age") <= self.DAYS_NEEDED)
+        recent = bars_in_force(bars).withColumn("age", age_in_rows()).where(F.col("age") <= self.DAYS_NEEDED)
         newest = [F.max_by(name, "trade_date").alias(name) for name in ("trade_date", "close_price", *INDICATORS)]
         days = F.collect_list(F.struct(*self.DAY)).alias("days")
         self.latest.upsert(with_indicators(recent).groupBy("ticker").agg(*newest, days))
@@ -82,15 +79,10 @@ class MonthlyReturns(IncrementalJob):
         if not self.months.exists():
             self.months.upsert(self._summarize(bars))
             return
-        stored = self.months.read()
-        nearby = self._nearby_months(bars, stored).persist()
-        try:
-            (earliest,) = nearby.agg(F.min("trade_month")).first()
-            needed = stored.where(F.col("trade_month") >= earliest).join(nearby, self.KEY, "left_semi")
+        with cached(self._nearby_months(bars)) as nearby:
+            needed = rows_since(self.months, nearby).join(nearby, self.KEY, "left_semi")
             months = self._summarize(bars.unionByName(needed.select("ticker", F.inline("days"))))
             self.months.upsert(months.join(nearby.where("is_affected"), self.KEY, "left_semi"))
-        finally:
-            nearby.unpersist()
 
     def result(self) -> DataFrame:
         return self.months.read().drop("days")
@@ -102,10 +94,10 @@ class MonthlyReturns(IncrementalJob):
             .agg(*return_statistics(), F.collect_list(F.struct(*self.DAY)).alias("days"))
         )
 
-    def _nearby_months(self, bars: DataFrame, stored: DataFrame) -> DataFrame:
+    def _nearby_months(self, bars: DataFrame) -> DataFrame:
         """The months that the bars affect, marked ``is_affected``, and the month before each."""
         touched = bars.select("ticker", month_of("trade_date").alias("trade_month"), F.lit(True).alias("is_touched"))
-        known = stored.join(distinct_tickers(bars), "ticker", "left_semi").select(*self.KEY, F.lit(False))
+        known = self.months.read().join(distinct_tickers(bars), "ticker", "left_semi").select(*self.KEY, F.lit(False))
         order = Window.partitionBy("ticker").orderBy("trade_month")
         return (
             touched.union(known)
@@ -115,39 +107,3 @@ class MonthlyReturns(IncrementalJob):
             .withColumn("is_nearby", F.max("is_touched").over(order.rowsBetween(-1, 1)))
             .where("is_nearby")
         )
-
-
-class NextCloseSignals(IncrementalJob):
-    """Every modelled ticker's next-close forecast and signal, kept current by a stream of bar updates.
-
-    The models are fitted once by :meth:`prepare` and never refitted. An update without a finite close
-    removes its day, which can bring back a close of any age, so all closes stay stored.
-    """
-
-    INPUT_COLUMNS = ("update_id", *BAR_KEY, "close_price")
-
-    def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
-        super().__init__(spark, folder)
-        self.strategy = strategy
-        self.closes = self.table("closes", *BAR_KEY, sort_by="trade_date")
-        self.models = self.table("linear_models")
-        self.signals = self.table("signals", "ticker")
-
-    def prepare(self, closes: DataFrame, lookback: int = 5) -> "NextCloseSignals":
-        """Store the history, the models fitted to all of it and the first forecasts, unless that is done."""
-        if not self.signals.exists():
-            history = self.closes.write(closes.withColumn("update_id", F.lit(None).cast("bigint")))
-            models = self.models.write(fit_linear(chronological_split(history, train_ratio=1), lookback))
-            self.signals.write(forecast_next_close(models, history, self.strategy))
-        return self
-
-    def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.closes, with_finite_numbers(batch), "update_id")
-        affected = distinct_tickers(batch)
-        closes = drop_nulls_in(self.closes.read(), ["close_price"]).join(affected, "ticker", "left_semi")
-        forecasts = forecast_next_close(self.models.read(), closes, self.strategy)
-        # A ticker that has too few closes left is stored with nulls, which withdraws its forecast.
-        self.signals.upsert(affected.join(forecasts, "ticker", "left"))
-
-    def result(self) -> DataFrame:
-        return drop_nulls_in(self.signals.read(), ["origin_date"])

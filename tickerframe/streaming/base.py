@@ -6,6 +6,8 @@ after a stop is neither lost nor counted twice.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +62,25 @@ class IncrementalJob(ABC):
 
 
 def upsert_versions(table: StoredTable, batch: DataFrame, version: str) -> None:
-    """Store the rows of ``batch`` that are new, or have a higher ``version`` than the stored row of their key.
-
-    The table is sorted by the date in its key. Stored rows older than the whole batch cannot match, so the
-    scan skips them, and a batch costs what its own span of days does.
-    """
+    """Store the rows of ``batch`` that are new, or have a higher ``version`` than the stored row of their key."""
     arrivals = latest_versions(batch, table.key, version)
     if table.exists():
-        date = table.sort_by
-        (earliest,) = batch.agg(F.min(date)).first()
-        stored = table.read().where(F.col(date) >= earliest).select(*table.key, F.col(version).alias("_stored"))
+        stored = rows_since(table, batch).select(*table.key, F.col(version).alias("_stored"))
         is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
         arrivals = arrivals.join(stored, table.key, "left").where(is_newer).drop("_stored")
     table.upsert(arrivals)
+
+
+def rows_since(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The part of a table sorted by date that is no older than the oldest of ``rows``. The scan skips the rest."""
+    (earliest,) = rows.agg(F.min(table.sort_by)).first()
+    return table.read().where(F.col(table.sort_by) >= earliest)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads several times, until it is done with them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

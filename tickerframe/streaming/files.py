@@ -10,6 +10,7 @@ from tickerframe.sources.price_files import audit_files, cut_large_files, parse_
 from tickerframe.sources.price_folder import overlooked_files, stream_price_folder
 from tickerframe.streaming.base import stream_writer
 
+_FILE_SCHEMA = TABLE_SCHEMAS["price_files"]
 _PRICE_SCHEMA = (
     "ticker string, record_no bigint, trade_date date, open_price double, high_price double, low_price double, "
     "close_price double, volume double, venue string, other_columns map<string, string>"
@@ -51,18 +52,19 @@ class PriceFileLoader:
         return self.result()
 
     def watch(self, price_folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of the files that land in a real folder.
+        """The stream of the files that land in a real folder. A file must be complete when it appears there."""
+        self.sweep(price_folder)
+        swept = self.spark.readStream.schema(_FILE_SCHEMA).parquet(escape_glob(f"{self.folder}/swept"))
+        return stream_price_folder(self.spark, price_folder, files_per_batch).unionByName(swept)
 
-        Spark's file stream passes over empty files and names with a leading underscore. Each call copies the
-        new ones of these to a side table, which is streamed along with the folder.
-        """
-        side_table, schema = f"{self.folder}/overlooked_files", TABLE_SCHEMAS["price_files"]
+    def sweep(self, price_folder: str) -> None:
+        """Feed :meth:`watch` the new files that Spark's file stream passes over: empty ones and hidden names."""
         overlooked = overlooked_files(self.spark, price_folder)
-        if find_files(self.spark, side_table, "*.parquet"):
-            overlooked = overlooked.join(self._read("overlooked_files", schema), "file_path", "left_anti")
-        overlooked.write.mode("append").parquet(side_table)
-        side_stream = self.spark.readStream.schema(schema).parquet(escape_glob(side_table))
-        return stream_price_folder(self.spark, price_folder, files_per_batch).unionByName(side_stream)
+        if find_files(self.spark, f"{self.folder}/swept", "*.parquet"):
+            overlooked = overlooked.join(self._read("swept", _FILE_SCHEMA), "file_path", "left_anti")
+            if overlooked.isEmpty():
+                return
+        overlooked.write.mode("append").parquet(f"{self.folder}/swept")
 
     def prices(self) -> DataFrame:
         """The records of all files loaded so far."""

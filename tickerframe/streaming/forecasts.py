@@ -1,8 +1,9 @@
 """Incremental jobs on a stream of logged forecasts, which may be reissued, withdrawn or late."""
 
+import math
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import drop_nulls_in
@@ -10,11 +11,17 @@ from tickerframe.operators.scoring import error_scores, of_models
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy, equity_curve, final_accounts
 from tickerframe.operators.versions import usable_predictions
 from tickerframe.schemas import FORECAST_COLUMNS, FORECAST_KEY, MODEL_KEY
-from tickerframe.streaming.base import IncrementalJob, upsert_versions
+from tickerframe.streaming.base import IncrementalJob, cached, rows_since, upsert_versions
+
+_KEY = list(MODEL_KEY)
 
 
 class _PerModelSummary(IncrementalJob):
-    """One row per ticker and model, restated from the forecasts in force whenever a batch touches it."""
+    """One row per ticker and model, which sums up its forecasts in force.
+
+    If a batch brings only later days, the stored row is extended by them. Otherwise the past has changed, and the
+    row is restated from all its stored forecasts. Only then is any history read.
+    """
 
     INPUT_COLUMNS = ("forecast_id", *FORECAST_COLUMNS)
 
@@ -25,34 +32,87 @@ class _PerModelSummary(IncrementalJob):
 
     @abstractmethod
     def summarize(self, predictions: DataFrame) -> DataFrame:
-        """One row per ticker and model, with its ``last_date``."""
+        """One row per ticker and model, with the ``last_date`` that counts towards it."""
+
+    @abstractmethod
+    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
+        """Each of the ``summaries``, continued by the predictions after its ``last_date``."""
 
     def apply(self, batch: DataFrame) -> None:
         upsert_versions(self.forecasts, batch, "forecast_id")
-        affected = batch.select(*MODEL_KEY).distinct()
-        summaries = self.summarize(usable_predictions(of_models(self.forecasts.read(), affected)))
-        # A model that has no usable forecast left is stored with nulls, which withdraws its row.
-        self.summaries.upsert(affected.join(summaries, list(MODEL_KEY), "left"))
+        touched = batch.groupBy(_KEY).agg(F.min("target_date").alias("target_date"))
+        if not self.summaries.exists():
+            self.summaries.upsert(self._restated(touched))
+            return
+        with cached(touched.join(self.summaries.read(), _KEY, "left")) as affected:
+            only_later = F.coalesce(F.col("target_date") > F.col("last_date"), F.lit(False))
+            rows, changed = self._extended(affected.where(only_later)), affected.where(~only_later)
+            self.summaries.upsert(rows if changed.isEmpty() else rows.unionByName(self._restated(changed)))
 
     def result(self) -> DataFrame:
         return drop_nulls_in(self.summaries.read(), ["last_date"])
 
+    def _extended(self, affected: DataFrame) -> DataFrame:
+        recent = rows_since(self.forecasts, affected).join(affected.select(*_KEY, "last_date"), _KEY)
+        later = recent.where(F.col("target_date") > F.col("last_date")).select(*FORECAST_COLUMNS)
+        return self.extend(affected.drop("target_date"), usable_predictions(later))
+
+    def _restated(self, affected: DataFrame) -> DataFrame:
+        """A model that has no usable forecast left gets a row of nulls, which withdraws its summary."""
+        summaries = self.summarize(usable_predictions(of_models(self.forecasts.read(), affected)))
+        return affected.select(_KEY).join(summaries, _KEY, "left")
+
 
 class ForecastScores(_PerModelSummary):
     """The errors of every ticker and model over all its forecasts in force."""
 
     def summarize(self, predictions: DataFrame) -> DataFrame:
         n_predictions, *errors = error_scores()
-        return predictions.groupBy(*MODEL_KEY).agg(n_predictions, F.max("target_date").alias("last_date"), *errors)
+        return predictions.groupBy(_KEY).agg(n_predictions, F.max("target_date").alias("last_date"), *errors)
+
+    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
+        def overall(mean: Column) -> Column:
+            return F.when(F.every(mean.isNotNull()), F.sum(mean * F.col("n_predictions")) / F.sum("n_predictions"))
+
+        parts = summaries.unionByName(self.summarize(later))
+        return parts.groupBy(_KEY).agg(
+            F.sum("n_predictions").alias("n_predictions"),
+            F.max("last_date").alias("last_date"),
+            overall(F.col("mae")).alias("mae"),
+            F.sqrt(overall(F.col("rmse") ** 2)).alias("rmse"),
+            overall(F.col("mape")).alias("mape"),
+        )
 
 
 class AccountValues(_PerModelSummary):
     """The strategy's account for every ticker and model after its latest day."""
 
+    HOLDINGS = ("shares", "cash", "portfolio_value")
+
     def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(spark, folder)
         self.strategy = strategy
 
     def summarize(self, predictions: DataFrame) -> DataFrame:
         accounts = final_accounts(equity_curve(predictions, self.strategy))
-        return accounts.select(*MODEL_KEY, "last_date", "shares", "cash", "portfolio_value", "n_trades")
+        return accounts.select(*_KEY, "last_date", *self.HOLDINGS, "n_trades", "last_price")
+
+    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
+        """Open a fresh account on the last day, in the same position, and scale it to the value reached by then."""
+        is_long = F.col("shares") > 0
+        last_days = summaries.select(*_KEY, "last_date", "last_price", F.when(is_long, math.inf))
+        opening = summaries.select(
+            *_KEY,
+            (F.col("portfolio_value") / self.strategy.capital).alias("scale"),
+            (F.col("n_trades") - is_long.cast("int")).alias("earlier_trades"),
+        )
+        fresh = self.summarize(later.unionByName(last_days.toDF(*FORECAST_COLUMNS)))
+        return (
+            fresh.join(opening, _KEY)
+            .withColumns({name: F.col(name) * F.col("scale") for name in self.HOLDINGS})
+            .withColumn("n_trades", F.col("n_trades") + F.col("earlier_trades"))
+            .select(fresh.columns)
+        )
+
+    def result(self) -> DataFrame:
+        return super().result().drop("last_price")
