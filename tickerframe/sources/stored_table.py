@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,8 +60,8 @@ class StoredTable:
         if not changes:
             return self._scan(full)
         self._require_key()
-        changed = self._newest_rows(changes)
-        return changed.unionByName(self._scan(full).join(changed.select(self.key).distinct(), self.key, "left_anti"))
+        kept = self._scan(full).join(self._scan(*changes).select(self.key).distinct(), self.key, "left_anti")
+        return self._newest_rows(changes).unionByName(kept)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -109,8 +109,8 @@ class StoredTable:
         self._schema = rows.schema
         return version
 
-    def _scan(self, version: _Version) -> DataFrame:
-        return self.spark.read.load(escape_glob(version.path), "parquet", self._schema)
+    def _scan(self, *versions: _Version) -> DataFrame:
+        return self.spark.read.load([escape_glob(version.path) for version in versions], "parquet", self._schema)
 
     def _size(self, *versions: _Version) -> int:
         return sum(size_in_bytes(self.spark, version.path) for version in versions)
@@ -120,9 +120,9 @@ class StoredTable:
         if len(scans) == 1:
             return scans[0]
         numbered = (scan.withColumn("_version", F.lit(number)) for number, scan in enumerate(scans))
-        rows = reduce(DataFrame.unionByName, numbered)
-        newest = rows.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        return rows.join(newest, [*self.key, "_version"], "left_semi").select(scans[0].columns)
+        is_newest = F.col("_version") == F.max("_version").over(Window.partitionBy(self.key))
+        rows = reduce(DataFrame.unionByName, numbered).withColumn("_is_newest", is_newest)
+        return rows.where("_is_newest").drop("_version", "_is_newest")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
