@@ -72,12 +72,13 @@ def test_the_cutoff_is_inclusive_and_counts_calendar_years(spark, as_of, years,
     assert column(kept, "trade_date")[0] == day(first)
 
 
-def test_an_absent_ticker_stops_with_the_available_ones(spark):
-    with pytest.raises(UnknownTickerError, match="'A' not found. Available tickers: 'a', 'b'$"):
-        select_ticker(panel_of(spark, b=[1], a=[1, 2]), "A")
-    with pytest.raises(UnknownTickerError, match="70 in all") as caught:
-        select_ticker(panel_of(spark, **{f"t{n}": [1] for n in range(70)}), "A")
-    assert caught.value.available.count() == 70
+def test_an_absent_ticker_stops_with_all_available_ones(spark):
+    names = sorted(f"t{n}" for n in range(70))
+    with pytest.raises(UnknownTickerError, match="'T1' not found. The 70 available tickers") as caught:
+        select_ticker(panel_of(spark, **dict.fromkeys(names, [1, 2])), "T1")
+    assert list(caught.value.tickers()) == names
+    assert caught.value.path in str(caught.value)
+    assert list(pd.read_parquet(caught.value.path.removeprefix("file:")).ticker) == names
 
 
 def test_the_head_spans_tickers_in_code_point_order(spark):

@@ -115,8 +115,10 @@ def test_a_rerun_after_a_stop_gives_complete_outputs_without_repeats(spark, data
 
 
 def test_a_ticker_without_recent_rows_stops_the_study(spark, odd_dir):
-    with pytest.raises(UnknownTickerError, match="'old' not found.*'_under'.*'zqxcorp.us'"):
+    with pytest.raises(UnknownTickerError, match="'old' not found") as caught:
         files.forecast_study_one_ticker(spark, odd_dir, "old")
+    recent = run_sql(f"SELECT DISTINCT ticker FROM ({files_sql.PREPARE_FEATURES_FROM_FILES})", odd_dir)
+    assert list(caught.value.tickers()) == sorted(recent["ticker"].to_pylist())
 
 
 def test_a_chosen_ticker_without_a_complete_row_has_three_failed_models(spark, odd_dir):

@@ -9,7 +9,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.errors import InputError
+from tickerframe.errors import InputError, UnknownTickerError
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
 from tickerframe.plans import evaluate, explore, ingest, maintain, study
 from tickerframe.queries import inputs
@@ -49,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             _in_reading_order(rows).show(args.rows, truncate=False)
     except InputError as error:
         print(f"tickerframe: {error}", file=sys.stderr)
+        if isinstance(error, UnknownTickerError):
+            sys.stderr.writelines(f"  {ticker!r}\n" for ticker in error.tickers())
         return 1
     return 0
 

@@ -1,5 +1,7 @@
 """Errors that stop a job because its input cannot support it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 
@@ -16,16 +18,16 @@ class InvalidDateError(InputError):
 
 
 class UnknownTickerError(InputError):
-    """The chosen ticker is absent. The message names the first tickers; ``available`` holds them all."""
-
-    NAMED_TICKERS = 50
+    """The chosen ticker is absent. All ``available`` ones are stored at ``path``, and :meth:`tickers` lists them."""
 
-    def __init__(self, ticker: str, available: DataFrame):
+    def __init__(self, ticker: str, available: DataFrame, path: str):
         self.available = available
-        names = [repr(row.ticker) for row in available.orderBy("ticker").take(self.NAMED_TICKERS + 1)]
-        if len(names) > self.NAMED_TICKERS:
-            names[-1] = f"... ({available.count()} in all)"
-        super().__init__(f"Ticker {ticker!r} not found. Available tickers: {', '.join(names) or 'none'}")
+        self.path = path
+        super().__init__(f"Ticker {ticker!r} not found. The {available.count()} available tickers are listed in {path}")
+
+    def tickers(self) -> Iterator[str]:
+        """Every available ticker in order, fetched one partition at a time."""
+        return (row.ticker for row in self.available.orderBy("ticker").toLocalIterator())
 
 
 def require_at_least(minimum: int, **settings: int) -> None:

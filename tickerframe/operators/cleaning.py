@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerframe.errors import UnknownTickerError
 from tickerframe.functions.scalars import finite, years_before
+from tickerframe.session import new_work_folder
+from tickerframe.sources.stored_table import store
 
 
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
@@ -44,9 +46,10 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 
 
 def require_ticker(rows: DataFrame, ticker: str) -> None:
-    """Fail with an error that lists the available tickers, unless ``ticker`` is one of them."""
+    """Unless ``ticker`` is present, store the sorted list of those that are, and fail with an error that holds it."""
     if rows.where(F.col("ticker") == ticker).isEmpty():
-        raise UnknownTickerError(ticker, distinct_tickers(rows))
+        path = new_work_folder(rows.sparkSession, "available-tickers")
+        raise UnknownTickerError(ticker, store(distinct_tickers(rows).orderBy("ticker"), path), path)
 
 
 def select_ticker(rows: DataFrame, ticker: str) -> DataFrame:
