@@ -10,7 +10,7 @@ TEXT, LINK = "#text", "#link"
 # Tags that do not end a block of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr picture "
-    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 # Tags that end a block of text but open no element.
 _BREAKS = frozenset("area base body br col embed head hr html link meta param track".split())

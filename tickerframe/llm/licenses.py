@@ -53,10 +53,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         return _match(F.get(catalog, number), number, start, min_score)
 
     seconded = F.array_distinct(F.filter("votes", lambda vote, index: vote == F.get("votes", index + 1)))
-    return rows.withColumn("votes", _votes(_postings(spelled, idf, min_score), len(templates))).select(
-        "row.*",
-        F.size("words").cast("long").alias("n_words"),
-        F.array_compact(F.transform(seconded, verify)).alias("matches"),
+    return (
+        rows.withColumn("votes", _votes(_postings(spelled, idf, min_score), len(templates)))
+        .withColumn("matches", F.array_compact(F.transform(seconded, verify)))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select("row.*", "n_words", "matches")
     )
 
 
