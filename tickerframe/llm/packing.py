@@ -7,35 +7,27 @@ Pieces are dealt by hash into pools of a bounded size, and each pool is packed b
 and about half a sequence per pool, and no source or group of copies can overload a task.
 """
 
-import json
 import math
 import os
-import re
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerframe.llm.batches import binary_array, bytes_and_offsets, offsets_of, owners, places_in_runs, slices_by_bytes
 from tickerframe.llm.frames import text_or_empty
+from tickerframe.llm.tokens import TOKEN, BatchEncoder, is_plain_byte_level
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
-_TOKEN = np.dtype("<u4")
 _TYPICAL_TOKEN_BYTES = 3
-_BYTES_AT_ONCE = 32 * 2**20
-_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-# Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others, in order, from U+0100.
-_BYTE_ALPHABET = np.arange(256, dtype="<u2")
-_BYTE_ALPHABET[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = 0x100 + np.arange(68)
+_BYTES_AT_ONCE = 4 * 2**20
+_PIECES_AT_ONCE = 256
 
 
 def pack_documents(
@@ -44,13 +36,15 @@ def pack_documents(
     max_tokens: int = 2048,
     end_id: int = 0,
     pool_pieces: int = 8192,
+    payload: Column | str = "token_ids",
 ) -> DataFrame:
     """One row per piece of a document, with the ``sequence_id`` and ``offset`` at which it is packed.
 
     A document is its token ids followed by ``end_id``. Only one of over ``max_tokens`` ids is cut, into full
     pieces after a first that may be shorter. ``start`` counts the document's ids before the piece, and
     ``token_ids`` holds the piece's ids as little-endian unsigned 32-bit numbers. The tokenizer is a file of the
-    ``tokenizers`` library, by default ``DEFAULT_TOKENIZER`` in the folder named by ``TOKENIZER_DIR``.
+    ``tokenizers`` library, by default ``DEFAULT_TOKENIZER`` in the folder named by ``TOKENIZER_DIR``. A caller
+    that needs only something derived from ``token_ids`` names it as ``payload``, which is then shuffled instead.
 
     A null or empty text is the single id ``end_id``. Repeated rows are each packed, a null ``doc_id`` is carried
     along, equally long pieces are placed in the order of their ``doc_id``, and no rows give no rows. Other
@@ -61,25 +55,22 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     likely_pieces = texts.agg(F.sum(1 + F.floor(F.octet_length("text") / (_TYPICAL_TOKEN_BYTES * max_tokens))))
     pools = math.ceil((likely_pieces.first()[0] or 1) / pool_pieces)
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    pieces = _cut_into_pieces(texts, path, max_tokens, end_id).select("doc_id", "piece", "start", "length", payload)
 
     def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
-        order = [(name, "ascending") for name in ("doc_id", "piece", "start", "token_ids")]
-        pool = pool.drop_columns("pool").sort_by(order)
-        lengths = pool["length"].to_numpy()
+        order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names])
+        lengths = pool["length"].take(order).to_numpy()
         sequences = best_two_fit(lengths.tolist(), max_tokens)
         rows, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
         tokens_before = offsets_of(lengths[rows])[:-1]
         offsets = tokens_before - np.repeat(tokens_before[offsets_of(sizes)[:-1]], sizes)
-        packed = pool.take(rows).append_column("sequence_id", pa.array(owners(sizes) * pools + key[0].as_py()))
-        return packed.append_column("offset", pa.array(offsets))
+        packed = pool.drop_columns("pool").take(order.take(rows))
+        packed = packed.append_column("sequence_id", pa.array(owners(sizes) * pools + key[0].as_py()))
+        return pa.Table.from_batches(packed.append_column("offset", pa.array(offsets)).to_batches(_PIECES_AT_ONCE))
 
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return (
-        _cut_into_pieces(texts, path, max_tokens, end_id)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), pools))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, f"{PIECE_SCHEMA}, sequence_id long, offset long")
-    )
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), pools)).groupBy("pool")
+    return pooled.applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -135,73 +126,22 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, max_tokens: int, end
     loaded = Tokenizer.from_file(tokenizer_path)
     loaded.no_truncation()
     loaded.no_padding()
-    by_word = _is_plain_byte_level(json.loads(loaded.to_str()))
+    by_word = is_plain_byte_level(loaded)
     definition = texts.sparkSession.sparkContext.broadcast(loaded.to_str())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
+            encoder = encoder or BatchEncoder(Tokenizer.from_str(definition.value), by_word)
             for rows in slices_by_bytes(batch["text"], _BYTES_AT_ONCE):
-                ids, offsets = _encode(tokenizer, batch["text"][rows], by_word)
+                ids, offsets = encoder.encode(batch["text"][rows])
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-sizes // max_tokens)
                 document, piece = owners(counts), places_in_runs(counts)
                 end = sizes[document] - (counts[document] - 1 - piece) * max_tokens
                 start = np.maximum(end - max_tokens, 0)
-                token_ids = binary_array(ids, offsets_of(end - start) * _TOKEN.itemsize).cast(pa.binary())
+                token_ids = binary_array(ids, offsets_of(end - start) * TOKEN.itemsize).cast(pa.binary())
                 columns = [batch["doc_id"][rows].take(document), piece.astype(np.int32), start, end - start, token_ids]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
-    return texts.mapInArrow(cut, PIECE_SCHEMA)
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether a tokenizer ends its tokens after every word, whatever stands around it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and all(re.fullmatch(r"<[^\s.,]*>", token["content"]) for token in definition["added_tokens"])
-        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
-    )
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and each text's offset in them. Every distinct word, or text, is encoded only once."""
-    data, text_offsets = bytes_and_offsets(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_word:
-        is_cut[2:-1] = _token_boundaries(data[:-2], data[1:-1], data[2:])
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = binary_array(data, cuts).dictionary_encode()
-    encoded = _encode_chunks(tokenizer, chunks.dictionary, by_word).take(chunks.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-
-def _token_boundaries(earlier: np.ndarray, last: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """Whether plain byte-level BPE is sure to start a token at ``byte``, judging by the two bytes before it."""
-    # Two-byte characters from U+00C0 are never white space.
-    after_visible = ((last > 0x20) & (last < 0x7F)) | ((earlier >= 0xC3) & (earlier <= 0xDF))
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
-    is_space, is_stop = (byte == ord(" ")) | (byte == ord("\n")), (byte == ord(".")) | (byte == ord(","))
-    return after_visible & is_space | after_letter & is_stop
-
-
-def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array, by_word: bool) -> pa.Array:
-    """A list of ids per chunk. A single Latin word needs no splitting, and goes straight to the tokenizer's model."""
-    data, offsets = bytes_and_offsets(chunks)
-    is_word = pc.match_substring_regex(chunks.view(pa.large_string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
-    spelled, merge = _BYTE_ALPHABET[data].tobytes().decode("utf-16-le"), tokenizer.model.tokenize
-    ids, ends = array("I"), [0]
-    for (start, end), is_direct in zip(pairwise(offsets.tolist()), (is_word & by_word).tolist(), strict=True):
-        if is_direct:
-            ids.fromlist([token.id for token in merge(spelled[start:end])])
-        else:
-            text = data[start:end].tobytes().decode(errors="replace")
-            ids.fromlist(tokenizer.encode(text, add_special_tokens=False).ids)
-        ends.append(len(ids))
-    return pa.LargeListArray.from_arrays(ends, np.asarray(ids, _TOKEN))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")

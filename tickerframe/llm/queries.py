@@ -22,9 +22,8 @@ from tickerframe.session import new_work_folder
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its token ids."""
-    packed = packing.pack_documents(_documents(spark, data_dir), max_tokens=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return packing.pack_documents(_documents(spark, data_dir), max_tokens=2048, payload=checksum)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
