@@ -66,6 +66,7 @@ def number_in_lanes(rows: DataFrame, group: str, order: Sequence[str], counted:
     """
     sizes = (rows if counted is None else counted).groupBy(group, "lane").count()
     rows_before = F.sum("count").over(Window.partitionBy(group).orderBy("lane")) - F.col("count")
-    offsets = sizes.select(group, "lane", rows_before.alias("position"))
+    # Left partitioned by group, the offsets could draw all rows of a group into one task of the join.
+    offsets = sizes.select(group, "lane", rows_before.alias("position")).repartition(group, "lane")
     place_in_lane = F.row_number().over(Window.partitionBy(group, "lane").orderBy(*order)) - 1
     return rows.join(offsets, [group, "lane"]).withColumn("position", F.col("position") + place_in_lane)
