@@ -113,3 +113,17 @@ def test_a_ticker_whose_squares_overflow_fails_alone(spark):
     fits = with_training_error(fit_linear(split), split)
     assert {row.ticker: row.status for row in fits.collect()} == {"absurd": "failed", "fine": "ok"}
     assert {row.ticker for row in predict_linear(fits, split).collect()} == {"fine"}
+
+
+@pytest.mark.parametrize(("refinements", "rel"), [(1, 1e-9), (2, 1e-10)])
+def test_short_series_with_halts_and_spikes_are_fitted_as_well_as_by_an_svd(spark, refinements, rel):
+    random = np.random.default_rng(0)
+    series = {"spike": [387.08, 402.36, 405.5, 406.19, 405.99, 425.66, 429.64, 4239.8, 422.36, 412.6, 418.58]}
+    for n in range(600):
+        closes, place = np.array(walk(random, random.integers(11, 20), random.uniform(5, 500))), random.integers(11)
+        closes[place : place + (1 if n % 2 else 4)] = round(closes[place] * (10 if n % 2 else 1), 2)
+        series[str(n)] = closes.tolist()
+    fits = by_key(fit_linear(chronological_split(panel_of(spark, **series), 1), refinements=refinements), "ticker")
+    for ticker, closes in series.items():
+        expected = np.hstack(brute_force.linear_model(np.array(closes)))
+        assert np.abs(fits[ticker][3:] - expected).max() <= max(1e-6, rel * np.abs(expected).max())

@@ -4,6 +4,8 @@ Spark aggregates each ticker's rows to a few sums of products. Only those go to
 small systems of a whole batch of tickers at once.
 """
 
+import math
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +15,21 @@ from tickerframe.functions.arrow import call_numpy
 from tickerframe.functions.moments import product_sums, running_product_sums
 from tickerframe.functions.scalars import month_of
 from tickerframe.functions.windows import age_in_rows, so_far, ticker_days
-from tickerframe.numerics.least_squares import solve_lag_regressions
+from tickerframe.numerics.least_squares import correct_lag_regressions, solve_lag_regressions
 from tickerframe.operators.samples import in_training, lag_names, lag_samples, with_lags
 from tickerframe.operators.scoring import mae, rmse
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
 
 
-def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
+def fit_linear(split: DataFrame, lookback: int = 5, refinements: int = 1) -> DataFrame:
     """Fit each ticker's training closes on the ``lookback`` before them, with an intercept and no penalty.
 
     Gives ``status``, ``n_samples``, ``intercept`` and the slopes ``coef_<lookback>`` down to ``coef_1``,
     which weighs the latest close. Of equally good fits it takes the slopes of least norm. ``status`` is
     'ok', 'too_short' without a sample, or 'failed' if the closes are too large to square.
+
+    Sums of products lose twice the digits that a nearly singular series has to cost. Each of the ``refinements``
+    wins some back by fitting the residuals in the same way, which takes another pass but no further shuffle.
     """
     is_sample = f"row_no > {lookback} AND row_no <= n_train"
     sums = (
@@ -36,8 +41,11 @@ def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
             product_sums(_terms(lookback), is_sample).alias("sums"),
         )
     )
+    solved = sums.select("*", *_solution(lookback))
+    for _ in range(refinements):
+        solved = _refined(solved, with_lags(split, lookback).where(is_sample))
+    solved = solved.drop("anchor", "sums")
     status = F.when(F.col("n_samples") == 0, "too_short").when(F.isnull("intercept"), "failed").otherwise("ok")
-    solved = sums.select("ticker", "n_samples", *_solution(lookback))
     return solved.select("ticker", status.alias("status"), *solved.drop("ticker").columns)
 
 
@@ -131,9 +139,30 @@ def _terms(lookback: int) -> list[str]:
     return ["1D", "lag_1 - anchor", *steps, "close_price - lag_1"]
 
 
+def _estimates(lookback: int, solver: Callable, *further_arguments: str) -> dict[str, Column]:
+    fit = call_numpy(solver, "sums", "anchor", *further_arguments, returns="intercept double, slopes array<double>")
+    return {"intercept": fit.intercept, **{f"coef_{k}": fit.slopes[k - 1] for k in range(lookback, 0, -1)}}
+
+
 def _solution(lookback: int) -> list[Column]:
-    fit = call_numpy(solve_lag_regressions, "sums", "anchor", returns="intercept double, slopes array<double>")
-    return [fit.intercept.alias("intercept"), *[fit.slopes[k - 1].alias(f"coef_{k}") for k in range(lookback, 0, -1)]]
+    return [estimate.alias(name) for name, estimate in _estimates(lookback, solve_lag_regressions).items()]
+
+
+def _refined(solved: DataFrame, samples: DataFrame) -> DataFrame:
+    lookback = lookback_of(solved)
+    products = [F.sum(F.expr(f"({term}) * (actual - predicted)")) for term in _terms(lookback)[:-1]]
+    corrections = _estimates(lookback, correct_lag_regressions, "residual_sums")
+    n_sums = math.comb(len(_terms(lookback)) + 1, 2)
+    # Carried as single numbers, the model's columns keep this a hash aggregate.
+    sums = F.array(*[F.first(F.col("sums")[place]) for place in range(n_sums)]).alias("sums")
+    carried = [F.first(name).alias(name) for name in solved.drop("ticker", "sums").columns]
+    return (
+        _with_prediction(solved.join(samples.select("ticker", "close_price", *lag_names(lookback)), "ticker", "left"))
+        .groupBy("ticker")
+        .agg(*carried, sums, F.array(*products).alias("residual_sums"))
+        .withColumns({name: F.col(name) + F.coalesce(change, F.lit(0.0)) for name, change in corrections.items()})
+        .drop("residual_sums")
+    )
 
 
 def _prediction(lookback: int) -> Column:
