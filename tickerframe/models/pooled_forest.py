@@ -4,8 +4,11 @@ The model is an ordinary ``PipelineModel``: ``model.save(path)`` stores it, and
 brings it back ready to predict. Its size is bounded by the number and depth of the trees, not by the data.
 """
 
+import math
+
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +19,37 @@ from tickerframe.session import heap_megabytes_per_core
 
 # The share of a task's memory for split statistics. The more nodes fit, the fewer passes over the data it takes.
 _STATISTICS_SHARE = 0.125
+# Every task shuffles statistics for all nodes, so it should have many samples; but it also holds them in memory.
+_MIN_SAMPLES_PER_TASK = 5_000
+_MAX_SAMPLES_PER_TASK = 200_000
+
+# Bin edges are chosen from a histogram whose cells are this share of their value wide, down to the smallest value.
+# The range of doubles thus bounds the number of cells.
+_CELL_WIDTH = 0.005
+_SMALLEST_VALUE = 1e-4
+_SHARE_OF_EDGES_IN_GAPS = 0.25
 
 
 def fit_pooled_forest(
     samples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, max_bins: int = 64
 ) -> PipelineModel:
-    """Train on the training rows of ``samples``. Splits are sought at ``max_bins`` quantiles per feature.
+    """Train on all training rows of ``samples``. Splits are sought between ``max_bins`` bins per feature.
 
-    Prices that fall into one bin cannot be told apart, so more bins buy accuracy, at the cost of time.
+    MLlib's own bins are quantiles, one of which would span the gap between a cheap and a dear ticker and confuse
+    the two. The first stage of the model therefore bins the features itself, with edges in such gaps.
     """
-    spark = samples.sparkSession
-    assembler = VectorAssembler(inputCols=available_features(samples), outputCol="features")
+    spark, features, training = samples.sparkSession, available_features(samples), samples.where(in_training())
+    n_samples, lowest, highest = training.agg(F.count("*"), F.min("next_close"), F.max("next_close")).first()
+    binned = [f"{name}_bin" for name in features]
+    bins = Bucketizer(splitsArray=bin_edges(training, features, max_bins), inputCols=features, outputCols=binned)
+    # Bins are marked as unordered categories, while numbers computed from them keep their order.
+    ranks = ", ".join(f"{name}_bin + 1 AS {name}_rank" for name in features)
+    ordered = SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in features], outputCol="features")
+    preparation = PipelineModel([bins, ordered, assembler])
     forest = RandomForestRegressor(
         labelCol="next_close",
-        predictionCol="predicted",
+        predictionCol="mean_label",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
@@ -38,9 +58,27 @@ def fit_pooled_forest(
         maxMemoryInMB=int(_STATISTICS_SHARE * heap_megabytes_per_core(spark)),
         cacheNodeIds=True,
     )
-    # Every partition shuffles statistics for all nodes, so there should be no more of them than cores.
-    training = samples.where(in_training()).coalesce(spark.sparkContext.defaultParallelism)
-    return PipelineModel([assembler, forest.fit(assembler.transform(training))])
+    # A mean of labels can leave their range in its last digit.
+    in_range = SQLTransformer(
+        statement=f"SELECT *, least(greatest(mean_label, {lowest!r}D), {highest!r}D) AS predicted FROM __THIS__"
+    )
+    busy_cores = min(math.ceil(n_samples / _MIN_SAMPLES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(n_samples / _MAX_SAMPLES_PER_TASK), busy_cores)
+    # The order makes a retried task draw the same bootstrap samples.
+    dealt = training.repartition(tasks, "ticker", "origin_date").sortWithinPartitions("ticker", "origin_date")
+    return PipelineModel([*preparation.stages, forest.fit(preparation.transform(dealt)), in_range])
+
+
+def bin_edges(rows: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
+    """Per feature, the edges of at most ``max_bins`` bins: some in the gaps that part most rows, the rest quantiles."""
+    cell = F.floor(F.asinh(F.col("value") / _SMALLEST_VALUE) / _CELL_WIDTH).cast("double").alias("cell")
+    histograms = (
+        rows.select(F.posexplode(F.array(*features)).alias("feature", "value"))
+        .groupBy("feature", cell)
+        .agg(F.count("*"), F.min("value"), F.max("value"))
+    )
+    cells = np.array(sorted(histograms.collect()))
+    return [_edges(*cells[cells[:, 0] == number, 1:].T, max_bins) for number in range(len(features))]
 
 
 def predict_pooled(model: PipelineModel, samples: DataFrame) -> DataFrame:
@@ -52,5 +90,16 @@ def predict_pooled(model: PipelineModel, samples: DataFrame) -> DataFrame:
 
 def pooled_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the squared error that the trees remove."""
-    assembler, forest = model.stages
-    return dict(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist(), strict=True))
+    bins, *_, forest, _ = model.stages
+    return dict(zip(bins.getInputCols(), forest.featureImportances.toArray().tolist(), strict=True))
+
+
+def _edges(cells: np.ndarray, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray, max_bins: int) -> list[float]:
+    if len(cells) == 1:
+        return [-math.inf, 0.0, math.inf]
+    share_below = np.cumsum(counts)[:-1] / counts.sum()
+    gap_weight = (np.diff(cells) - 1) * np.minimum(share_below, 1 - share_below)
+    gaps = np.argsort(-gap_weight)[: min(int(_SHARE_OF_EDGES_IN_GAPS * max_bins), np.count_nonzero(gap_weight))]
+    quantiles = np.searchsorted(share_below[:-1], np.linspace(0, 1, max_bins - len(gaps) + 1)[1:-1])
+    chosen = np.union1d(gaps, quantiles)
+    return np.unique([-math.inf, *(highs[chosen] / 2 + lows[chosen + 1] / 2), math.inf]).tolist()
