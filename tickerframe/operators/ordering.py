@@ -1,12 +1,9 @@
 """The panel in ticker and date order, and previews of it."""
 
-from itertools import accumulate
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerframe.functions.windows import ticker_days
+from tickerframe.functions.windows import so_far, ticker_days
 from tickerframe.schemas import BAR_KEY
 
 
@@ -18,9 +15,8 @@ def head_per_ticker(panel: DataFrame, rows: int = 5) -> DataFrame:
 
 def head_rows(panel: DataFrame, rows: int = 15) -> DataFrame:
     """The first rows of the sorted panel, numbered by ``row_no``. This is a top-k, not a full sort."""
-    row = F.struct(*BAR_KEY, *panel.drop(*BAR_KEY).columns)
-    head = sort_panel(panel).limit(rows).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    return head.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("row_no"), "col.*")
+    row_no = F.row_number().over(Window.orderBy(*BAR_KEY)).alias("row_no")
+    return sort_panel(panel).limit(rows).select(row_no, *BAR_KEY, *panel.drop(*BAR_KEY).columns)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
@@ -31,15 +27,13 @@ def sort_panel(panel: DataFrame) -> DataFrame:
 def number_sorted_files(stored: DataFrame) -> DataFrame:
     """Add the table-wide ``row_no`` to a Parquet scan of a panel that was written by :func:`sort_panel`.
 
-    A row's number is its place in its file plus the sizes of the files before it. Only one count per file
-    is collected, where a window over the whole table would send every row to a single task.
+    A row's number is its place in its file plus the sizes of the files before it. The running total covers only
+    one row per file, where a window over the whole table would send every row to a single task.
     """
     located = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    sizes = dict(located.groupBy("file_name").count().collect())
-    first_rows = located.where(F.col("row_index") == 0).select(*BAR_KEY, "file_name").collect()
-    names = [row.file_name for row in sorted(first_rows)]
-    starts = list(accumulate((sizes[name] for name in names), initial=1))[:-1]
-    files = pa.table({"file_name": pa.array(names, pa.string()), "start": pa.array(starts, pa.int64())})
-    return located.join(stored.sparkSession.createDataFrame(files), "file_name").select(
-        (F.col("start") + F.col("row_index")).alias("row_no"), *stored.columns
+    first_rows = located.where(F.col("row_index") == 0).select(*BAR_KEY, "file_name")
+    files = located.groupBy("file_name").count().join(first_rows, "file_name")
+    rows_before = F.sum("count").over(so_far(Window.orderBy(*BAR_KEY))) - F.col("count")
+    return located.join(files.select("file_name", rows_before.alias("rows_before")), "file_name").select(
+        (F.col("rows_before") + F.col("row_index") + 1).alias("row_no"), *stored.columns
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import drop_nulls_in
+from tickerframe.parallelism import join_on_few_keys
 
 # An estimated quantile's rank is off by at most the size of its group divided by this.
 SKETCH_ACCURACY = 10_000
@@ -34,9 +35,9 @@ def exact_medians(rows: DataFrame, group: str, value: str, accuracy: int = SKETC
     that enclose the middle. Clamping everything to them leaves the median as it is, and only a few values
     in every ``accuracy`` distinct.
     """
-    known = drop_nulls_in(rows, [value]).select(group, value)
+    known = drop_nulls_in(rows, [value])
     margin = 2 / accuracy
     bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    enclosed = known.join(known.groupBy(group).agg(bounds.alias("bounds")), group)
+    enclosed = join_on_few_keys(known, known.groupBy(group).agg(bounds.alias("bounds")), group)
     clamped = F.least(F.greatest(value, F.col("bounds")[0]), F.col("bounds")[1])
     return enclosed.groupBy(group).agg(F.median(clamped).alias(f"median_{value}"))

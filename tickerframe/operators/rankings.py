@@ -10,6 +10,7 @@ from tickerframe.operators.cleaning import drop_nulls_in
 from tickerframe.operators.gaps import fill_gaps
 from tickerframe.operators.indicators import with_daily_return
 from tickerframe.operators.quantiles import approximate_quantiles
+from tickerframe.parallelism import join_on_few_keys
 from tickerframe.schemas import BAR_KEY
 from tickerframe.session import materialize
 
@@ -70,7 +71,7 @@ def monthly_leaders(returns: DataFrame) -> DataFrame:
     for figure, title in titles.items():
         tied = F.when(F.col(figure) >= F.col(f"top_{figure}") - MONTHLY_TIE_DISTANCE, F.col("ticker"))
         leaders += [F.min(tied).alias(title), F.min_by(figure, tied).alias(figure)]
-    contest = months.join(highest, "trade_month")
+    contest = join_on_few_keys(months, highest, "trade_month")
     return contest.groupBy("trade_month").agg(F.count("*").alias("n_tickers"), *leaders)
 
 

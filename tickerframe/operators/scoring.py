@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.functions.scalars import TIE_TOLERANCE, ties_with
-from tickerframe.functions.windows import model_days
+from tickerframe.functions.windows import entire, model_days
+from tickerframe.operators.cleaning import drop_nulls_in, with_finite_numbers
 from tickerframe.operators.quantiles import approximate_quantiles, exact_medians
 from tickerframe.schemas import MODEL_KEY, MODEL_NAMES
 from tickerframe.session import materialize
@@ -106,7 +107,7 @@ def best_models(flagged: DataFrame) -> DataFrame:
 
 
 def winners(scores: DataFrame) -> DataFrame:
-    """The row of each ticker's model with the lowest ``mae``."""
+    """The rows of each ticker's model with the lowest ``mae``."""
     return _flag_lowest(scores, {"is_best": F.col("mae")}).where("is_best").drop("is_best")
 
 
@@ -122,11 +123,12 @@ def best_model_predictions(predictions: DataFrame) -> DataFrame:
 
 def common_day_comparison(predictions: DataFrame) -> DataFrame:
     """Score and rank a ticker's models on only the days that all of them predicted."""
-    models = predictions.groupBy("ticker").agg(F.count_distinct("model_name").alias("n_models"))
-    days = predictions.groupBy("ticker", "target_date").agg(F.count("*").alias("n_models"))
-    common_days = days.join(models, ["ticker", "n_models"], "left_semi")
+    ticker = Window.partitionBy("ticker")
+    models_that_day = F.count("*").over(ticker.orderBy("target_date").rangeBetween(0, 0))
     scores = (
-        predictions.join(common_days, ["ticker", "target_date"], "left_semi")
+        predictions.withColumn("model_no", F.dense_rank().over(ticker.orderBy("model_name")))
+        .withColumn("is_common", models_that_day == F.max("model_no").over(entire(ticker.orderBy("target_date"))))
+        .where("is_common")
         .groupBy(*MODEL_KEY)
         .agg(F.count("*").alias("n_days"), mae().alias("mae"), rmse().alias("rmse"))
     )
@@ -153,6 +155,31 @@ def error_quantiles(predictions: DataFrame, quantiles: Mapping[str, float] = ERR
     return approximate_quantiles(errors, "model_name", "error", quantiles, "n_predictions")
 
 
+def reconcile(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Check the ``actual`` that each forecast logged against the panel's close, per ticker and model.
+
+    A forecast is unpriced if the panel has no close for its day, supplied if only the panel has one, confirmed if
+    the two are equal, and else restated. ``logged_mae`` is the error against the logged actuals and ``current_mae``
+    that against the closes. Forecasts without a finite ``predicted`` are left out.
+    """
+    actual, close = F.col("actual"), F.col("close_price")
+    closes = panel.select("ticker", F.col("trade_date").alias("target_date"), close)
+    return (
+        drop_nulls_in(with_finite_numbers(forecasts), ["predicted"])
+        .join(closes, ["ticker", "target_date"], "left")
+        .groupBy(*MODEL_KEY)
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            F.count_if(actual == close).alias("n_confirmed"),
+            F.count_if(actual != close).alias("n_restated"),
+            F.count_if(actual.isNull() & close.isNotNull()).alias("n_supplied"),
+            F.count_if(close.isNull()).alias("n_unpriced"),
+            mae().alias("logged_mae"),
+            F.avg(F.abs(close - F.col("predicted"))).alias("current_mae"),
+        )
+    )
+
+
 def _flag_lowest(scores: DataFrame, losses: Mapping[str, Column]) -> DataFrame:
     """Add one flag per loss, true for the model of each ticker that has the lowest.
 

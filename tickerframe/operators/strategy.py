@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.errors import InputError
 from tickerframe.functions.windows import earlier, entire, model_days, so_far
-from tickerframe.operators.scoring import mae, winners
+from tickerframe.operators.scoring import absolute_error, winners
 from tickerframe.schemas import FORECAST_COLUMNS, FORECAST_KEY, MODEL_KEY
 
 BUY = "BUY"
@@ -58,7 +58,7 @@ def positions(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) ->
     wanted = strategy.wants_shares(predicted, price)
     is_long, is_trade = _position(wanted, F.col("was_long"))
     return (
-        _tradable(predictions)
+        tradable(predictions)
         .withColumn("was_long", _was_long(wanted))
         .withColumns({"trade_signal": _action(wanted), "is_long": is_long, "is_trade": is_trade})
         .drop("was_long")
@@ -72,7 +72,7 @@ def equity_curve(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY)
     """
     days, is_long, is_trade = so_far(model_days()), F.col("is_long"), F.col("is_trade")
     running = {
-        "amount": strategy.capital * F.product(_exchange_rate(is_long, is_trade)).over(days),
+        "amount": strategy.capital * F.product(exchange_rate(is_long, is_trade, F.col("actual"))).over(days),
         "n_trades": F.count(F.when(is_trade, 1)).over(days),
     }
     return (
@@ -81,7 +81,7 @@ def equity_curve(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY)
         .select(
             *FORECAST_KEY,
             F.col("actual").alias("price"),
-            *_holdings(F.col("amount"), is_long, F.col("actual")),
+            *holdings(F.col("amount"), is_long, F.col("actual")),
             F.when(is_trade, _action(is_long)).alias("trade_action"),
             "n_trades",
         )
@@ -111,6 +111,7 @@ def final_accounts(curve: DataFrame) -> DataFrame:
     """Where each account of an :func:`equity_curve` ends. An open position is valued, not sold."""
     return curve.groupBy(*MODEL_KEY).agg(
         F.count("*").alias("n_days"),
+        F.min("target_date").alias("first_date"),
         F.max("target_date").alias("last_date"),
         F.min_by("price", "target_date").alias("first_price"),
         F.max_by("price", "target_date").alias("last_price"),
@@ -127,6 +128,8 @@ def summarize_accounts(curve: DataFrame, strategy: Strategy = DEFAULT_STRATEGY)
     return final_accounts(curve).select(
         *MODEL_KEY,
         "n_days",
+        "first_date",
+        "last_date",
         value.alias("final_value"),
         total_return.alias("total_return"),
         "n_trades",
@@ -137,8 +140,8 @@ def summarize_accounts(curve: DataFrame, strategy: Strategy = DEFAULT_STRATEGY)
 
 
 def backtest_summary(predictions: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
-    """Trade on ``predictions``, and :func:`summarize_accounts`."""
-    return summarize_accounts(equity_curve(predictions, strategy), strategy)
+    """Trade on ``predictions``, and give the figures of :func:`summarize_accounts`."""
+    return summarize_accounts(equity_curve(predictions, strategy), strategy).drop("first_date", "last_date")
 
 
 def threshold_sweep(
@@ -159,11 +162,11 @@ def threshold_sweep(
             F.struct(
                 F.lit(threshold).alias("threshold_bp"),
                 F.count_if(is_trade).alias("n_trades"),
-                (capital * F.product(_exchange_rate(is_long, is_trade))).alias("amount"),
+                (capital * F.product(exchange_rate(is_long, is_trade, F.col("actual")))).alias("amount"),
             )
         )
     totals = (
-        _tradable(predictions)
+        tradable(predictions)
         .withColumns(earlier_positions)
         .groupBy(*MODEL_KEY)
         .agg(F.max_by("actual", "target_date").alias("last_price"), F.array(*outcomes).alias("outcomes"))
@@ -171,7 +174,7 @@ def threshold_sweep(
     )
     ends_long = F.col("n_trades") % 2 == 1
     return (
-        totals.select("*", *_holdings(F.col("amount"), ends_long, F.col("last_price")))
+        totals.select("*", *holdings(F.col("amount"), ends_long, F.col("last_price")))
         .groupBy("model_name", "threshold_bp")
         .agg(
             F.count("*").alias("n_tickers"),
@@ -183,30 +186,62 @@ def threshold_sweep(
 
 def with_next_day_forecast(predictions: DataFrame) -> DataFrame:
     """Set each day's price against the forecast for the next day, as a trader would have to."""
-    return _tradable(predictions).withColumn("predicted", F.lead("predicted").over(model_days()))
+    return tradable(predictions).withColumn("predicted", F.lead("predicted").over(model_days()))
 
 
 def holdout_predictions(predictions: DataFrame) -> DataFrame:
     """The later half of each ticker's days, from the model that did best in the earlier half."""
     days = Window.partitionBy("ticker").orderBy("target_date")
-    is_middle = F.row_number().over(days) == F.floor(F.count("*").over(entire(days)) / 2)
-    cutoffs = (
-        predictions.select("ticker", "target_date")
-        .distinct()
-        .withColumn("is_middle", is_middle)
-        .where("is_middle")
-        .select("ticker", F.col("target_date").alias("cutoff"))
+    in_earlier_half = F.col("day_no") <= F.floor(F.max("day_no").over(entire(days)) / 2)
+    scored = (
+        predictions.withColumn("day_no", F.dense_rank().over(days))
+        .withColumn("is_earlier", in_earlier_half)
+        .withColumn("mae", F.avg(F.when(F.col("is_earlier"), absolute_error())).over(entire(model_days())))
     )
-    is_later = F.col("target_date") > F.col("cutoff")
-    earlier_days = predictions.join(cutoffs, "ticker").where(~is_later)
-    chosen = winners(earlier_days.groupBy(*MODEL_KEY, "cutoff").agg(mae().alias("mae")))
-    return predictions.join(chosen, list(MODEL_KEY)).where(is_later).select(*FORECAST_COLUMNS)
+    return winners(scored).where(~F.col("is_earlier")).select(*FORECAST_COLUMNS)
 
 
-def _tradable(predictions: DataFrame) -> DataFrame:
+def portfolio_curve(curve: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """The accounts of an :func:`equity_curve` added up day by day, against buying and holding in each of them.
+
+    An account counts from its first day on, always at its latest value, and no money moves between accounts. Each
+    row contributes only what it changes, so the running totals cover one row per date and no account is padded.
+    """
+    days = model_days()
+    levels = {
+        "n_accounts": F.lit(1),
+        "n_long": F.col("n_trades") % 2,
+        "portfolio_value": F.col("portfolio_value"),
+        "buy_hold_value": strategy.capital * F.col("price") / F.first("price").over(so_far(days)),
+    }
+    lead = F.col("portfolio_value") - F.col("buy_hold_value")
+    return (
+        curve.withColumns(levels)
+        .withColumns({name: F.col(name) - F.lag(name, default=0).over(days) for name in levels})
+        .groupBy(F.col("target_date").alias("trade_date"))
+        .agg(F.count("trade_action").alias("n_trades"), *[F.sum(name).alias(name) for name in levels])
+        .withColumns({name: F.sum(name).over(so_far(Window.orderBy("trade_date"))) for name in levels})
+        .select("trade_date", "n_accounts", "n_long", "n_trades", "portfolio_value", "buy_hold_value")
+        .withColumn("excess_return", 100 * lead / (strategy.capital * F.col("n_accounts")))
+    )
+
+
+def tradable(predictions: DataFrame) -> DataFrame:
+    """The days with a positive price."""
     return predictions.where(F.col("actual") > 0)
 
 
+def exchange_rate(is_long: Column, is_trade: Column, price: Column) -> Column:
+    """What a day does to the amount held: shares per unit of cash, cash per share, or nothing."""
+    return F.when(~is_trade, 1.0).when(is_long, 1 / price).otherwise(price)
+
+
+def holdings(amount: Column, is_long: Column, price: Column) -> list[Column]:
+    """An amount of shares or of cash as the columns ``shares``, ``cash`` and ``portfolio_value``."""
+    shares, cash = F.when(is_long, amount).otherwise(0.0), F.when(is_long, 0.0).otherwise(amount)
+    return [shares.alias("shares"), cash.alias("cash"), (cash + shares * price).alias("portfolio_value")]
+
+
 def _action(wants_shares: Column) -> Column:
     return F.when(wants_shares, BUY).when(~wants_shares, SELL)
 
@@ -220,13 +255,3 @@ def _position(wants_shares: Column, was_long: Column) -> tuple[Column, Column]:
     """Whether the day ends long, and whether that takes a trade."""
     is_long = F.coalesce(wants_shares, was_long)
     return is_long, is_long != was_long
-
-
-def _exchange_rate(is_long: Column, is_trade: Column) -> Column:
-    """What the day does to the amount held: shares per unit of cash, cash per share, or nothing."""
-    return F.when(~is_trade, 1.0).when(is_long, 1 / F.col("actual")).otherwise(F.col("actual"))
-
-
-def _holdings(amount: Column, is_long: Column, price: Column) -> list[Column]:
-    shares, cash = F.when(is_long, amount).otherwise(0.0), F.when(is_long, 0.0).otherwise(amount)
-    return [shares.alias("shares"), cash.alias("cash"), (cash + shares * price).alias("portfolio_value")]

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def task_count(scan: DataFrame) -> int:
@@ -12,6 +13,16 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def join_on_few_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that spreads ``rows`` over all tasks, however few keys they have, without a broadcast.
+
+    ``lookup`` has one row per key, and that row is copied once for each shuffle partition.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).repartition(key, "_salt")
+    return rows.withColumn("_salt", F.pmod(F.hash("*"), salts)).join(copies, [key, "_salt"]).drop("_salt")
+
+
 def run_together(*steps: Callable) -> list:
     """Submit independent steps at once, so that one's idle cores serve another. Returns their results."""
     spark = SparkSession.active()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import horizons, scoring
 from tickerframe.operators.cleaning import distinct_tickers
+from tickerframe.operators.versions import delivered_bars, latest_versions, merged_panel
 from tickerframe.queries import inputs
-from tickerframe.schemas import MODEL_KEY
+from tickerframe.schemas import FORECAST_KEY, MODEL_KEY
 from tickerframe.sources.tables import read_table
 
 
@@ -62,3 +63,10 @@ def align_forecast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the multi-step forecasts grows with the number of days ahead."""
     return horizons.error_by_horizon(align_forecast_paths(spark, data_dir))
+
+
+def reconcile_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged actuals the corrected prices confirm, restate or supply, and how each model's error changes."""
+    forecasts = latest_versions(inputs.forecast_log(spark, data_dir), FORECAST_KEY, "forecast_id")
+    corrected = merged_panel(inputs.panel(spark, data_dir), delivered_bars(inputs.updates(spark, data_dir)))
+    return scoring.reconcile(forecasts, corrected)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import strategy
+from tickerframe.operators.scoring import best_model_predictions
 from tickerframe.plans.evaluate import evaluate
 from tickerframe.queries import inputs
 from tickerframe.schemas import FORECAST_KEY, MODEL_KEY
@@ -58,3 +59,9 @@ def evaluate_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all scores and the winners' trades, and return each ticker's best model with its backtest."""
     backtests = evaluate(inputs.predictions(spark, data_dir), new_work_folder(spark, "evaluate")).backtests
     return backtests.select(*MODEL_KEY, "mae", *_FIGURES, "verdict")
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of all tickers' best models as one portfolio, day by day, against buying and holding."""
+    chosen = best_model_predictions(inputs.predictions(spark, data_dir))
+    return strategy.portfolio_curve(strategy.equity_curve(chosen))
