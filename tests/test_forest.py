@@ -13,8 +13,10 @@ from tickerframe.numerics.trees import LEAF, Trees, grow_trees, sum_predictions
 from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.samples import FOREST_FEATURES, chronological_split, in_training, next_close_samples
+from tickerframe.plans.maintain import predict_new_days
 from tickerframe.plans.pooled import train_pooled_forest
-from tickerframe.queries import models, samples_sql
+from tickerframe.queries import indicators_sql, models, panel_sql, samples_sql
+from tickerframe.schemas import BAR_NUMBERS
 from tickerframe.sources.stored_table import StoredTable, store
 
 SMALL = forest.ForestSettings(n_trees=10, max_depth=6)
@@ -92,6 +94,13 @@ def test_importances_are_shares(spark, data_dir, samples):
     assert list(shares.sum(axis=1)) == approx([float(can_branch[ticker]) for ticker in shares.index])
 
 
+def test_the_short_moving_average_leads_for_most_long_series(spark):
+    random = np.random.default_rng(0)
+    forests = forest.fit_forests(split_of(spark, **{f"t{n}": walk(random, 300) for n in range(20)}), keep_trees=False)
+    shares = forest.forest_importances(forests).toPandas().pivot(index="ticker", columns="feature_name").importance
+    assert len(shares) == 20 and (shares.idxmax(axis=1) == "ma_7").mean() > 0.5
+
+
 def test_predictions_stay_in_range_and_mostly_beat_the_mean_label(spark, data_dir, samples):
     train, test = samples
     labels = train.groupby("ticker").next_close.agg(["min", "max", "mean", "size"])
@@ -127,6 +136,44 @@ def test_stored_forests_predict_without_a_new_fit(spark, split, tmp_path):
     assert_same_rows(again, forest.held_out_predictions(stored))
 
 
+def test_stored_forests_predict_each_inserted_day_from_the_complete_day_before(spark, data_dir, samples):
+    days = f"""
+        SELECT ticker, trade_date, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS origin, close_price
+        FROM ({indicators_sql.REFRESH_FEATURES}) WHERE COLUMNS(*) IS NOT NULL"""
+    inserted = f"SELECT ticker, trade_date FROM ({panel_sql.UPSERT_BAR_UPDATES}) WHERE change_kind = 'inserted'"
+    expected = run_sql(f"SELECT * FROM ({days}) NATURAL JOIN ({inserted})", data_dir).drop_null().to_pandas()
+    labels = samples[0].groupby("ticker").next_close.agg(["min", "max"])
+    rows = models.stored_forest_predictions(spark, data_dir).toArrow()
+    modelled = expected[expected.ticker.isin(labels.index)]
+    assert_same_rows(rows.drop_columns("predicted"), modelled.itertuples(index=False))
+    rows = rows.to_pandas().join(labels, on="ticker")
+    assert len(rows) and rows.predicted.between(rows["min"], rows["max"]).all()
+
+
+def test_a_delivered_day_gets_the_prediction_that_it_had_as_a_test_day(spark, tmp_path):
+    closes = walk(np.random.default_rng(1), 120)
+    forests = store(forest.fit_forests(split_of(spark, a=closes)), str(tmp_path))
+    panel = panel_of(spark, a=closes).selectExpr("*", *[f"1D AS {name}" for name in BAR_NUMBERS[:3]])
+    history = panel.where("trade_date < '2020-06-12'").selectExpr("*", "'X' AS venue")
+    delivery = panel.where("trade_date >= '2020-06-12'").selectExpr("*", "1 AS update_id")
+    predictions = predict_new_days(str(tmp_path), history, delivery, day("2025-01-01"))
+    as_test_days = forest.held_out_predictions(forests).where("target_date >= '2020-06-12'")
+    assert predictions.count() == 3
+    assert_same_rows(predictions, as_test_days, rel=0, abs=0)
+
+
+def assert_in_range_and_far_better_than_the_mean(rows, labels):
+    assert rows.predicted.between(labels.min(), labels.max()).all()
+    assert (rows.predicted - rows.actual).abs().median() < (labels.mean() - rows.actual).abs().median() / 2
+
+
+def test_the_pooled_forest_tells_a_cheap_ticker_from_a_dear_one(split, tmp_path):
+    labels = next_close_samples(split).where(in_training()).toPandas().next_close
+    rows = train_pooled_forest(split, str(tmp_path)).predictions.toPandas()
+    assert_in_range_and_far_better_than_the_mean(rows, labels)
+    assert (rows.predicted / rows.actual).between(0.5, 2).all()
+
+
 def test_the_pooled_forest_is_stored_reported_and_far_better_than_the_mean(spark, tmp_path):
     random = np.random.default_rng(4)
     split = split_of(spark, **{f"t{level:.0f}": walk(random, 130, level) for level in np.geomspace(5, 500, 20)})
@@ -148,7 +195,8 @@ def test_the_pooled_forest_predicts_nothing_without_training_samples(split, tmp_
     assert result.predictions.isEmpty() and result.summary.isEmpty()
 
 
-def test_the_pooled_forest_predicts_every_test_sample(spark, odd_dir):
-    columns = "ticker, target_date, origin_date, next_close"
-    expected = run_sql(f"SELECT {columns} FROM ({samples_sql.FOREST_SAMPLES}) WHERE split_name = 'test'", odd_dir)
-    assert_same_rows(models.pooled_forest_predictions(spark, odd_dir).dropna().drop("predicted"), expected)
+def test_the_pooled_forest_predicts_every_test_sample_well(spark, data_dir, samples):
+    (train, test), rows = samples, models.pooled_forest_predictions(spark, data_dir).toArrow()
+    expected = test[["ticker", "target_date", "origin_date", "next_close"]]
+    assert_same_rows(rows.drop_columns("predicted"), expected.itertuples(index=False))
+    assert_in_range_and_far_better_than_the_mean(rows.to_pandas(), train.next_close)

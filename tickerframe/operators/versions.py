@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import drop_nulls_in, with_finite_numbers
@@ -21,6 +21,16 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     return drop_nulls_in(rows, key).groupBy(*key).agg(F.max(version).alias(version), *values)
 
 
+def latest_in_series(rows: DataFrame, version: str) -> DataFrame:
+    """Each ticker's row with the highest ``version`` of every date, for days that have only a few versions.
+
+    The choice is made within the sort by ticker and date that later windows need anyway.
+    """
+    next_date = F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date", version))
+    marked = drop_nulls_in(rows, ["trade_date"]).withColumn("_is_superseded", next_date.eqNullSafe(F.col("trade_date")))
+    return marked.where(~F.col("_is_superseded")).drop("_is_superseded", version)
+
+
 def bars_in_force(bars: DataFrame, version: str = "bar_id") -> DataFrame:
     """Each ticker's latest bar of each day, with NaN and infinities as null."""
     return with_finite_numbers(latest_versions(bars, BAR_KEY, version))
@@ -31,6 +41,18 @@ def price_panel(bars: DataFrame, version: str = "bar_id") -> DataFrame:
     return bars_in_force(bars.select(version, *BAR_COLUMNS), version).drop(version)
 
 
+def price_series(bars: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The :func:`price_panel`, partitioned by ticker, into ``tasks`` if given, and sorted by date.
+
+    An aggregate that carries text has to sort on both sides of its shuffle. So versions are first reduced per
+    venue, by hashing, and the few that are left of a day are settled in the one sort by date.
+    """
+    numbers = [F.max_by(name, "bar_id").alias(name) for name in BAR_NUMBERS]
+    reduced = drop_nulls_in(bars, BAR_KEY).groupBy(*BAR_KEY, "venue").agg(F.max("bar_id").alias("bar_id"), *numbers)
+    latest = latest_in_series(reduced.repartition(tasks, "ticker") if tasks else reduced, "bar_id")
+    return with_finite_numbers(latest.select(*BAR_COLUMNS))
+
+
 def known_closes(bars: DataFrame) -> DataFrame:
     """The closes in force, without the days whose latest bar has no finite close."""
     closes = bars_in_force(bars.select("bar_id", *BAR_KEY, "close_price"))
@@ -64,9 +86,10 @@ def changed_bars(panel: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def merged_panel(panel: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The panel with the :func:`changed_bars` in place, reading each input once."""
+    """The panel with the :func:`changed_bars` in place, reading each input once. ``is_new`` marks the inserted days."""
     stacked = panel.withColumn("is_delivered", F.lit(False)).unionByName(
         delivered.withColumn("is_delivered", F.lit(True)), allowMissingColumns=True
     )
     numbers = [F.max_by(name, "is_delivered").alias(name) for name in BAR_NUMBERS]
-    return stacked.repartition("ticker").groupBy(*BAR_KEY).agg(*numbers, F.max("venue").alias("venue"))
+    others = [F.max("venue").alias("venue"), F.every("is_delivered").alias("is_new")]
+    return stacked.repartition("ticker").groupBy(*BAR_KEY).agg(*numbers, *others)

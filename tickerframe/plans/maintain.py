@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.operators.cleaning import distinct_tickers
+from tickerframe.functions.windows import ticker_days
+from tickerframe.models.forest import predict_forests
+from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.ordering import number_sorted_files, sort_panel
 from tickerframe.operators.versions import changed_bars, delivered_bars, merged_panel
@@ -83,10 +85,32 @@ def refresh_features(
     """
     delivered = delivered_bars(updates)
     touched = panel.join(distinct_tickers(delivered), "ticker", "left_semi")
-    table.upsert(technical_features(merged_panel(touched, delivered), as_of, years))
+    table.upsert(technical_features(merged_panel(touched, delivered).drop("is_new"), as_of, years))
     return table.read()
 
 
+def predict_new_days(
+    forests_path: str, panel: DataFrame, updates: DataFrame, as_of: datetime.date, years: int | None = 10
+) -> DataFrame:
+    """Predict the days that a delivery adds to ``panel``, with the forests stored at a path and without a new fit.
+
+    A new day with complete features is predicted from the refreshed features of its ticker's previous complete
+    day, however old that is. Corrected days and tickers without a forest get no row.
+    """
+    delivered = delivered_bars(updates)
+    touched = distinct_tickers(delivered)
+    merged = merged_panel(panel.join(touched, "ticker", "left_semi"), delivered)
+    of_next_day = {"target_date": "trade_date", "next_close": "close_price", "is_new": "is_new"}
+    samples = (
+        drop_incomplete_rows(technical_features(merged, as_of, years))
+        .withColumns({name: F.lead(column).over(ticker_days()) for name, column in of_next_day.items()})
+        .where("is_new")
+        .withColumnRenamed("trade_date", "origin_date")
+    )
+    forests = StoredTable(panel.sparkSession, forests_path).read()
+    return predict_forests(forests.join(touched, "ticker", "left_semi"), samples)
+
+
 def store_sorted_panel(panel: DataFrame, output: str) -> DataFrame:
     """Store the panel as ``sorted_panel`` in ticker and date order, and return it with its ``row_no``."""
     return number_sorted_files(store(sort_panel(panel), f"{output}/sorted_panel"))

@@ -41,15 +41,15 @@ def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free panel of the last ten years with all eight indicators."""
-    return indicators.technical_features(inputs.panel(spark, data_dir), inputs.AS_OF)
+    return indicators.technical_features(inputs.series(spark, data_dir), inputs.AS_OF)
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, redo the tickers that the next delivery touches, and return what is stored then."""
-    panel = inputs.panel(spark, data_dir)
     table = maintain.feature_table(spark, new_work_folder(spark, "refresh"))
-    table.write(indicators.technical_features(panel, inputs.AS_OF))
-    return maintain.refresh_features(table, panel, inputs.updates(spark, data_dir), inputs.AS_OF)
+    table.write(indicators.technical_features(inputs.series(spark, data_dir), inputs.AS_OF))
+    panel, updates = inputs.panel(spark, data_dir), inputs.updates(spark, data_dir)
+    return maintain.refresh_features(table, panel, updates, inputs.AS_OF)
 
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.samples import chronological_split
-from tickerframe.operators.versions import known_closes, predictions_in_force, price_panel
+from tickerframe.operators.versions import known_closes, predictions_in_force, price_panel, price_series
 from tickerframe.sources.tables import read_table
 
 # The day that "the last ten years" are counted back from. It is fixed, so results do not move with the clock.
@@ -34,6 +34,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_panel(bars(spark, data_dir))
 
 
+def series(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    """The bars in force, for per-ticker work that keeps all their columns."""
+    return price_series(bars(spark, data_dir), tasks)
+
+
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite closes in force."""
     return known_closes(bars(spark, data_dir))
@@ -44,14 +49,14 @@ def split_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return chronological_split(closes(spark, data_dir))
 
 
-def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_features(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
     """The prepared rows of the last ten years that lack nothing."""
-    return drop_incomplete_rows(technical_features(panel(spark, data_dir), AS_OF))
+    return drop_incomplete_rows(technical_features(series(spark, data_dir, tasks), AS_OF))
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_features(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
     """The complete rows of features, split into training and test periods."""
-    return chronological_split(complete_features(spark, data_dir))
+    return chronological_split(complete_features(spark, data_dir, tasks))
 
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tickerframe.models import arima, forest, linear
 from tickerframe.models.unit_root import unit_root_tests
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import backtest_summary
-from tickerframe.plans import pooled, study
+from tickerframe.plans import maintain, pooled, study
 from tickerframe.queries import inputs
 from tickerframe.schemas import LINEAR
 from tickerframe.session import new_work_folder
@@ -101,18 +101,24 @@ def arima_111_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a random forest for every ticker, and report its training error."""
-    forests = forest.fit_forests(inputs.split_features(spark, data_dir))
-    return forest.forest_summaries(store(forests, new_work_folder(spark, "forests")))
+    return forest.forest_summaries(store(_forests(spark, data_dir, keep_trees=True), new_work_folder(spark, "forests")))
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each indicator contributes to each ticker's forest."""
-    return forest.forest_importances(forest.fit_forests(inputs.split_features(spark, data_dir)))
+    return forest.forest_importances(_forests(spark, data_dir, keep_trees=False))
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's own forest's predictions of the next close through its test period."""
-    return forest.held_out_predictions(forest.fit_forests(inputs.split_features(spark, data_dir)))
+    return forest.held_out_predictions(_forests(spark, data_dir, keep_trees=False))
+
+
+def stored_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ticker's forest, then load the forests and predict the days that the next delivery adds."""
+    path = new_work_folder(spark, "forests")
+    store(_forests(spark, data_dir, keep_trees=True), path)
+    return maintain.predict_new_days(path, inputs.panel(spark, data_dir), inputs.updates(spark, data_dir), inputs.AS_OF)
 
 
 def pooled_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +134,9 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score the three models on every ticker of the panel, and backtest each ticker's best."""
-    return study.study_panel(inputs.panel(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "study")).scores
+    return study.study_panel(inputs.series(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "study")).scores
+
+
+def _forests(spark: SparkSession, data_dir: str, keep_trees: bool) -> DataFrame:
+    split = inputs.split_features(spark, data_dir, forest.forest_tasks(spark))
+    return forest.fit_forests(split, keep_trees=keep_trees)

@@ -55,17 +55,17 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with the last known values carried over gaps."""
-    return gaps.forward_fill(inputs.panel(spark, data_dir))
+    return gaps.forward_fill(inputs.series(spark, data_dir))
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with the next known values carried back over gaps."""
-    return gaps.backward_fill(inputs.panel(spark, data_dir))
+    return gaps.backward_fill(inputs.series(spark, data_dir))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with every fillable gap filled."""
-    return gaps.fill_gaps(inputs.panel(spark, data_dir))
+    return gaps.fill_gaps(inputs.series(spark, data_dir))
 
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five days of every ticker."""
-    return ordering.head_per_ticker(inputs.panel(spark, data_dir))
+    return ordering.head_per_ticker(inputs.series(spark, data_dir))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
