@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # The tests run many short jobs, which end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -52,6 +53,8 @@ def data_dir(request):
     """Each of the folders named by ``--tables`` in turn."""
     if request.param == HAND_MADE:
         return request.getfixturevalue("odd_dir")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from collections.abc import Callable
 
 import duckdb
 import numpy as np
@@ -65,6 +66,29 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def rows_scanned(spark, action: Callable, location: str) -> int:
+    """How many rows the Parquet scans of paths that hold ``location`` yield while ``action`` runs."""
+    listener_bus, history = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    listener_bus.waitUntilEmpty()
+    first = history.executionsList().last().executionId() + 1 if history.executionsCount() else 0
+    action()
+    listener_bus.waitUntilEmpty()
+    total = 0
+    for execution in range(first, history.executionsList().last().executionId() + 1):
+        pairs = history.executionMetrics(execution).mkString("|").split("|")
+        values = dict(pair.split(" -> ", 1) for pair in pairs if pair)
+        metrics = {
+            str(metric.accumulatorId())
+            for node in as_list(history.planGraph(execution).allNodes())
+            if node.name().startswith("Scan parquet") and location in node.desc()
+            for metric in as_list(node.metrics())
+            if metric.name() == "number of output rows"
+        }
+        total += sum(int(values.get(metric, "0").replace(",", "")) for metric in metrics)
+    return total
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:

@@ -1,14 +1,16 @@
 """The shape of the plans, which decides whether the jobs scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.versions import known_closes
-from tickerframe.plans.ingest import panel_from_files
+from tickerframe.plans.ingest import loadable_files, panel_from_files
 from tickerframe.queries import indicators, inputs, models, panel, rankings, samples, scoring, strategy
+from tickerframe.sources import price_files
 
 
 def plan_of(rows) -> str:
@@ -30,15 +32,38 @@ def plan_of(rows) -> str:
 )
 def test_series_work_stays_in_the_jvm_and_shuffles_once_after_the_versions_are_reduced(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
-    series_stage, _, scan_stage = plan.split("Exchange hashpartitioning")
-    assert series_stage.count("Sort [") == 1 and "partial_max_by" in scan_stage
-    assert not re.search("Python|Arrow|SinglePartition", plan)
+    _, _, scan_stage = plan.split("Exchange hashpartitioning")
+    assert plan.count("Sort [") == 1 and "partial_max_by" in scan_stage
+    assert not re.search("Python|Arrow|SinglePartition|SortAggregate", plan)
 
 
-def test_files_are_shuffled_once_as_text(spark, odd_dir):
-    plan = plan_of(technical_features(panel_from_files(inputs.files(spark, odd_dir)), inputs.AS_OF))
-    after_shuffle, _ = plan.split("Exchange")
-    assert "Generate" in after_shuffle
+@pytest.mark.parametrize("large_file_bytes", [price_files.LARGE_FILE_BYTES, 10_000])
+def test_small_files_are_shuffled_once_as_text(spark, odd_dir, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(price_files, "LARGE_FILE_BYTES", large_file_bytes)
+    files = loadable_files(inputs.files(spark, odd_dir), str(tmp_path))
+    plan = plan_of(technical_features(panel_from_files(files), inputs.AS_OF))
+    down_to_small_files, _ = plan.split("price_files.parquet")
+    after_shuffle, _ = down_to_small_files.split("Exchange")
+    assert "Generate" in after_shuffle and after_shuffle.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("query", [models.forest_predictions, models.forest_importances])
+def test_forests_add_no_shuffle_and_return_no_unused_trees(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") == 1 and "trees#" not in plan
+
+
+@pytest.mark.parametrize("query", [scoring.common_day_comparison, strategy.holdout_backtest])
+def test_model_comparisons_shuffle_once_after_the_versions_are_reduced(spark, odd_dir, query):
+    assert plan_of(query(spark, odd_dir)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("query", [scoring.model_leaderboard, rankings.monthly_leaders])
+def test_lookups_by_few_keys_are_salted(spark, odd_dir, spark_settings, query):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = [line for line in plan_of(query(spark, odd_dir)).splitlines() if not re.search("Project|Filter", line)]
+    unreduced = [line for line, below in pairwise(lines) if "Exchange" in line and "partial_" not in below]
+    assert unreduced and all("_salt" in line for line in unreduced)
 
 
 @pytest.mark.parametrize("query", [indicators.rsi, rankings.mean_daily_return, models.arima_fit])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_key, day, frame, run_sql
+from tests.helpers import assert_same_rows, by_key, day, frame, rows_scanned, run_sql
 from tickerframe.errors import InvalidDateError, NoPriceFilesError
 from tickerframe.plans.ingest import load_prices, prepare_features
 from tickerframe.queries.catalog import all_queries, all_statements
@@ -33,6 +33,18 @@ def write_folder(folder: Path, data_dir: str) -> str:
     return str(folder)
 
 
+def write_troubled_folder(spark, folder: Path) -> str:
+    """A good file, one with a colon in its name, and one that no longer matches its checksum."""
+    text = b"Date,Close\n2024-01-02,1\n"
+    damaged = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/damaged.txt")
+    stream = damaged.getFileSystem(spark._jsc.hadoopConfiguration()).create(damaged)
+    stream.write(text.replace(b"1", b"7"))
+    stream.close()
+    for name in ("good.txt", "NYSE:IBM.txt", "damaged.txt"):
+        (folder / name).write_bytes(text)
+    return str(folder)
+
+
 def test_each_kind_of_broken_file_gets_its_status(spark, odd_dir):
     statuses = {row.file_path: row.status for row in audit_files(read_table(spark, odd_dir, "price_files")).collect()}
     assert {path: status for path, status in statuses.items() if status != "ok"} == {
@@ -87,6 +99,7 @@ def test_very_long_files_and_fields_are_read_whole(spark):
         ("file_date_check", 2),
         ("file_missing_values", 2),
         ("prepare_features_from_files", 2),
+        ("explore_price_files", 3),
         ("stream_price_files", 7),
     ],
 )
@@ -98,9 +111,9 @@ def test_cutting_every_file_into_pieces_changes_no_result(spark, odd_dir, monkey
 
 def test_a_file_with_most_of_the_records_is_parsed_by_many_tasks(spark):
     files = files_of(spark, {"hot.txt": "Date,Close\n" + "2024-01-02,1\n" * 400_000, "cold.txt": "Date\n2024-01-02"})
-    per_task = parse_prices(price_files.deal_out(files)).groupBy(F.spark_partition_id()).count().collect()
-    assert sum(size for _, size in per_task) == 400_001
-    assert len(per_task) == min(spark.sparkContext.defaultParallelism, 82)
+    per_task = parse_prices(price_files.deal_out(files)).groupBy("ticker", F.spark_partition_id()).count().collect()
+    assert sum(size for *_, size in per_task) == 400_001
+    assert sum(row.ticker == "hot" for row in per_task) == min(spark.sparkContext.defaultParallelism, 82)
 
 
 def test_a_column_that_a_file_lacks_is_missing_throughout(spark):
@@ -157,6 +170,20 @@ def test_a_real_folder_loads_like_the_table(spark, data_dir, tmp_path):
     assert_same_rows(load_prices(folder, f"{tmp_path}/out {{1}}"), parse_prices(table))
 
 
+def test_loading_goes_on_past_an_unreadable_file_and_odd_names(spark, tmp_path):
+    files = read_price_folder(spark, write_troubled_folder(spark, tmp_path / "files"))
+    assert_same_rows(load_prices(files, f"{tmp_path}/out").select("ticker"), [("good",), ("NYSE:IBM",)])
+    skipped = StoredTable(spark, f"{tmp_path}/out/skipped_files").read()
+    assert_same_rows(skipped, [("damaged.txt", "damaged", "unreadable")])
+
+
+@pytest.mark.parametrize("name", ["load_price_files", "explore_price_files"])
+def test_a_job_scans_the_text_twice_even_with_a_large_file(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(price_files, "LARGE_FILE_BYTES", 10_000)
+    n_files = read_table(spark, odd_dir, "price_files").count()
+    assert rows_scanned(spark, lambda: all_queries()[name](spark, odd_dir), "price_files.parquet") == 2 * n_files
+
+
 def test_subfolders_are_passed_over_even_if_named_like_partitions(spark, tmp_path):
     for path in ("a.txt", "year=2024/b.txt", "old/a.txt", "old/deep=1/c.txt"):
         (tmp_path / path).parent.mkdir(exist_ok=True)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tickerframe.errors import require_at_least
 from tickerframe.schemas import MODEL_KEY
 
-_TICKER_DAYS = "PARTITION BY ticker ORDER BY trade_date"
+
+def days_of(series: str) -> str:
+    """The SQL window over a series in date order."""
+    return f"PARTITION BY {series} ORDER BY trade_date"
+
+
+_TICKER_DAYS = days_of("ticker")
 
 
 def ticker_days() -> WindowSpec:
@@ -49,17 +55,17 @@ def previous(value: str, rows_back: int = 1) -> Column:
     return F.expr(f"lag({value}, {rows_back}) OVER ({_TICKER_DAYS})")
 
 
-def last_known(value: str) -> Column:
-    """The ticker's nearest non-null value up to and including the current row."""
-    return F.expr(f"last({value}) IGNORE NULLS OVER ({_TICKER_DAYS} ROWS UNBOUNDED PRECEDING)")
+def last_known(value: str, series: str = "ticker") -> Column:
+    """The nearest non-null value up to and including the current row. ``series`` lists the columns that name one."""
+    return F.expr(f"last({value}) IGNORE NULLS OVER ({days_of(series)} ROWS UNBOUNDED PRECEDING)")
 
 
-def next_known(value: str) -> Column:
-    """The ticker's nearest non-null value after the current row.
+def next_known(value: str, series: str = "ticker") -> Column:
+    """The series' nearest non-null value after the current row.
 
     ``first`` over a frame that runs to the end of the series would rescan that frame for every row.
     """
-    return F.expr(f"lead({value}) IGNORE NULLS OVER ({_TICKER_DAYS})")
+    return F.expr(f"lead({value}) IGNORE NULLS OVER ({days_of(series)})")
 
 
 def trailing_mean(value: str, rows: int) -> Column:

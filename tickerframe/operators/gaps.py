@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tickerframe.functions.windows import last_known, next_known, ticker_days
+from tickerframe.functions.windows import days_of, last_known, next_known
 from tickerframe.schemas import BAR_KEY
 
 
@@ -32,34 +32,37 @@ def interpolate_linear(panel: DataFrame, columns: Sequence[str] | None = None) -
     return _interpolate(panel, _numeric(panel, _chosen(panel, columns)), fill_leading=False, others={})
 
 
-def fill_gaps(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Leave no fillable gap: interpolate numbers, then carry values forward, then backward."""
+def fill_gaps(panel: DataFrame, columns: Sequence[str] | None = None, series: str = "ticker") -> DataFrame:
+    """Leave no fillable gap: interpolate numbers, then carry values forward, then backward.
+
+    ``series`` lists the columns that name a series, separated by commas.
+    """
     chosen = _chosen(panel, columns)
     numbers = _numeric(panel, chosen)
-    others = {name: _carried(name, last_known, next_known) for name in chosen if name not in numbers}
-    return _interpolate(panel, numbers, fill_leading=True, others=others)
+    others = {name: _carried(name, last_known, next_known, series=series) for name in chosen if name not in numbers}
+    return _interpolate(panel, numbers, fill_leading=True, others=others, series=series)
 
 
-def _carried(name: str, *sources: Callable[[str], Column]) -> Column:
-    return F.coalesce(_quoted(name), *[source(_quoted(name)) for source in sources])
+def _carried(name: str, *sources: Callable[[str, str], Column], series: str = "ticker") -> Column:
+    return F.coalesce(_quoted(name), *[source(_quoted(name), series) for source in sources])
 
 
 def _interpolate(
-    panel: DataFrame, numbers: Sequence[str], fill_leading: bool, others: Mapping[str, Column]
+    panel: DataFrame, numbers: Sequence[str], fill_leading: bool, others: Mapping[str, Column], series: str = "ticker"
 ) -> DataFrame:
     """Interpolate ``numbers``, and replace the ``others`` in the same pass over each series."""
     ends, filled = {}, {}
     for place, name in enumerate(numbers):
         value = _quoted(name)
         x0, y0, end = f"_x0_{place}", f"_y0_{place}", f"_end_{place}"
-        ends[x0] = last_known(f"if({value} IS NULL, NULL, _row)")
-        ends[y0] = last_known(value)
-        ends[end] = next_known(f"if({value} IS NULL, NULL, named_struct('x', _row, 'y', {value}))")
+        ends[x0] = last_known(f"if({value} IS NULL, NULL, _row)", series)
+        ends[y0] = last_known(value, series)
+        ends[end] = next_known(f"if({value} IS NULL, NULL, named_struct('x', _row, 'y', {value}))", series)
         on_line = f"{y0} + ({end}.y - {y0}) * (_row - {x0}) / ({end}.x - {x0})"
         first_value = f"{end}.y" if fill_leading else "NULL"
         filled[name] = F.expr(f"coalesce({value}, {on_line}, {y0}, {first_value})")
     return (
-        panel.withColumn("_row", F.row_number().over(ticker_days()))
+        panel.withColumn("_row", F.expr(f"row_number() OVER ({days_of(series)})"))
         .withColumns({**ends, **others})
         .withColumns(filled)
         .drop("_row", *ends)

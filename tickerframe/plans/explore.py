@@ -12,15 +12,8 @@ from tickerframe.operators.indicators import with_daily_return, with_moving_aver
 from tickerframe.operators.ordering import head_per_ticker, head_rows
 from tickerframe.operators.rankings import highest_mean_return, most_volatile_month
 from tickerframe.parallelism import run_together
-from tickerframe.plans.ingest import panel_from_files
-from tickerframe.sources.price_files import (
-    STANDARD_LAYOUT,
-    FileLayout,
-    audit_files,
-    deal_out,
-    missing_values,
-    skipped_files,
-)
+from tickerframe.plans.ingest import panel_from_files, screen_files
+from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout, tally_missing_values
 from tickerframe.sources.stored_table import store
 
 
@@ -42,10 +35,10 @@ def explore(
 
     ``findings`` names the ticker with the 'highest_mean_return' and the 'most_volatile_month'.
     """
-    kept = recent_years(fill_gaps(panel_from_files(files, layout)), as_of, years)
-    skipped, missing, panel = run_together(
-        lambda: store(skipped_files(audit_files(files)), f"{output}/skipped_files"),
-        lambda: store(missing_values(deal_out(files)), f"{output}/missing_values"),
+    screened = screen_files(files, output, count_values=True)
+    kept = recent_years(fill_gaps(panel_from_files(screened.files, layout, further_columns=True)), as_of, years)
+    missing, panel = run_together(
+        lambda: store(tally_missing_values(screened.inventory), f"{output}/missing_values"),
         lambda: store(with_volatility(with_moving_averages(with_daily_return(kept))), f"{output}/filled_panel"),
     )
     heads, head, best_ticker, wildest_month = run_together(
@@ -55,7 +48,7 @@ def explore(
         lambda: _finding("most_volatile_month", most_volatile_month(panel), "volatility"),
     )
     findings = union_by_name(best_ticker, wildest_month).select("finding", "ticker", "trade_month", "figure")
-    return Exploration(skipped, missing, heads, head, store(findings, f"{output}/findings"))
+    return Exploration(screened.skipped, missing, heads, head, store(findings, f"{output}/findings"))
 
 
 def _finding(name: str, leader: DataFrame, figure: str) -> DataFrame:

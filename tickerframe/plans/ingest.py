@@ -2,46 +2,62 @@
 
 import datetime
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerframe.errors import NoPriceFilesError
+from tickerframe.operators.further_columns import fill_further_columns
 from tickerframe.operators.indicators import technical_features
-from tickerframe.operators.versions import latest_versions
-from tickerframe.schemas import BAR_KEY
+from tickerframe.operators.versions import latest_in_series
+from tickerframe.session import new_work_folder
 from tickerframe.sources.price_files import (
     SKIP_REASONS,
     STANDARD_LAYOUT,
     FileLayout,
-    audit_files,
     date_problems,
     deal_out,
+    deal_out_by_ticker,
     parse_prices,
     skipped_files,
+    take_inventory,
+    with_stored_pieces,
 )
 from tickerframe.sources.stored_table import store
 
 logger = logging.getLogger(__name__)
 
 
-def screen_files(files: DataFrame, output: str) -> DataFrame:
-    """Store and return ``skipped_files``: each price file that does not load, with its reason.
+class ScreenedFiles(NamedTuple):
+    """``files`` are ready to parse, with the large ones already in pieces. ``n_files`` counts them by status."""
 
-    Fails if no file is a price file, or if none of them loads.
-    """
-    statuses = Observation()
-    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("ok", *SKIP_REASONS)]
-    audit = audit_files(files).select("file_path", "ticker", "status").observe(statuses, *counts)
-    skipped = store(skipped_files(audit), f"{output}/skipped_files")
-
-    n_files = statuses.get
-    tally = ", ".join(f"{n_files[reason]} {reason}" for reason in SKIP_REASONS if n_files[reason])
-    if not n_files["ok"]:
-        raise NoPriceFilesError(f"No price file loads: {tally}" if tally else "No file is named <ticker>.txt")
-    if tally:
+    files: DataFrame
+    inventory: DataFrame
+    skipped: DataFrame
+    n_files: dict[str, int]
+
+
+def screen_files(files: DataFrame, output: str, count_values: bool = False) -> ScreenedFiles:
+    """Check all files in one pass, and store ``skipped_files``: each price file that does not load, with its reason."""
+    found, status = Observation(), F.col("status")
+    counts = [F.count_if(status == name).alias(name) for name in ("ok", *SKIP_REASONS)]
+    observed = take_inventory(files, count_values).observe(found, F.count("records_before").alias("pieces"), *counts)
+    inventory = store(observed, new_work_folder(files.sparkSession, "inventory"))
+    skipped = store(skipped_files(inventory), f"{output}/skipped_files")
+    if tally := _tally(found.get):
         logger.warning("Skipped price files (%s) are listed in %s/skipped_files", tally, output)
-    return skipped
+    ready = with_stored_pieces(files, inventory if found.get["pieces"] else None)
+    return ScreenedFiles(ready, inventory, skipped, found.get)
+
+
+def loadable_files(files: DataFrame, output: str) -> DataFrame:
+    """The files after :func:`screen_files`. Fails if no file is a price file, or if none of them loads."""
+    screened = screen_files(files, output)
+    if not screened.n_files["ok"]:
+        tally = _tally(screened.n_files)
+        raise NoPriceFilesError(f"No price file loads: {tally}" if tally else "No file is named <ticker>.txt")
+    return screened.files
 
 
 def load_prices(
@@ -51,17 +67,18 @@ def load_prices(
 
     With ``strict_dates``, an invalid date stops the job before anything is loaded; otherwise it is null.
     """
-    screen_files(files, output)
-    dealt = deal_out(files)
+    dealt = deal_out(loadable_files(files, output))
     if strict_dates:
         date_problems(dealt, layout.date_format, strict=True)
     return store(parse_prices(dealt, layout), f"{output}/prices")
 
 
-def panel_from_files(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Each file's last record of every date."""
-    prices = parse_prices(deal_out(files, by_ticker=True), layout)
-    return latest_versions(prices.drop("other_columns"), BAR_KEY, "record_no").drop("record_no")
+def panel_from_files(
+    files: DataFrame, layout: FileLayout = STANDARD_LAYOUT, further_columns: bool = False
+) -> DataFrame:
+    """Each file's last record of every date. ``further_columns`` adds the undeclared columns, without gaps."""
+    panel = latest_in_series(parse_prices(deal_out_by_ticker(files, layout.date_format), layout), "record_no")
+    return fill_further_columns(panel) if further_columns else panel.drop("other_columns")
 
 
 def prepare_features(
@@ -70,7 +87,12 @@ def prepare_features(
     output: str,
     years: int | None = 10,
     layout: FileLayout = STANDARD_LAYOUT,
+    further_columns: bool = True,
 ) -> DataFrame:
-    """Store and return ``features``: the gap-free recent panel of the files, with all indicators."""
-    screen_files(files, output)
-    return store(technical_features(panel_from_files(files, layout), as_of, years), f"{output}/features")
+    """Store and return ``features``: the files' gap-free recent panel, with all indicators and ``further_columns``."""
+    panel = panel_from_files(loadable_files(files, output), layout, further_columns)
+    return store(technical_features(panel, as_of, years), f"{output}/features")
+
+
+def _tally(n_files: dict[str, int]) -> str:
+    return ", ".join(f"{n_files[reason]} {reason}" for reason in SKIP_REASONS if n_files[reason])

@@ -1,17 +1,9 @@
 """Paths and listings on any file system that the Spark session can reach."""
 
 import re
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-
-
-class FileEntry(NamedTuple):
-    """A listed file. ``path`` is plain text, while ``uri`` is the same location percent-encoded."""
-
-    path: str
-    uri: str
-    modified_millis: int
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -25,10 +17,32 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().getPath()
 
 
-def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
-    """The files below ``folder`` that match a glob pattern; none if the folder does not exist."""
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, percent-encoded."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The few paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
     filesystem, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [_entry(match) for match in filesystem.globStatus(glob) or () if match.isFile()]
+    return [match.getPath().toString() for match in filesystem.globStatus(glob) or ()]
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``name`` of each entry of ``folder`` that matches a glob pattern. The list does not pass through Python."""
+    filesystem, path = _resolve(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    paths = hadoop.FileUtil.stat2Paths(filesystem.listStatus(path, hadoop.GlobFilter(pattern)))
+    # Py4J cannot pass a function to map the paths to text, but it can have them joined and split again.
+    joined = _as_sequence(spark, paths).addString(spark._jvm.scala.collection.mutable.StringBuilder(), "\0")
+    listed = _as_table(spark, spark._jvm.java.util.regex.Pattern.compile("\0").split(joined))
+    return listed.where(F.col("value") != "").select(F.substring_index("value", "/", -1).alias("name"))
+
+
+def scanned_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed, empty ones included. The list does not pass through Python."""
+    return _as_table(scan.sparkSession, scan._jdf.inputFiles()).toDF("uri")
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -42,6 +56,10 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _entry(status) -> FileEntry:
-    path = status.getPath()
-    return FileEntry(path.toString(), path.toUri().toASCIIString(), status.getModificationTime())
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+
+
+def _as_table(spark: SparkSession, java_strings) -> DataFrame:
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(_as_sequence(spark, java_strings), encoder).toDF(), spark)

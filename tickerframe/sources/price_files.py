@@ -17,6 +17,7 @@ from tickerframe.functions import csv_text
 from tickerframe.functions.scalars import parse_date, parse_number
 from tickerframe.parallelism import task_count
 from tickerframe.schemas import BAR_NUMBERS
+from tickerframe.session import materialize
 
 # Header names, and the columns that they are bound to.
 FILE_COLUMNS = {
@@ -83,33 +84,77 @@ def skipped_files(audit: DataFrame) -> DataFrame:
     return skipped.select("file_path", "ticker", F.col("status").alias("reason"))
 
 
-def deal_out(files: DataFrame, by_ticker: bool = False) -> DataFrame:
-    """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is.
+def take_inventory(files: DataFrame, count_values: bool = False) -> DataFrame:
+    """In one pass, all that later steps need to know of each file, or of each piece of a large one.
 
-    A file holds all rows of its ticker. Unless one is large, ``by_ticker`` therefore partitions their compact
-    text by ticker, which spares every later per-ticker step its shuffle.
+    That is its ``ticker`` and ``status``, and for a piece its text and ``records_before``. With ``count_values``
+    the inventory also serves :func:`tally_missing_values`.
     """
+    cut = cut_large_files(files)
+    inspected = _inspect(cut.repartition(task_count(files)) if count_values else cut)
+    piece = F.when(_is_piece(), F.col("file_text")).alias("file_text")
+    columns = ["file_path", "ticker", "status", "records_before", piece]
+    if not count_values:
+        return inspected.select(*columns)
+
+    def n_present(_: Column, place: Column) -> Column:
+        return F.size(F.filter("rows", lambda row: ~_field(place, row).isin(*MISSING_MARKERS)))
+
+    return inspected.withColumn("rows", F.explode(F.array(_if_ok(_data_records())))).select(
+        *columns,
+        F.array_size("rows").cast("bigint").alias("n_records"),
+        _if_ok(F.transform_values(_places(_column_names("Date")), n_present)).alias("present"),
+    )
+
+
+def with_stored_pieces(files: DataFrame, inventory: DataFrame | None) -> DataFrame:
+    """What :func:`cut_large_files` gives, with the pieces taken from a stored inventory; None if it found none."""
+    whole = files.where(~_is_large()).select("file_path", "file_text", F.lit(None).cast("int").alias("records_before"))
+    return whole if inventory is None else whole.unionByName(inventory.where(_is_piece()).select(whole.columns))
+
+
+def deal_out(files: DataFrame) -> DataFrame:
+    """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is."""
+    whole, pieces = _whole_and_pieces(files)
     tasks = task_count(files)
-    if files.where(_is_large()).count():
-        return cut_large_files(files).repartition(tasks)
-    if by_ticker:
-        return _with_ticker(files).repartition(tasks, "ticker")
-    return files if tasks > files.sparkSession.sparkContext.defaultParallelism else files.repartition(tasks)
+    is_wide = tasks > files.sparkSession.sparkContext.defaultParallelism
+    return (whole if is_wide else whole.repartition(tasks)).unionByName(pieces.repartition(tasks))
+
+
+def deal_out_by_ticker(files: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Partition the files' compact text by ticker, which spares every later per-ticker step its shuffle.
+
+    A large file is first thinned, by many tasks, to its last record of each date. The calendar bounds what is left.
+    """
+    whole, pieces = _whole_and_pieces(files)
+    tasks = task_count(files)
+    records = F.array_join(F.collect_list("record"), "\r\n")
+    thinned = (
+        _bind(_inspect(pieces.repartition(tasks)), {"Date": "date_text"})
+        .groupBy("file_path", "first_record", parse_date(F.col("date_text"), date_format))
+        .agg(F.max_by(F.array_join("fields", ","), "record_no").alias("record"))
+        .groupBy("file_path", "first_record")
+        .agg(F.concat_ws("\r\n", "first_record", records).alias("file_text"))
+    )
+    compact = whole.select("file_path", "file_text").union(thinned.drop("first_record"))
+    return _with_ticker(compact).repartition(tasks, "ticker")
 
 
 def cut_large_files(files: DataFrame) -> DataFrame:
     """Cut each large file that loads into pieces with the same header, which together hold all its records.
 
-    ``records_before`` counts the records of a file's earlier pieces, so that they keep their numbers.
+    ``records_before`` counts the records of a file's earlier pieces, so that they keep their numbers. It is null
+    for a file that stays whole.
     """
     runs = csv_text.runs_of_records(F.col("text"), RECORDS_PER_PIECE)
-    pieces = F.when(_is_large() & (F.col("status") == "ok"), runs).otherwise(F.array("file_text"))
     with_header = F.when(F.col("piece_no") > 0, F.concat("first_record", "piece")).otherwise(F.col("piece"))
-    records_before = F.greatest(F.col("piece_no") * RECORDS_PER_PIECE - 1, F.lit(0))
+    records_before = F.when(F.col("piece_no") == 0, 0).otherwise(F.col("piece_no") * RECORDS_PER_PIECE - 1)
+    only_large = files.withColumns({"whole": F.col("file_text"), "file_text": F.when(_is_large(), F.col("file_text"))})
     return (
-        _inspect(files)
-        .select("*", F.posexplode(pieces).alias("piece_no", "piece"))
-        .select("file_path", with_header.alias("file_text"), records_before.alias("records_before"))
+        _inspect(only_large)
+        .select("*", F.posexplode_outer(_if_ok(runs)).alias("piece_no", "piece"))
+        .withColumns({"file_text": F.coalesce(with_header, "whole"), "records_before": records_before})
+        .select("file_path", "file_text", "records_before")
     )
 
 
@@ -149,29 +194,20 @@ def date_problems(files: DataFrame, date_format: str | None = None, strict: bool
     return problems
 
 
-def missing_values(files: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Count what each ticker lacks, for every column that any loadable file has.
+def missing_values(files: DataFrame) -> DataFrame:
+    """Count what each ticker lacks, for every column that any loadable file has, in one pass over the text."""
+    return tally_missing_values(materialize(take_inventory(files, count_values=True).drop("file_text")))
 
-    A column that is absent from a ticker's file is missing in all its records. The column names reach the
-    tickers through a join on ``buckets`` hash buckets, so nothing assumes that there are few of them.
-    """
-    inspected = _inspect(files)
-    names = inspected.select(F.explode(_if_ok(_column_names("Date"))).alias("column_name")).distinct()
-    names = names.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
 
-    def n_present(_: Column, place: Column) -> Column:
-        return F.size(F.filter("rows", lambda row: ~_field(place, row).isin(*MISSING_MARKERS)))
+def tally_missing_values(inventory: DataFrame, buckets: int = 1024) -> DataFrame:
+    """The :func:`missing_values` of a stored inventory. A column that a file lacks is missing in all its records.
 
-    counted = (
-        inspected.withColumn("rows", F.explode(_if_ok(F.array(_data_records()))))
-        .where(F.size("rows") > 0)
-        .select(
-            "ticker",
-            F.pmod(F.hash("ticker"), F.lit(buckets)).alias("bucket"),
-            F.size("rows").cast("bigint").alias("n_records"),
-            F.transform_values(_places(_column_names("Date")), n_present).alias("present"),
-        )
-    )
+    The result is the cross product of tickers and column names. The names are copied to ``buckets`` hash buckets
+    and joined there, so nothing assumes that there are few of them.
+    """
+    names = inventory.select(F.explode(F.map_keys("present")).alias("column_name")).distinct()
+    names = names.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    counted = inventory.where(F.col("n_records") > 0).withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(buckets)))
     n_missing = F.col("n_records") - F.coalesce(F.try_element_at("present", "column_name"), F.lit(0))
     return (
         counted.join(names, "bucket")
@@ -180,13 +216,23 @@ def missing_values(files: DataFrame, buckets: int = 1024) -> DataFrame:
     )
 
 
+def _whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    if "records_before" not in files.columns:
+        files = with_stored_pieces(files, cut_large_files(files.where(_is_large())))
+    return files.where(~_is_piece()), files.where(_is_piece())
+
+
+def _is_piece() -> Column:
+    return F.isnotnull("records_before")
+
+
 def _with_ticker(files: DataFrame) -> DataFrame:
     """A ticker that is already there is kept, and with it any partitioning by ticker."""
     return files if "ticker" in files.columns else files.withColumn("ticker", ticker_from_path(F.col("file_path")))
 
 
 def _is_large() -> Column:
-    return F.octet_length("file_text") > LARGE_FILE_BYTES
+    return F.coalesce(F.octet_length("file_text"), F.lit(0)) > LARGE_FILE_BYTES
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -217,7 +263,7 @@ def _bind(inspected: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     places = {f"{column}_place": _place(F.lit(name)) for name, column in columns.items()}
     texts = {column: _field(F.col(f"{column}_place")) for column in columns.values()}
-    records_before = F.col("records_before") if "records_before" in inspected.columns else 0
+    records_before = F.coalesce("records_before", F.lit(0)) if "records_before" in inspected.columns else 0
     return (
         inspected.withColumns(places)
         .select("*", F.posexplode(_if_ok(_data_records())).alias("record_no", "fields"))

@@ -1,7 +1,8 @@
-"""A real folder of price files as rows of ``(file_path, modified_at, file_text)``.
+"""A real folder of price files as rows of ``(file_path, file_text)``.
 
-Spark's file reader does the bulk of the work, but it passes over empty files and over names that start
-with an underscore or a dot. Those are found separately, so that every file gets loaded or reported.
+Spark's file reader does the bulk of the work. It passes over empty files, over those it fails to read and over
+names that start with an underscore or a dot, and it cannot open a name with a colon. All of those are found by
+comparing with the folder's listing, so that every file gets loaded or reported. Listings stay in the JVM.
 """
 
 import pyarrow as pa
@@ -11,34 +12,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.errors import NoPriceFilesError
-from tickerframe.sources.filesystem import absolute_path, escape_glob, find_files
+from tickerframe.session import new_work_folder
+from tickerframe.sources.filesystem import absolute_path, escape_glob, matching_names, scanned_uris, uri_of
 from tickerframe.sources.price_files import ticker_from_path
+from tickerframe.sources.stored_table import store
 from tickerframe.sources.tables import file_stream_options
 
+FOLDER_SCHEMA = "file_path string, file_text string"
+
 # The recursive lookup keeps Spark from taking subfolders for the partitions of a table.
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "recursiveFileLookup": True,
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
 }
-_LISTING = pa.schema({"uri": pa.string(), "modified_millis": pa.int64()})
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``. Only price files are opened; one that is not UTF-8 has a null text."""
+    """One row per file of ``folder``. A price file that cannot be read, or is not UTF-8, has a null text.
+
+    Only price files are opened, and each only once: their texts are kept in the shared folder for the later passes.
+    """
     scan = _scan(spark, folder)
-    return _price_texts(scan, folder).unionByName(_overlooked(scan, folder))
+    openable = _openable(scan, folder)
+    texts = store(openable.unionByName(_fetched(_overlooked(scan, folder), folder)), new_work_folder(spark, "files"))
+    return texts.unionByName(_without_text(openable).join(texts.select("file_path"), "file_path", "left_anti"))
 
 
 def stream_price_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the price files that land in ``folder``, apart from the :func:`overlooked_files`."""
+    """Stream the price files that land in ``folder``, apart from the :func:`overlooked_files`.
+
+    Every file is announced by a row with a null text. If it can be read, the same batch also has a row with its text.
+    """
     options = {**_WHOLE_FILES, **file_stream_options(spark, files_per_batch)}
-    return _price_texts(spark.readStream.load(escape_glob(folder), **options), folder)
+    openable = _openable(spark.readStream.load(escape_glob(folder), **options), folder)
+    return openable.unionByName(_without_text(openable))
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``folder`` that Spark's file reader gives no text for."""
-    return _overlooked(_scan(spark, folder), folder)
+def overlooked_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The files of ``folder`` that Spark's file reader does not open, unless their ``file_path`` is ``known``."""
+    names = _overlooked(_scan(spark, folder), folder)
+    return _fetched(names if known is None else names.join(known.select("file_path"), "file_path", "left_anti"), folder)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,34 +66,39 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
-def _price_texts(scan: DataFrame, folder: str) -> DataFrame:
+def _openable(scan: DataFrame, folder: str) -> DataFrame:
     """The filter is on file metadata, so Spark applies it to the listing, before any file is opened."""
     file_path = _relative_path(F.col("_metadata.file_path"), scan.sparkSession, folder)
-    return scan.where(ticker_from_path(file_path).isNotNull()).select(
-        file_path.alias("file_path"), F.col("modificationTime").alias("modified_at"), _text(F.col("content"))
-    )
+    chosen = scan.where(ticker_from_path(file_path).isNotNull() & ~_needs_fetching(file_path))
+    return chosen.select(file_path.alias("file_path"), _text(F.col("content")))
+
+
+def _without_text(files: DataFrame) -> DataFrame:
+    return files.select("file_path", F.lit(None).cast("string").alias("file_text"))
 
 
 def _overlooked(scan: DataFrame, folder: str) -> DataFrame:
-    """The files that the scan lists but does not open, by name alone, and the hidden ones."""
+    """The paths that the scan lists but does not open, and the hidden ones."""
     spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return (
-        listed.select(_relative_path(F.col("uri"), spark, folder).alias("file_path"))
-        .join(_price_texts(scan, folder), "file_path", "left_anti")
-        .withColumns({"modified_at": F.lit(None).cast("timestamp"), "file_text": F.lit("")})
-        .unionByName(_hidden_files(spark, folder))
-    )
+    listed = scanned_uris(scan).select(_relative_path(F.col("uri"), spark, folder).alias("file_path"))
+    unopened = listed.join(_openable(scan, folder).select("file_path"), "file_path", "left_anti")
+    return unopened.union(matching_names(spark, folder, "[_.]*"))
+
 
+def _fetched(names: DataFrame, folder: str) -> DataFrame:
+    """Tasks fetch the price files that were overlooked for their names. The others were overlooked as empty."""
+    # Hadoop's s3a scheme is Arrow's s3.
+    folder_uri, file_path = uri_of(names.sparkSession, folder).replace("s3a://", "s3://", 1), F.col("file_path")
 
-def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Names that start with an underscore or a dot. Tasks fetch those that are price files."""
-    entries = pa.Table.from_pylist([file._asdict() for file in find_files(spark, folder, "[_.]*")], _LISTING)
-    file_path = _relative_path(F.col("uri"), spark, folder)
-    content = F.arrow_udf(_fetch, "binary")(F.when(ticker_from_path(file_path).isNotNull(), F.col("uri")))
-    return spark.createDataFrame(entries).select(
-        file_path.alias("file_path"), F.timestamp_millis("modified_millis").alias("modified_at"), _text(content)
-    )
+    def fetch(paths: pa.Array) -> pa.Array:
+        return pa.array([_content(folder_uri, path) if path else b"" for path in paths.to_pylist()], pa.binary())
+
+    wanted = F.when(ticker_from_path(file_path).isNotNull() & _needs_fetching(file_path), file_path)
+    return names.select(file_path, _text(F.arrow_udf(fetch, "binary")(wanted)))
+
+
+def _needs_fetching(file_path: Column) -> Column:
+    return file_path.startswith("_") | file_path.contains(":")
 
 
 def _relative_path(uri: Column, spark: SparkSession, folder: str) -> Column:
@@ -91,15 +112,10 @@ def _text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string")).alias("file_text")
 
 
-def _fetch(uris: pa.Array) -> pa.Array:
-    return pa.array([uri and _content(uri) for uri in uris.to_pylist()], pa.binary())
-
-
-def _content(uri: str) -> bytes | None:
-    # Hadoop's s3a scheme is Arrow's s3.
-    filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _content(folder_uri: str, name: str) -> bytes | None:
+    filesystem, folder = fs.FileSystem.from_uri(folder_uri)
     try:
-        with filesystem.open_input_stream(path) as stream:
+        with filesystem.open_input_stream(f"{folder}/{name}") as stream:
             return stream.read()
-    except (FileNotFoundError, PermissionError):
+    except OSError:
         return None

@@ -11,18 +11,21 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerframe.errors import InputError
-from tickerframe.sources.filesystem import escape_glob, find_files, size_in_bytes
+from tickerframe.sources.filesystem import escape_glob, find_paths, size_in_bytes
 
 _MARKER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|changes|combined)-[0-9a-f]+)/_SUCCESS", re.DOTALL)
 
 # The table is written in full again only once the changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+_PARTITION = "partition"
+_SCHEMA_FOLDER = "schema"
+
 
 class _Version(NamedTuple):
     """``kind`` is 'full', 'changes' for one upsert, or 'combined' for all upserts since the last full version."""
@@ -36,36 +39,46 @@ class StoredTable:
     """A table at ``path``: its newest full version, overlaid with the upserts made since.
 
     An upsert writes only the rows it is given. Every ``max_changes`` of them are folded together, which keeps
-    reading cheap. Files are sorted by ``sort_by``, if given, so that a bound on that column lets a scan skip
-    most of each file.
+    reading cheap. ``partition_by`` is an expression of the key with a bounded number of values, such as its month.
+    Each version then has a subfolder per value, and a read can leave out all but a few.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), sort_by: str | None = None, max_changes: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Column | None = None,
+        max_changes: int = 8,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.sort_by = sort_by
         self.max_changes = max_changes
+        self._partition = None if partition_by is None else F.regexp_replace(partition_by.cast("string"), r"\W", "-")
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions that the keys in ``near`` belong to.
+
+        Later writes do not change the returned rows.
+        """
+        wanted = None if near is None else [name for (name,) in near.select(self._partition).distinct().collect()]
         full, *changes = self._live_versions()
         if not changes:
-            return self._scan(full)
+            return self._scan([full], wanted)
         self._require_key()
-        kept = self._scan(full).join(self._scan(*changes).select(self.key).distinct(), self.key, "left_anti")
-        return self._newest_rows(changes).unionByName(kept)
+        changed = self._scan(changes, wanted).select(self.key).distinct()
+        kept = self._scan([full], wanted).join(changed, self.key, "left_anti")
+        return self._newest_rows(changes, wanted).unionByName(kept)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan(self._add_version(rows, "full"))
+        return self._scan([self._add_version(rows, "full")])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, replacing all stored rows that share a key with one of them."""
@@ -89,7 +102,7 @@ class StoredTable:
             raise InputError(f"The table at {self.path} takes upserts, so it must be opened with its key")
 
     def _versions(self) -> list[_Version]:
-        markers = (_MARKER.fullmatch(file.path) for file in find_files(self.spark, self.path, "*/_SUCCESS"))
+        markers = (_MARKER.fullmatch(path) for path in find_paths(self.spark, self.path, "*/_SUCCESS"))
         return sorted(_Version(int(match["number"]), match["kind"], match["path"]) for match in markers if match)
 
     def _live_versions(self) -> list[_Version]:
@@ -104,19 +117,28 @@ class StoredTable:
     def _add_version(self, rows: DataFrame, kind: str) -> _Version:
         number = max((version.number for version in self._versions()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        writer = rows.write
+        if self._partition is not None:
+            # An empty file keeps the schema for a read that finds no partition.
+            rows.limit(0).write.parquet(f"{version.path}/{_SCHEMA_FOLDER}")
+            gathered = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            writer = gathered.write.partitionBy(_PARTITION).mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
         self._schema = rows.schema
         return version
 
-    def _scan(self, *versions: _Version) -> DataFrame:
-        return self.spark.read.load([escape_glob(version.path) for version in versions], "parquet", self._schema)
+    def _scan(self, versions: Sequence[_Version], partitions: Sequence[str | None] | None = None) -> DataFrame:
+        folders = [escape_glob(version.path) for version in versions]
+        if partitions is not None:
+            names = ",".join([_SCHEMA_FOLDER, *(f"{_PARTITION}={name}" for name in partitions if name)])
+            folders = [f"{folder}/{{{names}}}" for folder in folders]
+        return self.spark.read.load(folders, "parquet", self._schema, recursiveFileLookup=True)
 
     def _size(self, *versions: _Version) -> int:
         return sum(size_in_bytes(self.spark, version.path) for version in versions)
 
-    def _newest_rows(self, changes: list[_Version]) -> DataFrame:
-        scans = [self._scan(version) for version in changes]
+    def _newest_rows(self, changes: list[_Version], partitions: Sequence[str | None] | None = None) -> DataFrame:
+        scans = [self._scan([version], partitions) for version in changes]
         if len(scans) == 1:
             return scans[0]
         numbered = (scan.withColumn("_version", F.lit(number)) for number, scan in enumerate(scans))

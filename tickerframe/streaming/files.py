@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerframe.schemas import TABLE_SCHEMAS
-from tickerframe.sources.filesystem import escape_glob, find_files
+from tickerframe.sources.filesystem import escape_glob, find_paths
 from tickerframe.sources.price_files import audit_files, cut_large_files, parse_prices, skipped_files
-from tickerframe.sources.price_folder import overlooked_files, stream_price_folder
+from tickerframe.sources.price_folder import FOLDER_SCHEMA, overlooked_files, stream_price_folder
 from tickerframe.streaming.base import stream_writer
 
-_FILE_SCHEMA = TABLE_SCHEMAS["price_files"]
 _PRICE_SCHEMA = (
     "ticker string, record_no bigint, trade_date date, open_price double, high_price double, low_price double, "
     "close_price double, volume double, venue string, other_columns map<string, string>"
@@ -54,17 +52,16 @@ class PriceFileLoader:
     def watch(self, price_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of the files that land in a real folder. A file must be complete when it appears there."""
         self.sweep(price_folder)
-        swept = self.spark.readStream.schema(_FILE_SCHEMA).parquet(escape_glob(f"{self.folder}/swept"))
+        swept = self.spark.readStream.schema(FOLDER_SCHEMA).parquet(escape_glob(f"{self.folder}/swept"))
         return stream_price_folder(self.spark, price_folder, files_per_batch).unionByName(swept)
 
     def sweep(self, price_folder: str) -> None:
-        """Feed :meth:`watch` the new files that Spark's file stream passes over: empty ones and hidden names."""
-        overlooked = overlooked_files(self.spark, price_folder)
-        if find_files(self.spark, f"{self.folder}/swept", "*.parquet"):
-            overlooked = overlooked.join(self._read("swept", _FILE_SCHEMA), "file_path", "left_anti")
-            if overlooked.isEmpty():
-                return
-        overlooked.write.mode("append").parquet(f"{self.folder}/swept")
+        """Feed :meth:`watch` the new files that Spark's file stream passes over: empty ones and odd names."""
+        path = f"{self.folder}/swept"
+        known = self._read("swept", FOLDER_SCHEMA) if find_paths(self.spark, path, "*.parquet") else None
+        overlooked = overlooked_files(self.spark, price_folder, known)
+        if known is None or not overlooked.isEmpty():
+            overlooked.write.mode("append").parquet(path)
 
     def prices(self) -> DataFrame:
         """The records of all files loaded so far."""
@@ -72,7 +69,7 @@ class PriceFileLoader:
 
     def skipped_files(self) -> DataFrame:
         """The files set aside so far, each with its reason."""
-        return skipped_files(self._read("audit", _AUDIT_SCHEMA))
+        return skipped_files(self._audit())
 
     def result(self) -> DataFrame:
         """One row per price file seen: its ``status``, and what the price table holds of it."""
@@ -86,8 +83,13 @@ class PriceFileLoader:
                 F.max("trade_date").alias("last_date"),
             )
         )
-        seen = self._read("audit", _AUDIT_SCHEMA).where(F.col("status") != "ignored").select("ticker", "status")
+        seen = self._audit().where(F.col("status") != "ignored").select("ticker", "status")
         return seen.join(stored, "ticker", "left").fillna(0, ["n_records", "n_closes"])
 
+    def _audit(self) -> DataFrame:
+        """A watched file is first announced without a text, and counts as unreadable only if none followed."""
+        status = F.max_by("status", F.col("status") != "unreadable").alias("status")
+        return self._read("audit", _AUDIT_SCHEMA).groupBy("file_path", "ticker").agg(status)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/{name}"))
