@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import PREDICTION_SCHEMA, assert_same_rows, day, frame, run_sql
-from tests.test_price_files import write_folder
+from tests.helpers import PREDICTION_SCHEMA, assert_same_rows, day, frame, panel_of, rows_scanned, run_sql, weekdays
+from tests.test_price_files import write_folder, write_troubled_folder
 from tickerframe.queries import files_sql, inputs, streams, streams_sql
+from tickerframe.schemas import BAR_NUMBERS
 from tickerframe.sources.stored_table import StoredTable
 from tickerframe.sources.tables import read_table, stream_table
 from tickerframe.streaming.bars import BarsInForce, LatestIndicators, MonthlyReturns
@@ -73,16 +74,16 @@ def test_days_that_arrive_in_order_and_then_again(spark, odd_dir, tmp_path, job,
     assert_same_rows(running.result(), run_sql(statement, odd_dir))
 
 
-def test_later_days_extend_an_account_without_its_history_unless_they_were_withdrawn(spark, tmp_path, monkeypatch):
+def test_later_days_extend_an_account_without_its_history_unless_they_were_withdrawn(spark, tmp_path):
     def forecasts(*rows):
-        logged = [(number, "a", "m", day(f"2024-01-0{date}"), *prices) for number, date, *prices in rows]
+        logged = [(number, "a", "m", day(f"2024-0{month}-04"), *prices) for number, month, *prices in rows]
         return frame(spark, logged, f"forecast_id bigint, {PREDICTION_SCHEMA}")
 
     job = AccountValues(spark, str(tmp_path))
     job.apply(forecasts((1, 1, 100, 110), (2, 2, 120, 120), (9, 3, 50, None)))
-    monkeypatch.setattr(job, "_restated", None)
-    job.apply(forecasts((3, 3, 50, 10), (4, 4, 150, 100)))
-    assert_same_rows(job.result(), [("a", "m", day("2024-01-04"), 0.0, 15_000.0, 15_000.0, 2)])
+    later = forecasts((3, 3, 50, 10), (4, 4, 150, 100))
+    assert rows_scanned(spark, lambda: job.apply(later), f"{tmp_path}/forecasts") == 1
+    assert_same_rows(job.result(), [("a", "m", day("2024-04-04"), 0.0, 15_000.0, 15_000.0, 2)])
 
 
 def test_signals_survive_a_stop_and_keep_their_first_models(spark, odd_dir, tmp_path, monkeypatch):
@@ -94,6 +95,41 @@ def test_signals_survive_a_stop_and_keep_their_first_models(spark, odd_dir, tmp_
     assert len(list((tmp_path / "job" / "linear_models").iterdir())) == 1
 
 
+@pytest.mark.parametrize("job", [BarsInForce, MonthlyReturns, ForecastScores, AccountValues, NextCloseSignals])
+def test_one_old_correction_reads_little_of_what_is_stored(spark, tmp_path, job):
+    def versions(version: int):
+        ids = [f"{version}L AS {name}" for name in ("bar_id", "forecast_id", "update_id")]
+        dates = [f"date_add(DATE '2012-01-02', 7 * int(id div 32)) AS {name}" for name in ("trade_date", "target_date")]
+        numbers = [f"50 + {version} * sin(id) AS {name}" for name in (*BAR_NUMBERS, "actual")]
+        others = ["string(id % 32) AS ticker", "'m' AS model_name", "'X' AS venue", "50D AS predicted"]
+        return spark.range(32 * 650).selectExpr(*ids, *dates, *numbers, *others)
+
+    def started(folder: str):
+        running = job(spark, f"{tmp_path}/{folder}")
+        closes = panel_of(spark, "2010-01-01", **{str(ticker): range(40, 50) for ticker in range(32)}).drop("volume")
+        return running.prepare(closes) if job is NextCloseSignals else running
+
+    history = versions(1).select(*job.INPUT_COLUMNS)
+    correction = versions(5).where("ticker = '3' AND trade_date = '2013-12-30'").select(*job.INPUT_COLUMNS)
+    stepwise, at_once = started("stepwise"), started("at once")
+    stepwise.apply(history)
+    stored = stepwise.result().count() if job is MonthlyReturns else history.count()
+    assert 0 < rows_scanned(spark, lambda: stepwise.apply(correction), "stepwise") < 0.05 * stored
+    at_once.apply(history.union(correction))
+    assert_same_rows(stepwise.result(), at_once.result())
+
+
+def test_signals_reach_back_into_the_history_once_the_spare_closes_are_removed(spark, tmp_path):
+    def updates(*rows):
+        return frame(spark, rows, "ticker string, trade_date date, update_id bigint, close_price double")
+
+    dates, job = weekdays(60), NextCloseSignals(spark, str(tmp_path))
+    job.prepare(panel_of(spark, a=range(100, 160)).drop("volume"))
+    job.apply(updates(("a", dates[19], 1, 124)))
+    job.apply(updates(*[("a", date, 2, None) for date in dates[20:]]))
+    assert_same_rows(job.result(), [("a", dates[19], 124.0, 121.0, "SELL")])
+
+
 def test_a_job_without_input_has_an_empty_result(spark, odd_dir, tmp_path):
     stream = Inbox(spark, odd_dir, "model_forecasts", tmp_path).deliver()
     assert ForecastScores(spark, f"{tmp_path}/job").catch_up(stream).isEmpty()
@@ -107,7 +143,7 @@ def test_a_late_bar_rewrites_only_its_month_and_the_next_one_traded(spark, tmp_p
     job = MonthlyReturns(spark, str(tmp_path))
     job.apply(bars(*[(n, ticker, f"2024-{n:02}-15", 10 * n) for n in (1, 2, 6, 7) for ticker in "ab"]))
     job.apply(bars((0, "a", "2024-04-30", 40)))
-    rewritten = spark.read.parquet(str(max((tmp_path / "monthly_returns").iterdir())))
+    rewritten = spark.read.parquet(str(max((tmp_path / "monthly_returns").iterdir())), recursiveFileLookup=True)
     assert_same_rows(rewritten.drop("days"), [("a", "2024-04", 1, 1.0, None), ("a", "2024-06", 1, 0.5, None)])
     assert job.result().count() == 9
 
@@ -143,3 +179,11 @@ def test_watching_a_real_folder_misses_no_file(spark, odd_dir, tmp_path):
             query.stop()
     added = [(ticker, "ok", 1, 1, day("2001-01-02"), day("2001-01-02")) for ticker in ("restored", "_restored")]
     assert_same_rows(loader.catch_up(loader.watch(folder)), first + added)
+
+
+def test_watching_goes_on_past_an_unreadable_file_and_odd_names(spark, tmp_path):
+    folder, loader = write_troubled_folder(spark, tmp_path / "files"), PriceFileLoader(spark, f"{tmp_path}/job")
+    for _ in range(2):
+        seen = loader.catch_up(loader.watch(folder)).select("ticker", "status", "n_records")
+        assert_same_rows(seen, [("good", "ok", 1), ("NYSE:IBM", "ok", 1), ("damaged", "unreadable", 0)])
+    assert_same_rows(loader.skipped_files(), [("damaged.txt", "damaged", "unreadable")])

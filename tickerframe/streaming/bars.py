@@ -10,7 +10,7 @@ from tickerframe.operators.indicators import with_daily_return, with_indicators
 from tickerframe.operators.rankings import return_statistics
 from tickerframe.operators.versions import bars_in_force
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY, INDICATORS
-from tickerframe.streaming.base import IncrementalJob, cached, rows_since, upsert_versions
+from tickerframe.streaming.base import IncrementalJob, cached, ticker_bucket, upsert_versions
 
 
 class BarsInForce(IncrementalJob):
@@ -20,7 +20,7 @@ class BarsInForce(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = self.table("bars", *BAR_KEY, sort_by="trade_date")
+        self.bars = self.table("bars", *BAR_KEY, partition_by=month_of("trade_date"))
 
     def apply(self, batch: DataFrame) -> None:
         upsert_versions(self.bars, with_finite_numbers(batch), "bar_id")
@@ -64,6 +64,7 @@ class MonthlyReturns(IncrementalJob):
 
     A month's row carries its own days, at most 31. A bar affects its month, and through the first return
     also the ticker's next month. Only those are rewritten, from their days and those of the month before.
+    A ticker may skip months, so a list of those it has traded in says which the neighbours are.
     """
 
     KEY = ["ticker", "trade_month"]
@@ -72,15 +73,18 @@ class MonthlyReturns(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.months = self.table("monthly_returns", *self.KEY, sort_by="trade_month")
+        self.months = self.table("monthly_returns", *self.KEY, partition_by=F.col("trade_month"))
+        self.calendars = self.table("traded_months", "ticker", partition_by=ticker_bucket())
 
     def apply(self, batch: DataFrame) -> None:
         bars = drop_nulls_in(batch, BAR_KEY)
-        if not self.months.exists():
-            self.months.upsert(self._summarize(bars))
-            return
-        with cached(self._nearby_months(bars)) as nearby:
-            needed = rows_since(self.months, nearby).join(nearby, self.KEY, "left_semi")
+        with cached(self._traded_months(bars)) as traded:
+            self.calendars.upsert(traded.groupBy("ticker").agg(F.collect_list("trade_month").alias("months")))
+            if not self.months.exists():
+                self.months.upsert(self._summarize(bars))
+                return
+            nearby = traded.where("is_nearby")
+            needed = self.months.read(near=nearby).join(nearby, self.KEY, "left_semi")
             months = self._summarize(bars.unionByName(needed.select("ticker", F.inline("days"))))
             self.months.upsert(months.join(nearby.where("is_affected"), self.KEY, "left_semi"))
 
@@ -94,16 +98,16 @@ class MonthlyReturns(IncrementalJob):
             .agg(*return_statistics(), F.collect_list(F.struct(*self.DAY)).alias("days"))
         )
 
-    def _nearby_months(self, bars: DataFrame) -> DataFrame:
-        """The months that the bars affect, marked ``is_affected``, and the month before each."""
-        touched = bars.select("ticker", month_of("trade_date").alias("trade_month"), F.lit(True).alias("is_touched"))
-        known = self.months.read().join(distinct_tickers(bars), "ticker", "left_semi").select(*self.KEY, F.lit(False))
+    def _traded_months(self, bars: DataFrame) -> DataFrame:
+        """All months of the bars' tickers. ``is_nearby`` marks those that are ``is_affected``, and the one before."""
+        months = bars.select("ticker", month_of("trade_date").alias("trade_month"), F.lit(True).alias("is_touched"))
+        if self.calendars.exists():
+            known = self.calendars.read(near=bars).join(distinct_tickers(bars), "ticker", "left_semi")
+            months = months.union(known.select("ticker", F.explode("months"), F.lit(False)))
         order = Window.partitionBy("ticker").orderBy("trade_month")
         return (
-            touched.union(known)
-            .groupBy(*self.KEY)
+            months.groupBy(*self.KEY)
             .agg(F.max("is_touched").alias("is_touched"))
             .withColumn("is_affected", F.max("is_touched").over(order.rowsBetween(-1, 0)))
             .withColumn("is_nearby", F.max("is_touched").over(order.rowsBetween(-1, 1)))
-            .where("is_nearby")
         )

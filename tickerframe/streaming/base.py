@@ -2,21 +2,24 @@
 
 Their state lives in stored tables rather than in Spark's state store, which would have to hold every key
 for ever. Applying a batch twice has the same effect as applying it once, so a batch that Spark replays
-after a stop is neither lost nor counted twice.
+after a stop is neither lost nor counted twice. Dated state is partitioned by month, so a batch costs what it
+touches, not what has been stored.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerframe.operators.versions import latest_versions
 from tickerframe.sources.stored_table import StoredTable
 
+_TICKER_BUCKETS = 16
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that looks for input every ``interval``, or without one stops when it has caught up."""
@@ -55,26 +58,28 @@ class IncrementalJob(ABC):
             self.apply(self.spark.createDataFrame([], stream.select(*self.INPUT_COLUMNS).schema))
         return self.result()
 
-    def table(self, name: str, *key: str, sort_by: str | None = None) -> StoredTable:
+    def table(self, name: str, *key: str, partition_by: Column | None = None) -> StoredTable:
         """Declare one of the job's stored tables."""
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key, sort_by))
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key, partition_by))
         return self._tables[-1]
 
 
+def ticker_bucket() -> Column:
+    """The partition of a table with few rows per ticker, so that a batch of few tickers reads only part of it."""
+    return F.pmod(F.xxhash64("ticker"), _TICKER_BUCKETS)
+
+
 def upsert_versions(table: StoredTable, batch: DataFrame, version: str) -> None:
-    """Store the rows of ``batch`` that are new, or have a higher ``version`` than the stored row of their key."""
-    arrivals = latest_versions(batch, table.key, version)
-    if table.exists():
-        stored = rows_since(table, batch).select(*table.key, F.col(version).alias("_stored"))
-        is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
-        arrivals = arrivals.join(stored, table.key, "left").where(is_newer).drop("_stored")
-    table.upsert(arrivals)
-
-
-def rows_since(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The part of a table sorted by date that is no older than the oldest of ``rows``. The scan skips the rest."""
-    (earliest,) = rows.agg(F.min(table.sort_by)).first()
-    return table.read().where(F.col(table.sort_by) >= earliest)
+    """Store the :func:`newer_versions` in ``batch``, reading only the partitions that it touches."""
+    stored = table.read(near=batch) if table.exists() else batch.limit(0)
+    table.upsert(newer_versions(batch, stored, table.key, version))
+
+
+def newer_versions(batch: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The rows of ``batch`` that are new, or have a higher ``version`` than the stored row of their key."""
+    known = stored.select(*key, F.col(version).alias("_stored"))
+    is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
+    return latest_versions(batch, key, version).join(known, list(key), "left").where(is_newer).drop("_stored")
 
 
 @contextmanager

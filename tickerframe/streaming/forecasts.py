@@ -1,118 +1,141 @@
 """Incremental jobs on a stream of logged forecasts, which may be reissued, withdrawn or late."""
 
-import math
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerframe.functions.scalars import month_of
+from tickerframe.functions.windows import earlier
 from tickerframe.operators.cleaning import drop_nulls_in
-from tickerframe.operators.scoring import error_scores, of_models
-from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy, equity_curve, final_accounts
-from tickerframe.operators.versions import usable_predictions
+from tickerframe.operators.scoring import absolute_error, mape
+from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy, exchange_rate, holdings, tradable
+from tickerframe.operators.versions import latest_versions, usable_predictions
 from tickerframe.schemas import FORECAST_COLUMNS, FORECAST_KEY, MODEL_KEY
-from tickerframe.streaming.base import IncrementalJob, cached, rows_since, upsert_versions
+from tickerframe.streaming.base import IncrementalJob, cached, newer_versions, ticker_bucket
 
 _KEY = list(MODEL_KEY)
+_MONTH_KEY = [*MODEL_KEY, "month"]
 
 
 class _PerModelSummary(IncrementalJob):
-    """One row per ticker and model, which sums up its forecasts in force.
+    """One row per ticker and model, which holds a few figures for each of its ``months``.
 
-    If a batch brings only later days, the stored row is extended by them. Otherwise the past has changed, and the
-    row is restated from all its stored forecasts. Only then is any history read.
+    A month's figures depend on no other month. A batch therefore reads only the stored forecasts of the months
+    that it touches, however old those are, and replaces their figures.
     """
 
     INPUT_COLUMNS = ("forecast_id", *FORECAST_COLUMNS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.forecasts = self.table("forecasts", *FORECAST_KEY, sort_by="target_date")
-        self.summaries = self.table("summaries", *MODEL_KEY)
+        self.forecasts = self.table("forecasts", *FORECAST_KEY, partition_by=month_of("target_date"))
+        self.summaries = self.table("summaries", *MODEL_KEY, partition_by=ticker_bucket())
 
     @abstractmethod
-    def summarize(self, predictions: DataFrame) -> DataFrame:
-        """One row per ticker and model, with the ``last_date`` that counts towards it."""
+    def summarize_months(self, predictions: DataFrame) -> DataFrame:
+        """One row per ticker, model and ``month``, with the ``last_date`` that counts towards it."""
 
     @abstractmethod
-    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
-        """Each of the ``summaries``, continued by the predictions after its ``last_date``."""
+    def totals(self) -> list[Column]:
+        """The figures of the result, from the array ``months`` in date order."""
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.forecasts, batch, "forecast_id")
-        touched = batch.groupBy(_KEY).agg(F.min("target_date").alias("target_date"))
-        if not self.summaries.exists():
-            self.summaries.upsert(self._restated(touched))
-            return
-        with cached(touched.join(self.summaries.read(), _KEY, "left")) as affected:
-            only_later = F.coalesce(F.col("target_date") > F.col("last_date"), F.lit(False))
-            rows, changed = self._extended(affected.where(only_later)), affected.where(~only_later)
-            self.summaries.upsert(rows if changed.isEmpty() else rows.unionByName(self._restated(changed)))
+        month = month_of("target_date")
+        touched = drop_nulls_in(batch, FORECAST_KEY).groupBy(_KEY).agg(F.collect_set(month).alias("touched"))
+        stored = self.forecasts.read(near=batch) if self.forecasts.exists() else batch.limit(0)
+        with cached(stored.join(touched, _KEY).where(F.array_contains("touched", month)).drop("touched")) as known:
+            in_force = usable_predictions(latest_versions(known.unionByName(batch), FORECAST_KEY, "forecast_id"))
+            restated = self.summarize_months(in_force.withColumn("month", month))
+            self.summaries.upsert(self._with_months(touched, restated))
+            self.forecasts.upsert(newer_versions(batch, known, FORECAST_KEY, "forecast_id"))
 
     def result(self) -> DataFrame:
-        return drop_nulls_in(self.summaries.read(), ["last_date"])
+        scored = self.summaries.read().where(F.size("months") > 0)
+        return scored.select(*_KEY, F.array_max("months.last_date").alias("last_date"), *self.totals())
 
-    def _extended(self, affected: DataFrame) -> DataFrame:
-        recent = rows_since(self.forecasts, affected).join(affected.select(*_KEY, "last_date"), _KEY)
-        later = recent.where(F.col("target_date") > F.col("last_date")).select(*FORECAST_COLUMNS)
-        return self.extend(affected.drop("target_date"), usable_predictions(later))
-
-    def _restated(self, affected: DataFrame) -> DataFrame:
-        """A model that has no usable forecast left gets a row of nulls, which withdraws its summary."""
-        summaries = self.summarize(usable_predictions(of_models(self.forecasts.read(), affected)))
-        return affected.select(_KEY).join(summaries, _KEY, "left")
+    def _with_months(self, touched: DataFrame, restated: DataFrame) -> DataFrame:
+        """The touched models' rows. A month that has no usable forecast left is withdrawn."""
+        figures = F.collect_list(F.struct(*restated.drop(*_KEY).columns)).alias("restated")
+        rows, parts = touched.join(restated.groupBy(_KEY).agg(figures), _KEY, "left"), [F.col("restated")]
+        if self.summaries.exists():
+            rows = rows.join(self.summaries.read(near=touched), _KEY, "left")
+            parts.append(F.filter("months", lambda stored: ~F.array_contains("touched", stored.month)))
+        return rows.select(*_KEY, F.sort_array(F.flatten(F.array_compact(F.array(*parts)))).alias("months"))
 
 
 class ForecastScores(_PerModelSummary):
-    """The errors of every ticker and model over all its forecasts in force."""
-
-    def summarize(self, predictions: DataFrame) -> DataFrame:
-        n_predictions, *errors = error_scores()
-        return predictions.groupBy(_KEY).agg(n_predictions, F.max("target_date").alias("last_date"), *errors)
-
-    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
-        def overall(mean: Column) -> Column:
-            return F.when(F.every(mean.isNotNull()), F.sum(mean * F.col("n_predictions")) / F.sum("n_predictions"))
-
-        parts = summaries.unionByName(self.summarize(later))
-        return parts.groupBy(_KEY).agg(
-            F.sum("n_predictions").alias("n_predictions"),
-            F.max("last_date").alias("last_date"),
-            overall(F.col("mae")).alias("mae"),
-            F.sqrt(overall(F.col("rmse") ** 2)).alias("rmse"),
-            overall(F.col("mape")).alias("mape"),
+    """The errors of every ticker and model over all its forecasts in force, from monthly sums."""
+
+    def summarize_months(self, predictions: DataFrame) -> DataFrame:
+        return predictions.groupBy(_MONTH_KEY).agg(
+            F.max("target_date").alias("last_date"),
+            F.count("*").alias("n_predictions"),
+            F.sum(absolute_error()).alias("errors"),
+            F.sum(absolute_error() ** 2).alias("squared_errors"),
+            (mape() * F.count("*")).alias("percentage_errors"),
         )
 
+    def totals(self) -> list[Column]:
+        def total(figure: str) -> Column:
+            return F.aggregate(f"months.{figure}", F.lit(0.0), lambda so_far, value: so_far + value)
+
+        count = total("n_predictions")
+        mae = total("errors") / count
+        return [
+            count.cast("bigint").alias("n_predictions"),
+            mae.alias("mae"),
+            F.greatest(F.sqrt(total("squared_errors") / count), mae).alias("rmse"),
+            (total("percentage_errors") / count).alias("mape"),
+        ]
+
+    def result(self) -> DataFrame:
+        return super().result().select(*_KEY, "n_predictions", "last_date", "mae", "rmse", "mape")
+
 
 class AccountValues(_PerModelSummary):
-    """The strategy's account for every ticker and model after its latest day."""
+    """The strategy's account for every ticker and model after its latest day.
 
-    HOLDINGS = ("shares", "cash", "portfolio_value")
+    From a month's first signal on, its trades do not depend on how the month began. So a month is that signal,
+    which is a trade only if it changes the position, and the number and combined ``rate`` of the trades after it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(spark, folder)
         self.strategy = strategy
 
-    def summarize(self, predictions: DataFrame) -> DataFrame:
-        accounts = final_accounts(equity_curve(predictions, self.strategy))
-        return accounts.select(*_KEY, "last_date", *self.HOLDINGS, "n_trades", "last_price")
-
-    def extend(self, summaries: DataFrame, later: DataFrame) -> DataFrame:
-        """Open a fresh account on the last day, in the same position, and scale it to the value reached by then."""
-        is_long = F.col("shares") > 0
-        last_days = summaries.select(*_KEY, "last_date", "last_price", F.when(is_long, math.inf))
-        opening = summaries.select(
-            *_KEY,
-            (F.col("portfolio_value") / self.strategy.capital).alias("scale"),
-            (F.col("n_trades") - is_long.cast("int")).alias("earlier_trades"),
-        )
-        fresh = self.summarize(later.unionByName(last_days.toDF(*FORECAST_COLUMNS)))
+    def summarize_months(self, predictions: DataFrame) -> DataFrame:
+        wanted = self.strategy.wants_shares(F.col("predicted"), F.col("actual"))
+        before = F.last(wanted, ignorenulls=True).over(earlier(Window.partitionBy(_MONTH_KEY).orderBy("target_date")))
+        signal_date = F.when(wanted.isNotNull(), F.col("target_date"))
         return (
-            fresh.join(opening, _KEY)
-            .withColumns({name: F.col(name) * F.col("scale") for name in self.HOLDINGS})
-            .withColumn("n_trades", F.col("n_trades") + F.col("earlier_trades"))
-            .select(fresh.columns)
+            tradable(predictions)
+            .withColumn("is_trade", F.coalesce(wanted != before, F.lit(False)))
+            .groupBy(_MONTH_KEY)
+            .agg(
+                F.max("target_date").alias("last_date"),
+                F.max_by("actual", "target_date").alias("last_price"),
+                F.min_by(wanted, signal_date).alias("first_signal"),
+                F.min_by("actual", signal_date).alias("first_price"),
+                F.max_by(wanted, signal_date).alias("last_signal"),
+                F.product(exchange_rate(wanted, F.col("is_trade"), F.col("actual"))).alias("rate"),
+                F.count_if("is_trade").alias("n_trades"),
+            )
         )
 
-    def result(self) -> DataFrame:
-        return super().result().drop("last_price")
+    def totals(self) -> list[Column]:
+        def account(is_long: Column, amount: Column, n_trades: Column) -> Column:
+            return F.struct(is_long.alias("is_long"), amount.alias("amount"), n_trades.alias("n_trades"))
+
+        def through(opening: Column, month: Column) -> Column:
+            is_trade = F.coalesce(month.first_signal != opening.is_long, F.lit(False))
+            return account(
+                F.coalesce(month.last_signal, opening.is_long),
+                opening.amount * exchange_rate(month.first_signal, is_trade, month.first_price) * month.rate,
+                opening.n_trades + is_trade.cast("bigint") + month.n_trades,
+            )
+
+        in_cash = account(F.lit(False), F.lit(float(self.strategy.capital)), F.lit(0).cast("bigint"))
+        closing = F.aggregate("months", in_cash, through)
+        last_price = F.element_at("months", -1).last_price
+        return [*holdings(closing.amount, closing.is_long, last_price), closing.n_trades.alias("n_trades")]

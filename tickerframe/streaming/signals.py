@@ -2,57 +2,90 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerframe.functions.windows import age_in_rows
+from tickerframe.functions.scalars import month_of
+from tickerframe.functions.windows import earlier
 from tickerframe.models.linear import fit_linear, forecast_next_close, lookback_of
 from tickerframe.operators.cleaning import distinct_tickers, drop_nulls_in, union_by_name, with_finite_numbers
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
+from tickerframe.operators.versions import latest_versions
 from tickerframe.schemas import BAR_KEY
-from tickerframe.streaming.base import IncrementalJob, upsert_versions
+from tickerframe.streaming.base import IncrementalJob, cached, ticker_bucket, upsert_versions
+
+# The version of the closes that were there before any update.
+_HISTORY_VERSION = -(2**63)
 
 
 class NextCloseSignals(IncrementalJob):
     """Every modelled ticker's forecast and signal. The models are fitted once, by :meth:`prepare`.
 
-    An update replaces or adds a day, or removes it if it has no finite close. Each removal can bring back one
-    older close, so the whole history stays stored, but a batch reads only that far into it.
+    An update replaces or adds a day, or removes it if it has no finite close. A ticker's row carries its latest
+    ``days``, with some closes to spare. The stored history and updates are read only if removals use those up.
     """
 
-    INPUT_COLUMNS = ("update_id", *BAR_KEY, "close_price")
+    DAY = ("trade_date", "update_id", "close_price")
+    INPUT_COLUMNS = ("ticker", *DAY)
+    SPARE_CLOSES = 20
 
     def __init__(self, spark: SparkSession, folder: str, strategy: Strategy = DEFAULT_STRATEGY):
         super().__init__(spark, folder)
         self.strategy = strategy
-        self.history = self.table("history", sort_by="age")
-        self.models = self.table("linear_models")
-        self.updates = self.table("updates", *BAR_KEY, sort_by="trade_date")
-        self.signals = self.table("signals", "ticker")
+        self.history = self.table("history", partition_by=ticker_bucket())
+        self.models = self.table("linear_models", partition_by=ticker_bucket())
+        self.updates = self.table("updates", *BAR_KEY, partition_by=month_of("trade_date"))
+        self.signals = self.table("signals", "ticker", partition_by=ticker_bucket())
 
     def prepare(self, closes: DataFrame, lookback: int = 5) -> Self:
         """Store the history, the models fitted to all of it and the first forecasts, unless that is done."""
         if not self.signals.exists():
-            history = self.history.write(closes.withColumn("age", age_in_rows()))
+            history = self.history.write(closes.withColumn("update_id", F.lit(_HISTORY_VERSION)))
             models = self.models.write(fit_linear(chronological_split(history, train_ratio=1), lookback))
-            self.signals.write(forecast_next_close(models, history.where(F.col("age") <= lookback), self.strategy))
+            self.signals.write(self._with_forecasts(self._latest_days(history, lookback), models))
         return self
 
     def apply(self, batch: DataFrame) -> None:
-        upsert_versions(self.updates, with_finite_numbers(batch), "update_id")
-        models, affected = self.models.read(), distinct_tickers(batch)
-        updates = self.updates.read().join(affected, "ticker", "left_semi")
-        (most_removed,) = updates.where(F.isnull("close_price")).groupBy("ticker").count().agg(F.max("count")).first()
-        unchanged = (
-            self.history.read()
-            .where(F.col("age") <= lookback_of(models) + (most_removed or 0))
-            .join(affected, "ticker", "left_semi")
-            .join(updates, list(BAR_KEY), "left_anti")
-        )
-        closes = drop_nulls_in(union_by_name(unchanged, updates), ["close_price"])
-        # A ticker that has too few closes left gets a row of nulls, which withdraws its forecast.
-        self.signals.upsert(affected.join(forecast_next_close(models, closes, self.strategy), "ticker", "left"))
+        arrivals, affected = with_finite_numbers(batch), distinct_tickers(batch)
+        upsert_versions(self.updates, arrivals, "update_id")
+        models = self.models.read(near=affected)
+        lookback = lookback_of(models)
+        carried = self.signals.read(near=affected).join(affected, "ticker", "left_semi")
+        days = union_by_name(arrivals, carried.select("ticker", "since", F.inline("days")))
+        with cached(self._latest_days(days, lookback)) as latest:
+            n_closes = F.size(F.array_compact("days.close_price"))
+            has_run_short = F.isnotnull("since") & (n_closes < lookback)
+            rows, short = latest.where(~has_run_short), latest.where(has_run_short)
+            if not short.isEmpty():
+                all_days = self.history.read(near=short).unionByName(self.updates.read())
+                rows = rows.unionByName(self._latest_days(all_days.join(short, "ticker", "left_semi"), lookback))
+            self.signals.upsert(self._with_forecasts(rows, models))
 
     def result(self) -> DataFrame:
-        return drop_nulls_in(self.signals.read(), ["origin_date"])
+        return drop_nulls_in(self.signals.read(), ["origin_date"]).drop("since", "days")
+
+    def _latest_days(self, versions: DataFrame, lookback: int) -> DataFrame:
+        """Per ticker, its latest ``days``, removed ones too, and ``since`` when they run if older ones are left out.
+
+        Where ``versions`` come with such a date, days before it are ignored, since others may be missing there.
+        """
+        if "since" not in versions.columns:
+            versions = versions.withColumn("since", F.lit(None).cast("date"))
+        horizons = versions.groupBy("ticker").agg(F.max("since").alias("since"))
+        later_closes = F.count("close_price").over(earlier(Window.partitionBy("ticker").orderBy(F.desc("trade_date"))))
+        day = F.when(F.col("is_kept"), F.struct(*self.DAY))
+        since = F.when(F.every("is_kept"), F.max("since")).otherwise(F.min(day.trade_date))
+        return (
+            latest_versions(versions.drop("since"), BAR_KEY, "update_id")
+            .join(horizons, "ticker")
+            .where(F.isnull("since") | (F.col("trade_date") >= F.col("since")))
+            .withColumn("is_kept", later_closes < lookback + self.SPARE_CLOSES)
+            .groupBy("ticker")
+            .agg(since.alias("since"), F.collect_list(day).alias("days"))
+        )
+
+    def _with_forecasts(self, latest: DataFrame, models: DataFrame) -> DataFrame:
+        """A ticker that has too few closes left gets nulls, which withdraws its forecast."""
+        closes = drop_nulls_in(latest.select("ticker", F.inline("days")), ["close_price"])
+        return latest.join(forecast_next_close(models, closes, self.strategy), "ticker", "left")
