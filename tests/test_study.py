@@ -81,6 +81,19 @@ def test_trades_and_account_values_are_the_winners(study):
     assert study.first_trades.count() == sum(min(row.n_trades, 5) for row in winners.collect())
 
 
+def test_the_report_gives_each_winners_traded_period_and_lead(spark, data_dir, study, all_series, predictions):
+    best, expected = {row.ticker: row.model_name for row in study.scores.where("best_by_mae").collect()}, []
+    for ticker, series in all_series.items():
+        rows, outcome = predictions.get((ticker, best.get(ticker))), (0, *[None] * 8)
+        if rows is not None and (figures := brute_force.backtest(rows.actual, rows.predicted)):
+            dates, lead = rows.target_date[rows.actual > 0], figures[1] - figures[3]
+            verdict = "outperformance" if lead > 1e-9 else "underperformance"
+            outcome = (len(dates), dates.min(), dates.max(), *figures, lead, verdict)
+        expected.append((ticker, len(series.closes) - series.n_train, best.get(ticker), *outcome))
+    assert_same_rows(study.winners, expected)
+    assert_same_rows(files.study_report(spark, data_dir), expected)
+
+
 def test_periods_and_model_summaries(study, all_series):
     summaries = by_key(study.model_summaries, "ticker", "model_name")
     periods = by_key(study.periods, "ticker", "period")

@@ -84,6 +84,18 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {**_skipped(spark, output), **vars(results)}
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Report a stored study's winners, their lead over buy and hold, and their first trades."""
+    return _stored(vars(study.report_study(spark, args.study)), args.output)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Predict the days that bar_updates adds to daily_bars with stored forests, without a new fit."""
+    history, updates = inputs.panel(spark, args.data_dir), inputs.updates(spark, args.data_dir)
+    predictions = maintain.predict_new_days(args.forests, history, updates, args.as_of, args.years)
+    return _stored({"predictions": predictions}, args.output)
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Score logged forecasts, and backtest each ticker's best model."""
     output = args.output or new_work_folder(spark, "evaluate")
@@ -115,8 +127,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Run a ready-made query on the input tables."""
-    rows = all_queries()[args.name](spark, args.data_dir)
-    return {args.name: store(rows, f"{args.output}/{args.name}") if args.output else rows}
+    return _stored({args.name: all_queries()[args.name](spark, args.data_dir)}, args.output)
+
+
+def _stored(results: Results, output: str | None) -> Results:
+    return {name: store(rows, f"{output}/{name}") if output else rows for name, rows in results.items()}
 
 
 def _in_reading_order(rows: DataFrame) -> DataFrame:
@@ -191,6 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--ticker", help="study only this ticker")
     models.add_argument("--train-ratio", type=float, default=study.DEFAULT_STUDY.train_ratio)
     models.add_argument("--by-likelihood", action="store_true", help="fit ARIMA by exact maximum likelihood")
+    command(_report, needs_output=False).add_argument("study", help="the output folder of a study")
+    predict = command(_predict, tables, period, needs_output=False)
+    predict.add_argument("forests", help="a stored table of forests, such as <study>/forests")
     command(_evaluate, tables, trading, needs_output=False)
     command(_update, tables, period, needs_output=True)
     command(_watch, folder, following, needs_output=True)

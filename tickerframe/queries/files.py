@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerframe.operators.further_columns import further_values
 from tickerframe.plans import explore, ingest, study
 from tickerframe.queries import inputs
 from tickerframe.session import new_work_folder
@@ -15,7 +16,7 @@ def audit_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each ticker's file lacks, in every column that any file has."""
-    return price_files.missing_values(price_files.deal_out(inputs.files(spark, data_dir)))
+    return price_files.missing_values(inputs.files(spark, data_dir))
 
 
 def file_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -36,7 +37,14 @@ def explore_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the files' gap-free ten-year panel with all indicators."""
-    return ingest.prepare_features(inputs.files(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "prepare"))
+    output = new_work_folder(spark, "prepare")
+    return ingest.prepare_features(inputs.files(spark, data_dir), inputs.AS_OF, output, further_columns=False)
+
+
+def prepare_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features with every further column of the files filled, and return those columns as rows."""
+    output = new_work_folder(spark, "prepare")
+    return further_values(ingest.prepare_features(inputs.files(spark, data_dir), inputs.AS_OF, output))
 
 
 def forecast_study_one_ticker(spark: SparkSession, data_dir: str, ticker: str = "zqxcorp.us") -> DataFrame:
@@ -48,3 +56,10 @@ def forecast_study_one_ticker(spark: SparkSession, data_dir: str, ticker: str =
 def forecast_study_all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score the three models on every ticker's file, and backtest each ticker's best."""
     return study.study_files(inputs.files(spark, data_dir), inputs.AS_OF, new_work_folder(spark, "study")).scores
+
+
+def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the study of all files, then report from its folder each ticker's winner and lead over buy and hold."""
+    output = new_work_folder(spark, "study")
+    study.study_files(inputs.files(spark, data_dir), inputs.AS_OF, output)
+    return study.report_study(spark, output).winners
