@@ -16,8 +16,6 @@ from tickerframe.llm.frames import enclose, read_corpus_table
 from tickerframe.session import build_session, new_work_folder
 from tickerframe.sources.stored_table import store
 
-MAX_SOURCE_SHARE = 0.25
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the thresholds of their language and source reject, null and empty texts among them.
@@ -51,11 +49,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out any source above ``MAX_SOURCE_SHARE`` of the mix, and order the rest so that every prefix is fair.
+    """Weight each source by the root of its size, and order the mix so that every prefix meets the weights.
 
-    No document is taken twice. A null source is a source like any other, and texts are not looked at.
+    Large sources are thinned to their share, while small ones stay whole instead of being repeated.
+    A null source is a source like any other, and texts are not looked at.
     """
-    weights = mixing.capped_weights(mixing.source_sizes(docs), MAX_SOURCE_SHARE)
+    sizes = mixing.source_sizes(docs)
+    weights = mixing.single_epoch_weights(sizes, mixing.tempered_weights(sizes))
     keyed = enclose(docs, (), doc_id=F.col("doc_id"), source=F.col("source"))
     mixed = mixing.mix_sources(keyed, weights, total=sum(weights.values()), max_epochs=1)
     return mixed.orderBy("position").select("row.*")

@@ -28,6 +28,7 @@ MARKED_LAYOUTS = {
     "article header": "<article><header>{headline}</header><div>{body}</div><footer>{other}</footer></article>",
     "inside a form": "<form id=all><div class=nav>{menu}</div><div>{headline}{body}</div></form>",
     "headline apart": "<div class=q>{menu}</div><div class=r>{headline}</div><div class=s>{body}</div>",
+    "site name first": "<div class=t><h1>Site</h1><p>Since 1900</p></div><div class=u>{headline}{body}</div>",
     "flat": "{menu}{headline}{body}<p hidden>{other}</p><ul><li><a href=x>{other}</a></ul>",
 }
 UNMARKED_LAYOUTS = {
@@ -104,6 +105,7 @@ def test_mismatches_become_slots_options_and_repeats(spark):
         ("<script>a='</p>'</script><style>p{}</style><!-- <p>no --><p>1 < 2</p><script>open", "1 < 2"),
         ("<p>a<span style='display: none'>b<span>c</span>d</span>e<button>f</button><svg/>g", "aeg"),
         ("<article><p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article></div>", "a\nb\nc\nd\ne"),
+        ("<main><div class=x><h1>a</h1><p>b c d</div><div class=y><p>e</div></main>", "a\nb c d\ne"),
         ("plain text", "plain text"),
         ("<nav>menu</nav><div class=ad>buy</div>", ""),
     ],

@@ -65,11 +65,10 @@ def test_query_meets_tempered_weights_whatever_the_partitioning(spark, tmp_path)
     assert len(rows) == 270 and [row.doc_id for row in again] == [row.doc_id for row in rows]
 
 
-def test_capped_weights():
-    assert mixing.capped_weights({"a": 90, "b": 50, "c": 10, "d": 10}, 0.4) == {"a": 40, "b": 40, "c": 10, "d": 10}
-    assert mixing.capped_weights({"a": 5, "b": 4, "c": 3}, 0.5) == {"a": 5, "b": 4, "c": 3}
-    assert mixing.capped_weights({"a": 9, "b": 1}, 0.25) == {"a": 9, "b": 1}
-    assert mixing.capped_weights({}, 0.25) == {}
+def test_single_epoch_weights_thin_only_the_large_sources():
+    assert mixing.single_epoch_weights({"a": 90, "b": 9, "c": 1}, {"a": 2, "b": 1, "c": 1}) == {"a": 50, "b": 9, "c": 1}
+    assert mixing.single_epoch_weights({"a": 5, "b": 5}, {"a": 1}) == {"a": 5, "b": 0}
+    assert mixing.single_epoch_weights({}, {}) == {}
 
 
 def test_nulls_repeated_rows_extra_columns_and_no_rows(spark):

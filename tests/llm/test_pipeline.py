@@ -34,7 +34,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sum("Viewed" in row.text for row in shortened.values()) == 1
     assert all(row.n_chars == len(row.text) for row in shortened.values())
     assert set(distinct) == set(range(120))
-    assert Counter(row.source for row in mixed.values()) == {"hot": 20, **{f"source{n}": 10 for n in range(6)}}
+    assert Counter(row.source for row in mixed.values()) == {"hot": 35, **{f"source{n}": 10 for n in range(6)}}
     assert set(by_key(pieces, "doc_id")) == set(mixed)
 
 

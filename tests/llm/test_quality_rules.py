@@ -12,7 +12,7 @@ from tests.llm import corpus
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, as_tables, documents, prose, sample_rows, sample_texts
 from tickerframe.llm import quality_rules, queries
 from tickerframe.llm.frames import broadcast_if_small
-from tickerframe.llm.quality_rules import fit_thresholds, judge_documents, sketch_measures
+from tickerframe.llm.quality_rules import fit_thresholds, assess_documents, sketch_measures
 
 
 def counts_of(text: str) -> tuple:
@@ -48,8 +48,8 @@ def test_clean_sample_documents_stay_and_junk_goes(spark):
 def test_thresholds_follow_the_source_and_small_sources_follow_their_language(spark):
     texts = [*map(prose, range(200)), *map(with_symbols, range(43))]
     sources = ["web"] * 201 + ["tiny"] * 2 + [None] * 40
-    judged = judge_documents(documents(spark, texts, sources)).collect()
-    rejected = {row.doc_id: row.failed_rules for row in judged if not row.kept}
+    assessed = assess_documents(documents(spark, texts, sources)).collect()
+    rejected = {row.doc_id: row.failed_rules for row in assessed if not row.kept}
     assert rejected == dict.fromkeys([200, 201, 202], ["symbols"])
 
 
@@ -68,7 +68,7 @@ def test_nulls_repeated_rows_extra_columns_and_no_rows(spark):
     kept = quality_rules.filter_documents(corpus.with_clashing_columns(docs, "kept", "n_words", "limits"))
     corpus.assert_clashing_columns_survive(kept)
     assert [(row.text, row.kept) for row in kept.collect()] == [(prose(0), "mine")] * 40
-    assert judge_documents(docs.limit(0)).collect() == []
+    assert assess_documents(docs.limit(0)).collect() == []
 
 
 def test_only_measured_small_tables_are_broadcast(spark, spark_settings):

@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     feeds in page order. The wrappers are inferred from ``pages`` unless they are given. Pages are not shuffled
     while the wrappers are small enough to broadcast.
 
-    Null, empty and article-less pages give the empty text. A page without a host or a wrapper is judged by itself.
+    Null, empty and article-less pages give the empty text. A page without a host or a wrapper is assessed by itself.
     Repeated pages each get their text and do not turn it into template. Of equally good parts of a page the first
     is taken, broken or deeply nested markup is tolerated, and no rows give no rows.
     """
@@ -84,11 +84,13 @@ def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield handed_on()
 
 
-def _align_wrappers(of_host: pa.Table) -> pa.Table:
+def _align_wrappers(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrapper = Wrapper()
-    for document in sorted(of_host["wrapper"].to_pylist()):
-        wrapper.align_json(document)
-    return pa.table({"host": of_host["host"][:1], "wrapper": [wrapper.to_json()], "expression": [wrapper.expression()]})
+    for batch in batches:
+        for document in sorted(batch["wrapper"].to_pylist()):
+            wrapper.align_json(document)
+    columns = [[key[0].as_py()], [wrapper.to_json()], [wrapper.expression()]]
+    yield pa.record_batch(columns, ["host", "wrapper", "expression"])
 
 
 def _extract(sources: pa.Array, wrappers: pa.Array) -> pa.Array:

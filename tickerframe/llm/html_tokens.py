@@ -21,9 +21,10 @@ _CLOSES["tr"] = ("td", "th", "tr")
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies "
-    "reply share sidebar signup social subscribe toolbar".split()
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup recommended related replies reply respond search share sidebar signup social subscribe "
+    "toolbar topbar trending".split()
 )
 # Classes such as 'has-sidebar' or 'tag-social' describe the article instead.
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
@@ -85,7 +86,7 @@ def parse_page(source: str) -> Node:
     parts = [*_MARKUP.split(source), None, "", "html", ""]
     for text, closing, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text and not muted:
-            pieces.append(html.unescape(re.sub(r"&#\d{20,};?", "�", text)) if "&" in text else text)
+            pieces.append(html.unescape(re.sub(r"&#\d{20,};?", "\ufffd", text)) if "&" in text else text)
             link_chars += len("".join(pieces[-1].split())) if in_link else 0
         if tag is None:
             continue

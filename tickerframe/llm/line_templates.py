@@ -62,7 +62,7 @@ def drop_template_lines(
 
 
 def recurring_templates(docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2) -> DataFrame:
-    """For review: each ``template`` that :func:`drop_template_lines` removes, spelled out, and its ``n_lines``.
+    """Each ``template`` that :func:`drop_template_lines` removes, spelled out, and its ``n_lines``.
 
     A line that fits several templates counts for the one in most documents.
     """

@@ -22,7 +22,7 @@ RESULTS = ("target_share", "epoch", "block", "release", "deadline", "slot", "pos
 
 # Weights are rounded to so many parts in all, unless they already are whole multiples of a coarser part.
 MAX_PERIOD = 2**15
-# Weights are kept per source on the Spark driver. Beyond this many, mix by a coarser column.
+# Weights are a mapping with an entry per source. Beyond this many, mix by a coarser column.
 MAX_SOURCES = 100_000
 
 _MIN_LANES = 256
@@ -105,20 +105,14 @@ def tempered_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) ->
     return {source: size**exponent for source, size in sizes.items()}
 
 
-def capped_weights(sizes: Mapping[str | None, int], max_share: float) -> dict[str | None, int]:
-    """As many documents of each source as can be taken without any source exceeding ``max_share`` of them.
+def single_epoch_weights(sizes: Mapping[str | None, int], weights: Weights) -> dict[str | None, int]:
+    """Numbers of documents that come close to ``weights`` without repeating any.
 
-    Where there are too few sources for that, they keep their sizes.
+    A source with more than its weight's share of the corpus is thinned to that share, and the others stay whole.
     """
-    others = sum(sizes.values())
-    for capped, size in enumerate(sorted(sizes.values(), reverse=True)):
-        if capped * max_share >= 1:
-            break
-        cap = math.floor(max_share * others / (1 - capped * max_share) + 1e-9)
-        if size <= cap:
-            return {source: min(documents, cap) for source, documents in sizes.items()}
-        others -= size
-    return dict(sizes)
+    documents, total = sum(sizes.values()), sum(weights.get(source, 0) for source in sizes) or 1
+    shares = {source: round(documents * weights.get(source, 0) / total) for source in sizes}
+    return {source: min(size, shares[source]) for source, size in sizes.items()}
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:

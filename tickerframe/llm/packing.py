@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerframe.llm.batches import binary_array, bytes_and_offsets, offsets_of, owners, places_in_runs, slices_by_bytes
+from tickerframe.llm.batches import binary_array, offsets_of, owners, places_in_runs, slices_by_bytes
 from tickerframe.llm.frames import text_or_empty
 from tickerframe.llm.tokens import TOKEN, BatchEncoder, is_plain_byte_level
 

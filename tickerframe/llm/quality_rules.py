@@ -56,12 +56,12 @@ RULES = (
 )
 
 
-def judge_documents(docs: DataFrame, thresholds: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
+def assess_documents(docs: DataFrame, thresholds: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add the ``COUNTS`` of every whole text, ``base_failed``, the names of its ``failed_rules``, and ``kept``.
 
     A text fails at the base if it has under ``MIN_WORDS`` words, or if over ``MAX_REPEAT_PERCENT`` of them lie in
     repeated windows. The others face the thresholds of their ``lang`` and ``source``, which are fitted on ``docs``
-    unless they are given. Documents are read once to fit and once to judge, and are not shuffled while the
+    unless they are given. Documents are read once to fit and once to assess, and are not shuffled while the
     thresholds are small enough to broadcast.
 
     A null or empty text counts zero throughout and fails at the base. A null language or source is a group like
@@ -84,9 +84,9 @@ def judge_documents(docs: DataFrame, thresholds: DataFrame | None = None, rules:
 
 
 def filter_documents(docs: DataFrame, thresholds: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents that :func:`judge_documents` keeps, with all their columns unchanged."""
+    """The documents that :func:`assess_documents` keeps, with all their columns unchanged."""
     enclosed = enclose(docs, (), text=F.col("text"), lang=F.col("lang"), source=F.col("source"))
-    return judge_documents(enclosed, thresholds, rules).where("kept").select("row.*")
+    return assess_documents(enclosed, thresholds, rules).where("kept").select("row.*")
 
 
 def sketch_measures(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -79,10 +79,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether the thresholds of its language and source keep it."""
-    judged = quality_rules.judge_documents(_documents(spark, data_dir, "lang", "source"))
+    assessed = quality_rules.assess_documents(_documents(spark, data_dir, "lang", "source"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

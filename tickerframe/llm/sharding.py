@@ -5,7 +5,7 @@ When the corpus or the number of shards changes, the map is edited instead of dr
 the edited slots move. Equal texts share a slot and therefore a shard, except in a slot too heavy for any one shard:
 its documents are spread over all slots by their ids.
 
-The Spark driver only ever sees one number per slot.
+Nothing but one number per slot is ever collected.
 """
 
 import heapq

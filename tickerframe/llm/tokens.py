@@ -89,7 +89,7 @@ class BatchEncoder:
 
 
 def _token_boundaries(earlier: np.ndarray, last: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """Whether plain byte-level BPE is sure to start a token at ``byte``, judging by the two bytes before it."""
+    """Whether plain byte-level BPE is sure to start a token at ``byte``, going by the two bytes before it."""
     # Two-byte characters from U+00C0 are never white space, and up to U+00FF all but × and ÷ are letters.
     after_visible = _between(last, "!", "~") | _between(earlier, "\xc3", "\xdf")
     after_letter = _between(last | 0x20, "a", "z") | (earlier == 0xC3) & (last | 0x20 != 0xB7)

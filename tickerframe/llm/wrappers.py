@@ -6,6 +6,7 @@ places become a repeated group. What was learned about the slots then tells a pa
 """
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from dataclasses import dataclass, field
 
 from tickerframe.llm.html_tokens import LINK, TEXT, Node
 
-# A wrapper learns no further tokens beyond this many. Parts of a page that it lacks are judged by their own text.
+# A wrapper learns no further tokens beyond this many. Parts of a page that it lacks are assessed by their own text.
 MAX_TOKENS = 5000
 
 # A place that shows at most this many texts, each on two pages on average, belongs to the template.
@@ -25,6 +26,7 @@ _BONUS = 3
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset([TEXT, LINK, *"blockquote dl figure ol p pre table ul".split()])
 _STRUCTURE = frozenset("article div h1 p section".split())
+_ARTICLE_LABEL = re.compile(r"main(\..*)?|\w+\.(article|entry|post|story)(\..*)?")
 
 
 @dataclass
@@ -78,18 +80,21 @@ class Wrapper:
         """The article of a page: the element with the most slot text, less the template inside it."""
         regions: list[_Region] = []
         _match(page, self.root, None, regions)
-        headline = next((region for region in regions if region.node.tag == "h1" and region.is_variable), None)
-        after = regions[regions.index(headline) :] if headline else []
-        opening = next((region.parent for region in after if region.node.tag == "p" and region.weight), None)
+        after_headline, openings = False, set()
+        for region in regions:
+            if region.node.tag == "h1" and region.is_variable:
+                after_headline = True
+            elif region.node.tag == "p" and region.weight and after_headline:
+                openings.add(region.parent)
+                after_headline = False
         for region in reversed(regions):
             if region.children:
-                region.rate(_BONUS if region is opening else 1)
-        best = max(regions, key=lambda region: region.score)
-        body = next((region for region in best.lineage() if region.node.tag == "article"), None)
-        body = body or (best.parent if best.is_repeated else best)
+                region.rate(_BONUS if region in openings else 1)
+        body = max(regions, key=lambda region: region.score).whole_article()
         blocks = list(body.blocks(2 * body.template_chars < sum(len(node.text) for node in body.node.walk())))
-        if headline and body in after[1:] and not any(node.tag == "h1" for node in body.node.walk()):
-            blocks[:0] = [] if headline in body.lineage() else [node.text for node in headline.node.walk() if node.text]
+        above = [region for region in regions[: regions.index(body)] if region.node.tag == "h1" and region.is_variable]
+        if above and not body.has_headline() and above[-1] not in body.lineage():
+            blocks[:0] = [node.text for node in above[-1].node.walk() if node.text]
         return "\n".join(blocks)
 
     def _align(self, ours: Pattern, theirs: Pattern) -> None:
@@ -129,6 +134,16 @@ class _Region:
     def lineage(self) -> list["_Region"]:
         return [self, *(self.parent.lineage() if self.parent else ())]
 
+    def has_headline(self) -> bool:
+        return any(node.tag == "h1" for node in self.node.walk())
+
+    def whole_article(self) -> "_Region":
+        """The element around this region that the page marks as its article, or else all of a repeated group."""
+        lineage = self.lineage()
+        marked = [region for region in lineage if region.node.tag == "article"]
+        named = (region for region in lineage if _ARTICLE_LABEL.fullmatch(region.node.label) and region.has_headline())
+        return marked[0] if marked else next(named, self.parent if self.is_repeated else self)
+
     def rate(self, bonus: int) -> None:
         """Own paragraphs count fully and other children half. Repeated records, such as comments, count as one."""
         instances = Counter(child.node.label for child in self.children)
