@@ -28,6 +28,9 @@ _MAX_SAMPLES_PER_TASK = 200_000
 _CELL_WIDTH = 0.005
 _SMALLEST_VALUE = 1e-4
 _SHARE_OF_EDGES_IN_GAPS = 0.25
+# A tree that draws no row of a bin may put it on the wrong side of a gap. Only very few samples get smaller bins.
+_MIN_ROWS_PER_BIN = 10
+_MIN_BINS = 16
 
 
 def fit_pooled_forest(
@@ -95,11 +98,13 @@ def pooled_importances(model: PipelineModel) -> dict[str, float]:
 
 
 def _edges(cells: np.ndarray, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray, max_bins: int) -> list[float]:
-    if len(cells) == 1:
-        return [-math.inf, 0.0, math.inf]
-    share_below = np.cumsum(counts)[:-1] / counts.sum()
-    gap_weight = (np.diff(cells) - 1) * np.minimum(share_below, 1 - share_below)
+    total, rows_below = counts.sum(), np.cumsum(counts)[:-1]
+    gap_weight = (np.diff(cells) - 1) * np.minimum(rows_below, total - rows_below)
     gaps = np.argsort(-gap_weight)[: min(int(_SHARE_OF_EDGES_IN_GAPS * max_bins), np.count_nonzero(gap_weight))]
-    quantiles = np.searchsorted(share_below[:-1], np.linspace(0, 1, max_bins - len(gaps) + 1)[1:-1])
-    chosen = np.union1d(gaps, quantiles)
-    return np.unique([-math.inf, *(highs[chosen] / 2 + lows[chosen + 1] / 2), math.inf]).tolist()
+    quantiles = np.searchsorted(rows_below, np.linspace(0, total, max_bins - len(gaps) + 1)[1:-1])
+    min_rows, chosen = min(_MIN_ROWS_PER_BIN, total / _MIN_BINS), []
+    for cell in [*gaps, *quantiles[quantiles < len(rows_below)]]:
+        if all(abs(rows_below[cell] - rows_below[other]) >= min_rows for other in chosen):
+            chosen.append(cell)
+    edges = {float(highs[cell] / 2 + lows[cell + 1] / 2) for cell in chosen} or {0.0}
+    return sorted({-math.inf, *edges, math.inf})
