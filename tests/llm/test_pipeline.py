@@ -42,5 +42,5 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark):
     rows = [*((n, text, "web") for n, text in enumerate(ODD_TEXTS)), (None, prose(0), None), *[(50, prose(1), "a")] * 2]
     docs = table_of(spark, rows)
     counts = [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES]
-    assert counts[:4] == [3, 13, 10, 13] and counts[4] > 13
+    assert counts[:4] == [3, 13, 10, 10] and counts[4] > 13
     assert all(stage(spark, docs.limit(0), "").collect() == [] for _, stage in corpus_pipeline.STAGES)

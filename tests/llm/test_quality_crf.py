@@ -48,6 +48,14 @@ def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, model):
     assert row.score == pytest.approx(weighted / sum(map(len, lines)))
 
 
+def test_wording_alone_can_mark_quality(spark):
+    # Made-up spam that has the same shape as the clean texts.
+    texts = [prose(n, 30).replace(" ", " garden " if n % 2 else " casino ", 4) for n in range(300)]
+    docs, labels = documents(spark, texts), frame(spark, [(n, n % 2) for n in range(200)], LABEL_SCHEMA)
+    held_out = score_documents(docs.where("doc_id >= 200"), fit_line_model(docs, labels)).collect()
+    assert sum(round(row.score) == row.doc_id % 2 for row in held_out) >= 95
+
+
 def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path):
     scores = by_key(queries.quality_scores(spark, sample_dir("sf0.01")), "doc_id")
     assert len(scores) == len(sample_rows("documents", "sf0.01"))

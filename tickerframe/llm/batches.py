@@ -1,5 +1,7 @@
 """Lines and words of an Arrow batch of texts as NumPy arrays, for the steps that run inside tasks."""
 
+import string
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,7 +33,8 @@ class TextBatch:
         edges = np.flatnonzero(np.diff(self.in_word, prepend=False))
         self.word_starts, self.word_ends = edges[0::2].copy(), edges[1::2].copy()
         words = binary_array(self.data[self.in_word], offsets_of(self.word_ends - self.word_starts))
-        self.word_ids = words.dictionary_encode().indices.to_numpy()
+        self._words = words.dictionary_encode()
+        self.word_ids = self._words.indices.to_numpy()
 
     def per_text(self, places: np.ndarray) -> np.ndarray:
         """How many of the ascending byte offsets lie in each text."""
@@ -54,6 +57,12 @@ class TextBatch:
         """The offsets of the bytes that start no code point."""
         return np.flatnonzero(self.data & 0xC0 == 0x80)
 
+    def word_buckets(self, buckets: int) -> np.ndarray:
+        """A hash bucket for each word that is the same in every batch, whatever its case or punctuation."""
+        bare = pc.ascii_trim(pc.ascii_lower(self._words.dictionary.view(pa.large_string())), string.punctuation)
+        hashes = map(zlib.crc32, bare.view(pa.large_binary()).to_numpy(zero_copy_only=False))
+        return (np.fromiter(hashes, np.int64, len(bare)) % buckets)[self.word_ids]
+
     def repeated_lines(self) -> np.ndarray:
         """For each line, whether it has a word and equals an earlier line of its text."""
         line_ids = binary_array(self.data, self.line_offsets).dictionary_encode().indices.to_numpy()

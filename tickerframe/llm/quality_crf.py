@@ -1,13 +1,15 @@
 """Score document quality with a linear-chain conditional random field over lines (Lafferty and others, 2001).
 
-Every line with a word is good or bad. Its evidence is a weighted sum of its own features and those of the lines
-before and after it, and a transition weight ties it to its neighbours' labels. Forward-backward gives each line's
-probability of being good, and a document's score is the mean of those, weighted by the lines' lengths.
+Every line with a word is good or bad. Its evidence comes from its hashed words, from features of its shape and
+from those of the lines before and after it, and a transition weight ties it to its neighbours' labels.
+Forward-backward gives each line's probability of being good, and a document's score is the mean of those, weighted
+by the lines' lengths.
 
-The model is a few dozen numbers fitted on a bounded sample. Scoring is one pass without a shuffle.
+The model has a fixed size and is fitted on a bounded sample. Scoring is one pass without a shuffle.
 """
 
 import string
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,9 @@ _REPEAT_WINDOW = 5
 _SHORT_WORD_BYTES = 3
 # A feature counts as at most this many standard deviations from its mean.
 _FEATURE_RANGE = 6.0
+_WORD_BUCKETS = 2**14
+# A line's mean word weight counts this many times, which puts it on the scale of the standardised features.
+_WORD_GAIN = 8.0
 _TRAINING_RUN_LINES = 4
 _TRAINING_CHAIN_LINES = 16
 
@@ -40,13 +45,15 @@ class LineModel(NamedTuple):
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    word_weights: np.ndarray
     bias: float
     transitions: np.ndarray
 
-    def evidence(self, features: np.ndarray, chain_sizes: np.ndarray) -> np.ndarray:
-        """The log-odds of 'good' that each line gets from its own features and its neighbours'."""
-        as_previous, own, as_next = (_standardised(features, self.mean, self.scale) @ self.weights).T
-        follows = places_in_runs(chain_sizes) > 0
+    def evidence(self, lines: "_Lines") -> np.ndarray:
+        """The log-odds of 'good' that each line gets from its words, its own features and its neighbours'."""
+        as_previous, own, as_next = (_standardised(lines.features, self.mean, self.scale) @ self.weights).T
+        own += _WORD_GAIN * np.bincount(owners(lines.n_words), self.word_weights[lines.words], len(own)) / lines.n_words
+        follows = places_in_runs(lines.per_text) > 0
         return self.bias + own + np.roll(as_previous, 1) * follows + np.roll(as_next * follows, -1)
 
 
@@ -55,14 +62,16 @@ def fit_line_model(
     labels: DataFrame,
     max_documents: int = 10_000,
     max_lines: int = 100_000,
+    words_per_line: int = 24,
     penalty: float = 1e-4,
     steps: int = 120,
 ) -> LineModel:
     """Fit the field to ``labels`` (``doc_id`` and ``quality``, 0 or 1). Only texts are ever features.
 
     The sample is the first ``max_documents`` labelled documents in the order of a hash of their ids, up to
-    ``max_lines`` lines in all. Lines inherit their document's label. Training chains are spliced from short runs
-    of lines, so that the model also sees quality change within a chain.
+    ``max_lines`` lines in all, each with ``words_per_line`` evenly spaced words to stand for its wording. Lines
+    inherit their document's label. Training chains are spliced from short runs of lines, so that the model also
+    sees quality change within a chain.
 
     Null labels and labels without a document are ignored, and of a document's repeated labels the lowest counts.
     Without any labelled line the model is indifferent and gives 0.5.
@@ -74,19 +83,22 @@ def fit_line_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
+    training_rows = partial(_training_rows, words_per_line=words_per_line)
+    measured = measure_texts(training_rows, F.col("text"), "lines array<array<float>>")
     lines = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(sample), "doc_id")
-        .withColumn("measured", measure_texts(_feature_lists, F.col("text"), "lines array<array<double>>"))
+        .withColumn("measured", measured)
         .select("doc_id", "quality", F.posexplode("measured.lines").alias("line", "features"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "line")
         .limit(max_lines)
         .toArrow()
     )
-    features = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    run = np.arange(len(features)) // _TRAINING_RUN_LINES
+    rows = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES + words_per_line)
+    run = np.arange(len(rows)) // _TRAINING_RUN_LINES
     spliced = np.argsort(np.random.default_rng(0).permutation(len(run))[run], kind="stable")
-    return _maximise_likelihood(features[spliced], lines["quality"].to_numpy()[spliced], penalty, steps)
+    features, words = rows[spliced, :_FEATURES].astype(float), rows[spliced, _FEATURES:].astype(int)
+    return _maximise_likelihood(features, words, lines["quality"].to_numpy()[spliced], penalty, steps)
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
@@ -98,7 +110,7 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
 
     def score(batch: TextBatch) -> dict:
         lines = _lines(batch)
-        good, _ = forward_backward(model.evidence(lines.features, lines.per_text), model.transitions, lines.per_text)
+        good, _ = forward_backward(model.evidence(lines), model.transitions, lines.per_text)
         text, texts = owners(lines.per_text), len(lines.per_text)
         mean = np.bincount(text, good * lines.lengths, texts) / np.maximum(np.bincount(text, lines.lengths, texts), 1)
         of_every_line = np.full(len(lines.has_word), np.nan)
@@ -133,12 +145,14 @@ def forward_backward(
 
 
 class _Lines(NamedTuple):
-    """``has_word`` marks among all lines those that the other fields describe."""
+    """``has_word`` marks among all lines those that the other fields describe. ``words`` are hash buckets."""
 
     has_word: np.ndarray
     per_text: np.ndarray
     lengths: np.ndarray
     features: np.ndarray
+    n_words: np.ndarray
+    words: np.ndarray
 
 
 def _lines(batch: TextBatch) -> _Lines:
@@ -162,12 +176,16 @@ def _lines(batch: TextBatch) -> _Lines:
         batch.repeated_lines()[has_word],
         np.isin(batch.data[ends[np.cumsum(words) - 1] - 1], _SENTENCE_ENDS),
     ]
-    return _Lines(has_word, batch.per_text(batch.line_offsets[:-1][has_word]), lengths, np.column_stack(features))
+    per_text = batch.per_text(batch.line_offsets[:-1][has_word])
+    return _Lines(has_word, per_text, lengths, np.column_stack(features), words, batch.word_buckets(_WORD_BUCKETS))
 
 
-def _feature_lists(batch: TextBatch) -> dict:
+def _training_rows(batch: TextBatch, words_per_line: int) -> dict:
+    """Per text, a row for each line: its features, and then the buckets of its chosen words."""
     lines = _lines(batch)
-    rows = as_lists(lines.features.ravel(), np.full(len(lines.features), _FEATURES))
+    places = lines.n_words[:, None] * (2 * np.arange(words_per_line) + 1) // (2 * words_per_line)
+    table = np.hstack([lines.features, lines.words[offsets_of(lines.n_words)[:-1, None] + places]], dtype=np.float32)
+    rows = as_lists(table.ravel(), np.full(len(table), table.shape[1]))
     return {"lines": pa.ListArray.from_arrays(offsets_of(lines.per_text).astype(np.int32), rows)}
 
 
@@ -179,28 +197,36 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def _maximise_likelihood(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> LineModel:
+def _maximise_likelihood(
+    features: np.ndarray, words: np.ndarray, labels: np.ndarray, penalty: float, steps: int
+) -> LineModel:
     """Ascend the penalised conditional likelihood, whose gradient is observed minus expected counts, with Adam."""
     if not len(labels):
-        return LineModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros((_FEATURES, 3)), 0.0, np.zeros((2, 2)))
+        weights, transitions = np.zeros((_FEATURES, 3)), np.zeros((2, 2))
+        return LineModel(np.zeros(_FEATURES), np.ones(_FEATURES), weights, np.zeros(_WORD_BUCKETS), 0.0, transitions)
     chain_sizes = np.bincount(np.arange(len(labels)) // _TRAINING_CHAIN_LINES)
     follows = places_in_runs(chain_sizes) > 0
     mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
     own = _standardised(features, mean, scale)
     previous, following = np.roll(own, 1, axis=0) * follows[:, None], np.roll(own * follows[:, None], -1, axis=0)
-    design = np.column_stack([previous, own, following, np.ones(len(own))])
+    design, gain = np.column_stack([previous, own, following, np.ones(len(own))]), _WORD_GAIN / words.shape[1]
 
     def counts(good: np.ndarray, both_good: np.ndarray) -> np.ndarray:
         first, second, both = np.roll(good, 1)[follows].sum(), good[follows].sum(), both_good.sum()
         pairs = [follows.sum() - first - second + both, second - both, first - both, both]
-        return np.concatenate([good @ design, pairs]) / len(good)
+        of_words = gain * np.bincount(words.ravel(), np.repeat(good, words.shape[1]), _WORD_BUCKETS)
+        return np.concatenate([pairs, of_words, good @ design]) / len(good)
+
+    def unpacked(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return vector[:4].reshape(2, 2), vector[4 : 4 + _WORD_BUCKETS], vector[4 + _WORD_BUCKETS :]
 
     observed = counts(labels, labels * np.roll(labels, 1) * follows)
     parameters, momentum, energy = np.zeros((3, len(observed)))
     for step in range(1, steps + 1):
-        expected = counts(*forward_backward(design @ parameters[:-4], parameters[-4:].reshape(2, 2), chain_sizes))
-        gradient = observed - expected - penalty * parameters
+        transitions, word_weights, weights = unpacked(parameters)
+        evidence = design @ weights + gain * word_weights[words].sum(axis=1)
+        gradient = observed - counts(*forward_backward(evidence, transitions, chain_sizes)) - penalty * parameters
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.9 * energy + 0.1 * gradient**2
         parameters = parameters + 0.2 * (1 - step / (steps + 1)) * momentum / (np.sqrt(energy) + 1e-6)
-    weights, bias, transitions = parameters[:-5], parameters[-5], parameters[-4:]
-    return LineModel(mean, scale, weights.reshape(3, _FEATURES).T, float(bias), transitions.reshape(2, 2))
+    transitions, word_weights, weights = unpacked(parameters)
+    return LineModel(mean, scale, weights[:-1].reshape(3, _FEATURES).T, word_weights, float(weights[-1]), transitions)
