@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerframe.llm.batches import offsets_of, places_in_runs
 from tickerframe.session import materialize
 
 BITS = 64
@@ -120,7 +119,7 @@ class SubstringTables:
         buckets = self._buckets(codes[:, None]).ravel()
         self.postings = np.argsort(buckets, kind="stable") // count
         self.bucket_sizes = np.bincount(buckets, minlength=count << _MAX_SUBSTRING_BITS)
-        self.bucket_starts = offsets_of(self.bucket_sizes)
+        self.bucket_ends = np.cumsum(self.bucket_sizes)
         # Pigeonhole: a code that exceeded all of these radii would differ in at least radius + 1 bits.
         flips = [
             np.flatnonzero(np.bitwise_count(np.arange(size)) <= (radius - table) // count)
@@ -133,9 +132,12 @@ class SubstringTables:
         """The ascending indexes of all codes within the radius of ``code``."""
         probed = np.repeat(self._buckets(code), self.probes_per_table) ^ self.flips
         sizes = self.bucket_sizes[probed]
-        rows = self.postings[np.repeat(self.bucket_starts[probed], sizes) + places_in_runs(sizes)]
-        rows = np.sort(rows[np.bitwise_count(self.codes[rows] ^ code) <= self.radius])
-        return rows[np.diff(rows, prepend=-1) > 0]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.bucket_ends[probed] - ends, sizes) + np.arange(ends[-1])
+        is_candidate = np.zeros(len(self.codes), bool)
+        is_candidate[self.postings[places]] = True
+        rows = np.flatnonzero(is_candidate)
+        return rows.compress(np.bitwise_count(self.codes[rows] ^ code) <= self.radius)
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         return (codes >> self.shifts).astype(np.int64) & (self.sizes - 1) | self.bases
@@ -154,7 +156,7 @@ def _search_once(
         first = (F.pmod(F.xxhash64("vec_id"), parts) * stride).cast("long")
         cells = F.sequence(first, first + (others - 1) * other_stride, F.lit(other_stride).cast("long"))
         renamed = [F.col(name).alias(name) for name in rows.columns]
-        return rows.select(*renamed, F.explode(cells).alias("cell")).repartition(2 * shards, "cell")
+        return rows.select(*renamed, F.explode(cells).alias("cell")).repartition(8 * shards, "cell")
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         columns = [np.concatenate(parts) for parts in zip(*_nearest_in_shard(encoder, shard, block, k, radius))]
@@ -180,15 +182,19 @@ def _nearest_in_shard(encoder: Encoder, shard: pa.Table, block: pa.Table, k: int
     queries = _matrix(block["embedding"], encoder.width)
     query_codes = encoder.encode(queries, are_queries=True)
     spare = len(ids) - len(np.unique(ids))
+    # Single precision rules out most candidates. All that its rounding could have misplaced are scored exactly.
+    rough_vectors = _on_sphere(vectors, encoder.longest)[:, :-1].astype(np.float32, order="C")
+    rough_queries = _on_sphere(queries, None)[:, :-1].astype(np.float32, order="C")
+    gathered, rounding = np.empty_like(rough_vectors), 2 * (encoder.width + 2) * np.finfo(np.float32).eps
 
     def rerank(query: int, own_id: int) -> tuple:
         rows = tables.within_radius(query_codes[query]) if radius < BITS else np.arange(len(ids))
         rows = rows[ids[rows] != own_id]
+        if len(rows) > k + spare:
+            rough = rough_vectors.take(rows, axis=0, out=gathered[: len(rows)], mode="clip") @ rough_queries[query]
+            rows = rows[rough >= np.partition(rough, -k - spare)[-k - spare] - rounding]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = (vectors[rows] * queries[query]).sum(axis=1)
-        if len(rows) > k + spare:
-            best = scores >= np.partition(scores, -k - spare)[-k - spare]
-            rows, scores = rows[best], scores[best]
         return ids[rows], scores, np.bitwise_count(codes[rows] ^ query_codes[query]).astype(np.int32)
 
     query_ids, firsts, copies = np.unique(block["vec_id"].to_numpy(), return_index=True, return_counts=True)
