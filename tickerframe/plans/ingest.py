@@ -16,13 +16,14 @@ from tickerframe.sources.price_files import (
     SKIP_REASONS,
     STANDARD_LAYOUT,
     FileLayout,
+    FilesBySize,
     date_problems,
     deal_out,
     deal_out_by_ticker,
     parse_prices,
+    set_large_files_apart,
     skipped_files,
     take_inventory,
-    with_stored_pieces,
 )
 from tickerframe.sources.stored_table import store
 
@@ -32,7 +33,7 @@ logger = logging.getLogger(__name__)
 class ScreenedFiles(NamedTuple):
     """``files`` are ready to parse, with the large ones already in pieces. ``n_files`` counts them by status."""
 
-    files: DataFrame
+    files: FilesBySize
     inventory: DataFrame
     skipped: DataFrame
     n_files: dict[str, int]
@@ -47,11 +48,11 @@ def screen_files(files: DataFrame, output: str, count_values: bool = False) -> S
     skipped = store(skipped_files(inventory), f"{output}/skipped_files")
     if tally := _tally(found.get):
         logger.warning("Skipped price files (%s) are listed in %s/skipped_files", tally, output)
-    ready = with_stored_pieces(files, inventory if found.get["pieces"] else None)
+    ready = set_large_files_apart(files, inventory if found.get["pieces"] else None)
     return ScreenedFiles(ready, inventory, skipped, found.get)
 
 
-def loadable_files(files: DataFrame, output: str) -> DataFrame:
+def loadable_files(files: DataFrame, output: str) -> FilesBySize:
     """The files after :func:`screen_files`. Fails if no file is a price file, or if none of them loads."""
     screened = screen_files(files, output)
     if not screened.n_files["ok"]:
@@ -74,7 +75,7 @@ def load_prices(
 
 
 def panel_from_files(
-    files: DataFrame, layout: FileLayout = STANDARD_LAYOUT, further_columns: bool = False
+    files: DataFrame | FilesBySize, layout: FileLayout = STANDARD_LAYOUT, further_columns: bool = False
 ) -> DataFrame:
     """Each file's last record of every date. ``further_columns`` adds the undeclared columns, without gaps."""
     panel = latest_in_series(parse_prices(deal_out_by_ticker(files, layout.date_format), layout), "record_no")

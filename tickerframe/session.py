@@ -11,6 +11,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression takes several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each window frame has generated classes of its own, and a job's would not all fit Spark's cache of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Sides that are both partitioned by ticker can join on ticker and date without another shuffle.

@@ -8,6 +8,7 @@ work beforehand.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,13 @@ class FileLayout:
 STANDARD_LAYOUT = FileLayout()
 
 
+class FilesBySize(NamedTuple):
+    """The ``small`` files as they are, and the ``pieces`` of the large ones that load, if there may be any."""
+
+    small: DataFrame
+    pieces: DataFrame | None
+
+
 def ticker_from_path(file_path: Column) -> Column:
     """The file name without ``.txt``; null for hidden files, other endings and files in subfolders."""
     return F.nullif(F.regexp_extract(file_path, _PRICE_FILE_NAME, 1), F.lit(""))
@@ -107,36 +115,30 @@ def take_inventory(files: DataFrame, count_values: bool = False) -> DataFrame:
     )
 
 
-def with_stored_pieces(files: DataFrame, inventory: DataFrame | None) -> DataFrame:
-    """What :func:`cut_large_files` gives, with the pieces taken from a stored inventory; None if it found none."""
-    whole = files.where(~_is_large()).select("file_path", "file_text", F.lit(None).cast("int").alias("records_before"))
-    return whole if inventory is None else whole.unionByName(inventory.where(_is_piece()).select(whole.columns))
+def set_large_files_apart(files: DataFrame, cut: DataFrame | None) -> FilesBySize:
+    """The small ``files``, and the pieces in ``cut``: a stored inventory, or None if it is known to have none."""
+    small = files.where(~_is_large()).select("file_path", "file_text")
+    if cut is None:
+        return FilesBySize(small, None)
+    return FilesBySize(small, cut.where(_is_piece()).select(*small.columns, "records_before"))
 
 
-def deal_out(files: DataFrame) -> DataFrame:
+def deal_out(files: DataFrame | FilesBySize) -> DataFrame:
     """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is."""
-    whole, pieces = _whole_and_pieces(files)
-    tasks = task_count(files)
-    is_wide = tasks > files.sparkSession.sparkContext.defaultParallelism
-    return (whole if is_wide else whole.repartition(tasks)).unionByName(pieces.repartition(tasks))
+    small, pieces = _by_size(files)
+    tasks = task_count(small)
+    dealt = small if tasks > small.sparkSession.sparkContext.defaultParallelism else small.repartition(tasks)
+    return dealt if pieces is None else dealt.unionByName(pieces.repartition(tasks), allowMissingColumns=True)
 
 
-def deal_out_by_ticker(files: DataFrame, date_format: str | None = None) -> DataFrame:
+def deal_out_by_ticker(files: DataFrame | FilesBySize, date_format: str | None = None) -> DataFrame:
     """Partition the files' compact text by ticker, which spares every later per-ticker step its shuffle.
 
     A large file is first thinned, by many tasks, to its last record of each date. The calendar bounds what is left.
     """
-    whole, pieces = _whole_and_pieces(files)
-    tasks = task_count(files)
-    records = F.array_join(F.collect_list("record"), "\r\n")
-    thinned = (
-        _bind(_inspect(pieces.repartition(tasks)), {"Date": "date_text"})
-        .groupBy("file_path", "first_record", parse_date(F.col("date_text"), date_format))
-        .agg(F.max_by(F.array_join("fields", ","), "record_no").alias("record"))
-        .groupBy("file_path", "first_record")
-        .agg(F.concat_ws("\r\n", "first_record", records).alias("file_text"))
-    )
-    compact = whole.select("file_path", "file_text").union(thinned.drop("first_record"))
+    small, pieces = _by_size(files)
+    tasks = task_count(small)
+    compact = small if pieces is None else small.union(_thinned(pieces.repartition(tasks), date_format))
     return _with_ticker(compact).repartition(tasks, "ticker")
 
 
@@ -216,10 +218,22 @@ def tally_missing_values(inventory: DataFrame, buckets: int = 1024) -> DataFrame
     )
 
 
-def _whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    if "records_before" not in files.columns:
-        files = with_stored_pieces(files, cut_large_files(files.where(_is_large())))
-    return files.where(~_is_piece()), files.where(_is_piece())
+def _by_size(files: DataFrame | FilesBySize) -> FilesBySize:
+    if isinstance(files, FilesBySize):
+        return files
+    return set_large_files_apart(files, cut_large_files(files.where(_is_large())))
+
+
+def _thinned(pieces: DataFrame, date_format: str | None) -> DataFrame:
+    records = F.array_join(F.collect_list("record"), "\r\n")
+    return (
+        _bind(_inspect(pieces), {"Date": "date_text"})
+        .groupBy("file_path", "first_record", parse_date(F.col("date_text"), date_format))
+        .agg(F.max_by(F.array_join("fields", ","), "record_no").alias("record"))
+        .groupBy("file_path", "first_record")
+        .agg(F.concat_ws("\r\n", "first_record", records).alias("file_text"))
+        .drop("first_record")
+    )
 
 
 def _is_piece() -> Column:
