@@ -31,14 +31,16 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Texts that were null or blank to begin with pass unchanged, and equal texts stay equal.
     """
     texts = enclose(docs, (), doc_id=F.col("doc_id"), text=F.col("text"))
+    # The enclosed copy of the text is blanked, so that the text is shuffled only once.
+    texts = texts.withColumn("row", F.col("row").withField("text", F.lit("")))
     untouched = F.col("n_dropped_lines") == 0
-    shortened = F.col("row").withField("text", F.col("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))
     return (
         line_templates.drop_template_lines(texts, keep_one=True)
         .where(untouched | F.col("text").rlike(r"\S"))
-        .select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 

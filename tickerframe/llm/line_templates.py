@@ -49,14 +49,14 @@ def drop_template_lines(
         dropped = dropped.where(F.col("text_key") != F.col("keeper"))
     by_document = dropped.groupBy(_DOCUMENT).agg(F.collect_set("line").alias("dropped"))
 
-    split = F.split("text", "\n")
+    split = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), "dropped")
     rewritten = F.array_join(F.transform(kept, lambda line: F.get("split", line)), "\n")
     return (
-        enclose(docs, ("n_dropped_lines",), text=F.col("text"), **_document_keys())
+        enclose(docs, ("n_dropped_lines",), **_document_keys())
         .join(by_document, _DOCUMENT, "left")
         .withColumn("split", F.when(F.col("dropped").isNotNull(), split))
-        .withColumn("row", F.col("row").withField("text", F.coalesce(rewritten, "text")))
+        .withColumn("row", F.col("row").withField("text", F.coalesce(rewritten, "row.text")))
         .select("row.*", F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped_lines"))
     )
 
