@@ -26,7 +26,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines from all texts but one, correct ``n_chars``, and drop documents that are left blank.
+    """Remove recurring lines from all texts but the first, correct ``n_chars``, and drop documents that are left blank.
 
     Texts that were null or blank to begin with pass unchanged, and equal texts stay equal.
     """
@@ -38,7 +38,7 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))
     return (
-        line_templates.drop_template_lines(texts, keep_one=True)
+        line_templates.drop_template_lines(texts, keep_first=True)
         .where(untouched | F.col("text").rlike(r"\S"))
         .select(row.alias("row"))
         .select("row.*")

@@ -31,7 +31,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         corpus.assert_clashing_columns_survive(rows)
     good, shortened, distinct, mixed = (by_key(rows, "doc_id") for rows in stored)
     assert set(good) == set(shortened) == {*range(120), *range(400, 405)}
-    assert sum("Viewed" in row.text for row in shortened.values()) == 1
+    assert [doc_id for doc_id, row in shortened.items() if "Viewed" in row.text] == [60]
     assert all(row.n_chars == len(row.text) for row in shortened.values())
     assert set(distinct) == set(range(120))
     assert Counter(row.source for row in mixed.values()) == {"hot": 35, **{f"source{n}": 10 for n in range(6)}}

@@ -31,12 +31,12 @@ _DOCUMENT = ["doc_key", "text_key"]
 
 
 def drop_template_lines(
-    docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, keep_one: bool = False
+    docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, keep_first: bool = False
 ) -> DataFrame:
     """Remove from ``text`` every line with a recurring template, and add their number as ``n_dropped_lines``.
 
     A template recurs if at least ``min_documents`` documents hold it and these are not all the same text. Whole
-    copies are thus left to document deduplication. With ``keep_one``, one of a template's texts, chosen by hash,
+    copies are thus left to document deduplication. With ``keep_first``, the text of a template's lowest ``doc_id``
     keeps its lines, so that an article with many near copies does not vanish from the corpus.
 
     Lines end at line feeds, and the others keep their order and spelling. Blank lines stay, and so do null and
@@ -45,7 +45,7 @@ def drop_template_lines(
     """
     lines = _parsed_lines(docs, leading_tokens)
     dropped = _lines_with(lines, _recurring(lines, min_documents))
-    if keep_one:
+    if keep_first:
         dropped = dropped.where(F.col("text_key") != F.col("keeper"))
     by_document = dropped.groupBy(_DOCUMENT).agg(F.collect_set("line").alias("dropped"))
 
@@ -132,14 +132,18 @@ def _templates(line: Column) -> Column:
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     held = F.array_distinct(F.flatten(F.transform("lines", _templates)))
-    counted = (
-        lines.select("text_key", F.explode(held).alias("template"))
+    recurring = (
+        lines.select(*_DOCUMENT, F.explode(held).alias("template"))
         .groupBy("template")
-        .agg(F.count("*").alias("n_documents"), F.min("text_key").alias("keeper"), F.max("text_key").alias("other"))
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.min_by("text_key", "doc_key").alias("keeper"),
+            (F.min("text_key") != F.max("text_key")).alias("texts_differ"),
+        )
+        .where((F.col("n_documents") >= min_documents) & F.col("texts_differ"))
     )
-    recurring = counted.where((F.col("n_documents") >= min_documents) & (F.col("keeper") != F.col("other")))
     # Adaptive execution can split a hot template's side of a join only if the other side is no running aggregate.
-    return materialize(recurring.drop("other"))
+    return materialize(recurring.drop("texts_differ"))
 
 
 def _lines_with(lines: DataFrame, templates: DataFrame) -> DataFrame:
