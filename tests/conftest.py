@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # The tests run many short jobs, which end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Listing a few hundred local folders is quicker without a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
