@@ -3,7 +3,7 @@
 Best-two-fit (Friesen and Langston, 1991) fills one sequence at a time with the longest pieces that fit. It then
 trades the shortest of them for two unpacked pieces, if those fill the freed room more tightly.
 
-Pieces are dealt by hash into pools of a bounded size, and each pool is packed by itself. That costs one shuffle
+Pieces are dealt by their ids into pools of a bounded size, and each pool is packed by itself. That costs one shuffle
 and about half a sequence per pool, and no source or group of copies can overload a task.
 """
 
@@ -58,16 +58,9 @@ def pack_documents(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     pieces = _cut_into_pieces(texts, path, max_tokens, end_id).select("doc_id", "piece", "start", "length", payload)
 
-    def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
-        order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names])
-        lengths = pool["length"].take(order).to_numpy()
-        sequences = best_two_fit(lengths.tolist(), max_tokens)
-        rows, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
-        tokens_before = offsets_of(lengths[rows])[:-1]
-        offsets = tokens_before - np.repeat(tokens_before[offsets_of(sizes)[:-1]], sizes)
-        packed = pool.drop_columns("pool").take(order.take(rows))
-        packed = packed.append_column("sequence_id", pa.array(owners(sizes) * pools + key[0].as_py()))
-        return pa.Table.from_batches(packed.append_column("offset", pa.array(offsets)).to_batches(_PIECES_AT_ONCE))
+    def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _packed(pa.Table.from_batches(batches).drop_columns("pool"), key[0].as_py(), pools, max_tokens)
+        _release_memory()
 
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), pools)).groupBy("pool")
     return pooled.applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
@@ -111,6 +104,23 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _packed(pool: pa.Table, number: int, pools: int, max_tokens: int) -> list[pa.RecordBatch]:
+    """The pieces of one of ``pools`` pools, sequence by sequence."""
+    order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names])
+    lengths = pool["length"].take(order).to_numpy()
+    sequences = best_two_fit(lengths.tolist(), max_tokens)
+    rows, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
+    tokens_before = offsets_of(lengths[rows])[:-1]
+    offsets = tokens_before - np.repeat(tokens_before[offsets_of(sizes)[:-1]], sizes)
+    packed = pool.take(order.take(rows)).append_column("sequence_id", pa.array(owners(sizes) * pools + number))
+    return packed.append_column("offset", pa.array(offsets)).to_batches(_PIECES_AT_ONCE)
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would hold on to Arrow's freed buffers during later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _tightest_pair(stock: np.ndarray, room: int) -> list[int]:
     """The two lengths in stock with the largest sum that fits; of equally good pairs, the most even one."""
     available = np.repeat(np.arange(room), np.minimum(stock[:room], 2))
@@ -143,5 +153,7 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, max_tokens: int, end
                 token_ids = binary_array(ids, offsets_of(end - start) * TOKEN.itemsize).cast(pa.binary())
                 columns = [batch["doc_id"][rows].take(document), piece.astype(np.int32), start, end - start, token_ids]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+        del encoder
+        _release_memory()
 
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
