@@ -1,12 +1,14 @@
 """The mix against stepping through earliest-deadline-first, slot by slot."""
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.llm import corpus
@@ -29,11 +31,38 @@ def assert_fair(sources: list, shares: dict, block_size: int = 1) -> None:
         assert all(abs(taken[name] - share * length) < block_size for name, share in shares.items())
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_every_prefix_of_a_period_is_less_than_a_block_off(quotas):
-    timetable = mixing.pfair_period(quotas)
+def plain_timetable(shares: dict, n_slots: int) -> list[tuple]:
+    """(slot, source, block, release, deadline), found by looking at every source for every slot."""
+    blocks, timetable = Counter(), []
+    for slot in range(n_slots):
+        released = [name for name, share in shares.items() if math.floor(blocks[name] / share) <= slot]
+        deadline, name = min((math.ceil((blocks[name] + 1) / shares[name]), name) for name in released)
+        timetable.append((slot, name, blocks[name], math.floor(blocks[name] / shares[name]), deadline))
+        blocks[name] += 1
+    return timetable
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(1, 40) | st.integers(1, 2000), min_size=1, max_size=12), st.integers(1, 60))
+@example([1000, 301, 7, 5, 3, 2, 2, 1, 1], 1)
+@example([10**30, 10**28 + 1, 3 * 10**27, 1], 7)
+def test_stretches_give_the_timetable_of_one_pass_and_stay_less_than_a_block_off(spark, quotas, stretch_slots):
+    shares = {number: Fraction(quota, sum(quotas)) for number, quota in enumerate(quotas)}
+    timetable = sorted(mixing.pfair_timetable(spark, quotas, 900, stretch_slots).collect())
+    assert timetable == plain_timetable(shares, 900)
     assert all(release <= slot < deadline for slot, _, _, release, deadline in timetable)
-    assert_fair([row[1] for row in timetable], {n: Fraction(quota, sum(quotas)) for n, quota in enumerate(quotas)})
+    assert_fair([row.number for row in timetable], shares)
+
+
+def test_a_tiny_share_of_a_long_mix_is_met_exactly_and_the_timetable_is_not_broadcast(spark):
+    sizes = {"web": 199_990, "law": 7, "rare": 3}
+    source = F.when(F.col("id") < 3, "rare").when(F.col("id") < 10, "law").otherwise("web")
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mix = mixing.mix_sources(docs, sizes, max_epochs=1)
+    assert re.search(r"SortMergeJoin.*block#", corpus.physical_plan(mix))
+    rows = mix.toArrow().sort_by("position")
+    assert rows["position"].to_pylist() == sorted(rows["doc_id"].to_pylist()) == list(range(200_000))
+    assert_fair(rows["source"].to_pylist(), {name: size / 200_000 for name, size in sizes.items()})
 
 
 @pytest.mark.parametrize("block_size", [1, 4])
@@ -41,13 +70,8 @@ def test_mix_equals_a_plain_schedule(spark, block_size):
     shares = {"big": Fraction(1, 2), "mid": Fraction(3, 10), "small": Fraction(1, 5)}
     weights = {"big": 0.5, "mid": 0.3, "small": 0.2, "absent": 1}
     rows = in_order(mixing.mix_sources(documents(spark, [None] * 270, SOURCES), weights, 151, block_size))
-    blocks, expected = Counter(), []
-    for slot in range(151):
-        released = [name for name, share in shares.items() if math.floor(blocks[name] / share) <= slot]
-        deadline, name = min((math.ceil((blocks[name] + 1) / shares[name]), name) for name in released)
-        expected += [(name, blocks[name], math.floor(blocks[name] / shares[name]), deadline, slot)] * block_size
-        blocks[name] += 1
-    assert [(row.source, row.block, row.release, row.deadline, row.slot) for row in rows] == expected[:151]
+    expected = [entry for entry in plain_timetable(shares, 151) for _ in range(block_size)]
+    assert [(row.slot, row.source, row.block, row.release, row.deadline) for row in rows] == expected[:151]
     assert_fair([row.source for row in rows], shares, block_size)
     assert len({(row.doc_id, row.epoch) for row in rows}) == 151
     epochs = [row.epoch for row in rows if row.source == "small"]
@@ -59,7 +83,7 @@ def test_query_meets_tempered_weights_whatever_the_partitioning(spark, tmp_path)
     rows = in_order(queries.source_mix(spark, as_tables(tmp_path, documents=docs)))
     roots = {source: math.sqrt(size) for source, size in Counter(SOURCES).items()}
     shares = {row.source: row.target_share for row in rows}
-    assert shares == pytest.approx({source: root / sum(roots.values()) for source, root in roots.items()}, abs=1e-4)
+    assert shares == pytest.approx({source: root / sum(roots.values()) for source, root in roots.items()}, abs=1e-12)
     assert_fair([row.source for row in rows], shares, 4)
     again = in_order(mixing.mix_sources(docs.repartition(7), roots, block_size=4))
     assert len(rows) == 270 and [row.doc_id for row in again] == [row.doc_id for row in rows]

@@ -4,24 +4,28 @@ The mix is a row of slots, each holding one block of documents from one source.
 share ``w`` is released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot goes to the
 released block with the earliest deadline. Every prefix of the mix is then less than one block off every share.
 
-With whole-number weights that order repeats after as many slots as the weights add up to. So only one period is
-worked out, and each document finds its slot by arithmetic and a join, however many there are.
+The slots are cut into stretches that tasks fill independently, with the same result as one pass over all of them.
+That works because the backlog, the number of released blocks that still wait, follows from the weights alone, and
+its earlier lows tell which blocks are waiting when a stretch begins. Weights are never rounded, so the bound holds
+for a mix of any length.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerframe.llm.frames import enclose, literal_frame, number_in_lanes
 
 RESULTS = ("target_share", "epoch", "block", "release", "deadline", "slot", "position")
 
-# Weights are rounded to so many parts in all, unless they already are whole multiples of a coarser part.
-MAX_PERIOD = 2**15
 # Weights are a mapping with an entry per source. Beyond this many, mix by a coarser column.
 MAX_SOURCES = 100_000
 
@@ -31,6 +35,15 @@ _ROWS_PER_LANE = 2**16
 Weights = Mapping[str | None, float]
 
 
+class _Block(NamedTuple):
+    """The ``block``-th block of source ``number``. Of two blocks, the lesser is served first."""
+
+    deadline: int
+    number: int
+    block: int
+    release: int
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -42,8 +55,8 @@ def mix_sources(
     """A mix of ``total`` rows, by default as many as the weighted sources have, with the ``RESULTS`` added.
 
     ``position`` is the place in the mix, gapless from 0. ``slot`` holds the source's ``block`` of ``block_size``
-    documents, from its ``release`` up to before its ``deadline``. ``target_share`` is the source's weight as
-    scheduled. A source's documents are taken in an order drawn from ``seed``. One with more than its share leaves
+    documents, from its ``release`` up to before its ``deadline``. ``target_share`` is the source's part of all
+    weights. A source's documents are taken in an order drawn from ``seed``. One with more than its share leaves
     the rest out, and one with less starts another ``epoch``; after ``max_epochs`` its positions stay empty.
 
     Sources without a positive weight are left out, and so are weights without documents. A null source is
@@ -54,39 +67,30 @@ def mix_sources(
         raise ValueError("block_size must be at least 1, and weights finite and not negative")
     sizes = {source: size for source, size in source_sizes(docs).items() if weights.get(source, 0) > 0}
     quotas = whole_weights([weights[source] for source in sizes])
-    period, timetable = sum(quotas) or 1, pfair_period(quotas)
-    periods, rest = divmod(sum(sizes.values()) if total is None else total, period * block_size)
-    wanted = [periods * quota * block_size for quota in quotas]
-    for slot, number, *_ in timetable:
-        wanted[number] += min(max(rest - slot * block_size, 0), block_size)
-
-    spark = docs.sparkSession
-    sources = literal_frame(
-        spark,
-        (
-            (source, number, size, quotas[number], min(wanted[number], size * (max_epochs or wanted[number])))
-            for number, (source, size) in enumerate(sizes.items())
-        ),
-        "name string, number int, size long, quota long, wanted long",
-    )
-    slots = literal_frame(spark, timetable, "slot long, number int, turn long, release long, deadline long")
+    total = sum(sizes.values()) if total is None else total
+    n_slots, period = -(-total // block_size) if sizes else 0, sum(quotas)
+
+    def described(number: int, source: str | None) -> tuple:
+        size, released = sizes[source], _released_before(n_slots, quotas[number], period) * block_size
+        return source, number, size, quotas[number] / period, min(released, size * (max_epochs or released))
+
+    spark, schema = docs.sparkSession, "name string, number int, size long, target_share double, wanted long"
+    sources = literal_frame(spark, (described(*numbered) for numbered in enumerate(sizes)), schema)
     drawn = (
         enclose(docs, RESULTS, source=F.col("source").cast("string"), draw=F.xxhash64("doc_id", F.lit(seed)))
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("lane", F.pmod("draw", F.greatest(F.ceil(F.col("size") / _ROWS_PER_LANE), F.lit(_MIN_LANES))))
     )
-    period_start = F.expr("block div quota") * period
     return (
         number_in_lanes(drawn, "number", ["draw"])
         .where(F.col("position") < F.col("wanted"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(wanted - 1 - position) div size"))))
         .withColumn("taken_before", F.col("epoch") * F.col("size") + F.col("position"))
         .withColumn("block", F.expr(f"taken_before div {block_size:d}"))
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(slots), ["number", "turn"])
-        .withColumns({name: period_start + F.col(name) for name in ("release", "deadline", "slot")})
+        # The timetable grows out of a few rows, so Spark would take it for small enough to broadcast.
+        .join(pfair_timetable(spark, quotas, n_slots).hint("merge"), ["number", "block"])
         .withColumn("position", F.col("slot") * block_size + F.col("taken_before") % block_size)
-        .withColumn("target_share", F.col("quota") / period)
+        .where(F.col("position") < total)
         .select("row.*", *RESULTS)
     )
 
@@ -116,24 +120,95 @@ def single_epoch_weights(sizes: Mapping[str | None, int], weights: Weights) -> d
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of positive ``weights``, rounded if they exceed ``MAX_PERIOD``."""
-    total = sum(weights)
-    shares = [Fraction(weight / total).limit_denominator(MAX_PERIOD) for weight in weights]
-    period = math.lcm(*{share.denominator for share in shares})
-    if period > MAX_PERIOD or not all(shares) or sum(shares) != 1:
-        period = MAX_PERIOD
-    return [max(round(period * weight / total), 1) for weight in weights]
-
-
-def pfair_period(quotas: Sequence[int]) -> list[tuple[int, int, int, int, int]]:
-    """One period in which source ``i`` gets ``quotas[i]`` slots: (slot, source, its turn, release, deadline)."""
-    period, timetable = sum(quotas), []
-    unreleased, released = [(0, source, 0) for source in range(len(quotas))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            release, source, turn = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(turn + 1) * period // quotas[source]), source, turn, release))
-        deadline, source, turn, release = heapq.heappop(released)
-        timetable.append((slot, source, turn, release, deadline))
-        heapq.heappush(unreleased, ((turn + 1) * period // quotas[source], source, turn + 1))
-    return timetable
+    """Whole numbers in exactly the proportions of ``weights``, each read as the decimal that it prints as."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*{weight.denominator for weight in exact})
+    return [int(weight * scale) for weight in exact]
+
+
+def pfair_timetable(spark: SparkSession, quotas: Sequence[int], n_slots: int, stretch_slots: int = 2**16) -> DataFrame:
+    """For each ``slot`` below ``n_slots``, the ``block`` of source ``number`` in it, its ``release`` and ``deadline``.
+
+    ``quotas`` are the sources' positive whole weights. A task holds one stretch of ``stretch_slots`` at a time, or
+    of one slot per source if those are more. The result does not depend on that length.
+    """
+    length = max(stretch_slots, len(quotas))
+    n_stretches = -(-n_slots // length)
+    tasks = min(n_stretches, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+
+    def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (number for batch in batches for number in batch["id"].to_pylist()):
+            slots, backlogs = _backlog_lows(quotas, range(max(stretch - 1, 0) * length, stretch * length))
+            yield pa.record_batch({"stretch": np.full(len(slots), stretch), "slot": slots, "backlog": backlogs})
+
+    def fill(key: tuple[pa.Scalar, ...], lows: pa.Table) -> pa.Table:
+        slots = range(n_slots)[key[0].as_py() * length :][:length]
+        backlogs = dict(zip(lows["slot"].to_pylist(), lows["backlog"].to_pylist(), strict=True))
+        served = _earliest_deadline_first(quotas, slots, _waiting_at(quotas, slots.start, backlogs))
+        return pa.table([np.array(slots), *np.array(served).T], ["slot", *_Block._fields])
+
+    # A stretch needs only the latest low of each height, so a low is handed on until there is another.
+    replaced_in = F.lead("stretch", default=n_stretches).over(Window.partitionBy("backlog").orderBy("stretch"))
+    return (
+        spark.range(n_stretches, numPartitions=tasks)
+        .mapInArrow(find_lows, "stretch long, slot long, backlog long")
+        .withColumn("replaced_in", replaced_in)
+        .select(F.explode(F.sequence("stretch", F.col("replaced_in") - 1)).alias("stretch"), "slot", "backlog")
+        .repartition(tasks, "stretch")
+        .groupBy("stretch")
+        .applyInArrow(fill, "slot long, number long, block long, release long, deadline long")
+    )
+
+
+def _released_before(slot: int, quota: int, period: int) -> int:
+    return -(-slot * quota // period)
+
+
+def _block(number: int, block: int, quota: int, period: int) -> _Block:
+    return _Block(-(-(block + 1) * period // quota), number, block, block * period // quota)
+
+
+def _released_in(quotas: Sequence[int], slots: range) -> Iterator[_Block]:
+    period = sum(quotas)
+    for number, quota in enumerate(quotas):
+        for block in range(_released_before(slots.start, quota, period), _released_before(slots.stop, quota, period)):
+            yield _block(number, block, quota, period)
+
+
+def _backlog_lows(quotas: Sequence[int], slots: range) -> tuple[np.ndarray, np.ndarray]:
+    """The slots, up to ``slots.stop`` inclusive, that begin with a lower backlog than all later ones, and theirs."""
+    period = sum(quotas)
+    first = sum(_released_before(slots.start, quota, period) for quota in quotas) - slots.start
+    releases = np.fromiter((block.release - slots.start for block in _released_in(quotas, slots)), np.int64)
+    backlogs = np.cumsum(np.append(first, np.bincount(releases, minlength=len(slots)) - 1))
+    lowest_from = np.minimum.accumulate(backlogs[::-1])[::-1]
+    lows = np.flatnonzero(np.append(backlogs[:-1] < lowest_from[1:], True))
+    return slots.start + lows, backlogs[lows]
+
+
+def _waiting_at(quotas: Sequence[int], slot: int, lows: Mapping[int, int]) -> list[_Block]:
+    """The heap of the blocks that were released before ``slot`` and are not yet served.
+
+    Each source has at most one released block that is not yet due. Such blocks yield to all that are, so one is
+    served only when the backlog falls below their number.
+    """
+    period, waiting = sum(quotas), []
+    current = (_block(number, slot * quota // period, quota, period) for number, quota in enumerate(quotas))
+    unreleased = sorted(current, key=lambda block: -block.release)
+    for low, backlog in sorted(lows.items()):
+        while unreleased and unreleased[-1].release < low:
+            heapq.heappush(waiting, unreleased.pop())
+        while len(waiting) > backlog:
+            heapq.heappop(waiting)
+    return waiting
+
+
+def _earliest_deadline_first(quotas: Sequence[int], slots: range, waiting: list[_Block]) -> list[_Block]:
+    released, served = defaultdict(list), []
+    for block in _released_in(quotas, slots):
+        released[block.release].append(block)
+    for slot in slots:
+        for block in released.pop(slot, ()):
+            heapq.heappush(waiting, block)
+        served.append(heapq.heappop(waiting))
+    return served
