@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.llm import line_templates, mixing, packing, quality_rules, simhash
-from tickerframe.llm.frames import enclose, read_corpus_table
+from tickerframe.llm.frames import enclose, read_corpus_table, with_stored_position
 from tickerframe.session import build_session, new_work_folder
 from tickerframe.sources.stored_table import store
 
+# So many consecutive documents of the mix are packed together. Longer runs pack tighter, and blur its order more.
+RUN_DOCUMENTS = 4096
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the thresholds of their language and source reject, null and empty texts among them.
@@ -54,18 +57,25 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weight each source by the root of its size, and order the mix so that every prefix meets the weights.
 
     Large sources are thinned to their share, while small ones stay whole instead of being repeated.
-    A null source is a source like any other, and texts are not looked at.
+    A null source is a source like any other, and texts are not looked at. Rows of one source that share a
+    ``doc_id``, or lack one, stay or go together, at the first place that any of them is given.
     """
     sizes = mixing.source_sizes(docs)
     weights = mixing.single_epoch_weights(sizes, mixing.tempered_weights(sizes))
-    keyed = enclose(docs, (), doc_id=F.col("doc_id"), source=F.col("source"))
-    mixed = mixing.mix_sources(keyed, weights, total=sum(weights.values()), max_epochs=1)
-    return mixed.orderBy("position").select("row.*")
+    mixed = mixing.mix_sources(docs.select("doc_id", "source"), weights, total=sum(weights.values()), max_epochs=1)
+    key = F.struct("doc_id", "source")
+    places = mixed.groupBy(key.alias("key")).agg(F.min("position").alias("position"))
+    return enclose(docs, (), key=key).join(places.hint("merge"), "key").orderBy("position").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, placed in sequences of 2,048. A null text is packed as empty."""
-    return packing.pack_documents(docs, max_tokens=2048).withColumn("ids_crc32", F.crc32("token_ids"))
+    """The token ids of every piece of every row, placed in sequences of 2,048. A null text is packed as empty.
+
+    Sequence ids follow the stored order of ``docs`` run by run, so a trainer that reads them in order sees the mix.
+    Rows that were not read from Parquet are one run.
+    """
+    placed, run = with_stored_position(docs.select("doc_id", "text")), F.expr(f"position div {RUN_DOCUMENTS}")
+    return packing.pack_documents(placed, max_tokens=2048, run=run).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.helpers import frame
@@ -67,6 +68,16 @@ def test_sequences_of_many_pools_give_back_the_documents(spark, name):
     assert recovered == {doc_id: ids_of(other, text) for doc_id, text in enumerate(texts)}
 
 
+def test_sequence_ids_ascend_with_the_runs_even_where_one_needs_many_pools(spark, tokenizer):
+    texts = [" a" * (n % 7 if n // 10 != 2 else 300 + n) for n in range(50)]
+    run = F.when(F.col("doc_id") < 40, F.expr("4 - doc_id div 10"))
+    pieces = packing.pack_documents(documents(spark, texts), max_tokens=16, pool_pieces=12, run=run).collect()
+    assert_gapless_sequences(pieces, 16)
+    assert sum(piece.length for piece in pieces) == sum(len(ids_of(tokenizer, text)) for text in texts)
+    sequence_ids, runs = zip(*sorted({(piece.sequence_id, 4 - piece.doc_id // 10) for piece in pieces}), strict=True)
+    assert len(set(sequence_ids)) == len(sequence_ids) and list(runs) == sorted(runs)
+
+
 FRAGMENTS = [*" \n\t.,'!|aZ9é×÷ß\u00a0\u0085\u2003東😀", "'s", "'ll", " the", "  ", "<|endoftext|>"]
 
 

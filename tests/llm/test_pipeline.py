@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.helpers import by_key, frame
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, as_tables, prose
-from tickerframe.sources.stored_table import StoredTable
+from tickerframe.sources.stored_table import StoredTable, store
 
 SCHEMA = f"{DOCUMENT_SCHEMA}, n_chars long"
 
@@ -38,6 +40,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(by_key(pieces, "doc_id")) == set(mixed)
 
 
+def test_packed_sequences_meet_the_weights_run_by_run(spark, tmp_path, monkeypatch, spark_settings):
+    monkeypatch.setattr(corpus_pipeline, "RUN_DOCUMENTS", 12)
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxRecordsPerFile": 7})
+    docs = table_of(spark, [(n, prose(n, 5 + n), "abc"[n // 40]) for n in range(120)]).withColumn("_metadata", F.lit(1))
+    mixed = store(corpus_pipeline.mix_sources(spark, docs, ""), str(tmp_path))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    assert len(mixed.inputFiles()) > 17 and len(pieces) == 120
+    for start in range(0, 120, 12):
+        assert Counter(piece.doc_id // 40 for piece in pieces[start : start + 12]) == {0: 4, 1: 4, 2: 4}
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark):
     rows = [*((n, text, "web") for n, text in enumerate(ODD_TEXTS)), (None, prose(0), None), *[(50, prose(1), "a")] * 2]
     docs = table_of(spark, rows)

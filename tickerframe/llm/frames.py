@@ -4,10 +4,12 @@ import json
 import string
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tickerframe.session import materialize
 from tickerframe.sources.filesystem import escape_glob
 
 BROADCAST_BYTES = 16 * 2**20
@@ -70,3 +72,20 @@ def number_in_lanes(rows: DataFrame, group: str, order: Sequence[str], counted:
     offsets = sizes.select(group, "lane", rows_before.alias("position")).repartition(group, "lane")
     place_in_lane = F.row_number().over(Window.partitionBy(group, "lane").orderBy(*order)) - 1
     return rows.join(offsets, [group, "lane"]).withColumn("position", F.col("position") + place_in_lane)
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in the numbered Parquet files that it is read from.
+
+    This recovers the order in which a sorted table was written, however the files are dealt to tasks. Rows that do
+    not come straight from Parquet have no stored order, and their position is null.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = enclose(rows, ("position",), file=origin["file_path"], index=origin["row_index"])
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("long"))
+    rows_before = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    offsets = materialize(placed.groupBy("file").count().select("file", rows_before.alias("rows_before")))
+    position = (F.col("rows_before") + F.col("index")).alias("position")
+    return placed.join(broadcast_if_small(offsets), "file").select("row.*", position)

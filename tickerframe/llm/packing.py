@@ -4,7 +4,8 @@ Best-two-fit (Friesen and Langston, 1991) fills one sequence at a time with the
 trades the shortest of them for two unpacked pieces, if those fill the freed room more tightly.
 
 Pieces are dealt by their ids into pools of a bounded size, and each pool is packed by itself. That costs one shuffle
-and about half a sequence per pool, and no source or group of copies can overload a task.
+and about half a sequence per pool, and no source or group of copies can overload a task. To keep the order of a mix
+or a curriculum, its consecutive runs of documents get pools of their own.
 """
 
 import math
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerframe.llm.batches import binary_array, offsets_of, owners, places_in_runs, slices_by_bytes
-from tickerframe.llm.frames import text_or_empty
+from tickerframe.llm.frames import broadcast_if_small, text_or_empty
 from tickerframe.llm.tokens import TOKEN, BatchEncoder, is_plain_byte_level
+from tickerframe.session import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _TYPICAL_TOKEN_BYTES = 3
 _BYTES_AT_ONCE = 4 * 2**20
 _PIECES_AT_ONCE = 256
+_IDS_PER_RUN = 2**36
+_POOL = ["run", "pools", "pool"]
 
 
 def pack_documents(
@@ -37,6 +41,7 @@ def pack_documents(
     end_id: int = 0,
     pool_pieces: int = 8192,
     payload: Column | str = "token_ids",
+    run: Column | None = None,
 ) -> DataFrame:
     """One row per piece of a document, with the ``sequence_id`` and ``offset`` at which it is packed.
 
@@ -46,24 +51,36 @@ def pack_documents(
     ``tokenizers`` library, by default ``DEFAULT_TOKENIZER`` in the folder named by ``TOKENIZER_DIR``. A caller
     that needs only something derived from ``token_ids`` names it as ``payload``, which is then shuffled instead.
 
+    ``run`` numbers the parts of the corpus that must stay in order, as ``position div 4096`` does for a mix. A
+    sequence then holds pieces of one run only, and sequence ids ascend with the runs. A null run counts as 0.
+
     A null or empty text is the single id ``end_id``. Repeated rows are each packed, a null ``doc_id`` is carried
     along, equally long pieces are placed in the order of their ``doc_id``, and no rows give no rows. Other
     columns are ignored.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    likely_pieces = texts.agg(F.sum(1 + F.floor(F.octet_length("text") / (_TYPICAL_TOKEN_BYTES * max_tokens))))
-    pools = math.ceil((likely_pieces.first()[0] or 1) / pool_pieces)
+    run = F.lit(0) if run is None else F.coalesce(run, F.lit(0))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), run.cast("long").alias("run"))
+    likely_pieces = F.sum(1 + F.floor(F.octet_length("text") / (_TYPICAL_TOKEN_BYTES * max_tokens)))
+    large_runs = texts.groupBy("run").agg(F.ceil(likely_pieces / pool_pieces).alias("pools")).where(F.col("pools") > 1)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    pieces = _cut_into_pieces(texts, path, max_tokens, end_id).select("doc_id", "piece", "start", "length", payload)
+    pieces = (
+        _cut_into_pieces(texts, path, max_tokens, end_id)
+        .select("run", "doc_id", "piece", "start", "length", payload)
+        .join(broadcast_if_small(materialize(large_runs)), "run", "left")
+        .fillna({"pools": 1})
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), "pools"))
+    )
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _packed(pa.Table.from_batches(batches).drop_columns("pool"), key[0].as_py(), pools, max_tokens)
+        number, pools, pool = (part.as_py() for part in key)
+        first_id = number * _IDS_PER_RUN + pool
+        yield from _packed(pa.Table.from_batches(batches).drop_columns(_POOL), first_id, pools, max_tokens)
         _release_memory()
 
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), pools)).groupBy("pool")
-    return pooled.applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    schema = f"{pieces.drop(*_POOL).schema.toDDL()}, sequence_id long, offset long"
+    return pieces.groupBy(_POOL).applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -104,15 +121,15 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _packed(pool: pa.Table, number: int, pools: int, max_tokens: int) -> list[pa.RecordBatch]:
-    """The pieces of one of ``pools`` pools, sequence by sequence."""
+def _packed(pool: pa.Table, first_id: int, pools: int, max_tokens: int) -> list[pa.RecordBatch]:
+    """The pieces of one of a run's ``pools`` pools, sequence by sequence."""
     order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names])
     lengths = pool["length"].take(order).to_numpy()
     sequences = best_two_fit(lengths.tolist(), max_tokens)
     rows, sizes = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
     tokens_before = offsets_of(lengths[rows])[:-1]
     offsets = tokens_before - np.repeat(tokens_before[offsets_of(sizes)[:-1]], sizes)
-    packed = pool.take(order.take(rows)).append_column("sequence_id", pa.array(owners(sizes) * pools + number))
+    packed = pool.take(order.take(rows)).append_column("sequence_id", pa.array(owners(sizes) * pools + first_id))
     return packed.append_column("offset", pa.array(offsets)).to_batches(_PIECES_AT_ONCE)
 
 
@@ -151,9 +168,10 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, max_tokens: int, end
                 end = sizes[document] - (counts[document] - 1 - piece) * max_tokens
                 start = np.maximum(end - max_tokens, 0)
                 token_ids = binary_array(ids, offsets_of(end - start) * TOKEN.itemsize).cast(pa.binary())
-                columns = [batch["doc_id"][rows].take(document), piece.astype(np.int32), start, end - start, token_ids]
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+                carried = [batch[name][rows].take(document) for name in ("run", "doc_id")]
+                columns = [*carried, piece.astype(np.int32), start, end - start, token_ids]
+                yield pa.record_batch(columns, ["run", "doc_id", "piece", "start", "length", "token_ids"])
         del encoder
         _release_memory()
 
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return texts.mapInArrow(cut, "run long, doc_id long, piece int, start long, length long, token_ids binary")
