@@ -11,20 +11,21 @@ its links instead of all of them.
 """
 
 import math
-from itertools import pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tickerframe.llm.components import connected_components, unite
-from tickerframe.llm.frames import enclose, lower_case_words, text_or_empty
+from tickerframe.llm.frames import enclose, text_or_empty
 from tickerframe.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _BITS = 64
+# The seed of Spark's own xxhash64.
+_SEED = 42
 _HASHES_AT_ONCE = 2**15
 _ROWS_PER_CELL = 2**16
 
@@ -73,14 +74,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of the whole text, with A-Z lower-cased.
 
-    A bit is set if it is set in the XXH64 of over half the shingles, repeats included. A text with fewer words
-    than a shingle is one shingle.
+    Words end at ASCII white space. A bit is set if it is set in the XXH64 of over half the space-joined shingles,
+    repeats included. A text with fewer words than a shingle is one shingle.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice("words", start, shingle_words), " ")))
-    majority = F.arrow_udf(_majority_bits, "long")(F.when(F.size("words") > 0, hashes))
-    words = docs.select("doc_id", lower_case_words(text_or_empty(), WORD).alias("words"))
-    return words.select("doc_id", majority.alias("fingerprint"))
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    return docs.select("doc_id", F.arrow_udf(of_batch, "long")(text_or_empty().cast("binary")).alias("fingerprint"))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = 3, tile_rows: int = 4096) -> DataFrame:
@@ -112,14 +115,15 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, tile_rows: int
     )
 
 
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    hashes, offsets = hash_lists.values.to_numpy().astype("<i8", copy=False), hash_lists.offsets.to_numpy()
-    votes = np.zeros((len(hash_lists), _BITS), np.int64)
-    for row, (first, end) in enumerate(pairwise(offsets.tolist())):
-        for start in range(first, end, _HASHES_AT_ONCE):
-            bits = np.unpackbits(hashes[start : min(start + _HASHES_AT_ONCE, end)].view(np.uint8))
-            votes[row] += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * votes > np.diff(offsets)[:, None]).view("<i8"))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    # Unlike those of strings, these two methods know only ASCII letters and white space.
+    words = text.lower().split()
+    width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
+    hashes, votes = map(xxh64_intdigest, shingles, repeat(_SEED)), np.zeros(_BITS, np.int64)
+    while (part := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")).size:
+        votes += np.unpackbits(part.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(words) - width + 1).view("<i8").item()
 
 
 def _tiles(parts: Column) -> Column:
