@@ -58,6 +58,13 @@ def test_model_comparisons_shuffle_once_after_the_versions_are_reduced(spark, od
     assert plan_of(query(spark, odd_dir)).count("Exchange") == 2
 
 
+def test_closes_are_shuffled_by_ticker_once_and_paths_never(spark, odd_dir, spark_settings):
+    spark_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(scoring.error_by_horizon(spark, odd_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning\(ticker#\d+, \d", plan)) == 1
+    assert plan.count("daily_bars.parquet") == 1
+
+
 @pytest.mark.parametrize("query", [scoring.model_leaderboard, rankings.monthly_leaders])
 def test_lookups_by_few_keys_are_salted(spark, odd_dir, spark_settings, query):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})

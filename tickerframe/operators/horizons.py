@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.functions.scalars import finite
-from tickerframe.functions.windows import entire, so_far, ticker_days
+from tickerframe.functions.windows import entire, so_far
 from tickerframe.operators.cleaning import drop_nulls_in, union_by_name
 from tickerframe.operators.scoring import mae, percentage_error, rmse
 
@@ -17,14 +17,17 @@ def align_paths(paths: DataFrame, closes: DataFrame) -> DataFrame:
     equi-join on ticker and position. The paths of a much-forecast ticker thus spread over many tasks.
     """
     dated = drop_nulls_in(paths, ["origin_date"])
+    timeline, n_after = _timeline(dated, closes), (F.col("n_closes") - F.col("n_before")).alias("n_after")
+    origins = drop_nulls_in(timeline, ["origin_date"]).select("ticker", "origin_date", "n_before", n_after)
+    numbered = timeline.where(F.isnull("origin_date")).withColumnRenamed("n_before", "position")
+    # Left partitioned by ticker, the timeline could draw all paths of a ticker into one task of the joins.
     steps = (
-        dated.join(_origin_positions(dated, closes), ["ticker", "origin_date"])
+        dated.join(origins.repartition("ticker", "origin_date"), ["ticker", "origin_date"])
         .select("*", F.posexplode(F.slice("predicted_closes", 1, F.col("n_after"))).alias("place", "element"))
         .withColumn("step_no", F.col("place") + 1)
         .withColumn("position", F.col("n_before") + F.col("step_no"))
     )
-    numbered = closes.withColumn("position", F.row_number().over(ticker_days()))
-    return steps.join(numbered, ["ticker", "position"]).select(
+    return steps.join(numbered.repartition("ticker", "position"), ["ticker", "position"]).select(
         "path_id",
         "step_no",
         "ticker",
@@ -48,15 +51,16 @@ def error_by_horizon(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _origin_positions(paths: DataFrame, closes: DataFrame) -> DataFrame:
-    """For each distinct origin, how many of its ticker's closes lie up to it and after it."""
+def _timeline(paths: DataFrame, closes: DataFrame) -> DataFrame:
+    """The closes and the distinct origins, each with the number of its ticker's closes up to it and in all."""
     origins = paths.select("ticker", "origin_date").distinct()
     timeline = union_by_name(closes, origins.withColumn("trade_date", F.col("origin_date")))
     order = Window.partitionBy("ticker").orderBy("trade_date", F.col("origin_date").asc_nulls_first())
-    counted = timeline.select(
+    return timeline.select(
         "ticker",
         "origin_date",
+        "trade_date",
+        "close_price",
         F.count("close_price").over(so_far(order)).cast("int").alias("n_before"),
         F.count("close_price").over(entire(order)).cast("int").alias("n_closes"),
     )
-    return drop_nulls_in(counted, ["origin_date"]).withColumn("n_after", F.col("n_closes") - F.col("n_before"))
