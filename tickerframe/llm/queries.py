@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.llm import (
+    decontamination,
     html_extraction,
     licenses,
     line_templates,
@@ -14,6 +15,7 @@ from tickerframe.llm import (
     quality_rules,
     sharding,
     simhash,
+    token_alignment,
 )
 from tickerframe.llm.frames import read_corpus_table, text_or_empty
 from tickerframe.llm.license_templates import FAMILY_NAMES, NOTICES
@@ -110,5 +112,26 @@ def shard_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of the benchmark, and a digest of those items' ids."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir), benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_tokens(_documents(spark, data_dir), details=("pairs", "groups"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *further_columns)

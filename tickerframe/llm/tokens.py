@@ -35,6 +35,14 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def byte_level_spellings(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    byte_of = {chr(letter): bytes([byte]) for byte, letter in enumerate(_BYTE_ALPHABET.tolist())}
+    entries = (tokenizer.id_to_token(token) or "" for token in range(max(tokenizer.get_vocab().values()) + 1))
+    spellings = [b"".join(byte_of.get(letter) or letter.encode() for letter in entry) for entry in entries]
+    return pa.array(spellings, pa.large_binary())
+
+
 class BatchEncoder:
     """Cuts texts into chunks and remembers the ids of a bounded number of them.
 
@@ -50,13 +58,16 @@ class BatchEncoder:
         data, text_offsets = bytes_and_offsets(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.by_word:
-            is_cut[2:-1] = _token_boundaries(data[:-2], data[1:-1], data[2:])
+            is_cut[2:-1] = self._starts_token(data[:-2], data[1:-1], data[2:])
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
         encoded = self._look_up(chunks.dictionary).take(chunks.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _starts_token(self, earlier: np.ndarray, last: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        return _token_boundaries(earlier, last, byte)
+
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
