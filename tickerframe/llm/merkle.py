@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.errors import require_at_least
 from tickerframe.llm.frames import number_in_lanes
-from tickerframe.session import materialize
+from tickerframe.session import new_work_folder
 from tickerframe.sources.stored_table import store
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -48,7 +48,7 @@ def write_manifest(docs: DataFrame, path: str, arity: int = 2, fields: Sequence[
 
     root = _tops(upper).withColumnRenamed("digest", "root").withColumn("proof", F.array().cast(_PROOF))
     subroots = _hand_down(upper, root, arity).select("key.*", F.col("digest").alias("subroot"), "root", "proof")
-    entries = _hand_down(lower, materialize(subroots), arity).selectExpr(
+    entries = _hand_down(lower, _stored(subroots), arity).selectExpr(
         "key AS doc_id", "tree.source", "index AS position", "digest AS leaf", "subroot", "root", "proof"
     )
     return store(entries, path)
@@ -96,9 +96,9 @@ def proof_siblings(proof: Column) -> Column:
 def _grow(leaves: DataFrame, arity: int) -> list[DataFrame]:
     """The levels of the trees over ``(tree, key, digest)``, from the leaves up. A lower tree ends sooner."""
     # Range partitioning reads its input twice, and lanes must not change once they are counted.
-    ranged = materialize(leaves).repartitionByRange("tree", "key", "digest", F.monotonically_increasing_id())
-    lanes = materialize(ranged.withColumn("lane", F.spark_partition_id()))
-    nodes = materialize(number_in_lanes(lanes, "tree", ["key", "digest"]).drop("lane"))
+    ranged = _stored(leaves).repartitionByRange("tree", "key", "digest", F.monotonically_increasing_id())
+    lanes = _stored(ranged.withColumn("lane", F.spark_partition_id()))
+    nodes = _stored(number_in_lanes(lanes, "tree", ["key", "digest"]).drop("lane"))
     last_index = nodes.agg(F.max("position")).first()[0] or 0
     levels = [_with_siblings(nodes.withColumnRenamed("position", "index"), arity)]
     while last_index:
@@ -121,7 +121,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
         "before": F.concat_ws("", *[F.when(slot + shift >= arity, F.col(name)) for shift, name in siblings.items()]),
         "after": F.concat_ws("", *[F.when(slot + shift < arity, F.col(name)) for shift, name in siblings.items()]),
     }
-    return materialize(joined.withColumns(sides).drop("shifted", *siblings.values()))
+    return _stored(joined.withColumns(sides).drop("shifted", *siblings.values()))
 
 
 def _tops(levels: list[DataFrame]) -> DataFrame:
@@ -143,6 +143,11 @@ def _hand_down(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFram
     return nodes
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Files have a true size. A checkpoint would keep its plan's estimate, which each level raises to a power."""
+    return store(rows, new_work_folder(rows.sparkSession, "merkle"))
+
+
 def _is_top() -> Column:
     return (F.col("index") == 0) & (F.col("after") == "")
 
