@@ -9,19 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def call_numpy(function: Callable[..., Sequence[np.ndarray]], *arguments: Column | str, returns: str) -> Column:
-    """Call a NumPy function on a whole Arrow batch of rows at a time, and get its results as a struct column.
+def call_numpy(
+    function: Callable[..., Sequence[np.ndarray]], *arguments: Column | str, returns: str, rows_at_once: int = 10_000
+) -> Column:
+    """Call a NumPy function on many rows at a time, and get its results as a struct column.
 
     A numeric column corresponds to a vector, an array column to a matrix with a row for each row, and null to NaN.
-    ``returns`` names and types the results in order, as in 'mean double, weights array<double>'.
+    ``returns`` names and types the results in order, as in 'mean double, weights array<double>'. ``rows_at_once``
+    bounds the memory that rows of long arrays take.
     """
     result_type = StructType.fromDDL(returns)
 
-    def call(*batches: pa.Array) -> pa.Array:
+    def call_on(*parts: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
-            results = function(*[_to_numpy(batch) for batch in batches])
+            results = function(*map(_to_numpy, parts))
         return pa.StructArray.from_arrays([_to_arrow(result) for result in results], result_type.names)
 
+    def call(*batches: pa.Array) -> pa.Array:
+        starts = range(0, len(batches[0]), rows_at_once)
+        return pa.concat_arrays([call_on(*[batch.slice(start, rows_at_once) for batch in batches]) for start in starts])
+
     return F.arrow_udf(call, result_type)(*arguments)
 
 

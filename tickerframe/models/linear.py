@@ -1,52 +1,57 @@
 """Per ticker, a least-squares model of the close on the closes before it.
 
-Spark aggregates each ticker's rows to a few sums of products. Only those go to Python, which solves the
-small systems of a whole batch of tickers at once.
+Spark groups the samples into blocks, and each block is reduced to a small QR factor. A training period is one block,
+which the calendar bounds. For refits a block is a month: factors merge, so the fit to any set of months, such as all
+before a given one or a rolling year, takes only their factors.
 """
 
-import math
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerframe.errors import require_at_least
 from tickerframe.functions.arrow import call_numpy
-from tickerframe.functions.moments import product_sums, running_product_sums
 from tickerframe.functions.scalars import month_of
-from tickerframe.functions.windows import age_in_rows, so_far, ticker_days
-from tickerframe.numerics.least_squares import correct_lag_regressions, solve_lag_regressions
+from tickerframe.functions.windows import age_in_rows, earlier
+from tickerframe.numerics.qr_factors import factor_blocks, fit_block, fit_merged, fit_running
 from tickerframe.operators.samples import in_training, lag_names, lag_samples, with_lags
 from tickerframe.operators.scoring import mae, rmse
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
 
+# So many tickers, with some ten thousand numbers each, are fitted at once.
+_FITS_AT_ONCE = 128
 
-def fit_linear(split: DataFrame, lookback: int = 5, refinements: int = 1) -> DataFrame:
+
+def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
     """Fit each ticker's training closes on the ``lookback`` before them, with an intercept and no penalty.
 
     Gives ``status``, ``n_samples``, ``intercept`` and the slopes ``coef_<lookback>`` down to ``coef_1``,
     which weighs the latest close. Of equally good fits it takes the slopes of least norm. ``status`` is
-    'ok', 'too_short' without a sample, or 'failed' if the closes are too large to square.
+    'ok', 'too_short' without a sample, or 'failed' if the closes are so large that their differences overflow.
+    """
+    blocks = _sample_blocks(split, lookback, in_training(), "ticker")
+    return _as_models(blocks.withColumn("fit", _weights(fit_block, lookback, "prices", "n_samples")), lookback)
+
 
-    Sums of products lose twice the digits that a nearly singular series has to cost. Each of the ``refinements``
-    wins some back by fitting the residuals in the same way, which takes another pass but no further shuffle.
+def monthly_factors(closes: DataFrame, lookback: int = 5) -> DataFrame:
+    """Per ticker and ``month`` with a close, its ``n_samples`` and their ``factor``: all that a fit needs of them.
+
+    A sample belongs to the month of the close that it predicts. A factor stands on its own, so factors can be stored,
+    and new months added to them.
     """
-    is_sample = f"row_no > {lookback} AND row_no <= n_train"
-    sums = (
-        _with_anchor(with_lags(split, lookback), lookback)
-        .groupBy("ticker")
-        .agg(
-            F.count_if(F.expr(is_sample)).alias("n_samples"),
-            F.max("anchor").alias("anchor"),
-            product_sums(_terms(lookback), is_sample).alias("sums"),
-        )
-    )
-    solved = sums.select("*", *_solution(lookback))
-    for _ in range(refinements):
-        solved = _refined(solved, with_lags(split, lookback).where(is_sample))
-    solved = solved.drop("anchor", "sums")
-    status = F.when(F.col("n_samples") == 0, "too_short").when(F.isnull("intercept"), "failed").otherwise("ok")
-    return solved.select("ticker", status.alias("status"), *solved.drop("ticker").columns)
+    blocks = _sample_blocks(closes, lookback, F.lit(True), "ticker", F.trunc("trade_date", "month").alias("month"))
+    reduce_block = partial(factor_blocks, width=lookback + 1)
+    factor = call_numpy(reduce_block, "prices", "n_samples", returns="anchor double, r array<double>")
+    return blocks.select("ticker", "month", "n_samples", factor.alias("factor"))
+
+
+def fit_factors(factors: DataFrame, lookback: int = 5) -> DataFrame:
+    """The models of :func:`fit_linear`, fitted to whichever :func:`monthly_factors` of each ticker are given."""
+    blocks = F.sort_array(F.collect_list(_block())).alias("blocks")
+    gathered = factors.groupBy("ticker").agg(F.sum("n_samples").alias("n_samples"), blocks)
+    return _as_models(gathered.withColumn("fit", _fit_blocks(fit_merged, lookback)), lookback)
 
 
 def with_training_error(models: DataFrame, split: DataFrame) -> DataFrame:
@@ -90,29 +95,23 @@ def forecast_next_close(
     )
 
 
-def walk_forward(closes: DataFrame, lookback: int = 5, min_samples: int = 30) -> DataFrame:
-    """Refit each ticker every month on all its earlier samples, and score the fit on that month.
+def walk_forward(
+    closes: DataFrame, lookback: int = 5, min_samples: int = 30, window_months: int | None = None
+) -> DataFrame:
+    """Refit each ticker every month on its earlier samples, and score the fit on that month.
 
-    Sums of products add up, so the fits come from a running total of monthly sums, and the cost stays
-    linear in the rows however many refits there are.
+    Those are all earlier samples, or the ones of the ``window_months`` calendar months before. A month with fewer than
+    ``min_samples`` of them has no row. Every sample is factored once, however many fits it takes part in.
     """
-    samples = (
-        _with_anchor(with_lags(closes, lookback), lookback)
-        .where(F.isnotnull(lag_names(lookback)[-1]))
-        .withColumn("month", F.trunc("trade_date", "month"))
-    )
-    terms = _terms(lookback)
-    before = "PARTITION BY ticker ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    models = (
-        samples.groupBy("ticker", "month")
-        .agg(F.max("anchor").alias("anchor"), product_sums(terms).alias("monthly_sums"))
-        .withColumn("sums", running_product_sums("monthly_sums", len(terms), before))
-        .withColumn("n_train", F.col("sums")[0].cast("bigint"))
-        .where(F.col("n_train") >= min_samples)
-        .select("ticker", "month", "n_train", *_solution(lookback))
-    )
+    factors = monthly_factors(closes, lookback).where(F.col("n_samples") > 0)
+    if window_months is None:
+        fits = _growing_fits(factors, lookback)
+    else:
+        fits = _rolling_fits(factors, lookback, window_months)
+    models = fits.where(F.col("n_train") >= min_samples).select("ticker", "month", "n_train", *_estimates(lookback))
+    samples = with_lags(closes, lookback).where(F.isnotnull(lag_names(lookback)[-1]))
     return (
-        _with_prediction(samples.join(models, ["ticker", "month"]))
+        _with_prediction(samples.withColumn("month", F.trunc("trade_date", "month")).join(models, ["ticker", "month"]))
         .groupBy("ticker", "month", "n_train")
         .agg(F.count("*").alias("n_test"), mae().alias("mae"), rmse().alias("rmse"))
         .withColumn("month", month_of("month"))
@@ -129,40 +128,57 @@ def _fitted(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") == "ok")
 
 
-def _with_anchor(rows: DataFrame, lookback: int) -> DataFrame:
-    """Add the latest lag of the ticker's first sample. Measuring prices from it keeps their sums small."""
-    return rows.withColumn("anchor", F.nth_value("close_price", lookback).over(so_far(ticker_days())))
+def _sample_blocks(closes: DataFrame, lookback: int, condition: Column, *key: Column | str) -> DataFrame:
+    """Per key, the ``prices`` of its ``n_samples`` samples that meet the condition, laid end to end in date order."""
+    lags = lag_names(lookback)
+    prices = F.array(*lags, "close_price").alias("prices")
+    samples = F.sort_array(F.collect_list(F.when(condition & F.isnotnull(lags[-1]), F.struct("trade_date", prices))))
+    figures = F.size(samples).cast("bigint").alias("n_samples"), F.flatten(samples["prices"]).alias("prices")
+    return with_lags(closes, lookback).groupBy(*key).agg(*figures)
 
 
-def _terms(lookback: int) -> list[str]:
-    steps = [f"{later} - {earlier}" for later, earlier in pairwise(lag_names(lookback))]
-    return ["1D", "lag_1 - anchor", *steps, "close_price - lag_1"]
+def _as_models(fits: DataFrame, lookback: int) -> DataFrame:
+    status = F.when(F.col("n_samples") == 0, "too_short").when(F.col("fit")[0].isNull(), "failed").otherwise("ok")
+    return fits.select("ticker", status.alias("status"), "n_samples", *_estimates(lookback))
 
 
-def _estimates(lookback: int, solver: Callable, *further_arguments: str) -> dict[str, Column]:
-    fit = call_numpy(solver, "sums", "anchor", *further_arguments, returns="intercept double, slopes array<double>")
-    return {"intercept": fit.intercept, **{f"coef_{k}": fit.slopes[k - 1] for k in range(lookback, 0, -1)}}
+def _growing_fits(factors: DataFrame, lookback: int) -> DataFrame:
+    """One running merge through a ticker's months gives the ``fit`` before each of them."""
+    return (
+        factors.groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(_block())).alias("blocks"))
+        .withColumn("fits", _fit_blocks(fit_running, lookback))
+        .select("ticker", "fits", F.posexplode("blocks").alias("place", "block"))
+        .select("ticker", "block.*", F.slice("fits", F.col("place") * (lookback + 1) + 1, lookback + 1).alias("fit"))
+        .withColumn("n_train", F.sum("n_samples").over(earlier(Window.partitionBy("ticker").orderBy("month"))))
+    )
 
 
-def _solution(lookback: int) -> list[Column]:
-    return [estimate.alias(name) for name, estimate in _estimates(lookback, solve_lag_regressions).items()]
+def _rolling_fits(factors: DataFrame, lookback: int, months: int) -> DataFrame:
+    """Each ``fit`` merges its own months, so a spike leaves no rounding error behind once it is out of the window."""
+    require_at_least(1, window_months=months)
+    before = Window.partitionBy("ticker").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-months, -1)
+    windows = {"n_train": F.sum("n_samples").over(before), "blocks": F.collect_list(_block()).over(before)}
+    return factors.withColumns(windows).withColumn("fit", _fit_blocks(fit_merged, lookback))
 
 
-def _refined(solved: DataFrame, samples: DataFrame) -> DataFrame:
-    lookback = lookback_of(solved)
-    products = [F.sum(F.expr(f"({term}) * (actual - predicted)")) for term in _terms(lookback)[:-1]]
-    corrections = _estimates(lookback, correct_lag_regressions, "residual_sums")
-    n_sums = math.comb(len(_terms(lookback)) + 1, 2)
-    # Carried as single numbers, the model's columns keep this a hash aggregate.
-    sums = F.array(*[F.first(F.col("sums")[place]) for place in range(n_sums)]).alias("sums")
-    carried = [F.first(name).alias(name) for name in solved.drop("ticker", "sums").columns]
-    return (
-        _with_prediction(solved.join(samples.select("ticker", "close_price", *lag_names(lookback)), "ticker", "left"))
-        .groupBy("ticker")
-        .agg(*carried, sums, F.array(*products).alias("residual_sums"))
-        .withColumns({name: F.col(name) + F.coalesce(change, F.lit(0.0)) for name, change in corrections.items()})
-        .drop("residual_sums")
-    )
+def _block() -> Column:
+    return F.when(F.col("n_samples") > 0, F.struct("month", "n_samples", "factor"))
+
+
+def _fit_blocks(solver: Callable, lookback: int) -> Column:
+    return _weights(solver, lookback, "blocks.factor.anchor", F.flatten("blocks.factor.r"))
+
+
+def _weights(solver: Callable, lookback: int, *arguments: Column | str) -> Column:
+    """As a generator of one row, the solver is not run once more for each filter on its results."""
+    solve = partial(solver, width=lookback + 1)
+    weights = call_numpy(solve, *arguments, returns="weights array<double>", rows_at_once=_FITS_AT_ONCE).weights
+    return F.explode_outer(F.array(weights))
+
+
+def _estimates(lookback: int) -> list[Column]:
+    return [F.col("fit")[k].alias(f"coef_{k}" if k else "intercept") for k in (0, *range(lookback, 0, -1))]
 
 
 def _prediction(lookback: int) -> Column:
