@@ -58,6 +58,18 @@ def select_ticker(rows: DataFrame, ticker: str) -> DataFrame:
     return rows.where(F.col("ticker") == ticker)
 
 
+def of_tickers(rows: DataFrame, wanted: DataFrame, most_listed: int = 100) -> DataFrame:
+    """The rows of the tickers that occur in ``wanted``.
+
+    Up to ``most_listed`` tickers become a filter, by which a scan can skip files and pages. More are joined.
+    """
+    tickers = distinct_tickers(wanted)
+    listed = [row.ticker for row in tickers.take(most_listed + 1)]
+    if len(listed) > most_listed:
+        return rows.join(tickers, "ticker", "left_semi").select(rows["*"])
+    return rows.where(F.col("ticker").isin(listed))
+
+
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

@@ -13,6 +13,11 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions if someone has chosen it, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
+
+
 def join_on_few_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """An inner join that spreads ``rows`` over all tasks, however few keys they have, without a broadcast.
 

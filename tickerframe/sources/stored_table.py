@@ -117,15 +117,18 @@ class StoredTable:
     def _add_version(self, rows: DataFrame, kind: str) -> _Version:
         number = max((version.number for version in self._versions()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+        self._write_files(rows, version.path)
+        return version
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write
         if self._partition is not None:
             # An empty file keeps the schema for a read that finds no partition.
-            rows.limit(0).write.parquet(f"{version.path}/{_SCHEMA_FOLDER}")
+            rows.limit(0).write.parquet(f"{folder}/{_SCHEMA_FOLDER}")
             gathered = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             writer = gathered.write.partitionBy(_PARTITION).mode("append")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = rows.schema
-        return version
 
     def _scan(self, versions: Sequence[_Version], partitions: Sequence[str | None] | None = None) -> DataFrame:
         folders = [escape_glob(version.path) for version in versions]
