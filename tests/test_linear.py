@@ -1,16 +1,26 @@
 """The linear models, against a least-squares solver run on each series."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, panel_of
+from tests.helpers import assert_same_rows, by_key, panel_of, weekdays
 from tests.odd_tables import walk
-from tickerframe.models.linear import fit_linear, predict_linear, with_training_error
+from tickerframe.models.linear import (
+    fit_factors,
+    fit_linear,
+    monthly_factors,
+    predict_linear,
+    walk_forward,
+    with_training_error,
+)
 from tickerframe.operators.samples import chronological_split
 from tickerframe.queries import models, streams
 from tickerframe.queries.inputs_sql import MERGED
+from tickerframe.sources.stored_table import store
 
 CLOSE_ENOUGH = {"rel": 1e-8, "abs": 1e-7}
 
@@ -84,6 +94,28 @@ def test_walking_forward(spark, data_dir):
     assert_same_rows(models.walk_forward_linear(spark, data_dir), expected, **CLOSE_ENOUGH)
 
 
+def test_walking_forward_on_a_rolling_year(spark, data_dir):
+    expected = []
+    for ticker, (dates, closes) in brute_force.known_closes(data_dir).items():
+        months = np.array(dates, "datetime64[M]")
+        for month in np.unique(months):
+            first, start, end = np.maximum(np.searchsorted(months, [month - 12, month, month + 1]), 5).tolist()
+            if start - first >= 30:
+                model, window = brute_force.linear_model(closes[first - 5 : start]), closes[start - 5 : end]
+                errors = brute_force.linear_predictions(model, window)[:-1] - window[5:]
+                scores = np.abs(errors).mean(), np.sqrt(np.mean(errors**2))
+                expected.append((ticker, str(month), start - first, end - start, *scores))
+    assert_same_rows(models.rolling_year_linear(spark, data_dir), expected, **CLOSE_ENOUGH)
+
+
+def test_stored_factors_merge_with_those_of_later_months(spark, tmp_path):
+    closes = np.array(walk(np.random.default_rng(2), 100))
+    panel = panel_of(spark, a=closes)
+    stored = store(monthly_factors(panel.where("trade_date < '2020-04-01'")), str(tmp_path))
+    added = monthly_factors(panel.where("trade_date >= '2020-03-20'")).where("month >= '2020-04-01'")
+    assert fit_factors(added.union(stored)).first()[2:] == approx((95, *np.hstack(brute_force.linear_model(closes))))
+
+
 def test_exact_and_singular_fits(spark):
     panel = panel_of(spark, cycle=[10, 12, 11, 15, 13, 17] * 10, flat=[39.28] * 60, ramp=range(60))
     fits = by_key(fit_linear(chronological_split(panel)), "ticker")
@@ -108,22 +140,63 @@ def test_slopes_do_not_depend_on_the_price_level_or_unit(spark):
         assert fits[ticker][4:] == approx(fits["plain"][4:], abs=1e-8)
 
 
-def test_a_ticker_whose_squares_overflow_fails_alone(spark):
-    split = chronological_split(panel_of(spark, absurd=[1e200, 1, 3e200] * 20, fine=range(60)))
+def test_a_ticker_whose_differences_overflow_fails_alone(spark):
+    panel = panel_of(spark, absurd=[1e308, 1, -1e308] * 20, vast=[1e200, 1, 3e200] * 20, fine=range(60))
+    split = chronological_split(panel)
     fits = with_training_error(fit_linear(split), split)
-    assert {row.ticker: row.status for row in fits.collect()} == {"absurd": "failed", "fine": "ok"}
-    assert {row.ticker for row in predict_linear(fits, split).collect()} == {"fine"}
+    assert {row.ticker: row.status for row in fits.collect()} == {"absurd": "failed", "vast": "ok", "fine": "ok"}
+    assert {row.ticker for row in predict_linear(fits, split).collect()} == {"vast", "fine"}
 
 
-@pytest.mark.parametrize(("refinements", "rel"), [(1, 1e-9), (2, 1e-10)])
-def test_short_series_with_halts_and_spikes_are_fitted_as_well_as_by_an_svd(spark, refinements, rel):
+def test_short_series_with_halts_and_spikes_are_fitted_as_well_as_by_an_svd(spark):
     random = np.random.default_rng(0)
     series = {"spike": [387.08, 402.36, 405.5, 406.19, 405.99, 425.66, 429.64, 4239.8, 422.36, 412.6, 418.58]}
     for n in range(600):
         closes, place = np.array(walk(random, random.integers(11, 20), random.uniform(5, 500))), random.integers(11)
         closes[place : place + (1 if n % 2 else 4)] = round(closes[place] * (10 if n % 2 else 1), 2)
         series[str(n)] = closes.tolist()
-    fits = by_key(fit_linear(chronological_split(panel_of(spark, **series), 1), refinements=refinements), "ticker")
+    fits = by_key(fit_linear(chronological_split(panel_of(spark, **series), 1)), "ticker")
     for ticker, closes in series.items():
         expected = np.hstack(brute_force.linear_model(np.array(closes)))
-        assert np.abs(fits[ticker][3:] - expected).max() <= max(1e-6, rel * np.abs(expected).max())
+        assert np.abs(fits[ticker][3:] - expected).max() <= max(1e-6, 1e-10 * np.abs(expected).max())
+
+
+def exact_model(closes):
+    """The intercept and the slopes of least norm, oldest lag first, by conjugate gradients in rational numbers."""
+    samples = np.array([[Fraction(close) for close in closes[n : n + 6]] for n in range(len(closes) - 5)])
+    means = samples.sum(axis=0) / len(samples)
+    products = (samples - means).T @ (samples - means)
+    slopes, residual, direction = 0 * means[:-1], products[:-1, -1], products[:-1, -1]
+    while size := residual @ residual:
+        pushed = products[:-1, :-1] @ direction
+        step = size / (direction @ pushed)
+        slopes, residual = slopes + step * direction, residual - step * pushed
+        direction = residual + (residual @ residual) / size * direction
+    return means[-1] - means[:-1] @ slopes, slopes
+
+
+def test_long_halts_and_spikes_cost_no_more_digits_than_in_an_svd(spark):
+    random, series = np.random.default_rng(3), {}
+    for n in range(150):
+        # January and February have 43 weekdays. A halt leaves only their last days to learn from, one with a spike.
+        closes, halt = np.array(walk(random, 48, random.uniform(5, 500))), random.integers(30, 42)
+        closes[:halt] = closes[halt - 1]
+        closes[random.integers(halt, 48)] *= 10 if n % 3 else 1
+        series[str(n)] = closes.round(2)
+    panel = panel_of(spark, **series)
+    walked = by_key(walk_forward(panel), "ticker")
+    fits = by_key(fit_linear(chronological_split(panel.where("trade_date < '2020-03-01'"), 1)), "ticker")
+
+    def figures(model, closes):
+        mae = np.abs(brute_force.linear_predictions(model, closes[38:])[:-1] - closes[43:]).mean()
+        return np.array([mae, model[0], *model[1]], float)
+
+    ours, theirs = [], []
+    for ticker, closes in series.items():
+        exact = figures(exact_model(closes[:43]), np.array(list(map(Fraction, closes))))
+        sizes = np.maximum(1, [exact[0], *[np.abs(exact[1:]).max()] * 6])
+        ours.append(np.max(np.abs([walked[ticker].mae, *fits[ticker][3:]] - exact) / sizes))
+        theirs.append(np.max(np.abs(figures(brute_force.linear_model(closes[:43]), closes) - exact) / sizes))
+    shares = [0.5, 0.9, 0.99, 1]
+    assert np.all(np.quantile(ours, shares) <= 5 * np.quantile(theirs, shares))
+    assert np.median(ours) < 1e-12

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.models import arima, forest, linear
+from tickerframe.models.arima_orders import ArimaOrder
 from tickerframe.models.unit_root import unit_root_tests
+from tickerframe.operators.cleaning import drop_incomplete_rows
+from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import backtest_summary
 from tickerframe.plans import maintain, pooled, study
+from tickerframe.plans.compare_orders import compare_orders
 from tickerframe.queries import inputs
 from tickerframe.schemas import LINEAR
 from tickerframe.session import new_work_folder
@@ -37,6 +41,18 @@ def walk_forward_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.walk_forward(inputs.closes(spark, data_dir))
 
 
+def rolling_year_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's error of a linear model refitted on only the twelve months before it."""
+    return linear.walk_forward(inputs.closes(spark, data_dir), window_months=12)
+
+
+def stored_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features in buckets by ticker, and fit each ticker's linear model from there without a shuffle."""
+    table = maintain.feature_table(spark, new_work_folder(spark, "features"))
+    features = table.write(technical_features(inputs.series(spark, data_dir), inputs.AS_OF))
+    return linear.fit_linear(chronological_split(drop_incomplete_rows(features)))
+
+
 def next_close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next close and trading signal, from a linear model of its whole history."""
     closes = inputs.closes(spark, data_dir)
@@ -79,6 +95,13 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.search_ar_order(inputs.split_closes(spark, data_dir))
 
 
+def arima_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights, fit and test error of ARIMA(2,1,2), (1,0,1) and (0,2,2), from 12 training rows up."""
+    orders = [ArimaOrder(2, 1, 2), ArimaOrder(1, 0, 1), ArimaOrder(0, 2, 2)]
+    split = inputs.split_closes(spark, data_dir).where(F.col("n_train") >= arima.minimum_rows())
+    return compare_orders(split, orders, new_work_folder(spark, "arima-orders")).scores.drop("status", "reason")
+
+
 def arima_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(5,1,0) forecasts through each ticker's test period, beside the actual closes."""
     split = inputs.split_closes(spark, data_dir)
