@@ -68,7 +68,9 @@ def test_the_reports_of_an_exploration(spark, tmp_path):
     assert_same_rows(found.skipped_files, [("c.txt", "c", "empty")])
     lacking = {"a": (1, 1, 12), "b": (1, 12, 1)}
     names = ("Close", "OpenInt", "Volume")
-    assert_same_rows(found.missing_values, [(t, name, 12, lacking[t][n]) for t in "ab" for n, name in enumerate(names)])
+    spelled_out = [(t, name, 12, lacking[t][n]) for t in "ab" for n, name in enumerate(names)]
+    assert_same_rows(found.of_ticker("a").union(found.of_ticker("b")), spelled_out)
+    assert_same_rows(found.missing_values, [row for row in spelled_out if row[3] < 12])
     heads = found.first_rows_per_ticker
     assert column(heads, "close_price", "a") == [10, 11, 12, 13, 14]
     assert column(heads, "volume", "b") == [0, 5, 10, 15, 20]

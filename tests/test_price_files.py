@@ -14,7 +14,8 @@ from tickerframe.errors import InvalidDateError, NoPriceFilesError
 from tickerframe.plans.ingest import load_prices, prepare_features
 from tickerframe.queries.catalog import all_queries, all_statements
 from tickerframe.sources import price_files
-from tickerframe.sources.price_files import FileLayout, audit_files, date_problems, missing_values, parse_prices
+from tickerframe.sources.file_gaps import missing_values
+from tickerframe.sources.price_files import FileLayout, audit_files, date_problems, parse_prices
 from tickerframe.sources.price_folder import read_price_folder
 from tickerframe.sources.stored_table import StoredTable
 from tickerframe.sources.tables import read_table
@@ -33,15 +34,17 @@ def write_folder(folder: Path, data_dir: str) -> str:
     return str(folder)
 
 
-def write_troubled_folder(spark, folder: Path) -> str:
-    """A good file, one with a colon in its name, and one that no longer matches its checksum."""
-    text = b"Date,Close\n2024-01-02,1\n"
-    damaged = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/damaged.txt")
-    stream = damaged.getFileSystem(spark._jsc.hadoopConfiguration()).create(damaged)
-    stream.write(text.replace(b"1", b"7"))
-    stream.close()
-    for name in ("good.txt", "NYSE:IBM.txt", "damaged.txt"):
-        (folder / name).write_bytes(text)
+def write_texts(folder: Path, texts: dict) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def write_troubled_folder(folder: Path) -> str:
+    """A good file, one with a colon in its name, and a link to itself, which fails to open."""
+    write_texts(folder, dict.fromkeys(("good.txt", "NYSE:IBM.txt"), "Date,Close\n2024-01-02,1\n"))
+    (folder / "damaged.txt").symlink_to("damaged.txt")
     return str(folder)
 
 
@@ -171,7 +174,7 @@ def test_a_real_folder_loads_like_the_table(spark, data_dir, tmp_path):
 
 
 def test_loading_goes_on_past_an_unreadable_file_and_odd_names(spark, tmp_path):
-    files = read_price_folder(spark, write_troubled_folder(spark, tmp_path / "files"))
+    files = read_price_folder(spark, write_troubled_folder(tmp_path / "files"))
     assert_same_rows(load_prices(files, f"{tmp_path}/out").select("ticker"), [("good",), ("NYSE:IBM",)])
     skipped = StoredTable(spark, f"{tmp_path}/out/skipped_files").read()
     assert_same_rows(skipped, [("damaged.txt", "damaged", "unreadable")])

@@ -182,7 +182,7 @@ def test_watching_a_real_folder_misses_no_file(spark, odd_dir, tmp_path):
 
 
 def test_watching_goes_on_past_an_unreadable_file_and_odd_names(spark, tmp_path):
-    folder, loader = write_troubled_folder(spark, tmp_path / "files"), PriceFileLoader(spark, f"{tmp_path}/job")
+    folder, loader = write_troubled_folder(tmp_path / "files"), PriceFileLoader(spark, f"{tmp_path}/job")
     for _ in range(2):
         seen = loader.catch_up(loader.watch(folder)).select("ticker", "status", "n_records")
         assert_same_rows(seen, [("good", "ok", 1), ("NYSE:IBM", "ok", 1), ("damaged", "unreadable", 0)])

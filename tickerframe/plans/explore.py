@@ -2,6 +2,7 @@
 
 import datetime
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,16 @@ from tickerframe.operators.ordering import head_per_ticker, head_rows
 from tickerframe.operators.rankings import highest_mean_return, most_volatile_month
 from tickerframe.parallelism import run_together
 from tickerframe.plans.ingest import panel_from_files, screen_files
-from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout, tally_missing_values
+from tickerframe.sources.file_gaps import GapReport, report_gaps
+from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout
 from tickerframe.sources.stored_table import store
 
 
 @dataclass(frozen=True)
-class Exploration:
-    """The stored reports of an exploration, in reading order."""
+class Exploration(GapReport):
+    """The stored reports of an exploration: the files' gaps, and then these, in reading order."""
 
     skipped_files: DataFrame
-    missing_values: DataFrame
     first_rows_per_ticker: DataFrame
     first_rows: DataFrame
     findings: DataFrame
@@ -35,11 +36,11 @@ def explore(
 
     ``findings`` names the ticker with the 'highest_mean_return' and the 'most_volatile_month'.
     """
-    screened = screen_files(files, output, count_values=True)
+    screened = screen_files(files, output, count_values=True, layout=layout)
     kept = recent_years(fill_gaps(panel_from_files(screened.files, layout, further_columns=True)), as_of, years)
-    missing, panel = run_together(
-        lambda: store(tally_missing_values(screened.inventory), f"{output}/missing_values"),
+    panel, *gaps = run_together(
         lambda: store(with_volatility(with_moving_averages(with_daily_return(kept))), f"{output}/filled_panel"),
+        *[partial(store, rows, f"{output}/{name}") for name, rows in vars(report_gaps(screened.inventory)).items()],
     )
     heads, head, best_ticker, wildest_month = run_together(
         lambda: store(head_per_ticker(panel.select(kept.columns)), f"{output}/first_rows_per_ticker"),
@@ -48,7 +49,7 @@ def explore(
         lambda: _finding("most_volatile_month", most_volatile_month(panel), "volatility"),
     )
     findings = union_by_name(best_ticker, wildest_month).select("finding", "ticker", "trade_month", "figure")
-    return Exploration(screened.skipped, missing, heads, head, store(findings, f"{output}/findings"))
+    return Exploration(*gaps, screened.skipped, heads, head, store(findings, f"{output}/findings"))
 
 
 def _finding(name: str, leader: DataFrame, figure: str) -> DataFrame:

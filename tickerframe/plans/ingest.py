@@ -13,6 +13,7 @@ from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.versions import latest_in_series
 from tickerframe.session import new_work_folder
 from tickerframe.sources.price_files import (
+    DATE_FORMAT_COLUMNS,
     SKIP_REASONS,
     STANDARD_LAYOUT,
     FileLayout,
@@ -20,12 +21,17 @@ from tickerframe.sources.price_files import (
     date_problems,
     deal_out,
     deal_out_by_ticker,
+    file_date_formats,
+    is_from_folder,
     parse_prices,
     set_large_files_apart,
     skipped_files,
     take_inventory,
+    ticker_from_path,
+    with_file_votes,
 )
 from tickerframe.sources.stored_table import store
+from tickerframe.sources.ticker_table import TickerTable
 
 logger = logging.getLogger(__name__)
 
@@ -39,28 +45,43 @@ class ScreenedFiles(NamedTuple):
     n_files: dict[str, int]
 
 
-def screen_files(files: DataFrame, output: str, count_values: bool = False) -> ScreenedFiles:
-    """Check all files in one pass, and store ``skipped_files``: each price file that does not load, with its reason."""
-    found, status = Observation(), F.col("status")
-    counts = [F.count_if(status == name).alias(name) for name in ("ok", *SKIP_REASONS)]
-    observed = take_inventory(files, count_values).observe(found, F.count("records_before").alias("pieces"), *counts)
+def screen_files(
+    files: DataFrame, output: str, count_values: bool = False, layout: FileLayout = STANDARD_LAYOUT
+) -> ScreenedFiles:
+    """Check all files in one pass, and store ``skipped_files``: each price file that does not load, with its reason.
+
+    A layout with candidates also stores ``date_formats``: each file's format, and whether it is ambiguous.
+    """
+    found, failed = Observation(), Observation()
+    n_ok = F.count_if((F.col("status") == "ok") & (F.coalesce("records_before", F.lit(0)) == 0)).alias("ok")
+    n_pieces = F.count("records_before").alias("pieces")
+    observed = take_inventory(files, count_values, layout).observe(found, n_pieces, n_ok)
     inventory = store(observed, new_work_folder(files.sparkSession, "inventory"))
-    skipped = store(skipped_files(inventory), f"{output}/skipped_files")
-    if tally := _tally(found.get):
+    reasons = [F.count_if(F.col("reason") == name).alias(name) for name in SKIP_REASONS]
+    skipped = store(skipped_files(inventory).observe(failed, *reasons), f"{output}/skipped_files")
+    if tally := _tally(failed.get):
         logger.warning("Skipped price files (%s) are listed in %s/skipped_files", tally, output)
+    if is_from_folder(files):
+        files, inventory = _still_readable(files, skipped), inventory.join(skipped, "file_path", "left_anti")
     ready = set_large_files_apart(files, inventory if found.get["pieces"] else None)
-    return ScreenedFiles(ready, inventory, skipped, found.get)
+    if layout.date_candidates:
+        ready = with_file_votes(ready, _store_date_formats(inventory, layout, f"{output}/date_formats"))
+    return ScreenedFiles(ready, inventory, skipped, found.get | failed.get)
 
 
-def loadable_files(files: DataFrame, output: str) -> FilesBySize:
-    """The files after :func:`screen_files`. Fails if no file is a price file, or if none of them loads."""
-    screened = screen_files(files, output)
+def require_loadable(screened: ScreenedFiles) -> FilesBySize:
+    """The files that are ready to parse. Fails if no file is a price file, or if none of them loads."""
     if not screened.n_files["ok"]:
         tally = _tally(screened.n_files)
         raise NoPriceFilesError(f"No price file loads: {tally}" if tally else "No file is named <ticker>.txt")
     return screened.files
 
 
+def loadable_files(files: DataFrame, output: str, layout: FileLayout = STANDARD_LAYOUT) -> FilesBySize:
+    """The files after :func:`screen_files` and :func:`require_loadable`."""
+    return require_loadable(screen_files(files, output, layout=layout))
+
+
 def load_prices(
     files: DataFrame, output: str, layout: FileLayout = STANDARD_LAYOUT, strict_dates: bool = False
 ) -> DataFrame:
@@ -68,9 +89,9 @@ def load_prices(
 
     With ``strict_dates``, an invalid date stops the job before anything is loaded; otherwise it is null.
     """
-    dealt = deal_out(loadable_files(files, output))
+    dealt = deal_out(loadable_files(files, output, layout), layout)
     if strict_dates:
-        date_problems(dealt, layout.date_format, strict=True)
+        date_problems(dealt, layout, strict=True)
     return store(parse_prices(dealt, layout), f"{output}/prices")
 
 
@@ -78,7 +99,8 @@ def panel_from_files(
     files: DataFrame | FilesBySize, layout: FileLayout = STANDARD_LAYOUT, further_columns: bool = False
 ) -> DataFrame:
     """Each file's last record of every date. ``further_columns`` adds the undeclared columns, without gaps."""
-    panel = latest_in_series(parse_prices(deal_out_by_ticker(files, layout.date_format), layout), "record_no")
+    records = parse_prices(deal_out_by_ticker(files, layout), layout).drop(*DATE_FORMAT_COLUMNS)
+    panel = latest_in_series(records, "record_no")
     return fill_further_columns(panel) if further_columns else panel.drop("other_columns")
 
 
@@ -91,8 +113,36 @@ def prepare_features(
     further_columns: bool = True,
 ) -> DataFrame:
     """Store and return ``features``: the files' gap-free recent panel, with all indicators and ``further_columns``."""
-    panel = panel_from_files(loadable_files(files, output), layout, further_columns)
-    return store(technical_features(panel, as_of, years), f"{output}/features")
+    return store_features(loadable_files(files, output, layout), as_of, output, years, layout, further_columns)
+
+
+def store_features(
+    files: FilesBySize,
+    as_of: datetime.date,
+    output: str,
+    years: int | None = 10,
+    layout: FileLayout = STANDARD_LAYOUT,
+    further_columns: bool = True,
+) -> DataFrame:
+    """Like :func:`prepare_features`, for files that were screened. The table is a :class:`TickerTable`."""
+    features = technical_features(panel_from_files(files, layout, further_columns), as_of, years)
+    return TickerTable(features.sparkSession, f"{output}/features").write(features)
+
+
+def _still_readable(files: DataFrame, skipped: DataFrame) -> DataFrame:
+    """A file that passed its check and then fails to read stops the job, instead of going missing without a word."""
+    passed = files.where(ticker_from_path(F.col("file_path")).isNotNull()).join(skipped, "file_path", "left_anti")
+    message = F.concat("file_path", F.lit(" changed or became unreadable during the run; start it again"))
+    return passed.withColumn("file_text", F.coalesce("file_text", F.raise_error(message)))
+
+
+def _store_date_formats(inventory: DataFrame, layout: FileLayout, path: str) -> DataFrame:
+    """Store the formats of all files, and return those of the files that are in pieces."""
+    found = Observation()
+    formats = store(file_date_formats(inventory, layout).observe(found, F.count_if("is_ambiguous").alias("n")), path)
+    if found.get["n"]:
+        logger.warning("%d files fit several date formats equally well; see %s", found.get["n"], path)
+    return formats.join(inventory.where(F.col("records_before") == 0), "file_path", "left_semi")
 
 
 def _tally(n_files: dict[str, int]) -> str:

@@ -1,7 +1,7 @@
 """Keep stored price and feature tables up to date as deliveries of new and corrected bars arrive.
 
 Each step is a single write, so a stop leaves the old table or the new one, and each can be repeated
-without changing a price.
+without changing a price. The tables are bucketed and sorted, so a delivery for a few tickers reads only their rows.
 """
 
 import datetime
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions.windows import ticker_days
 from tickerframe.models.forest import predict_forests
-from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_rows
+from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_rows, of_tickers
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.ordering import number_sorted_files, sort_panel
 from tickerframe.operators.versions import changed_bars, delivered_bars, merged_panel
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY
 from tickerframe.sources.stored_table import StoredTable, store
+from tickerframe.sources.ticker_table import TickerTable
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,14 @@ def apply_delivery(
     return MaintainedTables(merged, features.write(technical_features(panel, as_of, years)))
 
 
-def panel_table(spark: SparkSession, output: str) -> StoredTable:
+def panel_table(spark: SparkSession, output: str) -> TickerTable:
     """The stored price panel, in which single days are replaced."""
-    return StoredTable(spark, f"{output}/panel", BAR_KEY)
+    return TickerTable(spark, f"{output}/panel", BAR_KEY)
 
 
-def feature_table(spark: SparkSession, output: str) -> StoredTable:
+def feature_table(spark: SparkSession, output: str) -> TickerTable:
     """The stored features, in which all rows of a ticker are replaced together."""
-    return StoredTable(spark, f"{output}/features", ["ticker"])
+    return TickerTable(spark, f"{output}/features", ["ticker"])
 
 
 def start_panel(table: StoredTable, panel: DataFrame) -> None:
@@ -70,7 +71,8 @@ def merge_delivery(table: StoredTable, updates: DataFrame) -> DataFrame:
     'updated' or 'kept'.
     """
     merge_id = uuid.uuid4().hex
-    table.upsert(changed_bars(table.read(), delivered_bars(updates)).withColumn("merge_id", F.lit(merge_id)))
+    changed = changed_bars(of_tickers(table.read(), updates), delivered_bars(updates))
+    table.upsert(changed.withColumn("merge_id", F.lit(merge_id)))
     change_kind = F.when(F.col("merge_id") == merge_id, F.col("change_kind")).otherwise("kept")
     return table.read().select(*BAR_COLUMNS, change_kind.alias("change_kind"))
 
@@ -84,7 +86,7 @@ def refresh_features(
     full. ``panel`` holds the unfilled prices, with or without the delivery merged in.
     """
     delivered = delivered_bars(updates)
-    touched = panel.join(distinct_tickers(delivered), "ticker", "left_semi")
+    touched = of_tickers(panel, delivered)
     table.upsert(technical_features(merged_panel(touched, delivered).drop("is_new"), as_of, years))
     return table.read()
 

@@ -1,9 +1,8 @@
-"""Paths and listings on any file system that the Spark session can reach."""
+"""Paths on any file system that the Spark session can reach."""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -29,20 +28,22 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in filesystem.globStatus(glob) or ()]
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``name`` of each entry of ``folder`` that matches a glob pattern. The list does not pass through Python."""
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the location exists and is a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether an existing folder holds anything."""
     filesystem, path = _resolve(spark, folder)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    paths = hadoop.FileUtil.stat2Paths(filesystem.listStatus(path, hadoop.GlobFilter(pattern)))
-    # Py4J cannot pass a function to map the paths to text, but it can have them joined and split again.
-    joined = _as_sequence(spark, paths).addString(spark._jvm.scala.collection.mutable.StringBuilder(), "\0")
-    listed = _as_table(spark, spark._jvm.java.util.regex.Pattern.compile("\0").split(joined))
-    return listed.where(F.col("value") != "").select(F.substring_index("value", "/", -1).alias("name"))
+    return len(filesystem.listStatus(path)) > 0
 
 
-def scanned_uris(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that a scan has listed, empty ones included. The list does not pass through Python."""
-    return _as_table(scan.sparkSession, scan._jdf.inputFiles()).toDF("uri")
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without content, unless it exists."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.createNewFile(path)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -54,12 +55,3 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _as_sequence(spark: SparkSession, java_array):
-    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
-
-
-def _as_table(spark: SparkSession, java_strings) -> DataFrame:
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(_as_sequence(spark, java_strings), encoder).toDF(), spark)

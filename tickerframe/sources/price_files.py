@@ -1,24 +1,24 @@
 """From the text of per-ticker CSV files to price rows.
 
 Every function takes a DataFrame of ``(file_path, file_text)``: the ``price_files`` table, or a real folder
-read by :mod:`tickerframe.sources.price_folder`. Files are checked and parsed where they are read, without a
-shuffle, so :func:`audit_files` and :func:`parse_prices` also work on a stream. :func:`deal_out` evens out the
-work beforehand.
+read by :mod:`tickerframe.sources.price_folder`, whose large files are already in pieces and dealt out. Files are
+checked and parsed where they are read, without a shuffle, so :func:`audit_pieces` and :func:`parse_prices` also work
+on a stream. :func:`deal_out` evens out the work beforehand.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.errors import InvalidDateError
+from tickerframe.errors import InputError, InvalidDateError
 from tickerframe.functions import csv_text
+from tickerframe.functions.date_formats import count_votes, date_in, leading_formats
 from tickerframe.functions.scalars import parse_date, parse_number
 from tickerframe.parallelism import task_count
 from tickerframe.schemas import BAR_NUMBERS
-from tickerframe.session import materialize
 
 # Header names, and the columns that they are bound to.
 FILE_COLUMNS = {
@@ -37,7 +37,10 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # Why a price file may not load.
 SKIP_REASONS = ("unreadable", "empty", "no_date", "malformed")
 
-# A file of more bytes than this would hold up its task, and is parsed in pieces of so many records.
+# What a vote on the date format adds to each record.
+DATE_FORMAT_COLUMNS = ("date_format", "is_ambiguous")
+
+# A table's file of more bytes than this would hold up its task, and is parsed in pieces of so many records.
 LARGE_FILE_BYTES = 2 * 2**20
 RECORDS_PER_PIECE = 5_000
 
@@ -48,12 +51,19 @@ _PRICE_FILE_NAME = r"\A([^./][^/]*)\.txt\z"
 class FileLayout:
     """How a set of files departs from the standard layout.
 
-    ``date_format`` is a Spark pattern such as 'dd.MM.yyyy'. ``other_numbers`` names further numeric columns
-    as ``{header name: column name}``; they are then filled and checked like the prices.
+    ``date_format`` is a Spark pattern such as 'dd.MM.yyyy'. If files differ in it, ``date_candidates`` lists the
+    patterns that may occur: each file is then read in the one that reads most of its dates, the first on ties.
+    ``other_numbers`` names further numeric columns as ``{header name: column name}``; they are then filled and checked
+    like the prices.
     """
 
     date_format: str | None = None
     other_numbers: Mapping[str, str] = field(default_factory=dict)
+    date_candidates: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.date_format and self.date_candidates:
+            raise InputError("Give either the one date format or the candidates for it")
 
 
 STANDARD_LAYOUT = FileLayout()
@@ -64,6 +74,7 @@ class FilesBySize(NamedTuple):
 
     small: DataFrame
     pieces: DataFrame | None
+    is_dealt_out: bool = False
 
 
 def ticker_from_path(file_path: Column) -> Column:
@@ -77,6 +88,11 @@ def audit_files(files: DataFrame) -> DataFrame:
     The other statuses are 'ignored' (not named like a price file), 'unreadable', 'empty', 'no_date' (the
     header lacks ``Date``) and 'malformed' (an open quote, or a record longer than the header).
     """
+    return merge_audits(audit_pieces(files)) if is_from_folder(files) else audit_pieces(files)
+
+
+def audit_pieces(files: DataFrame) -> DataFrame:
+    """Like :func:`audit_files`, but with a row for each piece of a file that is in pieces."""
     return _inspect(files).select(
         "file_path",
         "ticker",
@@ -86,22 +102,39 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def merge_audits(pieces: DataFrame) -> DataFrame:
+    """One row per file from :func:`audit_pieces`. A file is 'ok' only if all its pieces are."""
+    merged = pieces.groupBy("file_path", "ticker").agg(
+        _worst_status().alias("status"), F.max("n_columns").alias("n_columns"), F.sum("n_records").alias("n_records")
+    )
+    return merged.withColumns({name: _if_ok(F.col(name)) for name in ("n_columns", "n_records")})
+
+
 def skipped_files(audit: DataFrame) -> DataFrame:
-    """The price files of an audit that do not load, each with its reason."""
+    """The price files of an audit or an inventory that do not load, each once with its reason."""
     skipped = audit.where(~F.col("status").isin("ok", "ignored"))
-    return skipped.select("file_path", "ticker", F.col("status").alias("reason"))
+    return skipped.groupBy("file_path", "ticker").agg(_worst_status().alias("reason"))
+
 
+def is_from_folder(files: DataFrame) -> bool:
+    """Whether the texts come from a real folder, and are read from it again in every pass."""
+    return "is_malformed" in files.columns
 
-def take_inventory(files: DataFrame, count_values: bool = False) -> DataFrame:
+
+def take_inventory(files: DataFrame, count_values: bool = False, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """In one pass, all that later steps need to know of each file, or of each piece of a large one.
 
-    That is its ``ticker`` and ``status``, and for a piece its text and ``records_before``. With ``count_values``
-    the inventory also serves :func:`tally_missing_values`.
+    That is its ``ticker``, ``status`` and ``column_names``, and for a piece its ``records_before`` and, unless a folder
+    can give it again, its text. ``count_values`` adds ``n_records`` and the values ``present`` in each column, and a
+    layout with candidates adds the ``date_votes`` for :func:`file_date_formats`.
     """
-    cut = cut_large_files(files)
-    inspected = _inspect(cut.repartition(task_count(files)) if count_values else cut)
-    piece = F.when(_is_piece(), F.col("file_text")).alias("file_text")
-    columns = ["file_path", "ticker", "status", "records_before", piece]
+    cut, is_table = cut_large_files(files), not is_from_folder(files)
+    inspected = _inspect(cut.repartition(task_count(files)) if count_values and is_table else cut)
+    piece = F.when(_is_piece() & F.lit(is_table), F.col("file_text")).alias("file_text")
+    names = _if_ok(_column_names("Date")).alias("column_names")
+    columns = ["file_path", "ticker", "status", "records_before", piece, names]
+    if layout.date_candidates:
+        inspected, columns = _with_votes(inspected, layout), [*columns, "date_votes"]
     if not count_values:
         return inspected.select(*columns)
 
@@ -115,30 +148,56 @@ def take_inventory(files: DataFrame, count_values: bool = False) -> DataFrame:
     )
 
 
+def file_date_formats(inventory: DataFrame, layout: FileLayout) -> DataFrame:
+    """For each file that loads, the ``date_format`` that reads the most of its records, null if none reads any.
+
+    It ``is_ambiguous`` if there are several ``leading_formats``, as with days up to the 12th written with slashes.
+    ``date_votes`` counts the records that each candidate reads, over all pieces of the file.
+    """
+    votes = F.array(*[F.sum(F.col("date_votes")[place]) for place in range(len(layout.date_candidates))])
+    counted = inventory.where(F.col("status") == "ok").groupBy("file_path", "ticker").agg(votes.alias("date_votes"))
+    return _with_vote_result(counted, layout).select(
+        "file_path", "ticker", *DATE_FORMAT_COLUMNS, "leading_formats", "date_votes"
+    )
+
+
 def set_large_files_apart(files: DataFrame, cut: DataFrame | None) -> FilesBySize:
     """The small ``files``, and the pieces in ``cut``: a stored inventory, or None if it is known to have none."""
-    small = files.where(~_is_large()).select("file_path", "file_text")
-    if cut is None:
-        return FilesBySize(small, None)
-    return FilesBySize(small, cut.where(_is_piece()).select(*small.columns, "records_before"))
+    if from_folder := is_from_folder(files):
+        small, cut = files.where(~_is_piece() & ~F.col("is_malformed")), None if cut is None else files
+    else:
+        small = files.where(~_is_large())
+    pieces = None if cut is None else cut.where(_is_piece()).select("file_path", "file_text", "records_before")
+    return FilesBySize(small.select("file_path", "file_text"), pieces, from_folder)
 
 
-def deal_out(files: DataFrame | FilesBySize) -> DataFrame:
+def with_file_votes(files: FilesBySize, formats: DataFrame) -> FilesBySize:
+    """Give each piece the votes of its whole file, from :func:`file_date_formats`. A small file counts its own."""
+    if files.pieces is None:
+        return files
+    return files._replace(pieces=files.pieces.join(formats.select("file_path", "date_votes"), "file_path"))
+
+
+def deal_out(files: DataFrame | FilesBySize, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is."""
-    small, pieces = _by_size(files)
-    tasks = task_count(small)
-    dealt = small if tasks > small.sparkSession.sparkContext.defaultParallelism else small.repartition(tasks)
-    return dealt if pieces is None else dealt.unionByName(pieces.repartition(tasks), allowMissingColumns=True)
+    small, pieces, is_dealt_out = _by_size(files, layout)
+    if not is_dealt_out:
+        tasks = task_count(small)
+        small = small if tasks > small.sparkSession.sparkContext.defaultParallelism else small.repartition(tasks)
+        pieces = None if pieces is None else pieces.repartition(tasks)
+    return small if pieces is None else small.unionByName(pieces, allowMissingColumns=True)
 
 
-def deal_out_by_ticker(files: DataFrame | FilesBySize, date_format: str | None = None) -> DataFrame:
+def deal_out_by_ticker(files: DataFrame | FilesBySize, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Partition the files' compact text by ticker, which spares every later per-ticker step its shuffle.
 
     A large file is first thinned, by many tasks, to its last record of each date. The calendar bounds what is left.
     """
-    small, pieces = _by_size(files)
-    tasks = task_count(small)
-    compact = small if pieces is None else small.union(_thinned(pieces.repartition(tasks), date_format))
+    compact, pieces, is_dealt_out = _by_size(files, layout)
+    tasks = task_count(compact)
+    if pieces is not None:
+        thinned = _thinned(pieces if is_dealt_out else pieces.repartition(tasks), layout)
+        compact = compact.unionByName(thinned, allowMissingColumns=True)
     return _with_ticker(compact).repartition(tasks, "ticker")
 
 
@@ -148,6 +207,8 @@ def cut_large_files(files: DataFrame) -> DataFrame:
     ``records_before`` counts the records of a file's earlier pieces, so that they keep their numbers. It is null
     for a file that stays whole.
     """
+    if is_from_folder(files):
+        return files
     runs = csv_text.runs_of_records(F.col("text"), RECORDS_PER_PIECE)
     with_header = F.when(F.col("piece_no") > 0, F.concat("first_record", "piece")).otherwise(F.col("piece"))
     records_before = F.when(F.col("piece_no") == 0, 0).otherwise(F.col("piece_no") * RECORDS_PER_PIECE - 1)
@@ -165,14 +226,15 @@ def parse_prices(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> Data
 
     ``record_no`` counts within the file. Absent, empty and unparsable fields are null. Columns that are not
     declared are carried as text in the map ``other_columns``, keyed by header name, so that one odd file
-    cannot change the schema of the whole table.
+    cannot change the schema of the whole table. A layout with candidates adds the :data:`DATE_FORMAT_COLUMNS`.
     """
     columns = {**FILE_COLUMNS, **layout.other_numbers}
-    inspected = _inspect(files).withColumn("other_places", _places(_column_names(*columns)))
+    inspected = _inspect_dates(files, layout).withColumn("other_places", _places(_column_names(*columns)))
     return _bind(inspected, columns).select(
         "ticker",
         "record_no",
-        parse_date(F.col("trade_date"), layout.date_format).alias("trade_date"),
+        *(DATE_FORMAT_COLUMNS if layout.date_candidates else ()),
+        _date(F.col("trade_date"), layout).alias("trade_date"),
         *[parse_number(F.col(name)).alias(name) for name in BAR_NUMBERS],
         _unless_empty(F.col("venue")).alias("venue"),
         *[parse_number(F.col(name)).alias(name) for name in layout.other_numbers.values()],
@@ -180,10 +242,10 @@ def parse_prices(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> Data
     )
 
 
-def date_problems(files: DataFrame, date_format: str | None = None, strict: bool = False) -> DataFrame:
+def date_problems(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT, strict: bool = False) -> DataFrame:
     """The records without a usable date, as 'missing' or 'invalid'. ``strict`` fails on an invalid one."""
-    dated = _bind(_inspect(files), {"Date": "date_text"})
-    problems = dated.where(parse_date(F.col("date_text"), date_format).isNull()).select(
+    dated = _bind(_inspect_dates(files, layout), {"Date": "date_text"})
+    problems = dated.where(_date(F.col("date_text"), layout).isNull()).select(
         "ticker",
         "record_no",
         _unless_empty(F.col("date_text")).alias("date_text"),
@@ -196,46 +258,61 @@ def date_problems(files: DataFrame, date_format: str | None = None, strict: bool
     return problems
 
 
-def missing_values(files: DataFrame) -> DataFrame:
-    """Count what each ticker lacks, for every column that any loadable file has, in one pass over the text."""
-    return tally_missing_values(materialize(take_inventory(files, count_values=True).drop("file_text")))
-
+def _by_size(files: DataFrame | FilesBySize, layout: FileLayout) -> FilesBySize:
+    if not isinstance(files, FilesBySize):
+        files = set_large_files_apart(files, cut_large_files(files.where(_is_large())))
+    if layout.date_candidates and files.pieces is not None and "date_votes" not in files.pieces.columns:
+        return with_file_votes(files, file_date_formats(_with_votes(_inspect(files.pieces), layout), layout))
+    return files
 
-def tally_missing_values(inventory: DataFrame, buckets: int = 1024) -> DataFrame:
-    """The :func:`missing_values` of a stored inventory. A column that a file lacks is missing in all its records.
 
-    The result is the cross product of tickers and column names. The names are copied to ``buckets`` hash buckets
-    and joined there, so nothing assumes that there are few of them.
-    """
-    names = inventory.select(F.explode(F.map_keys("present")).alias("column_name")).distinct()
-    names = names.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    counted = inventory.where(F.col("n_records") > 0).withColumn("bucket", F.pmod(F.hash("ticker"), F.lit(buckets)))
-    n_missing = F.col("n_records") - F.coalesce(F.try_element_at("present", "column_name"), F.lit(0))
-    return (
-        counted.join(names, "bucket")
-        .groupBy("ticker", "column_name")
-        .agg(F.sum("n_records").alias("n_records"), F.sum(n_missing).alias("n_missing"))
-    )
-
-
-def _by_size(files: DataFrame | FilesBySize) -> FilesBySize:
-    if isinstance(files, FilesBySize):
-        return files
-    return set_large_files_apart(files, cut_large_files(files.where(_is_large())))
-
-
-def _thinned(pieces: DataFrame, date_format: str | None) -> DataFrame:
+def _thinned(pieces: DataFrame, layout: FileLayout) -> DataFrame:
+    file = ["file_path", "first_record", *(["date_votes"] if layout.date_candidates else [])]
     records = F.array_join(F.collect_list("record"), "\r\n")
     return (
-        _bind(_inspect(pieces), {"Date": "date_text"})
-        .groupBy("file_path", "first_record", parse_date(F.col("date_text"), date_format))
+        _bind(_inspect_dates(pieces, layout), {"Date": "date_text"})
+        .groupBy(*file, _date(F.col("date_text"), layout))
         .agg(F.max_by(F.array_join("fields", ","), "record_no").alias("record"))
-        .groupBy("file_path", "first_record")
+        .groupBy(*file)
         .agg(F.concat_ws("\r\n", "first_record", records).alias("file_text"))
         .drop("first_record")
     )
 
 
+def _inspect_dates(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """:func:`_inspect`, and the result of each file's vote if the layout has candidates."""
+    if not layout.date_candidates:
+        return _inspect(files)
+    inspected = _inspect(deal_out(files, layout) if is_from_folder(files) else files)
+    return _with_vote_result(_with_votes(inspected, layout), layout)
+
+
+def _with_votes(inspected: DataFrame, layout: FileLayout) -> DataFrame:
+    """Count each text's ``date_votes``, unless it brings them. A generator of one row has a value computed once."""
+    dates = F.transform(_data_records(), lambda fields: _field(F.col("date_place"), fields))
+    votes = count_votes(F.col("dates"), layout.date_candidates)
+    votes = F.coalesce("date_votes", votes) if "date_votes" in inspected.columns else votes
+    for name, value in {"date_place": _place(F.lit("Date")), "dates": _if_ok(dates), "date_votes": votes}.items():
+        inspected = inspected.withColumn(name, F.explode(F.array(value)))
+    return inspected.drop("date_place", "dates")
+
+
+def _with_vote_result(counted: DataFrame, layout: FileLayout) -> DataFrame:
+    led = counted.withColumn("leading_formats", leading_formats(F.col("date_votes"), layout.date_candidates))
+    return led.withColumns({"date_format": F.get("leading_formats", 0), "is_ambiguous": F.size("leading_formats") > 1})
+
+
+def _date(text: Column, layout: FileLayout) -> Column:
+    if layout.date_candidates:
+        return date_in(text, F.col("date_format"), layout.date_candidates)
+    return parse_date(text, layout.date_format)
+
+
+def _worst_status() -> Column:
+    """Aggregate: pieces share their header and were checked together, so they differ only if one cannot be read."""
+    return F.max_by("status", F.col("status") == "unreadable")
+
+
 def _is_piece() -> Column:
     return F.isnotnull("records_before")
 
@@ -252,12 +329,13 @@ def _is_large() -> Column:
 def _inspect(files: DataFrame) -> DataFrame:
     """Add ``ticker``, ``text``, the array of ``header`` names and ``status`` to each file."""
     text = F.col("text")
+    is_malformed = ~csv_text.is_well_formed(text, F.size("header"))
     status = (
         F.when(F.col("ticker").isNull(), "ignored")
         .when(text.isNull(), "unreadable")
         .when(F.col("first_record") == "", "empty")
         .when(~F.array_contains("header", "Date"), "no_date")
-        .when(~csv_text.is_well_formed(text, F.size("header")), "malformed")
+        .when(F.col("is_malformed") | is_malformed if is_from_folder(files) else is_malformed, "malformed")
         .otherwise("ok")
     )
     return (

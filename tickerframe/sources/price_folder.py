@@ -1,121 +1,153 @@
-"""A real folder of price files as rows of ``(file_path, file_text)``.
+"""A real folder of price files as rows of text, for :mod:`tickerframe.sources.price_files`.
 
-Spark's file reader does the bulk of the work. It passes over empty files, over those it fails to read and over
-names that start with an underscore or a dot, and it cannot open a name with a colon. All of those are found by
-comparing with the folder's listing, so that every file gets loaded or reported. Listings stay in the JVM.
+A task lists the folder into a table, and other tasks read the files that a table names. So the listing never reaches
+the driver, a join with a manifest decides what is opened, and no text is copied. A large file arrives in pieces that
+each start with its header, and may have any size.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import islice
+
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerframe.errors import NoPriceFilesError
+from tickerframe.errors import InputError, NoPriceFilesError, require_at_least
 from tickerframe.session import new_work_folder
-from tickerframe.sources.filesystem import absolute_path, escape_glob, matching_names, scanned_uris, uri_of
+from tickerframe.sources.filesystem import absolute_path, escape_glob, is_folder
 from tickerframe.sources.price_files import ticker_from_path
+from tickerframe.sources.record_ranges import record_ranges
 from tickerframe.sources.stored_table import store
-from tickerframe.sources.tables import file_stream_options
-
-FOLDER_SCHEMA = "file_path string, file_text string"
-
-# The recursive lookup keeps Spark from taking subfolders for the partitions of a table.
-_WHOLE_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "recursiveFileLookup": True,
-    "ignoreCorruptFiles": True,
-    "ignoreMissingFiles": True,
-}
+from tickerframe.sources.task_files import ARROW_SCHEMES, TaskFolder, arrow_uri
 
+# A file of more bytes than this is surveyed and read in splits of this size.
+SPLIT_BYTES = 4 * 2**20
 
-def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``. A price file that cannot be read, or is not UTF-8, has a null text.
+READS_SCHEMA = (
+    "file_path string, size bigint, modified_us bigint, header_end bigint, start bigint, end bigint, "
+    "records_before bigint, is_malformed boolean"
+)
 
-    Only price files are opened, and each only once: their texts are kept in the shared folder for the later passes.
-    """
-    scan = _scan(spark, folder)
-    openable = _openable(scan, folder)
-    texts = store(openable.unionByName(_fetched(_overlooked(scan, folder), folder)), new_work_folder(spark, "files"))
-    return texts.unionByName(_without_text(openable).join(texts.select("file_path"), "file_path", "left_anti"))
+_LISTING = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified_us": pa.int64()})
+_TEXTS = pa.schema(
+    {"file_path": pa.string(), "file_text": pa.string(), "records_before": pa.int64(), "is_malformed": pa.bool_()}
+)
+_NAMES_AT_ONCE = 10_000
+_TEXT_AT_ONCE = 4 * 2**20
+_TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading so many bytes.
+_OPEN_COST_BYTES = 2**16
 
 
-def stream_price_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the price files that land in ``folder``, apart from the :func:`overlooked_files`.
+def read_price_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The ``file_path`` and ``file_text`` of every file of ``folder``, or of every piece of a large one.
 
-    Every file is announced by a row with a null text. If it can be read, the same batch also has a row with its text.
+    Only price files are opened. One that cannot be read, is not UTF-8 or changes after this call has a null text.
+    A folder that tasks cannot open is read by :func:`scan_whole_files` instead.
     """
-    options = {**_WHOLE_FILES, **file_stream_options(spark, files_per_batch)}
-    openable = _openable(spark.readStream.load(escape_glob(folder), **options), folder)
-    return openable.unionByName(_without_text(openable))
-
-
-def overlooked_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
-    """The files of ``folder`` that Spark's file reader does not open, unless their ``file_path`` is ``known``."""
-    names = _overlooked(_scan(spark, folder), folder)
-    return _fetched(names if known is None else names.join(known.select("file_path"), "file_path", "left_anti"), folder)
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        return spark.read.load(escape_glob(folder), **_WHOLE_FILES)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise NoPriceFilesError(f"The folder {folder} does not exist") from error
-        raise
-
-
-def _openable(scan: DataFrame, folder: str) -> DataFrame:
-    """The filter is on file metadata, so Spark applies it to the listing, before any file is opened."""
-    file_path = _relative_path(F.col("_metadata.file_path"), scan.sparkSession, folder)
-    chosen = scan.where(ticker_from_path(file_path).isNotNull() & ~_needs_fetching(file_path))
-    return chosen.select(file_path.alias("file_path"), _text(F.col("content")))
-
-
-def _without_text(files: DataFrame) -> DataFrame:
-    return files.select("file_path", F.lit(None).cast("string").alias("file_text"))
-
-
-def _overlooked(scan: DataFrame, folder: str) -> DataFrame:
-    """The paths that the scan lists but does not open, and the hidden ones."""
-    spark = scan.sparkSession
-    listed = scanned_uris(scan).select(_relative_path(F.col("uri"), spark, folder).alias("file_path"))
-    unopened = listed.join(_openable(scan, folder).select("file_path"), "file_path", "left_anti")
-    return unopened.union(matching_names(spark, folder, "[_.]*"))
-
-
-def _fetched(names: DataFrame, folder: str) -> DataFrame:
-    """Tasks fetch the price files that were overlooked for their names. The others were overlooked as empty."""
-    # Hadoop's s3a scheme is Arrow's s3.
-    folder_uri, file_path = uri_of(names.sparkSession, folder).replace("s3a://", "s3://", 1), F.col("file_path")
-
-    def fetch(paths: pa.Array) -> pa.Array:
-        return pa.array([_content(folder_uri, path) if path else b"" for path in paths.to_pylist()], pa.binary())
-
-    wanted = F.when(ticker_from_path(file_path).isNotNull() & _needs_fetching(file_path), file_path)
-    return names.select(file_path, _text(F.arrow_udf(fetch, "binary")(wanted)))
-
-
-def _needs_fetching(file_path: Column) -> Column:
-    return file_path.startswith("_") | file_path.contains(":")
+    if arrow_uri(spark, folder) is None:
+        return scan_whole_files(spark, folder)
+    return read_listed(list_folder(spark, folder), folder, split_bytes)
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``file_path``, ``size`` and ``modified_us``, in microseconds. Every action on it lists anew."""
+    uri = _task_uri(spark, folder)
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFolder(uri).files()
+        while found := list(islice(files, _NAMES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(found, _LISTING)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_files, from_arrow_schema(_LISTING))
+
+
+def read_listed(listing: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`read_price_folder`, for only those files of the folder that are in ``listing``."""
+    reads, tasks = plan_reads(listing, folder, split_bytes)
+    return read_planned(reads, folder, tasks)
+
+
+def plan_reads(listing: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> tuple[DataFrame, int]:
+    """Store which bytes to read for each listed file or piece. Also returns how many tasks that is work for."""
+    require_at_least(1, split_bytes=split_bytes)
+    spark, is_price_file = listing.sparkSession, ticker_from_path(F.col("file_path")).isNotNull()
+    files = store(listing.select(_LISTING.names), new_work_folder(spark, "listing"))
+    size = F.when(is_price_file, F.col("size"))
+    is_large = F.coalesce(size, F.lit(0)) > split_bytes
+    cost, n_large = files.agg(F.sum(size + _OPEN_COST_BYTES), F.count_if(is_large)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((cost or 0) / _TASK_BYTES))
+    uncut = dict.fromkeys(("start", "end", "records_before"), F.lit(None).cast("bigint"))
+    reads = files.where(~is_large).withColumns({"header_end": size, **uncut, "is_malformed": F.lit(False)})
+    if n_large:
+        pieces = record_ranges(files.where(is_large), _task_uri(spark, folder), split_bytes, tasks)
+        reads = reads.unionByName(store(pieces, new_work_folder(spark, "pieces")))
+    return reads, tasks
+
+
+def read_planned(reads: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """The texts that a table or a stream of :func:`plan_reads` names, dealt evenly over ``tasks``."""
+    uri = _task_uri(reads.sparkSession, folder)
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, rows, held = TaskFolder(uri), [], 0
+        for read in (read for batch in batches for read in batch.to_pylist()):
+            rows.append(read | {"file_text": _text(source, read)})
+            held += _OPEN_COST_BYTES // 16 + len(rows[-1]["file_text"] or "")
+            if held >= _TEXT_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, _TEXTS)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _TEXTS)
+
+    def texts(condition: str) -> DataFrame:
+        return reads.where(condition).repartition(tasks).mapInArrow(read_all, from_arrow_schema(_TEXTS))
+
+    # Each half says plainly whether it holds pieces, so that Spark leaves out the half that a filter excludes.
+    whole = texts("records_before IS NULL").withColumn("records_before", F.lit(None).cast("bigint"))
+    return whole.unionByName(texts("records_before IS NOT NULL").fillna(0, "records_before"))
+
+
+def scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path``, ``modified_at``, ``size`` and ``file_text`` of the price files, by Spark's own reader.
+
+    This works on any file system that Spark can reach, within that reader's limits: the driver holds the listing, a
+    file must be under 2 GB, and it passes over empty files and names that start with an underscore or hold a colon.
+    """
+    _require_folder(spark, folder)
+    options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
+    # In the path of a URI a plus sign stands for itself, not for a space.
+    path = F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    file_path = F.substr(F.url_decode(path), F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
+    scan = spark.read.load(escape_glob(folder), "binaryFile", **options)
+    files = scan.where(ticker_from_path(file_path).isNotNull() & ~file_path.contains(":"))
+    files = files.withColumns({"file_path": file_path, "file_text": F.try_validate_utf8(files.content.cast("string"))})
+    # Without its content a file is not opened, so one that fails to read keeps its row on this side.
+    listed = files.selectExpr("file_path", "modificationTime AS modified_at", "length AS size")
+    return listed.join(files.select("file_path", "file_text"), "file_path", "left")
 
 
-def _relative_path(uri: Column, spark: SparkSession, folder: str) -> Column:
-    """The decoded path within the folder. In a URI's path a plus sign stands for itself, not for a space."""
-    path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if not is_folder(spark, folder):
+        raise NoPriceFilesError(f"The folder {folder} does not exist")
 
 
-def _text(content: Column) -> Column:
-    return F.try_validate_utf8(content.cast("string")).alias("file_text")
+def _task_uri(spark: SparkSession, folder: str) -> str:
+    _require_folder(spark, folder)
+    if (uri := arrow_uri(spark, folder)) is None:
+        raise InputError(f"Tasks cannot open {folder}; they know the schemes {', '.join(ARROW_SCHEMES)}")
+    return uri
 
 
-def _content(folder_uri: str, name: str) -> bytes | None:
-    filesystem, folder = fs.FileSystem.from_uri(folder_uri)
+def _text(folder: TaskFolder, read: dict) -> str | None:
+    if read["header_end"] is None:
+        return None
     try:
-        with filesystem.open_input_stream(f"{folder}/{name}") as stream:
-            return stream.read()
-    except OSError:
+        with folder.open(read) as source:
+            header = source.read_at(read["header_end"], 0)
+            records = b"" if read["start"] is None else source.read_at(read["end"] - read["start"], read["start"])
+        return (header + records).decode()
+    except (OSError, UnicodeDecodeError):
         return None

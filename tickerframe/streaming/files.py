@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerframe.sources.filesystem import escape_glob, find_paths
-from tickerframe.sources.price_files import audit_files, cut_large_files, parse_prices, skipped_files
-from tickerframe.sources.price_folder import FOLDER_SCHEMA, overlooked_files, stream_price_folder
+from tickerframe.sources.filesystem import escape_glob, is_folder
+from tickerframe.sources.price_files import (
+    audit_pieces,
+    cut_large_files,
+    is_from_folder,
+    merge_audits,
+    parse_prices,
+    skipped_files,
+    ticker_from_path,
+)
+from tickerframe.sources.price_folder import READS_SCHEMA, SPLIT_BYTES, list_folder, plan_reads, read_planned
 from tickerframe.streaming.base import stream_writer
 
 _PRICE_SCHEMA = (
     "ticker string, record_no bigint, trade_date date, open_price double, high_price double, low_price double, "
     "close_price double, volume double, venue string, other_columns map<string, string>"
 )
-_AUDIT_SCHEMA = "file_path string, ticker string, status string"
+_AUDIT_SCHEMA = "file_path string, ticker string, status string, n_columns int, n_records bigint"
 
 
 class PriceFileLoader:
@@ -29,10 +37,9 @@ class PriceFileLoader:
 
     def start(self, files: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Load a stream of ``(file_path, file_text)``; ``interval`` is a Spark duration such as '1 minute'."""
-        tables = {
-            "prices": parse_prices(cut_large_files(files).repartition(self.spark.sparkContext.defaultParallelism)),
-            "audit": audit_files(files).select("file_path", "ticker", "status"),
-        }
+        cores = self.spark.sparkContext.defaultParallelism
+        dealt = files if is_from_folder(files) else cut_large_files(files).repartition(cores)
+        tables = {"prices": parse_prices(dealt), "audit": audit_pieces(files)}
         return [
             stream_writer(rows, f"{self.folder}/checkpoint/{name}", interval).start(f"{self.folder}/{name}", "parquet")
             for name, rows in tables.items()
@@ -49,19 +56,26 @@ class PriceFileLoader:
                 query.stop()
         return self.result()
 
-    def watch(self, price_folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of the files that land in a real folder. A file must be complete when it appears there."""
-        self.sweep(price_folder)
-        swept = self.spark.readStream.schema(FOLDER_SCHEMA).parquet(escape_glob(f"{self.folder}/swept"))
-        return stream_price_folder(self.spark, price_folder, files_per_batch).unionByName(swept)
-
-    def sweep(self, price_folder: str) -> None:
-        """Feed :meth:`watch` the new files that Spark's file stream passes over: empty ones and odd names."""
-        path = f"{self.folder}/swept"
-        known = self._read("swept", FOLDER_SCHEMA) if find_paths(self.spark, path, "*.parquet") else None
-        overlooked = overlooked_files(self.spark, price_folder, known)
-        if known is None or not overlooked.isEmpty():
-            overlooked.write.mode("append").parquet(path)
+    def watch(self, price_folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """The stream of the files that :meth:`sweep` finds in a real folder, starting with those there now.
+
+        A file must be complete when it appears, and is loaded once even if it changes later.
+        """
+        self.sweep(price_folder, split_bytes)
+        reads = self.spark.readStream.schema(READS_SCHEMA).parquet(escape_glob(f"{self.folder}/manifest"))
+        return read_planned(reads, price_folder, self.spark.sparkContext.defaultParallelism)
+
+    def sweep(self, price_folder: str, split_bytes: int = SPLIT_BYTES) -> None:
+        """Extend the table ``manifest`` by the price files that it lacks. Tasks list and compare; no text is copied."""
+        path = f"{self.folder}/manifest"
+        new = list_folder(self.spark, price_folder).where(ticker_from_path(F.col("file_path")).isNotNull())
+        if is_folder(self.spark, path):
+            new = new.join(self._read("manifest", READS_SCHEMA), "file_path", "left_anti")
+            if new.isEmpty():
+                return
+        reads, _ = plan_reads(new, price_folder, split_bytes)
+        # All pieces of a file go into one part, so that no stop leaves a file half announced.
+        reads.repartition("file_path").write.mode("append").option("maxRecordsPerFile", 0).parquet(path)
 
     def prices(self) -> DataFrame:
         """The records of all files loaded so far."""
@@ -87,9 +101,7 @@ class PriceFileLoader:
         return seen.join(stored, "ticker", "left").fillna(0, ["n_records", "n_closes"])
 
     def _audit(self) -> DataFrame:
-        """A watched file is first announced without a text, and counts as unreadable only if none followed."""
-        status = F.max_by("status", F.col("status") != "unreadable").alias("status")
-        return self._read("audit", _AUDIT_SCHEMA).groupBy("file_path", "ticker").agg(status)
+        return merge_audits(self._read("audit", _AUDIT_SCHEMA))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/{name}"))
