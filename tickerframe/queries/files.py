@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators.further_columns import further_values
-from tickerframe.plans import explore, ingest, study
+from tickerframe.plans import explore, ingest, study, usable
 from tickerframe.queries import inputs
 from tickerframe.session import new_work_folder
-from tickerframe.sources import price_files
+from tickerframe.sources import file_gaps, price_files
 
 
 def audit_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,12 @@ def audit_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each ticker's file lacks, in every column that any file has."""
-    return price_files.missing_values(inputs.files(spark, data_dir))
+    return file_gaps.missing_values(inputs.files(spark, data_dir))
+
+
+def file_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column that any file has, the header layouts and files that have it, and the values that it lacks."""
+    return file_gaps.report_gaps(file_gaps.count_values(inputs.files(spark, data_dir))).column_coverage
 
 
 def file_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -47,6 +52,12 @@ def prepare_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return further_values(ingest.prepare_features(inputs.files(spark, data_dir), inputs.AS_OF, output))
 
 
+def usable_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each file's records can be modelled if further columns count too, and why the others cannot."""
+    output = new_work_folder(spark, "usable")
+    return usable.usable_records(inputs.files(spark, data_dir), inputs.AS_OF, output).accounting
+
+
 def forecast_study_one_ticker(spark: SparkSession, data_dir: str, ticker: str = "zqxcorp.us") -> DataFrame:
     """Train and score the three models on one ticker's file, and backtest the best."""
     output = new_work_folder(spark, "study")

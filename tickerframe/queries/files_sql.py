@@ -6,6 +6,7 @@ from tickerframe.queries.rankings_sql import RETURN_STATISTICS
 _QUOTED = '"(?:[^"]|"")*'
 _FIELD = rf'(?:{_QUOTED}"?)?[^,\n]*'
 _CLOSED_FIELD = rf'(?:{_QUOTED}")?(?:[^",\n][^,\n]*)?'
+_MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
 
 _FILES = rf"""
 texts AS (
@@ -82,10 +83,25 @@ cells AS (
     FROM records)
 SELECT ticker, column_name, count(*) AS n_records,
        count(*) FILTER (coalesce(fields[list_position(header, column_name)], '')
-                        IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')) AS n_missing
+                        IN {_MISSING}) AS n_missing
 FROM cells
 GROUP BY ticker, column_name"""
 
+FILE_COLUMN_COVERAGE = f"""
+WITH {_FILES},
+layouts AS (
+    SELECT list_sort(list_distinct([name FOR name IN header IF name NOT IN ('', 'Date')])) AS names, len(records) AS n
+    FROM files
+    WHERE status = 'ok'),
+holders AS (
+    SELECT column_name, count(DISTINCT names) AS n_layouts, count(*) AS n_files,
+           ((SELECT sum(n) FROM layouts) - sum(n))::BIGINT AS n_absent
+    FROM (SELECT *, unnest(names) AS column_name FROM layouts)
+    GROUP BY column_name)
+SELECT holders.*, coalesce(sum(n_missing), 0)::BIGINT AS n_missing
+FROM holders LEFT JOIN ({FILE_MISSING_VALUES}) USING (column_name)
+GROUP BY ALL"""
+
 FILE_DATE_CHECK = f"""
 WITH {_FILES}
 SELECT ticker, record_no, {_text("Date")} AS date_text,
@@ -104,3 +120,36 @@ UNION ALL
 SELECT 'most_volatile_month', ticker, trade_month, volatility FROM most_volatile"""
 
 PREPARE_FEATURES_FROM_FILES = f"WITH {_PANEL}, {FEATURES} SELECT * FROM features"
+
+# Filling leaves a further column without a value only if none of the file's used records has one.
+USABLE_FILE_RECORDS = f"""
+WITH {_PANEL}, {FEATURES},
+further AS (
+    SELECT DISTINCT * FROM (SELECT ticker, unnest(header) AS name FROM files WHERE status = 'ok')
+    WHERE name NOT IN ('', 'Date', 'Open', 'High', 'Low', 'Close', 'Volume', 'Venue')),
+judged AS (
+    SELECT ticker, record_no,
+           CASE WHEN trade_date IS NULL THEN 'undated'
+                WHEN record_no < max(record_no) OVER (PARTITION BY ticker, trade_date) THEN 'superseded'
+                WHEN trade_date < {CUTOFF} THEN 'too_old'
+                ELSE coalesce(complete, 'incomplete') END AS fate
+    FROM prices LEFT JOIN (SELECT ticker, trade_date, 'complete' AS complete FROM features WHERE COLUMNS(*) IS NOT NULL)
+        USING (ticker, trade_date)),
+valued AS (
+    SELECT DISTINCT ticker, name
+    FROM judged JOIN records USING (ticker, record_no) JOIN further USING (ticker)
+    WHERE fate NOT IN ('undated', 'superseded') AND fields[list_position(header, name)] NOT IN {_MISSING}),
+scopes AS (SELECT ticker, unnest(['file', 'folder']) AS column_scope FROM (SELECT DISTINCT ticker FROM prices)),
+lacking AS (
+    SELECT DISTINCT scopes.*, true AS lacks
+    FROM scopes JOIN further ON column_scope = 'folder' OR further.ticker = scopes.ticker
+        ANTI JOIN valued ON valued.ticker = scopes.ticker AND valued.name = further.name)
+SELECT ticker, column_scope, count(*) AS n_records,
+       count(*) FILTER (fate = 'undated') AS n_undated,
+       count(*) FILTER (fate = 'superseded') AS n_superseded,
+       count(*) FILTER (fate = 'too_old') AS n_too_old,
+       count(*) FILTER (fate = 'incomplete') AS n_incomplete,
+       count(*) FILTER (fate = 'complete' AND lacks) AS n_lacking_further,
+       count(*) FILTER (fate = 'complete' AND lacks IS NULL) AS n_usable
+FROM judged JOIN scopes USING (ticker) LEFT JOIN lacking USING (ticker, column_scope)
+GROUP BY ticker, column_scope"""
