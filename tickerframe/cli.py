@@ -10,8 +10,14 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.errors import InputError, UnknownTickerError
+from tickerframe.functions.date_formats import COMMON_DATE_FORMATS
+from tickerframe.models.arima_orders import ArimaOrder
+from tickerframe.operators.cleaning import select_ticker
+from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
-from tickerframe.plans import evaluate, explore, ingest, maintain, study
+from tickerframe.plans import evaluate, explore, ingest, maintain, study, usable
+from tickerframe.plans.compare_orders import compare_orders
+from tickerframe.plans.mirror import PriceMirror
 from tickerframe.queries import inputs
 from tickerframe.queries.catalog import all_queries
 from tickerframe.session import build_session, new_work_folder
@@ -27,6 +33,10 @@ from tickerframe.streaming.signals import NextCloseSignals
 
 Results = dict[str, DataFrame]
 
+AUTO = "auto"
+
+STORED_TABLES = {"panel": maintain.panel_table, "features": maintain.feature_table}
+
 # Each incremental job, and the input table that it follows.
 STREAM_JOBS = {
     "bars": (BarsInForce, "daily_bars"),
@@ -58,7 +68,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Load a folder of price files into one stored price table."""
     prices = ingest.load_prices(read_price_folder(spark, args.folder), args.output, _layout(args), args.strict_dates)
-    return {**_skipped(spark, args.output), "prices": prices}
+    reports = _skipped(spark, args.output)
+    if args.date_format == AUTO:
+        formats = StoredTable(spark, f"{args.output}/date_formats").read()
+        reports.update(date_formats=formats, ambiguous_files=formats.where("is_ambiguous"))
+    return {**reports, "prices": prices}
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Make the stored price table equal to a folder again, reading only the files that were added or changed."""
+    mirror = PriceMirror(spark, args.output, _layout(args))
+    changes = mirror.sync_folder(args.folder, args.retry_unreadable).changes
+    tally = changes.groupBy("change_kind").count()
+    return {"changes": tally, "files": changes, "skipped_files": mirror.skipped_files()}
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -74,13 +96,36 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {**_skipped(spark, args.output), "features": features}
 
 
+def _usable(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Store the prepared rows that lack nothing, further columns included, and account for all other records."""
+    files = read_price_folder(spark, args.folder)
+    found = usable.usable_records(files, args.as_of, args.output, args.column_scope, args.years, _layout(args))
+    return {**_skipped(spark, args.output), **vars(found)}
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Show one ticker's rows of a stored panel or feature table, without reading the other tickers'."""
+    table = STORED_TABLES[args.table](spark, args.stored)
+    return _stored({args.table: select_ticker(table.read(), args.ticker)}, args.output)
+
+
+def _arima(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Fit ARIMA models of the given orders to every ticker of daily_bars, and score their forecasts."""
+    split = chronological_split(inputs.closes(spark, args.data_dir), args.train_ratio)
+    return vars(compare_orders(split, args.orders, args.output or new_work_folder(spark, "arima-orders")))
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Train three models per ticker, compare them, and backtest the best."""
     files, output = read_price_folder(spark, args.folder), args.output or new_work_folder(spark, "study")
     settings = study.StudySettings(
-        args.years, args.train_ratio, arima_by_likelihood=args.by_likelihood, strategy=_strategy(args)
+        args.years,
+        args.train_ratio,
+        arima_by_likelihood=args.by_likelihood,
+        strategy=_strategy(args),
+        arima_order=args.arima_order,
     )
-    results = study.study_files(files, args.as_of, output, args.ticker, settings, _layout(args))
+    results = study.study_files(files, args.as_of, output, args.ticker, settings, _layout(args), args.column_scope)
     return {**_skipped(spark, output), **vars(results)}
 
 
@@ -152,6 +197,8 @@ def _follow(
 
 
 def _layout(args: argparse.Namespace) -> FileLayout:
+    if args.date_format == AUTO:
+        return FileLayout(other_numbers=dict(args.other_number), date_candidates=COMMON_DATE_FORMATS)
     return FileLayout(args.date_format, dict(args.other_number))
 
 
@@ -170,7 +217,9 @@ def _years(text: str) -> int | None:
 def _parser() -> argparse.ArgumentParser:
     folder, layout, tables, period, trading, following = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     folder.add_argument("folder", help="folder of <ticker>.txt price files")
-    layout.add_argument("--date-format", help="Spark pattern of the files' dates, if they are not yyyy-MM-dd")
+    layout.add_argument(
+        "--date-format", help=f"Spark pattern of dates that are not yyyy-MM-dd, or '{AUTO}' to recognise each file's"
+    )
     layout.add_argument(
         "--other-number",
         nargs=2,
@@ -200,12 +249,25 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, folder, layout, needs_output=True)
     load.add_argument("--strict-dates", action="store_true", help="stop on an invalid date")
+    sync = command(_sync, folder, layout, needs_output=True)
+    sync.add_argument("--retry-unreadable", action="store_true", help="read such files again even if unchanged")
     command(_explore, folder, layout, period, needs_output=False)
     command(_prepare, folder, layout, period, needs_output=True)
+    scope = {"choices": usable.COLUMN_SCOPES, "help": "demand the further columns of a day's own file, or of all files"}
+    command(_usable, folder, layout, period, needs_output=True).add_argument("--column-scope", default="file", **scope)
+    show = command(_show, needs_output=False)
+    show.add_argument("stored", help="the output folder of prepare or update")
+    show.add_argument("table", choices=STORED_TABLES)
+    show.add_argument("ticker")
+    arima = command(_arima, tables, needs_output=False)
+    arima.add_argument("orders", nargs="+", type=ArimaOrder.parse, metavar="p,d,q")
+    arima.add_argument("--train-ratio", type=float, default=study.DEFAULT_STUDY.train_ratio)
     models = command(_study, folder, layout, period, trading, needs_output=False)
     models.add_argument("--ticker", help="study only this ticker")
     models.add_argument("--train-ratio", type=float, default=study.DEFAULT_STUDY.train_ratio)
     models.add_argument("--by-likelihood", action="store_true", help="fit ARIMA by exact maximum likelihood")
+    models.add_argument("--arima-order", type=ArimaOrder.parse, metavar="p,d,q", help="in place of 5,1,0")
+    models.add_argument("--column-scope", **scope)
     command(_report, needs_output=False).add_argument("study", help="the output folder of a study")
     predict = command(_predict, tables, period, needs_output=False)
     predict.add_argument("forests", help="a stored table of forests, such as <study>/forests")

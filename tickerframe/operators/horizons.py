@@ -1,4 +1,4 @@
-"""Date multi-step forecasts, and measure their error by the number of steps ahead."""
+"""Set forecasts against the closes around their origin: date their steps, and measure their error and their skill."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from tickerframe.functions.scalars import finite
 from tickerframe.functions.windows import entire, so_far
 from tickerframe.operators.cleaning import drop_nulls_in, union_by_name
-from tickerframe.operators.scoring import mae, percentage_error, rmse
+from tickerframe.operators.scoring import absolute_error, mae, percentage_error, rmse
+from tickerframe.schemas import MODEL_KEY
+
+# A forecast beats its baseline only if it is closer by more than rounding could make it.
+_MINIMUM_GAIN = 1e-9
 
 
 def align_paths(paths: DataFrame, closes: DataFrame) -> DataFrame:
@@ -51,8 +55,38 @@ def error_by_horizon(pairs: DataFrame) -> DataFrame:
     )
 
 
+def with_baseline(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add the no-change forecast ``baseline``: the ticker's latest close on or before ``origin_date``, however old.
+
+    Forecasts without one are dropped. Only the distinct origins are sorted in among the closes, so the calendar bounds
+    a ticker's window however many forecasts it has.
+    """
+    origins = drop_nulls_in(_timeline(forecasts, closes), ["origin_date", "baseline"])
+    baselines = origins.select("ticker", "origin_date", "baseline").repartition("ticker", "origin_date")
+    return forecasts.join(baselines, ["ticker", "origin_date"])
+
+
+def forecast_skill(predictions: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each ticker's and model's error against that of the no-change forecast, on the days that it forecast in advance.
+
+    ``skill`` is the share of the baseline's error that the model removes; null if the baseline made none.
+    """
+    baseline_error = F.abs(F.col("actual") - F.col("baseline"))
+    return (
+        with_baseline(predictions.where(F.col("origin_date") < F.col("target_date")), closes)
+        .groupBy(*MODEL_KEY)
+        .agg(
+            F.count("*").alias("n_predictions"),
+            F.count_if(baseline_error - absolute_error() > _MINIMUM_GAIN).alias("n_better"),
+            mae().alias("mae"),
+            F.avg(baseline_error).alias("baseline_mae"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae", "baseline_mae"))
+    )
+
+
 def _timeline(paths: DataFrame, closes: DataFrame) -> DataFrame:
-    """The closes and the distinct origins, each with the number of its ticker's closes up to it and in all."""
+    """The closes and the distinct origins, each with the latest close and the number of closes up to it and in all."""
     origins = paths.select("ticker", "origin_date").distinct()
     timeline = union_by_name(closes, origins.withColumn("trade_date", F.col("origin_date")))
     order = Window.partitionBy("ticker").orderBy("trade_date", F.col("origin_date").asc_nulls_first())
@@ -61,6 +95,7 @@ def _timeline(paths: DataFrame, closes: DataFrame) -> DataFrame:
         "origin_date",
         "trade_date",
         "close_price",
+        F.last("close_price", ignorenulls=True).over(so_far(order)).alias("baseline"),
         F.count("close_price").over(so_far(order)).cast("int").alias("n_before"),
         F.count("close_price").over(entire(order)).cast("int").alias("n_closes"),
     )

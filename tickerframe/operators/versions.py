@@ -64,9 +64,10 @@ def usable_predictions(forecasts: DataFrame) -> DataFrame:
     return drop_nulls_in(with_finite_numbers(forecasts), ["actual", "predicted"])
 
 
-def predictions_in_force(log: DataFrame) -> DataFrame:
+def predictions_in_force(log: DataFrame, *further_columns: str) -> DataFrame:
     """The latest forecast per ticker, model and day. An unusable reissue withdraws the earlier one."""
-    latest = latest_versions(log.select("forecast_id", *FORECAST_COLUMNS), FORECAST_KEY, "forecast_id")
+    logged = log.select("forecast_id", *FORECAST_COLUMNS, *further_columns)
+    latest = latest_versions(logged, FORECAST_KEY, "forecast_id")
     return usable_predictions(latest.drop("forecast_id"))
 
 

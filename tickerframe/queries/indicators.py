@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import indicators
+from tickerframe.operators.cleaning import select_ticker
 from tickerframe.plans import maintain
 from tickerframe.queries import inputs
 from tickerframe.schemas import BAR_KEY
@@ -52,5 +53,11 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.refresh_features(table, panel, updates, inputs.AS_OF)
 
 
+def select_stored_ticker(spark: SparkSession, data_dir: str, ticker: str = "zqxfund.us") -> DataFrame:
+    """Store the features of all tickers, and read back one ticker's, which skips the files and pages of the others."""
+    table = maintain.feature_table(spark, new_work_folder(spark, "features"))
+    return select_ticker(table.write(technical_features(spark, data_dir)), ticker)
+
+
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.panel(spark, data_dir).select(*BAR_KEY, "close_price")

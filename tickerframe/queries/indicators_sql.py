@@ -46,3 +46,5 @@ TECHNICAL_FEATURES = f"WITH {PANEL}, {FEATURES} SELECT * FROM features"
 
 REFRESH_FEATURES = f"""
 WITH {MERGED}, panel AS (SELECT * EXCLUDE (change_kind) FROM merged), {FEATURES} SELECT * FROM features"""
+
+SELECT_STORED_TICKER = f"SELECT * FROM ({TECHNICAL_FEATURES}) WHERE ticker = 'zqxfund.us'"

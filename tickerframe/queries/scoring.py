@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import horizons, scoring
 from tickerframe.operators.cleaning import distinct_tickers
-from tickerframe.operators.versions import delivered_bars, latest_versions, merged_panel
+from tickerframe.operators.versions import delivered_bars, latest_versions, merged_panel, predictions_in_force
 from tickerframe.queries import inputs
 from tickerframe.schemas import FORECAST_KEY, MODEL_KEY
 from tickerframe.sources.tables import read_table
@@ -65,6 +65,12 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return horizons.error_by_horizon(align_forecast_paths(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticker's models beat repeating the last close that was known when they forecast."""
+    predictions = predictions_in_force(inputs.forecast_log(spark, data_dir), "origin_date")
+    return horizons.forecast_skill(predictions, inputs.closes(spark, data_dir))
+
+
 def reconcile_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged actuals the corrected prices confirm, restate or supply, and how each model's error changes."""
     forecasts = latest_versions(inputs.forecast_log(spark, data_dir), FORECAST_KEY, "forecast_id")

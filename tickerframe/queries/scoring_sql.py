@@ -69,3 +69,15 @@ SELECT step_no, count(*) AS n_pairs, {MAE} AS mae, {RMSE} AS rmse,
 FROM ({ALIGN_FORECAST_PATHS})
 WHERE predicted IS NOT NULL
 GROUP BY step_no"""
+
+FORECAST_SKILL = f"""
+WITH {CLOSES},
+latest AS (
+    SELECT * FROM model_forecasts
+    QUALIFY row_number() OVER (PARTITION BY ticker, model_name, target_date ORDER BY forecast_id DESC) = 1),
+usable AS (SELECT * FROM latest WHERE isfinite(actual) AND isfinite(predicted) AND origin_date < target_date)
+SELECT usable.ticker, model_name, count(*) AS n_predictions,
+       count(*) FILTER (abs(actual - close_price) - abs(actual - predicted) > 1e-9) AS n_better,
+       {MAE} AS mae, avg(abs(actual - close_price)) AS baseline_mae, 1 - mae / nullif(baseline_mae, 0) AS skill
+FROM usable ASOF JOIN closes ON usable.ticker = closes.ticker AND origin_date >= trade_date
+GROUP BY usable.ticker, model_name"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import strategy
+from tickerframe.operators import risk, strategy
 from tickerframe.operators.scoring import best_model_predictions
 from tickerframe.plans.evaluate import evaluate
 from tickerframe.queries import inputs
@@ -38,6 +38,11 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.backtest_summary(inputs.predictions(spark, data_dir)).drop("n_days")
 
 
+def backtest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's deepest drawdown, volatility and return per unit of it, beside those of buying and holding."""
+    return risk.account_risk(strategy.equity_curve(inputs.predictions(spark, data_dir)))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's trades and mean final value over all tickers, at thresholds from 0% to 5%."""
     return strategy.threshold_sweep(inputs.predictions(spark, data_dir))

@@ -100,3 +100,20 @@ winners AS ({lowest_mae("scores")}),
 traded AS (SELECT * FROM predictions SEMI JOIN winners USING (ticker, model_name)),
 {accounts("traded")}
 SELECT ticker, model_name, mae, {_FIGURES}, verdict FROM results JOIN winners USING (ticker, model_name)"""
+
+BACKTEST_RISK = f"""{WITH_ACCOUNTS},
+moves AS (
+    SELECT ticker, model_name,
+           100 * (1 - portfolio_value / max(portfolio_value) OVER days) AS fall,
+           portfolio_value / lag(portfolio_value) OVER days - 1 AS gain,
+           100 * (1 - price / max(price) OVER days) AS price_fall,
+           price / lag(price) OVER days - 1 AS price_gain
+    FROM accounts
+    WINDOW days AS ({MODEL_DAYS}))
+SELECT ticker, model_name, count(*) AS n_days,
+       max(fall) AS max_drawdown, stddev_samp(gain) AS volatility,
+       CASE WHEN volatility >= 1e-9 THEN avg(gain) / volatility END AS sharpe_ratio,
+       max(price_fall) AS buy_hold_drawdown, stddev_samp(price_gain) AS buy_hold_volatility,
+       CASE WHEN buy_hold_volatility >= 1e-9 THEN avg(price_gain) / buy_hold_volatility END AS buy_hold_sharpe
+FROM moves
+GROUP BY ticker, model_name"""
