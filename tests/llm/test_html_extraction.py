@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -60,18 +61,76 @@ def wrapper_of(*sources: str) -> Wrapper:
     return wrapper
 
 
+def assert_articles(wrapper: Wrapper, pages: list[tuple[str, str]]) -> None:
+    assert [wrapper.main_text(parse_page(source)) for source, _ in pages] == [text for _, text in pages]
+
+
 def text_alone(source: str) -> str:
     return wrapper_of(source).main_text(parse_page(source))
 
 
-def test_every_layout_gives_its_articles(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_every_layout_gives_its_articles(spark, broadcast_bytes):
     pages = [
         (f"https://site{host}.example/{n}", *page)
         for host, layout in enumerate([*MARKED_LAYOUTS.values(), *UNMARKED_LAYOUTS.values()])
         for n, page in enumerate(site(layout, 8))
     ]
     rows = frame(spark, [(n, url, source) for n, (url, source, _) in enumerate(pages)], SCHEMA).repartition(5)
-    assert {row.url: row.text for row in extract_main_text(rows).collect()} == {url: text for url, _, text in pages}
+    extracted = extract_main_text(rows, broadcast_bytes=broadcast_bytes).collect()
+    assert {row.url: row.text for row in extracted} == {url: text for url, _, text in pages}
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=c>{}</div>"])
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<section id=discussion><p>{own}</p></section>",
+        "<section id=related-work><p>Earlier work.</p></section>",
+        "<p class=share-price>{own}</p>",
+        "<ul><li><a href=x>{own}</a></ul>",
+        "<p class=verdict>{verdict}</p>",
+        "<p>Preheat the oven.</p>",
+    ],
+)
+def test_all_between_two_paragraphs_stays_but_for_plain_furniture(around, inner):
+    furniture = "<div class=ad>Buy</div><form>Name</form><div class=comments>Hi</div><div class=share><a>Mail</a></div>"
+    pages = []
+    for n in range(10):
+        middle = inner.format(own=prose(50 + n, 8), verdict=["Guilty.", "Acquitted."][n % 2])
+        blocks = [prose(n, 5), prose(10 + n), re.sub("<[^>]*>", "", middle), prose(20 + n)]
+        content = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p>{middle}{furniture}<p>{blocks[3]}</p>"
+        pages.append((around.format(content), "\n".join(blocks)))
+    assert_articles(wrapper_of(*(source for source, _ in pages)), pages)
+
+
+def test_a_repeated_group_of_the_expression_bounds_the_article():
+    pages = []
+    for n in range(8):
+        headline, before, first, quote, second, after = (prose(10 * n + k, 30 if k else 5) for k in range(6))
+        body = f"<div class=t><p>{first}</div><div class=u>{quote}</div><div class=t><p>{second}</div>"
+        source = f"<div class=x>{before}</div><h1>{headline}</h1>{body}<div class=y>{after}</div>"
+        pages.append((source, "\n".join([headline, first, quote, second])))
+    wrapper = wrapper_of(*(source for source, _ in pages))
+    assert "((<div.t><p>#text</></>)?(<div.u>#text</>)?)+" in wrapper.expression()
+    assert_articles(wrapper, pages)
+    # With the same tokens and counts in a plain sequence, the article falls apart.
+    root = wrapper.patterns[0]
+    root.groups = [{label: number} for group in root.groups for label, number in group.items()]
+    assert Wrapper().align_json(wrapper.to_json()).main_text(parse_page(pages[0][0])) != pages[0][1]
+
+
+@pytest.mark.parametrize("place", [0, 8])
+@pytest.mark.parametrize("depth", [0, 110, 3000])
+def test_neither_depth_nor_a_page_of_countless_names_hurts_the_wrapper(depth, place):
+    pages = [("<div>" * depth + source, text) for source, text in site(UNMARKED_LAYOUTS["opaque"], 8)]
+    sources = [source for source, _ in pages]
+    sources.insert(place, "".join(f"<div class=x{''.join(name)}>x</div>" for name in product("qwxyz", repeat=5)))
+    assert_articles(Wrapper().align_json(wrapper_of(*sources).to_json()), pages)
+
+
+def test_of_equally_good_parts_the_first_is_taken():
+    assert text_alone("<article><p>one</article><article><p>two</article>") == "one"
 
 
 @pytest.mark.parametrize("name", MARKED_LAYOUTS)

@@ -2,18 +2,18 @@
 
 Every task aligns the pages it reads into one partial wrapper per host. Only those are shuffled, and they are
 aligned with each other in two salted steps, so a host with a third of all pages costs no more than any other. A
-second pass matches each page against its host's wrapper.
+second pass matches each page against its host's wrapper, which reaches a task once and not with every page.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.llm.frames import broadcast_if_small, enclose, text_or_empty
+from tickerframe.llm.frames import BROADCAST_BYTES, enclose, text_or_empty
 from tickerframe.llm.html_tokens import Node, parse_page
 from tickerframe.llm.wrappers import Wrapper
 from tickerframe.session import materialize
@@ -21,26 +21,34 @@ from tickerframe.session import materialize
 _SALTS = 256
 # A task hands its partial wrappers on once they hold this many tokens.
 _TOKENS_PER_TASK = 100_000
+_LANE_BYTES = 16 * 2**20
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Add ``text``: the article in the whole ``html``, by the wrapper of the host in ``url``.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, code and reader comments are left out.
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line
     feeds in page order. The wrappers are inferred from ``pages`` unless they are given. Pages are not shuffled
-    while the wrappers are small enough to broadcast.
+    while the wrappers take at most ``broadcast_bytes``.
 
     Null, empty and article-less pages give the empty text. A page without a host or a wrapper is assessed by itself.
     Repeated pages each get their text and do not turn it into template. Of equally good parts of a page the first
-    is taken, broken or deeply nested markup is tolerated, and no rows give no rows.
+    is taken, markup may be broken, very long or nested to any depth, and no rows give no rows. Other columns are kept
+    whatever their names, but one named ``text`` is replaced.
     """
     known = materialize((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
-    return (
-        enclose(pages, ("text",), host=_host(), html=text_or_empty("html"))
-        .join(broadcast_if_small(known), "host", "left")
-        .select("row.*", F.arrow_udf(_extract, "string")("html", "wrapper").alias("text"))
-    )
+    hosted = enclose(pages, ("text",), host=_host(), html=text_or_empty("html"))
+    if (known.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0) > broadcast_bytes:
+        return _extract_by_host(hosted, known).select("row.*", "text")
+    shared = pages.sparkSession.sparkContext.broadcast(dict(known.collect()))
+
+    def extract(sources: pa.Array, hosts: pa.Array) -> pa.Array:
+        return _extract(sources, hosts, shared.value)
+
+    return hosted.select("row.*", F.arrow_udf(extract, "string")("html", "host").alias("text"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -56,6 +64,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return merged.groupBy("host").applyInArrow(_align_wrappers, schema)
 
 
+def _extract_by_host(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into lanes of a bounded size, and give each lane one copy of the wrapper."""
+
+    def extract(pages: pa.Table, own: pa.Table) -> pa.Table:
+        documents = dict(zip(own["host"].to_pylist(), own["wrapper"].to_pylist(), strict=True))
+        return pa.table({"row": pages["row"], "text": _extract(pages["html"], pages["host"], documents)})
+
+    lanes = hosted.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 100) / _LANE_BYTES).alias("lanes"))
+    lanes = materialize(lanes)
+    dealt = hosted.withColumn("draw", F.monotonically_increasing_id()).join(lanes, "host")
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("draw"), "lanes"))
+    copies = wrappers.join(lanes, "host").select("host", "wrapper", F.expr("explode(sequence(0L, lanes - 1)) AS lane"))
+    paired = dealt.groupBy("host", "lane").cogroup(copies.groupBy("host", "lane"))
+    return paired.applyInArrow(extract, hosted.select("row", F.col("html").alias("text")).schema)
+
+
 def _host() -> Column:
     authority = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
     return F.regexp_extract(F.lower(text_or_empty("url")), authority, 1)
@@ -73,9 +97,9 @@ def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), _parsed(batch["html"]), strict=True):
-            before = wrappers[host].tokens
+            before = len(wrappers[host].patterns) if host in wrappers else 0
             wrappers[host].align_page(page)
-            tokens += wrappers[host].tokens - before or not before
+            tokens += len(wrappers[host].patterns) - before
             if tokens >= _TOKENS_PER_TASK:
                 yield handed_on()
                 wrappers.clear()
@@ -93,10 +117,10 @@ def _align_wrappers(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch
     yield pa.record_batch(columns, ["host", "wrapper", "expression"])
 
 
-def _extract(sources: pa.Array, wrappers: pa.Array) -> pa.Array:
-    @lru_cache(maxsize=128)
-    def loaded(document: str | None) -> Wrapper:
-        return Wrapper().align_json(document) if document else Wrapper()
+def _extract(sources: pa.Array, hosts: pa.Array, documents: Mapping[str, str]) -> pa.Array:
+    @lru_cache(maxsize=1024)
+    def loaded(host: str) -> Wrapper:
+        return Wrapper().align_json(documents[host]) if host in documents else Wrapper()
 
-    pairs = zip(wrappers, _parsed(sources), strict=True)
-    return pa.array([loaded(document.as_py()).main_text(page) for document, page in pairs], pa.string())
+    pairs = zip(hosts.to_pylist(), _parsed(sources), strict=True)
+    return pa.array([loaded(host).main_text(page) for host, page in pairs], pa.string())

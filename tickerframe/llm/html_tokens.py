@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 TEXT, LINK = "#text", "#link"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags that do not end a block of text.
 _INLINE = frozenset(
@@ -21,15 +22,16 @@ _CLOSES["tr"] = ("td", "th", "tr")
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup recommended related replies reply respond search share sidebar signup social subscribe "
-    "toolbar topbar trending".split()
+    "aside breadcrumb breadcrumbs comment comments complementary consent contentinfo dialog footer gdpr masthead modal "
+    "nav navbar navigation newsletter pagination popup sidebar signup subscribe toolbar topbar".split()
+)
+# Words that name furniture as well as parts of an article, such as 'related-work' or 'share-price'.
+_DOUBTFUL_WORDS = frozenset(
+    "alert banner cookie cookies copyright disclaimer discussion foot menu notice recommended related replies reply "
+    "respond search share social trending".split()
 )
 # Classes such as 'has-sidebar' or 'tag-social' describe the article instead.
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
-# Deeper elements are flattened into their ancestor. Their text is kept.
-_MAX_DEPTH = 100
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -45,12 +47,19 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass
 class Node:
-    """An element, or a block of text. Two nodes are the same token to a wrapper if they have the same ``label``."""
+    """An element, or a block of text. Two nodes are the same token to a wrapper if they have the same ``label``.
+
+    ``prose_chars``, ``has_headline`` and ``has_main`` cover the node and all below it.
+    """
 
     tag: str
     label: str
     text: str = ""
     is_furniture: bool = False
+    is_doubtful: bool = False
+    prose_chars: int = 0
+    has_headline: bool = False
+    has_main: bool = False
     children: list["Node"] = field(default_factory=list)
 
     def walk(self) -> list["Node"]:
@@ -109,13 +118,13 @@ def parse_page(source: str) -> Node:
             while path[-1][0] == "p" or path[-1][0] in _CLOSES.get(tag, ()):
                 close()
             element, is_hidden = _element(tag, attributes)
-            if len(path) <= _MAX_DEPTH and not is_hidden:
+            if not is_hidden:
                 path[-1][1].children.append(element)
-            elif not is_hidden and not element.is_furniture:
-                element = path[-1][1]
             path.append((tag, element))
             open_tags[tag] += 1
-    _prune(page, _prose_chars(page), in_article=False)
+    _sum_up(page)
+    _drop_furniture(page)
+    _sum_up(page)
     return page
 
 
@@ -145,31 +154,49 @@ def _element(tag: str, attributes: str) -> tuple[Node, bool]:
         return Node(tag, tag), is_hidden
     is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
     kind = "header" if "header" in words and tag == "div" else tag
-    return Node(kind, ".".join([tag, *names[:2]]), is_furniture=is_furniture), is_hidden
-
-
-def _prose_chars(node: Node) -> int:
-    return sum(len(below.text) for below in node.walk() if below.tag == TEXT)
-
-
-def _prune(node: Node, page_chars: int, in_article: bool) -> None:
-    kept = []
-    for child in node.children:
-        if not child.text:
-            # Some sites wrap everything, headline included, in a form or a misleadingly named element.
-            if child.is_furniture and not (
-                any(below.tag in ("h1", "main") for below in child.walk()) and 2 * _prose_chars(child) > page_chars
-            ):
-                continue
-            _prune(child, page_chars, in_article or child.tag in ("article", "main"))
-            if child.tag == "header" and in_article:
-                child.tag = "div"
-            elif child.tag == "header":
-                child.children = [below for below in child.walk() if below.tag == "h1"][:1]
-            if not child.children:
-                continue
-            if child.label in ("div", "section", "table", "tbody", "tr", "td"):
-                # Nameless containers are told apart by the tokens that follow their opening tag.
-                child.label = f"{child.label}>{child.children[0].label}"[:80]
-        kept.append(child)
-    node.children = kept
+    is_doubtful = not words.isdisjoint(_DOUBTFUL_WORDS)
+    return Node(kind, ".".join([tag, *names[:2]]), is_furniture=is_furniture, is_doubtful=is_doubtful), is_hidden
+
+
+def _sum_up(page: Node) -> None:
+    """From the leaves up, drop empty elements and note what each of the others holds."""
+    for node in reversed(page.walk()):
+        node.prose_chars = len(node.text) if node.tag == TEXT else 0
+        if node.text:
+            continue
+        node.children = [child for child in node.children if child.text or child.children]
+        node.has_headline, node.has_main = node.tag == "h1", node.tag == "main"
+        for child in node.children:
+            node.prose_chars += child.prose_chars
+            node.has_headline |= child.has_headline
+            node.has_main |= child.has_main
+        if node.children and (name := node.label.partition(">")[0]) in ("div", "section", "table", "tbody", "tr", "td"):
+            # Nameless containers are told apart by the innermost two tokens that follow their opening tag.
+            node.label = ">".join([name, *node.children[0].label.split(">")[-2:]])
+
+
+def _drop_furniture(page: Node) -> None:
+    waiting = [(page, False)]
+    while waiting:
+        node, in_article = waiting.pop()
+        if node.tag == "header" and in_article:
+            node.tag = "div"
+        elif node.tag == "header":
+            node.children = [below for below in node.walk() if below.tag == "h1"][:1]
+        if any(child.is_furniture or child.is_doubtful for child in node.children):
+            node.children = _without_furniture(node, page.prose_chars)
+        in_article = in_article or node.tag in ("article", "main")
+        waiting += [(child, in_article) for child in node.children if not child.text]
+
+
+def _without_furniture(parent: Node, page_chars: int) -> list[Node]:
+    """A doubtful name marks no furniture between paragraphs, nor on an article's own sections and paragraphs."""
+    prose = [place for place, child in enumerate(parent.children) if child.label in ("p", TEXT, *HEADINGS)] or [0]
+
+    def stays(place: int, child: Node) -> bool:
+        is_content = prose[0] < place < prose[-1] or parent.tag == "article" and child.tag in ("p", "section")
+        # Some sites wrap everything, headline included, in a form or a misleadingly named element.
+        wraps_all = (child.has_headline or child.has_main) and 2 * child.prose_chars > page_chars
+        return wraps_all or not child.is_furniture and (is_content or not child.is_doubtful)
+
+    return [child for place, child in enumerate(parent.children) if stays(place, child)]

@@ -2,7 +2,10 @@
 
 A wrapper is aligned with one page, or one other wrapper, after another, and is generalised at each mismatch. Text
 that differs becomes a slot, an element that one side lacks becomes optional, and elements that recur or change
-places become a repeated group. What was learned about the slots then tells a page's article from its template.
+places become a repeated group. A page is then matched against the expression from left to right. Its article is the
+element or the repeated group whose slots hold the most text, from the first filling of a slot to the last.
+
+Nothing here recurses, so pages may be nested to any depth, and a wrapper learns every token that it meets.
 """
 
 import json
@@ -12,19 +15,15 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from tickerframe.llm.html_tokens import LINK, TEXT, Node
-
-# A wrapper learns no further tokens beyond this many. Parts of a page that it lacks are assessed by their own text.
-MAX_TOKENS = 5000
+from tickerframe.llm.html_tokens import HEADINGS, LINK, TEXT, Node
 
 # A place that shows at most this many texts, each on two pages on average, belongs to the template.
 _MAX_ROTATING_TEXTS = 8
-# A paragraph within the article's own text must be on at least this many pages, and on all, to be template.
+# A paragraph next to the article's own text must be on at least this many pages, and on all, to be template.
 _MIN_PAGES_FOR_PARAGRAPH = 4
 # How much more text counts inside an article or main element, and again right after the headline.
 _BONUS = 3
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset([TEXT, LINK, *"blockquote dl figure ol p pre table ul".split()])
+_PROSE = HEADINGS | frozenset([TEXT, LINK, *"blockquote dl figure ol p pre table ul".split()])
 _STRUCTURE = frozenset("article div h1 p section".split())
 _ARTICLE_LABEL = re.compile(r"main(\..*)?|\w+\.(article|entry|post|story)(\..*)?")
 
@@ -33,8 +32,9 @@ _ARTICLE_LABEL = re.compile(r"main(\..*)?|\w+\.(article|entry|post|story)(\..*)?
 class Pattern:
     """One token of a wrapper. It was seen ``count`` times, in ``parents`` instances of the element around it.
 
-    ``groups`` orders the labels of an element's ``children``; a group of several labels is repeated. For text,
-    ``texts`` and ``pages`` hold a few hashes of what stood here and where, and ``always`` the texts on all pages.
+    ``groups`` is the expression of an element's content: a sequence of groups, each of which maps labels to the
+    numbers of their patterns. A group of several labels is repeated. For text, ``texts`` and ``pages`` hold a few
+    hashes of what stood here and where, and ``always`` the texts on all pages.
     """
 
     count: int = 0
@@ -43,106 +43,158 @@ class Pattern:
     texts: set[int] = field(default_factory=set)
     pages: set[int] = field(default_factory=set)
     always: set[int] = field(default_factory=set)
-    groups: list[list[str]] = field(default_factory=list)
-    children: dict[str, "Pattern"] = field(default_factory=dict)
+    groups: list[dict[str, int]] = field(default_factory=list)
 
     def is_template(self, text: str, min_pages: int = 2) -> bool:
         """Whether ``text`` is part of the site's template here, rather than the filling of a slot."""
         rotates = len(self.texts) <= _MAX_ROTATING_TEXTS and len(self.pages) >= 2 * len(self.texts)
         return len(self.pages) >= min_pages and (rotates or bool(self.always) and _hash(text) in self.always)
 
+    def add_counts(self, other: "Pattern") -> None:
+        """Take in what was seen of the same token elsewhere."""
+        if other.chars:
+            self.always = self.always & other.always if self.count else other.always
+            self.texts = set(sorted(self.texts | other.texts)[: _MAX_ROTATING_TEXTS + 1])
+            self.pages = set(sorted(self.pages | other.pages)[: 2 * _MAX_ROTATING_TEXTS])
+        self.count += other.count
+        self.parents += other.parents
+        self.chars += other.chars
+
 
 class Wrapper:
-    """The wrapper of the pages and wrappers that have been aligned with it."""
+    """The wrapper of the pages and wrappers that were aligned with it. The first of its ``patterns`` is the page."""
 
     def __init__(self):
-        self.root, self.tokens = Pattern(), 0
+        self.patterns = [Pattern()]
+        self._group_numbers: list[dict[str, int]] = [{}]
 
     def align_page(self, page: Node) -> None:
         """Generalise the wrapper until it matches ``page``. Pages with the same text are one witness."""
-        witness = _hash("".join(node.text for node in page.walk() if node.tag == TEXT))
-        self._align(self.root, _pattern_of([page], witness))
+        self._align(_patterns_of(page))
 
     def align_json(self, document: str) -> "Wrapper":
         """Generalise the wrapper until it matches all that a stored one does."""
-        self._align(self.root, _from_lists(*json.loads(document)))
+        self._align([Pattern(*part[:3], *map(set, part[3:6]), part[6]) for part in json.loads(document)])
         return self
 
     def to_json(self) -> str:
         """The wrapper in a form that can be stored and aligned again."""
-        return json.dumps(self.root, default=_as_list)
+        return json.dumps([list(vars(pattern).values()) for pattern in self.patterns], default=sorted)
 
     def expression(self) -> str:
         """The wrapper as a regular expression, for people to read."""
-        return _spell(self.root)
+        spelled, waiting = [], [self.patterns[0]]
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                spelled.append(part)
+            else:
+                waiting += reversed(list(self._spell(part)))
+        return "".join(spelled)
 
     def main_text(self, page: Node) -> str:
-        """The article of a page: the element with the most slot text, less the template inside it."""
-        regions: list[_Region] = []
-        _match(page, self.root, None, regions)
-        after_headline, openings = False, set()
-        for region in regions:
-            if region.node.tag == "h1" and region.is_variable:
-                after_headline = True
-            elif region.node.tag == "p" and region.weight and after_headline:
-                openings.add(region.parent)
-                after_headline = False
-        for region in reversed(regions):
-            if region.children:
-                region.rate(_BONUS if region in openings else 1)
-        body = max(regions, key=lambda region: region.score).whole_article()
-        blocks = list(body.blocks(2 * body.template_chars < sum(len(node.text) for node in body.node.walk())))
-        above = [region for region in regions[: regions.index(body)] if region.node.tag == "h1" and region.is_variable]
-        if above and not body.has_headline() and above[-1] not in body.lineage():
-            blocks[:0] = [node.text for node in above[-1].node.walk() if node.text]
-        return "\n".join(blocks)
-
-    def _align(self, ours: Pattern, theirs: Pattern) -> None:
-        if theirs.chars:
-            ours.always = ours.always & theirs.always if ours.count else theirs.always
-            ours.texts = set(sorted(ours.texts | theirs.texts)[: _MAX_ROTATING_TEXTS + 1])
-            ours.pages = set(sorted(ours.pages | theirs.pages)[: 2 * _MAX_ROTATING_TEXTS])
-        ours.count += theirs.count
-        ours.parents += theirs.parents
-        ours.chars += theirs.chars
-        for label, child in theirs.children.items():
-            if label not in ours.children and self.tokens < MAX_TOKENS:
-                ours.children[label] = Pattern()
-                self.tokens += 1
-            if label in ours.children:
-                self._align(ours.children[label], child)
-        if theirs.groups != ours.groups:
-            known = [kept for group in theirs.groups if (kept := [label for label in group if label in ours.children])]
-            ours.groups = _fuse(_interleave(ours.groups, known))
+        """The article of a page. All that stands between its first and its last block of slot text belongs to it."""
+        regions = self._match(page)
+        _rate(regions)
+        body = max(regions, key=lambda region: region.score)
+        parts, is_marked = body.article_parts()
+        # Where a site shows the same few articles again and again, they are not its template.
+        is_mostly_slots = 2 * sum(part.template_chars for part in parts) < sum(part.node.prose_chars for part in parts)
+        units = _prose_units(parts)
+        trims = is_mostly_slots and not is_marked
+        anchors = [place for place, unit in enumerate(units) if unit.is_article(parts[0].parent, trims)]
+        units = units[anchors[0] : anchors[-1] + 1] if anchors else []
+        if not any(unit.node.has_headline for unit in units):
+            around, above = set(body.lineage()), regions[: regions.index(body)]
+            units[:0] = [region for region in above if region.is_headline() and region not in around][-1:]
+        return "\n".join(node.text for unit in units for node in unit.node.walk() if node.text)
+
+    def _align(self, others: list[Pattern]) -> None:
+        waiting = [(0, others[0])]
+        while waiting:
+            number, theirs = waiting.pop()
+            ours, places, renumbered = self.patterns[number], self._group_numbers[number], []
+            ours.add_counts(theirs)
+            for group in theirs.groups:
+                own = {label: ours.groups[places[label]][label] if label in places else self._add() for label in group}
+                waiting += [(own[label], others[child]) for label, child in group.items()]
+                renumbered.append(own)
+            if not _fits(renumbered, places):
+                ours.groups = _fuse(_interleave(ours.groups, renumbered))
+                self._group_numbers[number] = _places(ours.groups)
+
+    def _add(self) -> int:
+        self.patterns.append(Pattern())
+        self._group_numbers.append({})
+        return len(self.patterns) - 1
+
+    def _match(self, page: Node) -> list["_Region"]:
+        """The page's regions in page order. A node for which the expression has no place left is unknown to it."""
+        regions, waiting = [], [(_Region(page, None), 0)]
+        while waiting:
+            region, number = waiting.pop()
+            regions.append(region)
+            pattern = Pattern() if number is None else self.patterns[number]
+            places = {} if number is None else self._group_numbers[number]
+            if region.node.text:
+                region.weigh(pattern)
+            reached, below = 0, []
+            for node in region.node.children:
+                child, child_number = region.add_child(node), None
+                if places.get(node.label, -1) >= reached:
+                    child.group = reached = places[node.label]
+                    child_number = pattern.groups[reached][node.label]
+                    token = self.patterns[child_number]
+                    child.is_repeated = len(pattern.groups[reached]) > 1 or token.count > token.parents
+                below.append((child, child_number))
+            waiting += reversed(below)
+        return regions
+
+    def _spell(self, pattern: Pattern) -> Iterator[str | Pattern]:
+        """An element's content, with the patterns whose own content is yet to be spelled."""
+        for group in pattern.groups:
+            yield "(" * (len(group) > 1)
+            for label, number in group.items():
+                child = self.patterns[number]
+                mark = ["", "?", "+", "*"][(child.parents < pattern.count) + 2 * (child.count > child.parents)]
+                mark = "?" if len(group) > 1 else mark
+                slot = "#constant" if len(child.texts) == 1 and len(child.pages) > 1 else label
+                token = [f"<{label.partition('>')[0]}>", child, "</>"] if child.groups else [slot]
+                yield from ["(", *token, ")", mark] if mark else token
+            yield ")+" * (len(group) > 1)
 
 
 @dataclass(eq=False)
 class _Region:
-    """A node of a page, matched to its wrapper. ``weight`` is the slot text that the site usually has in it."""
+    """A node of a page, matched to a ``group`` of the expression. ``weight`` is the slot text that is usual in it."""
 
     node: Node
     parent: "_Region | None"
-    is_repeated: bool
+    in_header: bool = False
+    in_main: bool = False
+    group: int | None = None
+    is_repeated: bool = False
     children: list["_Region"] = field(default_factory=list)
     weight: float = 0
     score: float = 0
     template_chars: int = 0
     is_variable: bool = False
-    is_well_known: bool = False
+    is_well_known: bool = True
     has_structure: bool = False
 
-    def lineage(self) -> list["_Region"]:
-        return [self, *(self.parent.lineage() if self.parent else ())]
-
-    def has_headline(self) -> bool:
-        return any(node.tag == "h1" for node in self.node.walk())
-
-    def whole_article(self) -> "_Region":
-        """The element around this region that the page marks as its article, or else all of a repeated group."""
-        lineage = self.lineage()
-        marked = [region for region in lineage if region.node.tag == "article"]
-        named = (region for region in lineage if _ARTICLE_LABEL.fullmatch(region.node.label) and region.has_headline())
-        return marked[0] if marked else next(named, self.parent if self.is_repeated else self)
+    def add_child(self, node: Node) -> "_Region":
+        in_header = self.in_header or self.node.tag == "header"
+        self.children.append(_Region(node, self, in_header, self.in_main or self.node.tag in ("article", "main")))
+        return self.children[-1]
+
+    def weigh(self, slot: Pattern) -> None:
+        """Assess a block of text. What stands in a page header is taken for the site's name until it changes."""
+        text = self.node.text
+        self.is_variable = not slot.is_template(text) and (not self.in_header or len(slot.texts) > 1)
+        self.is_well_known = not self.is_variable and slot.is_template(text, _MIN_PAGES_FOR_PARAGRAPH)
+        if not self.is_variable:
+            self.template_chars = self.node.prose_chars
+        elif self.node.tag == TEXT:
+            self.weight = (slot.chars / slot.count if slot.count else len(text)) * (_BONUS if self.in_main else 1)
 
     def rate(self, bonus: int) -> None:
         """Own paragraphs count fully and other children half. Repeated records, such as comments, count as one."""
@@ -153,110 +205,134 @@ class _Region:
             else:
                 self.score += child.score / 2 / instances[child.node.label]
 
-    def blocks(self, drop_known_paragraphs: bool) -> Iterator[str]:
-        for child in self.children:
-            tag = child.node.tag
-            if tag not in _PROSE or child.has_structure and tag == "table":
-                if child.weight or child.is_variable and any(node.tag == "h1" for node in child.node.walk()):
-                    yield from child.blocks(drop_known_paragraphs)
-                continue
-            is_plain = child.node.label == tag and (tag == "p" or child.template_chars)
-            is_template = child.is_well_known and drop_known_paragraphs
-            if child.weight or tag in _HEADINGS - {"h1"} or (is_plain or tag == "h1") and not is_template:
-                yield from (node.text for node in child.node.walk() if node.text)
-
-
-def _match(node: Node, pattern: Pattern, parent: _Region | None, regions: list, around: frozenset = frozenset()):
-    """The region of ``node``, which lies in elements with the tags ``around``. All regions are listed in page order."""
-    region = _Region(node, parent, parent is not None and pattern.count > pattern.parents)
-    regions.append(region)
-    if node.text:
-        # What stands in a page header is taken for the site's name until it is seen to change.
-        region.is_variable = not pattern.is_template(node.text) and ("header" not in around or len(pattern.texts) > 1)
-        if not region.is_variable:
-            region.template_chars = len(node.text) if node.tag == TEXT else 0
-            region.is_well_known = pattern.is_template(node.text, _MIN_PAGES_FOR_PARAGRAPH)
-        elif node.tag == TEXT:
-            usual_chars = pattern.chars / pattern.count if pattern.count else len(node.text)
-            region.weight = usual_chars * (1 if around.isdisjoint(("article", "main")) else _BONUS)
-        return region
-    around, region.is_well_known = around | {node.tag}, True
-    for below in node.children:
-        child = _match(below, pattern.children.get(below.label) or Pattern(), region, regions, around)
-        region.children.append(child)
-        region.weight += child.weight
-        region.template_chars += child.template_chars
-        region.is_variable |= child.is_variable
-        region.is_well_known &= child.is_well_known
-        region.has_structure |= child.has_structure or below.tag in _STRUCTURE
-    return region
-
-
-def _pattern_of(instances: list[Node], witness: int) -> Pattern:
-    """The pattern of one page's nodes that have the same label and place."""
-    if instances[0].text:
-        texts = {_hash(node.text) for node in instances}
-        return Pattern(len(instances), 0, sum(len(node.text) for node in instances), texts, {witness}, texts)
-    pattern, below, parents = Pattern(len(instances)), {}, Counter()
-    for node in instances:
-        for child in node.children:
-            below.setdefault(child.label, []).append(child)
-    for labels, times in Counter(tuple(child.label for child in node.children) for node in instances).items():
-        parents.update(dict.fromkeys(labels, times))
-        pattern.groups = _fuse(_interleave(pattern.groups, [[label] for label in labels]))
-    for label, nodes in below.items():
-        pattern.children[label] = _pattern_of(nodes, witness)
-        pattern.children[label].parents = parents[label]
-    return pattern
-
-
-def _interleave(ours: list[list[str]], theirs: list[list[str]]) -> list[list[str]]:
+    def lineage(self) -> Iterator["_Region"]:
+        region = self
+        while region:
+            yield region
+            region = region.parent
+
+    def is_headline(self) -> bool:
+        return self.node.tag == "h1" and self.is_variable
+
+    def article_parts(self) -> tuple[list["_Region"], bool]:
+        """The siblings that make up the article around this region, and whether an article tag marks them.
+
+        Unless the page names its article, a repeated group with most of the text does, with the prose beside it.
+        """
+        lineage = list(self.lineage())
+        marked = [region for region in lineage if region.node.tag == "article"]
+        named = [region for region in lineage if _ARTICLE_LABEL.fullmatch(region.node.label)]
+        if declared := marked or [region for region in named if region.node.has_headline]:
+            return declared[0].children, bool(marked)
+        if self.is_repeated:
+            siblings, groups = self.parent.children, {self.group}
+        else:
+            weights = Counter()
+            for child in self.children:
+                weights[child.group] += child.weight * child.is_repeated
+            siblings, groups = self.children, {group for group, weight in weights.items() if 2 * weight > self.weight}
+        places = [place for place, part in enumerate(siblings) if part.group in groups or part.node.tag in _PROSE]
+        return siblings[places[0] : places[-1] + 1] if groups else siblings, False
+
+    def is_article(self, holder: "_Region", drop_known_paragraphs: bool) -> bool:
+        """Whether this unit of prose belongs to the article in ``holder`` even at its very start or end."""
+        tag = self.node.tag
+        if self.weight or holder.weight and not self.parent.weight:
+            return bool(self.weight) or self.is_headline()
+        is_plain = self.node.label == tag and (tag in ("p", "h1") or self.template_chars > 0)
+        return tag in HEADINGS - {"h1"} or is_plain and not (self.is_well_known and drop_known_paragraphs)
+
+
+def _rate(regions: list[_Region]) -> None:
+    for region in regions[:0:-1]:
+        parent = region.parent
+        parent.weight += region.weight
+        parent.template_chars += region.template_chars
+        parent.is_variable |= region.is_variable
+        parent.is_well_known &= region.is_well_known
+        parent.has_structure |= region.has_structure or region.node.tag in _STRUCTURE
+    after_headline, openings = False, set()
+    for region in regions:
+        if region.is_headline():
+            after_headline = True
+        elif region.node.tag == "p" and region.weight and after_headline:
+            openings.add(region.parent)
+            after_headline = False
+    for region in reversed(regions):
+        if region.children:
+            region.rate(_BONUS if region in openings else 1)
+
+
+def _prose_units(parts: list[_Region]) -> list[_Region]:
+    """The paragraphs, lists and the like in page order. A container with a doubtful name must hold slot text."""
+    units, waiting = [], parts[::-1]
+    while waiting:
+        region = waiting.pop()
+        if region.node.tag in _PROSE and not (region.node.tag == "table" and region.has_structure):
+            units.append(region)
+        elif region.weight or not region.node.is_doubtful or region.node.tag == "section":
+            waiting += reversed(region.children)
+    return units
+
+
+def _patterns_of(page: Node) -> list[Pattern]:
+    """The wrapper of one page, with a pattern for all nodes that have the same label and place."""
+    witness = _hash("".join(node.text for node in page.walk() if node.tag == TEXT))
+    patterns, found = [], [([page], 0)]
+    while len(patterns) < len(found):
+        instances, in_parents = found[len(patterns)]
+        if instances[0].text:
+            texts, chars = {_hash(node.text) for node in instances}, sum(len(node.text) for node in instances)
+            patterns.append(Pattern(len(instances), in_parents, chars, texts, {witness}, texts))
+            continue
+        groups, below, parents = [], {}, Counter()
+        for node in instances:
+            for child in node.children:
+                below.setdefault(child.label, []).append(child)
+        numbers = {label: number for number, label in enumerate(below, start=len(found))}
+        for labels, times in Counter(tuple(child.label for child in node.children) for node in instances).items():
+            parents.update(dict.fromkeys(labels, times))
+            groups = _fuse(_interleave(groups, [{label: numbers[label]} for label in labels]))
+        patterns.append(Pattern(len(instances), in_parents, groups=groups))
+        found += [(nodes, parents[label]) for label, nodes in below.items()]
+    return patterns
+
+
+def _places(groups: list[dict]) -> dict[str, int]:
+    """The number of the last group that holds each label."""
+    return {label: number for number, group in enumerate(groups) for label in group}
+
+
+def _fits(groups: list[dict], places: dict[str, int]) -> bool:
+    """Whether an expression with such ``places`` has each of the groups within one of its own, in their order."""
+    reached = 0
+    for group in groups:
+        place, *others = {places.get(label, -1) for label in group}
+        if others or place < reached:
+            return False
+        reached = place
+    return True
+
+
+def _interleave(ours: list[dict], theirs: list[dict]) -> list[dict]:
     """Both sequences as one, with each of their groups right after the last of ours that it matches."""
-    place = {label: number for number, group in enumerate(ours) for label in group}
-    merged, taken = [], 0
+    places, merged, taken = _places(ours), [], 0
     for group in theirs:
-        reached = max(taken, *(place.get(label, -1) + 1 for label in group))
+        reached = max(taken, *(places.get(label, -1) + 1 for label in group))
         merged += [*ours[taken:reached], group]
         taken = reached
     return merged + ours[taken:]
 
 
-def _fuse(groups: list[list[str]]) -> list[list[str]]:
+def _fuse(groups: list[dict]) -> list[dict]:
     """Make one group of everything from the first to the last occurrence of a label."""
-    last = {label: number for number, group in enumerate(groups) for label in group}
-    fused, end = [], -1
+    last, fused, end = _places(groups), [], -1
     for number, group in enumerate(groups):
         if number > end:
             fused.append({})
-        fused[-1].update(dict.fromkeys(group))
+        fused[-1].update(group)
         end = max(end, *(last[label] for label in group))
-    return [list(group) for group in fused]
-
-
-def _spell(pattern: Pattern) -> str:
-    def token(label: str) -> str:
-        child = pattern.children[label]
-        if child.children:
-            return f"<{label.partition('>')[0]}>{_spell(child)}</>"
-        return "#constant" if len(child.texts) == 1 and len(child.pages) > 1 else label
-
-    def group(labels: list[str]) -> str:
-        if len(labels) > 1:
-            return "(" + "".join(f"({token(label)})?" for label in labels) + ")+"
-        child = pattern.children[labels[0]]
-        mark = ["", "?", "+", "*"][(child.parents < pattern.count) + 2 * (child.count > child.parents)]
-        return f"({token(labels[0])}){mark}" if mark else token(labels[0])
-
-    return "".join(map(group, pattern.groups))
-
-
-def _as_list(part: Pattern | set[int]) -> list:
-    return sorted(part) if isinstance(part, set) else list(vars(part).values())
-
-
-def _from_lists(count, parents, chars, texts, pages, always, groups, children) -> Pattern:
-    below = {label: _from_lists(*child) for label, child in children.items()}
-    return Pattern(count, parents, chars, set(texts), set(pages), set(always), groups, below)
+    return fused
 
 
 def _hash(text: str) -> int:
