@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -40,6 +41,27 @@ def test_a_third_of_all_rows_as_copies_is_spread_without_python(spark, tmp_path)
     assert not any(node in corpus.physical_plan(assigned) for node in ("Python", "Arrow"))
 
 
+@pytest.mark.parametrize(("copies", "parts"), [(30, 1), (50, 2)])
+def test_shards_equal_a_plain_version_that_cuts_only_an_oversized_text(spark, tmp_path, copies, parts):
+    def hashed(value: bytes) -> int:
+        return xxhash.xxh64_intdigest(value, seed=42)
+
+    home = hashed(prose(0).encode()) % 4096
+    neighbour = next(text for text in map(str, range(10**6)) if hashed(text.encode()) % 4096 == home)
+    texts = [prose(0)] * copies + [neighbour] * 3 + [prose(n) for n in range(1, 998 - copies)]
+    steps = [hashed(n.to_bytes(8, "little")) % parts if n < copies else 0 for n in range(1000)]
+    slots, loads = [(hashed(text.encode()) + step) % 4096 for text, step in zip(texts, steps, strict=True)], Counter()
+    for slot, text in zip(slots, texts, strict=True):
+        loads[slot] += len(text) + 8
+    totals, shard_of = [0] * 24, {}
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        shard_of[slot] = totals.index(min(totals))
+        totals[shard_of[slot]] += loads[slot]
+    found = by_key(sharding.assign_shards(documents(spark, texts), str(tmp_path), 24), "doc_id")
+    assert [(found[n].virtual_slot, found[n].shard) for n in range(1000)] == [(slot, shard_of[slot]) for slot in slots]
+    assert len({(text, found[n].shard) for n, text in enumerate(texts)}) == len(set(texts)) + parts - 1
+
+
 def test_a_new_shard_takes_only_its_share_and_old_versions_stay(spark, tmp_path):
     docs, folder = documents(spark, [prose(n, 20) for n in range(2000)]), str(tmp_path)
     versions = [sharding.write_shards(docs, folder, n_shards) for n_shards in (4, 4, 5)]
@@ -60,7 +82,7 @@ def test_shards_stay_within_a_slot_of_the_mean(loads, before, after):
 
 def test_nulls_repeated_rows_extra_columns_and_no_rows(spark, tmp_path):
     docs = frame(spark, [(None, None), (None, None), (1, "a")], "doc_id long, text string")
-    stored = sharding.write_shards(corpus.with_clashing_columns(docs, "shard", "home"), str(tmp_path / "odd"), 1)
+    stored = sharding.write_shards(corpus.with_clashing_columns(docs, "shard", "digest"), str(tmp_path / "odd"), 1)
     corpus.assert_clashing_columns_survive(stored)
     assert sorted((row.shard, row.position) for row in stored.collect()) == [(0, 0), (0, 1), (0, 2)]
     assert sharding.write_shards(docs.limit(0), str(tmp_path / "empty"), 3).collect() == []

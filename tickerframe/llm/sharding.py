@@ -2,10 +2,10 @@
 
 A document's text is hashed into one of thousands of slots, and a stored, versioned map gives each slot a shard.
 When the corpus or the number of shards changes, the map is edited instead of drawn again, so only the documents of
-the edited slots move. Equal texts share a slot and therefore a shard, except in a slot too heavy for any one shard:
-its documents are spread over all slots by their ids.
+the edited slots move. Equal texts share a slot and therefore a shard. Only if the copies of one text outweigh a shard
+are they dealt by their ids over as few consecutive slots as shards could hold them.
 
-Nothing but one number per slot is ever collected.
+Nothing but one number per slot, and at most one such text per shard, is ever collected.
 """
 
 import heapq
@@ -28,7 +28,7 @@ _MAP_SCHEMA = "version int, n_shards int, virtual_slot int, shard int, bytes lon
 
 
 class SlotMap(NamedTuple):
-    """One version of the map: the shard and the bytes of every slot, and the slots whose documents are spread."""
+    """One version of the map: the shard and the bytes of every slot, and the home slots of the texts that are cut."""
 
     version: int
     n_shards: int
@@ -60,26 +60,31 @@ def assign_shards(
 
     Null and empty texts weigh only the overhead and count as equal. Repeated rows each get a position, ``doc_id``
     may be null, and a document larger than a shard is not cut. Ties go to the lower shard. No rows give no rows.
+    Other columns are kept whatever their names, but those named like the ``RESULTS`` are replaced.
     """
     if not 1 <= n_shards <= n_slots:
         raise ValueError("There must be at least one shard, and at least as many slots as shards")
     spark, previous = docs.sparkSession, read_slot_map(docs.sparkSession, folder)
     if previous and len(previous.shards) != n_slots:
         raise ValueError(f"The map in {folder} has {len(previous.shards)} slots, and that number cannot change")
-    hashed = enclose(
-        docs, RESULTS, home=F.pmod(F.xxhash64(text_or_empty()), n_slots), draw=F.xxhash64("doc_id"), size=record_size()
-    )
+    hashed = enclose(docs, RESULTS, digest=F.xxhash64(text_or_empty()), draw=F.xxhash64("doc_id"), size=record_size())
     keys = materialize(hashed.drop("row"))
 
     def bytes_per(slot: Column) -> list[int]:
         totals = dict(keys.groupBy(slot).sum("size").collect())
         return [totals.get(number, 0) for number in range(n_slots)]
 
-    loads = bytes_per(F.col("home"))
+    slot = F.pmod("digest", n_slots).cast("int")
+    loads, parts = bytes_per(slot), {}
     shard_bytes = sum(loads) / n_shards
-    spread = [slot for slot, load in enumerate(loads) if load > shard_bytes]
-    slot = F.when(F.col("home").isin(spread), F.pmod("draw", n_slots)).otherwise(F.col("home")).cast("int")
-    loads = bytes_per(slot) if spread else loads
+    if heavy := [home for home, load in enumerate(loads) if load > shard_bytes]:
+        texts = keys.where(slot.isin(heavy)).groupBy("digest").agg(F.ceil(F.sum("size") / shard_bytes).alias("parts"))
+        parts = dict(texts.where(F.col("parts") > 1).collect())
+    if parts:
+        steps = [F.when(F.col("digest") == digest, F.pmod("draw", count)) for digest, count in parts.items()]
+        slot = ((slot + F.coalesce(*steps, F.lit(0))) % n_slots).cast("int")
+        loads = bytes_per(slot)
+    spread = sorted({digest % n_slots for digest in parts})
     shards = balance_slots(loads, n_shards, previous.shards if previous else None)
     slot_map = SlotMap(previous.version + 1 if previous else 1, n_shards, shards, loads, spread)
     stored = StoredTable(spark, f"{folder}/slot_map").write(slot_map.to_frame(spark)).select("virtual_slot", "shard")
@@ -88,7 +93,7 @@ def assign_shards(
     def routed(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"virtual_slot": slot, "lane": lane}).join(F.broadcast(stored), "virtual_slot")
 
-    return number_in_lanes(routed(hashed), "shard", ["draw", "home"], routed(keys)).select("row.*", *RESULTS)
+    return number_in_lanes(routed(hashed), "shard", ["draw", "digest"], routed(keys)).select("row.*", *RESULTS)
 
 
 def write_shards(
