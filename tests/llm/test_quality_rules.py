@@ -53,6 +53,34 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     assert rejected == dict.fromkeys([200, 201, 202], ["symbols"])
 
 
+@pytest.mark.parametrize("size", [29, 30])
+def test_a_language_of_any_size_has_thresholds(spark, size):
+    # The last text is deliberately corrupted, and its language has no other.
+    rows = [(n, prose(n), "en", "web") for n in range(size - 2)]
+    rows += [(-n, with_symbols(0).upper(), lang, "web") for n, lang in enumerate(("en", "xx"), start=1)]
+    assessed = assess_documents(frame(spark, rows, DOCUMENT_SCHEMA)).where("NOT kept").collect()
+    assert {row.doc_id: row.failed_rules for row in assessed} == dict.fromkeys([-1, -2], ["symbols", "capitals"])
+
+
+def test_verdicts_equal_fences_around_exact_quartiles(spark):
+    rule, symbols = quality_rules.Rule("symbols", "n_symbols", 0, fails_low=True), np.arange(300) % 21 + 100
+    symbols[:40] = np.arange(40) * 6
+    docs = documents(spark, [f"{prose(n)} {'#' * count}" for n, count in enumerate(symbols)])
+    kept = np.array([row.kept for row in assess_documents(docs, rules=[rule]).orderBy("doc_id").collect()])
+    lower, upper = np.quantile(symbols, [0.25, 0.75], method="inverted_cdf")
+    inside_by = np.minimum(symbols - (4 * lower - 3 * upper), 4 * upper - 3 * lower - symbols)
+    # A fence is seven quartiles added up, each of which the sketch may miss by 1%.
+    is_clear = np.abs(inside_by) > 0.07 * upper
+    assert (kept == (inside_by >= 0))[is_clear].all() and (~kept[is_clear]).sum() > 15
+
+
+def test_a_value_on_a_threshold_passes(spark):
+    schema = "lang string, source string, limits map<string, struct<low: double, high: double>>"
+    thresholds = frame(spark, [("en", "web", [("symbols", (0.0, 0.5))])], schema)
+    assessed = assess_documents(documents(spark, [with_symbols(0), f"#{with_symbols(0)}"]), thresholds)
+    assert {row.n_symbols: row.kept for row in assessed.collect()} == {30: True, 31: False}
+
+
 def test_sketches_merge_exactly_and_give_quartiles_within_a_percent(spark):
     lengths = np.random.default_rng(0).integers(10, 2000, 101).tolist()
     docs = documents(spark, [prose(n, words) for n, words in enumerate(lengths)])

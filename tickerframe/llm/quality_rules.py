@@ -65,8 +65,9 @@ def assess_documents(docs: DataFrame, thresholds: DataFrame | None = None, rules
     thresholds are small enough to broadcast.
 
     A null or empty text counts zero throughout and fails at the base. A null language or source is a group like
-    any other, and a group without thresholds fails no rule. A value exactly on a threshold passes. Repeated rows
-    each count and get the same verdict, and no rows give no rows.
+    any other, and a group that given thresholds do not know fails no rule. A value exactly on a threshold passes.
+    Repeated rows each count and get the same verdict, and no rows give no rows. Other columns are kept whatever their
+    names, but those named like the ``RESULTS`` are replaced.
     """
     if thresholds is None:
         thresholds = fit_thresholds(sketch_measures(docs, rules), rules)
@@ -109,7 +110,7 @@ def fit_thresholds(
     """Per ``lang`` and ``source``, the map ``limits`` from each rule to the ``low`` and ``high`` value that pass.
 
     The limits lie ``spreads`` times the group's spread beyond its quartiles. A group of under ``min_documents``
-    takes the merged sketches of its language, and one whose language is that small too has no thresholds.
+    takes the merged sketches of its language, or if that is as small, those of the whole corpus, however small.
     """
     low, high = F.lit(-math.inf), F.lit(math.inf)
     for rule in rules:
@@ -121,18 +122,20 @@ def fit_thresholds(
     fences = F.map_from_entries(F.collect_list(F.struct("rule", F.struct(low.alias("low"), high.alias("high")))))
 
     # Structs are equal when their fields are null, so joins on them keep the null groups.
-    keyed = materialize(sketches).withColumns({"group": F.struct("lang", "source"), "language": F.struct("lang")})
+    keys = {"group": F.struct("lang", "source"), "language": F.struct("lang"), "corpus": F.lit("all")}
+    keyed = materialize(sketches).withColumns(keys)
 
-    def limits_by(key: str) -> DataFrame:
-        large = sketch_quartiles(keyed, key).where(F.col("documents") >= min_documents)
+    def limits_by(key: str, fewest: int = min_documents) -> DataFrame:
+        large = sketch_quartiles(keyed, key).where(F.col("documents") >= fewest)
         return large.groupBy(key).agg(fences.alias(f"of_{key}"))
 
+    of_corpus = limits_by("corpus", fewest=0).select("of_corpus").scalar()
     return (
         keyed.select("group", "language")
         .distinct()
         .join(limits_by("group"), "group", "left")
         .join(limits_by("language"), "language", "left")
-        .select("group.*", F.coalesce("of_group", "of_language").alias("limits"))
+        .select("group.*", F.coalesce("of_group", "of_language", of_corpus).alias("limits"))
     )
 
 
