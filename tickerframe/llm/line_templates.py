@@ -3,7 +3,8 @@
 Lines are sorted into a parse tree of fixed depth, as log parsers do (He and others, 2017). Tokens with a digit are
 variable from the start. The first level of the tree is the token count, and the next ones are the leading tokens.
 In a leaf, the remaining tokens form four zones. Lines that agree in any two zones share a template, whose
-differing tokens become variable fields.
+differing tokens become variable fields. The zones of a short line hold a token or none and agree by chance, so it
+may differ in only one, and a short sentence in none.
 
 A log parser would compare each line with the templates its leaf has so far. Here a line names all templates it
 could belong to, and they are counted. That does not depend on the order of lines, and combines inside each task, so
@@ -24,9 +25,9 @@ WILDCARD = "<*>"
 _TOKEN = r"\S+"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 _ZONES = 4
-_AGREEING_ZONES = 2
-# Short lines of prose agree by chance, so below this many tokens after the leading ones only digits may vary.
-_MIN_ZONED_TOKENS = 6
+# A line is short if it has fewer tokens than this after the leading ones.
+_SHORT_LINE_TOKENS = 6
+_SENTENCE_END = r"""[.!?…。！？]["'”»)]*\z"""
 _DOCUMENT = ["doc_key", "text_key"]
 
 
@@ -42,6 +43,7 @@ def drop_template_lines(
     Lines end at line feeds, and the others keep their order and spelling. Blank lines stay, and so do null and
     empty texts. A document counts once however often it holds a template, and stays even if no line is left.
     Repeated rows each count, equal texts get equal results, ``doc_id`` may be null, and no rows give no rows.
+    Texts of any length are parsed whole, and other columns are kept whatever their names, except ``n_dropped_lines``.
     """
     lines = _parsed_lines(docs, leading_tokens)
     dropped = _lines_with(lines, _recurring(lines, min_documents))
@@ -101,18 +103,18 @@ def _tokens(line: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Per document, its ``lines`` that are not blank: the ``line`` number, and hashes of its ``leaf`` and ``zones``."""
+    """Per document, its ``lines`` that are not blank: ``line``, hashes of ``leaf`` and ``zones``, and ``agreeing``."""
 
     def parse(tokens: Column, line: Column) -> Column:
-        rest = F.size(tokens) - leading_tokens
+        rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
         edges = [F.floor(rest * zone / _ZONES).cast("int") for zone in range(_ZONES + 1)]
         zones = [F.hash(F.slice(tokens, leading_tokens + start + 1, end - start)) for start, end in pairwise(edges)]
-        is_zoned = rest >= _MIN_ZONED_TOKENS
-        path = F.when(is_zoned, F.slice(tokens, 1, leading_tokens)).otherwise(tokens)
+        is_sentence = F.try_element_at(tokens, F.lit(-1)).rlike(_SENTENCE_END)
         parsed = F.struct(
             line.alias("line"),
-            F.xxhash64(F.size(tokens), path).alias("leaf"),
-            F.when(is_zoned, F.array(*zones)).alias("zones"),
+            F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens)).alias("leaf"),
+            F.array(*zones).alias("zones"),
+            F.when(rest >= _SHORT_LINE_TOKENS, 2).when(is_sentence, _ZONES).otherwise(_ZONES - 1).alias("agreeing"),
         )
         return F.when(F.size(tokens) > 0, parsed)
 
@@ -123,11 +125,12 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
 
 def _templates(line: Column) -> Column:
     """Hashes of the templates that a parsed line could belong to."""
-    generalised = [
-        F.xxhash64(line["leaf"], F.lit(number), *[line["zones"][zone] for zone in zones])
-        for number, zones in enumerate(combinations(range(_ZONES), _AGREEING_ZONES))
-    ]
-    return F.when(line["zones"].isNotNull(), F.array(*generalised)).otherwise(F.array(line["leaf"]))
+
+    def agreeing_in(count: int) -> Column:
+        choices = enumerate(combinations([line["zones"][zone] for zone in range(_ZONES)], count))
+        return F.array(*[F.xxhash64(line["leaf"], F.lit(number), *zones) for number, zones in choices])
+
+    return F.coalesce(*[F.when(line["agreeing"] == count, agreeing_in(count)) for count in range(2, _ZONES + 1)])
 
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:

@@ -54,8 +54,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template recurs in the corpus, and how many those were."""
-    return line_templates.drop_template_lines(_documents(spark, data_dir))
+    """Every text without its lines of recurring templates, which only their first holder keeps, and their number."""
+    return line_templates.drop_template_lines(_documents(spark, data_dir), keep_first=True)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
