@@ -1,6 +1,9 @@
 """The line model against enumerating all labellings, and on held-out documents."""
 
+import math
+import string
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -12,7 +15,7 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, as_tables, documents, prose, sample_dir, sample_rows
 from tickerframe.llm import queries
 from tickerframe.llm.frames import read_corpus_table
-from tickerframe.llm.quality_crf import fit_line_model, forward_backward, score_documents
+from tickerframe.llm.quality_crf import TrainingChains, fit_line_model, forward_backward, score_documents
 
 LABEL_SCHEMA = "doc_id long, quality int"
 
@@ -40,6 +43,74 @@ def test_marginals_equal_enumerating_all_labellings():
     assert np.allclose(forward_backward(evidence, transitions, sizes), [good, both_good])
 
 
+def weight_of(labelling, evidence, transitions) -> float:
+    return math.exp(np.dot(labelling, evidence) + sum(transitions[pair] for pair in pairwise(labelling)))
+
+
+def plain_evidence(model, features, buckets) -> list[float]:
+    """The log-odds of each line of one chain, from its features and the buckets of its words."""
+    padded = np.pad(np.clip((np.array(features) - model.mean) / model.scale, -6, 6), ((1, 1), (0, 0)))
+    return [
+        model.bias + np.sum(padded[n : n + 3].T * model.weights) + 8 * np.mean(model.word_weights[own])
+        for n, own in enumerate(buckets)
+    ]
+
+
+def test_the_gradient_equals_finite_differences_of_the_likelihood():
+    rng, labels, word_lines = np.random.default_rng(0), np.array([1, 1, 0, 1, 0, 0]), np.arange(20) % 6
+    features, words = rng.normal(size=(6, 13)), rng.integers(0, 8, 20)
+    chains = TrainingChains(features, words, word_lines, labels)
+
+    def likelihood(parameters) -> float:
+        model = chains.model(parameters)
+        field = plain_evidence(model, features, [words[word_lines == n] for n in range(6)]), model.transitions
+        total = sum(weight_of(row, *field) for row in product((0, 1), repeat=6))
+        return math.log(weight_of(labels, *field) / total) / 6
+
+    point = rng.normal(size=len(chains.observed)) / 5
+    for place in [*range(14), *range(-40, 0)]:
+        nudge = 1e-6 * (np.arange(len(point)) == place % len(point))
+        slope = (likelihood(point + nudge) - likelihood(point - nudge)) / 2e-6
+        assert chains.gradient(point)[place] == pytest.approx(slope, abs=1e-7)
+
+
+def plain_score(model, text: str) -> float:
+    lines = [line for line in text.split("\n") if line.split()]
+    windows = [tuple(text.split()[n : n + 5]) for n in range(len(text.split()) - 4)]
+    repeated = {n + step for n, window in enumerate(windows) if Counter(windows)[window] > 1 for step in range(5)}
+    features, buckets, seen = [], [], 0
+    for n, line in enumerate(lines):
+        words, classes = line.split(), (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>=_~^{}[]\\")
+        kinds = [len(word.encode()) <= 3 for word in words], [word[0] in string.ascii_lowercase for word in words]
+        again = [word in words[:k] for k, word in enumerate(words)], [seen + k in repeated for k in range(len(words))]
+        shape = [math.log(len(words)), math.log(len(line) / len(words)), *map(np.mean, (*kinds, *again))]
+        shares = [np.mean([letter in members for letter in line]) for members in classes]
+        features.append([*shares, *shape, line in lines[:n], words[-1][-1] in ".!?\"')"])
+        buckets.append([zlib.crc32(word.strip(string.punctuation).encode().lower()) % 2**14 for word in words])
+        seen += len(words)
+    labellings, evidence = np.array(list(product((0, 1), repeat=len(lines)))), plain_evidence(model, features, buckets)
+    good = np.average(labellings, axis=0, weights=[weight_of(row, evidence, model.transitions) for row in labellings])
+    return np.average(good, weights=list(map(len, lines)))
+
+
+def test_scores_equal_a_plain_version_line_by_line(spark, model):
+    rng, lines = np.random.default_rng(0), [prose(1, 9), prose(2, 4), junk(3, 7), "été 2024 (a) a a", "", " x_y= "]
+    texts = ["\n".join([lines[n % 4], *rng.choice(lines, n % 6)]) for n in range(40)]
+    # With small weights no probability is so near 0 or 1 that it would hide a wrong feature.
+    unsure = model._replace(weights=rng.normal(size=model.weights.shape) / 20)
+    scores = [row.score for row in score_documents(documents(spark, texts), unsure).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(unsure, text) for text in texts])
+
+
+def test_one_very_long_labelled_text_does_not_take_over_the_fit(spark):
+    texts = [(prose if n % 2 else junk)(n, 30) for n in range(300)] + ["\n".join(junk(n, 30) for n in range(20_000))]
+    labels = [(n, n % 2) for n in range(200)] + [(0, 1), (300, 1), (300, 1)]
+    docs = documents(spark, texts)
+    fitted = fit_line_model(docs, frame(spark, labels, LABEL_SCHEMA), max_lines=2000)
+    held_out = score_documents(docs.where("doc_id BETWEEN 200 AND 299"), fitted).collect()
+    assert all(round(row.score) == row.doc_id % 2 for row in held_out)
+
+
 def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, model):
     lines = [prose(1), prose(2), "", junk(3), junk(4), prose(5)]
     row = score_documents(documents(spark, ["\n".join(lines)]), model).first()
@@ -87,3 +158,4 @@ def test_without_usable_labels_the_model_is_indifferent(spark):
     docs = documents(spark, [prose(0)])
     indifferent = fit_line_model(docs, frame(spark, [(0, None), (None, 1), (5, 0)], LABEL_SCHEMA))
     assert score_documents(docs, indifferent).first().score == 0.5
+    assert fit_line_model(docs.limit(0), frame(spark, [], LABEL_SCHEMA)).bias == 0

@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.functions.arrow import as_lists
 from tickerframe.llm.batches import TextBatch, measure_texts, offsets_of, owners, places_in_runs, seen_before
 from tickerframe.llm.frames import enclose, text_or_empty
+from tickerframe.session import materialize
 
 # Each of these is a feature: the share of a line's characters that belong to it.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>=_~^{}[]\\")
@@ -62,19 +63,18 @@ def fit_line_model(
     labels: DataFrame,
     max_documents: int = 10_000,
     max_lines: int = 100_000,
-    words_per_line: int = 24,
     penalty: float = 1e-4,
     steps: int = 120,
 ) -> LineModel:
     """Fit the field to ``labels`` (``doc_id`` and ``quality``, 0 or 1). Only texts are ever features.
 
-    The sample is the first ``max_documents`` labelled documents in the order of a hash of their ids, up to
-    ``max_lines`` lines in all, each with ``words_per_line`` evenly spaced words to stand for its wording. Lines
-    inherit their document's label. Training chains are spliced from short runs of lines, so that the model also
-    sees quality change within a chain.
+    The sample is the first ``max_documents`` labelled documents in the order of a hash of their ids. They share a
+    budget of ``max_lines`` whole lines equally, at least one each, so no long text can take over the fit; a longer one
+    gives evenly spaced runs of lines. Lines inherit their document's label. Training chains are spliced from short
+    runs of lines, so that the model also sees quality change within a chain.
 
     Null labels and labels without a document are ignored, and of a document's repeated labels the lowest counts.
-    Without any labelled line the model is indifferent and gives 0.5.
+    Of rows that share an id, one is taken. Without any labelled line the model is indifferent and gives 0.5.
     """
     sample = (
         labels.where(F.col("quality").cast("int").isin(0, 1))
@@ -83,29 +83,37 @@ def fit_line_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    training_rows = partial(_training_rows, words_per_line=words_per_line)
-    measured = measure_texts(training_rows, F.col("text"), "lines array<array<float>>")
-    lines = (
-        docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(sample), "doc_id")
-        .withColumn("measured", measured)
-        .select("doc_id", "quality", F.posexplode("measured.lines").alias("line", "features"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "line")
-        .limit(max_lines)
+    sample = materialize(sample)
+    training_rows = partial(_training_rows, quota=max(max_lines // max(sample.count(), 1), 1))
+    fields = "features array<float>, n_words array<int>, words array<short>"
+    measured = measure_texts(training_rows, F.col("text"), fields)
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
+    first_text = Window.partitionBy("doc_id").orderBy("text_hash")
+    rows = (
+        texts.select("doc_id", "quality", F.xxhash64("text").alias("text_hash"), measured.alias("measured"))
+        .withColumn("copy", F.row_number().over(first_text))
+        .where(F.col("copy") == 1)
+        .select("doc_id", "quality", "measured.*")
         .toArrow()
+        .sort_by("doc_id")
     )
-    rows = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES + words_per_line)
-    run = np.arange(len(rows)) // _TRAINING_RUN_LINES
+    features, n_words, words = (rows[name].combine_chunks().flatten().to_numpy() for name in rows.column_names[2:])
+    if not len(n_words):
+        weights, transitions = np.zeros((_FEATURES, 3)), np.zeros((2, 2))
+        return LineModel(np.zeros(_FEATURES), np.ones(_FEATURES), weights, np.zeros(_WORD_BUCKETS), 0.0, transitions)
+    line_labels = np.repeat(rows["quality"].to_numpy(), rows["n_words"].combine_chunks().value_lengths().to_numpy())
+    run = np.arange(len(n_words)) // _TRAINING_RUN_LINES
     spliced = np.argsort(np.random.default_rng(0).permutation(len(run))[run], kind="stable")
-    features, words = rows[spliced, :_FEATURES].astype(float), rows[spliced, _FEATURES:].astype(int)
-    return _maximise_likelihood(features, words, lines["quality"].to_numpy()[spliced], penalty, steps)
+    features, word_lines = features.reshape(-1, _FEATURES)[spliced].astype(float), np.argsort(spliced)[owners(n_words)]
+    return _maximise_likelihood(TrainingChains(features, words, word_lines, line_labels[spliced]), penalty, steps)
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     """Add ``line_scores``, each line's probability of being good, and their length-weighted mean ``score``.
 
     A line without a word has a null probability and takes no part, and a null, empty or blank text scores 0.
-    Texts of any length are scored whole, equal texts score alike, and no rows give no rows.
+    Texts of any length are scored whole, equal texts score alike, and no rows give no rows. Other columns are kept
+    whatever their names, but those named like the two results are replaced.
     """
 
     def score(batch: TextBatch) -> dict:
@@ -180,13 +188,20 @@ def _lines(batch: TextBatch) -> _Lines:
     return _Lines(has_word, per_text, lengths, np.column_stack(features), words, batch.word_buckets(_WORD_BUCKETS))
 
 
-def _training_rows(batch: TextBatch, words_per_line: int) -> dict:
-    """Per text, a row for each line: its features, and then the buckets of its chosen words."""
+def _training_rows(batch: TextBatch, quota: int) -> dict:
+    """Per text, the features, word counts and word buckets of at most ``quota`` of its lines, laid end to end."""
     lines = _lines(batch)
-    places = lines.n_words[:, None] * (2 * np.arange(words_per_line) + 1) // (2 * words_per_line)
-    table = np.hstack([lines.features, lines.words[offsets_of(lines.n_words)[:-1, None] + places]], dtype=np.float32)
-    rows = as_lists(table.ravel(), np.full(len(table), table.shape[1]))
-    return {"lines": pa.ListArray.from_arrays(offsets_of(lines.per_text).astype(np.int32), rows)}
+    taken = np.minimum(lines.per_text, quota)
+    text, place = owners(taken), places_in_runs(taken)
+    gaps = (lines.per_text - taken)[text] * (place // _TRAINING_RUN_LINES) // max((quota - 1) // _TRAINING_RUN_LINES, 1)
+    is_chosen = np.zeros(len(lines.n_words), bool)
+    is_chosen[offsets_of(lines.per_text)[text] + place + gaps] = True
+    n_words, words = lines.n_words[is_chosen], lines.words[np.repeat(is_chosen, lines.n_words)]
+    return {
+        "features": as_lists(np.float32(lines.features[is_chosen]).ravel(), taken * _FEATURES),
+        "n_words": as_lists(np.int32(n_words), taken),
+        "words": as_lists(np.int16(words), np.diff(offsets_of(n_words)[offsets_of(taken)])),
+    }
 
 
 def _standardised(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -197,36 +212,47 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def _maximise_likelihood(
-    features: np.ndarray, words: np.ndarray, labels: np.ndarray, penalty: float, steps: int
-) -> LineModel:
-    """Ascend the penalised conditional likelihood, whose gradient is observed minus expected counts, with Adam."""
-    if not len(labels):
-        weights, transitions = np.zeros((_FEATURES, 3)), np.zeros((2, 2))
-        return LineModel(np.zeros(_FEATURES), np.ones(_FEATURES), weights, np.zeros(_WORD_BUCKETS), 0.0, transitions)
-    chain_sizes = np.bincount(np.arange(len(labels)) // _TRAINING_CHAIN_LINES)
-    follows = places_in_runs(chain_sizes) > 0
-    mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    own = _standardised(features, mean, scale)
-    previous, following = np.roll(own, 1, axis=0) * follows[:, None], np.roll(own * follows[:, None], -1, axis=0)
-    design, gain = np.column_stack([previous, own, following, np.ones(len(own))]), _WORD_GAIN / words.shape[1]
-
-    def counts(good: np.ndarray, both_good: np.ndarray) -> np.ndarray:
-        first, second, both = np.roll(good, 1)[follows].sum(), good[follows].sum(), both_good.sum()
-        pairs = [follows.sum() - first - second + both, second - both, first - both, both]
-        of_words = gain * np.bincount(words.ravel(), np.repeat(good, words.shape[1]), _WORD_BUCKETS)
-        return np.concatenate([pairs, of_words, good @ design]) / len(good)
-
-    def unpacked(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return vector[:4].reshape(2, 2), vector[4 : 4 + _WORD_BUCKETS], vector[4 + _WORD_BUCKETS :]
-
-    observed = counts(labels, labels * np.roll(labels, 1) * follows)
-    parameters, momentum, energy = np.zeros((3, len(observed)))
+class TrainingChains:
+    """Labelled lines, cut into chains. ``word_lines`` gives the line of each of the ``words``.
+
+    Parameters are one vector: the four transitions, the word weights, the feature weights and the bias.
+    """
+
+    def __init__(self, features: np.ndarray, words: np.ndarray, word_lines: np.ndarray, labels: np.ndarray):
+        self.sizes = np.bincount(np.arange(len(labels)) // _TRAINING_CHAIN_LINES)
+        self.follows = follows = places_in_runs(self.sizes) > 0
+        self.mean, self.scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
+        own = _standardised(features, self.mean, self.scale)
+        previous, following = np.roll(own, 1, axis=0) * follows[:, None], np.roll(own * follows[:, None], -1, axis=0)
+        self.design = np.column_stack([previous, own, following, np.ones(len(own))])
+        self.words, self.word_lines, self.gain = words.astype(np.intp), word_lines, _WORD_GAIN / np.bincount(word_lines)
+        self.observed = self._counts(labels, labels * np.roll(labels, 1) * follows)
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """The slope of the conditional log-likelihood per line: observed minus expected counts."""
+        model = self.model(parameters)
+        wording = self.gain * np.bincount(self.word_lines, model.word_weights[self.words])
+        evidence = self.design @ parameters[4 + _WORD_BUCKETS :] + wording
+        return self.observed - self._counts(*forward_backward(evidence, model.transitions, self.sizes))
+
+    def model(self, parameters: np.ndarray) -> LineModel:
+        """The field that the parameters stand for."""
+        transitions, word_weights, weights, (bias,) = np.split(parameters, [4, 4 + _WORD_BUCKETS, -1])
+        weights = weights.reshape(3, _FEATURES).T
+        return LineModel(self.mean, self.scale, weights, word_weights, float(bias), transitions.reshape(2, 2))
+
+    def _counts(self, good: np.ndarray, both_good: np.ndarray) -> np.ndarray:
+        first, second, both = np.roll(good, 1)[self.follows].sum(), good[self.follows].sum(), both_good.sum()
+        pairs = [self.follows.sum() - first - second + both, second - both, first - both, both]
+        of_words = np.bincount(self.words, (self.gain * good)[self.word_lines], _WORD_BUCKETS)
+        return np.concatenate([pairs, of_words, good @ self.design]) / len(good)
+
+
+def _maximise_likelihood(chains: TrainingChains, penalty: float, steps: int) -> LineModel:
+    """Ascend the penalised conditional likelihood with Adam."""
+    parameters, momentum, energy = np.zeros((3, len(chains.observed)))
     for step in range(1, steps + 1):
-        transitions, word_weights, weights = unpacked(parameters)
-        evidence = design @ weights + gain * word_weights[words].sum(axis=1)
-        gradient = observed - counts(*forward_backward(evidence, transitions, chain_sizes)) - penalty * parameters
+        gradient = chains.gradient(parameters) - penalty * parameters
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.9 * energy + 0.1 * gradient**2
         parameters = parameters + 0.2 * (1 - step / (steps + 1)) * momentum / (np.sqrt(energy) + 1e-6)
-    transitions, word_weights, weights = unpacked(parameters)
-    return LineModel(mean, scale, weights[:-1].reshape(3, _FEATURES).T, word_weights, float(weights[-1]), transitions)
+    return chains.model(parameters)
