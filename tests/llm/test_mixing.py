@@ -89,12 +89,6 @@ def test_query_meets_tempered_weights_whatever_the_partitioning(spark, tmp_path)
     assert len(rows) == 270 and [row.doc_id for row in again] == [row.doc_id for row in rows]
 
 
-def test_single_epoch_weights_thin_only_the_large_sources():
-    assert mixing.single_epoch_weights({"a": 90, "b": 9, "c": 1}, {"a": 2, "b": 1, "c": 1}) == {"a": 50, "b": 9, "c": 1}
-    assert mixing.single_epoch_weights({"a": 5, "b": 5}, {"a": 1}) == {"a": 5, "b": 0}
-    assert mixing.single_epoch_weights({}, {}) == {}
-
-
 def test_nulls_repeated_rows_extra_columns_and_no_rows(spark):
     docs = frame(spark, [(1, "a"), (1, "a"), (None, None)], "doc_id long, source string")
     mix = mixing.mix_sources(corpus.with_clashing_columns(docs, "slot", "number"), {"a": 1, None: 1}, 10, max_epochs=1)

@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.helpers import by_key, frame
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, as_tables, prose
+from tickerframe.llm import stages
 from tickerframe.sources.stored_table import StoredTable, store
 
 SCHEMA = f"{DOCUMENT_SCHEMA}, n_chars long"
@@ -24,28 +25,46 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # Deliberately corrupted texts, and copies that differ only in spacing.
     junk = [(200, None, "hot"), (201, "spam " * 100, "hot"), (202, prose(202, 150).replace(" ", "$$ "), "hot")]
     copies = [(300 + n, text.replace(" ", "  "), source) for n, text, source in clean[100:105]]
-    docs = table_of(spark, [*clean[:60], *stamped, *clean[80:], *junk, *copies])
+    # An article, and seven copies that each add a word to another line.
+    article = [prose(1000 + n, 40) for n in range(60)]
+    edited = [[f"{line} Indeed." if place + 1 == n else line for place, line in enumerate(article)] for n in range(8)]
+    near_copies = [(500 + n, "\n".join(lines), "hot") for n, lines in enumerate(edited)]
+    docs = table_of(spark, [*clean[:60], *stamped, *clean[80:], *junk, *copies, *near_copies])
     pieces = corpus_pipeline.run(spark, as_tables(tmp_path, documents=docs), str(tmp_path / "out"))
 
     stored = [StoredTable(spark, f"{tmp_path}/out/{name}").read() for name, _ in corpus_pipeline.STAGES[:-1]]
     for rows in stored:
         assert rows.dtypes == docs.dtypes
         corpus.assert_clashing_columns_survive(rows)
-    good, shortened, distinct, mixed = (by_key(rows, "doc_id") for rows in stored)
-    assert set(good) == set(shortened) == {*range(120), *range(400, 405)}
+    good, shortened, distinct = (by_key(rows, "doc_id") for rows in stored[:3])
+    assert set(good) == {*range(120), *range(400, 405), *range(500, 508)}
+    assert set(shortened) == {*range(120), *range(400, 405), 500}
     assert [doc_id for doc_id, row in shortened.items() if "Viewed" in row.text] == [60]
     assert all(row.n_chars == len(row.text) for row in shortened.values())
-    assert set(distinct) == set(range(120))
-    assert Counter(row.source for row in mixed.values()) == {"hot": 35, **{f"source{n}": 10 for n in range(6)}}
-    assert set(by_key(pieces, "doc_id")) == set(mixed)
+    assert set(distinct) == {*range(120), 500} and distinct[500].text == "\n".join(article)
+    mixed = stored[3].collect()
+    assert abs(sum(row.source == "hot" for row in mixed) - 121 * 61**0.5 / (61**0.5 + 6 * 10**0.5)) < 1
+    assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == Counter(row.doc_id for row in mixed)
+
+
+def test_every_prefix_of_very_unequal_sources_meets_the_weights(spark):
+    sizes = {"large": 9000, "medium": 900, "small": 100}
+    docs = table_of(spark, [(n, "text", source) for source, size in sizes.items() for n in range(size)])
+    shares = {source: size**0.5 / sum(size**0.5 for size in sizes.values()) for source, size in sizes.items()}
+    mixed, seen = stages.mix_sources(spark, docs, "").select("source", "doc_id").collect(), Counter()
+    for length, row in enumerate(mixed, start=1):
+        seen[row.source] += 1
+        assert all(abs(seen[source] - length * share) < 1 for source, share in shares.items())
+    times = {(source, count) for (source, _), count in Counter(mixed).items()}
+    assert len(mixed) == 10_000 and times == {("large", 1), ("medium", 2), ("medium", 3), ("small", 7), ("small", 8)}
 
 
 def test_packed_sequences_meet_the_weights_run_by_run(spark, tmp_path, monkeypatch, spark_settings):
-    monkeypatch.setattr(corpus_pipeline, "RUN_DOCUMENTS", 12)
+    monkeypatch.setattr(stages, "RUN_DOCUMENTS", 12)
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxRecordsPerFile": 7})
     docs = table_of(spark, [(n, prose(n, 5 + n), "abc"[n // 40]) for n in range(120)]).withColumn("_metadata", F.lit(1))
-    mixed = store(corpus_pipeline.mix_sources(spark, docs, ""), str(tmp_path))
-    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    mixed = store(stages.mix_sources(spark, docs, ""), str(tmp_path))
+    pieces = stages.pack_sequences(spark, mixed, "").orderBy("sequence_id", "offset").collect()
     assert len(mixed.inputFiles()) > 17 and len(pieces) == 120
     for start in range(0, 120, 12):
         assert Counter(piece.doc_id // 40 for piece in pieces[start : start + 12]) == {0: 4, 1: 4, 2: 4}
@@ -55,5 +74,5 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark):
     rows = [*((n, text, "web") for n, text in enumerate(ODD_TEXTS)), (None, prose(0), None), *[(50, prose(1), "a")] * 2]
     docs = table_of(spark, rows)
     counts = [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES]
-    assert counts[:4] == [3, 13, 10, 10] and counts[4] > 13
+    assert counts[:4] == [3, 13, 10, 12] and counts[4] > 13
     assert all(stage(spark, docs.limit(0), "").collect() == [] for _, stage in corpus_pipeline.STAGES)

@@ -109,16 +109,6 @@ def tempered_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) ->
     return {source: size**exponent for source, size in sizes.items()}
 
 
-def single_epoch_weights(sizes: Mapping[str | None, int], weights: Weights) -> dict[str | None, int]:
-    """Numbers of documents that come close to ``weights`` without repeating any.
-
-    A source with more than its weight's share of the corpus is thinned to that share, and the others stay whole.
-    """
-    documents, total = sum(sizes.values()), sum(weights.get(source, 0) for source in sizes) or 1
-    shares = {source: round(documents * weights.get(source, 0) / total) for source in sizes}
-    return {source: min(size, shares[source]) for source, size in sizes.items()}
-
-
 def whole_weights(weights: Sequence[float]) -> list[int]:
     """Whole numbers in exactly the proportions of ``weights``, each read as the decimal that it prints as."""
     exact = [Fraction(str(weight)) for weight in weights]

@@ -185,7 +185,8 @@ class _Alignment:
     def __init__(self, a: _Tokens, b: _Tokens, numerals: pa.Array):
         self.a, self.b, self.numerals = a, b, numerals
         self.overlap = product(a.by_byte, transposed(b.by_byte))
-        first, last = self.overlap.columns[self.overlap.offsets[:-1]], self.overlap.columns[self.overlap.offsets[1:] - 1]
+        b_places, offsets = self.overlap.columns, self.overlap.offsets
+        first, last = b_places[offsets[:-1]], b_places[offsets[1:] - 1]
         # An A token starts a group unless it overlaps a B token that the one before it overlaps too.
         starts = np.flatnonzero(first != np.concatenate([[-1], last])[:-1])
         self.a_cuts, self.b_cuts = np.append(starts, len(a.ids)), np.append(first[starts], len(b.ids))
