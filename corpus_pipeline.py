@@ -2,88 +2,24 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of ``docs``, further ones included, and all turn no rows into no rows.
+Every stage works on all that the stage before it kept; see :mod:`tickerframe.llm.stages`.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerframe.llm import line_templates, mixing, packing, quality_rules, simhash
-from tickerframe.llm.frames import enclose, read_corpus_table, with_stored_position
+from tickerframe.llm import stages
+from tickerframe.llm.frames import read_corpus_table
 from tickerframe.session import build_session, new_work_folder
 from tickerframe.sources.stored_table import store
 
-# So many consecutive documents of the mix are packed together. Longer runs pack tighter, and blur its order more.
-RUN_DOCUMENTS = 4096
-
-
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the thresholds of their language and source reject, null and empty texts among them.
-
-    A null language or source is a group of its own, and repeated rows share their fate.
-    """
-    return quality_rules.filter_documents(docs)
-
-
-def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines from all texts but the first, correct ``n_chars``, and drop documents that are left blank.
-
-    Texts that were null or blank to begin with pass unchanged, and equal texts stay equal.
-    """
-    texts = enclose(docs, (), doc_id=F.col("doc_id"), text=F.col("text"))
-    # The enclosed copy of the text is blanked, so that the text is shuffled only once.
-    texts = texts.withColumn("row", F.col("row").withField("text", F.lit("")))
-    untouched = F.col("n_dropped_lines") == 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))
-    return (
-        line_templates.drop_template_lines(texts, keep_first=True)
-        .where(untouched | F.col("text").rlike(r"\S"))
-        .select(row.alias("row"))
-        .select("row.*")
-    )
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each SimHash group. Repeated rows, and all texts without a word, are one group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
-
-
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight each source by the root of its size, and order the mix so that every prefix meets the weights.
-
-    Large sources are thinned to their share, while small ones stay whole instead of being repeated.
-    A null source is a source like any other, and texts are not looked at. Rows of one source that share a
-    ``doc_id``, or lack one, stay or go together, at the first place that any of them is given.
-    """
-    sizes = mixing.source_sizes(docs)
-    weights = mixing.single_epoch_weights(sizes, mixing.tempered_weights(sizes))
-    mixed = mixing.mix_sources(docs.select("doc_id", "source"), weights, total=sum(weights.values()), max_epochs=1)
-    key = F.struct("doc_id", "source")
-    places = mixed.groupBy(key.alias("key")).agg(F.min("position").alias("position"))
-    return enclose(docs, (), key=key).join(places.hint("merge"), "key").orderBy("position").select("row.*")
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, placed in sequences of 2,048. A null text is packed as empty.
-
-    Sequence ids follow the stored order of ``docs`` run by run, so a trainer that reads them in order sees the mix.
-    Rows that were not read from Parquet are one run.
-    """
-    placed, run = with_stored_position(docs.select("doc_id", "text")), F.expr(f"position div {RUN_DOCUMENTS}")
-    return packing.pack_documents(placed, max_tokens=2048, run=run).withColumn("ids_crc32", F.crc32("token_ids"))
-
-
 STAGES = [
-    ("quality_rules", apply_quality_rules),
-    ("line_dedup", drop_template_lines),
-    ("simhash_near_dedup", drop_near_duplicates),
-    ("mix_sources", mix_sources),
-    ("best_fit_packing", pack_sequences),
+    ("quality_rules", stages.apply_quality_rules),
+    ("line_dedup", stages.drop_template_lines),
+    ("simhash_near_dedup", stages.drop_near_duplicates),
+    ("mix_sources", stages.mix_sources),
+    ("best_fit_packing", stages.pack_sequences),
 ]
 
 
