@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     long as the score reaches ``min_score`` and all key phrases are intact. The index loses no such match.
 
     A null or empty text has no words and no matches. Matches may overlap, and those at one place come in the order
-    of the templates. Repeated rows are each scanned, and no rows give no rows.
+    of the templates. Repeated rows are each scanned, and no rows give no rows. Other columns are kept whatever their
+    names, but those named like the two results are replaced.
     """
     spelled = [template_words(template.text) for template in templates]
     if not spelled or not all(spelled) or not 0 < min_score <= 1:

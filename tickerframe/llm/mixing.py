@@ -61,7 +61,8 @@ def mix_sources(
 
     Sources without a positive weight are left out, and so are weights without documents. A null source is
     weighted under ``None``. Texts are not read, repeated rows are each a document, equal deadlines go to the first
-    source by name, and no rows give no rows.
+    source by name, and no rows give no rows. Other columns are kept whatever their names, but those named like the
+    ``RESULTS`` are replaced.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size must be at least 1, and weights finite and not negative")

@@ -5,8 +5,10 @@ are split into substrings, each with a table of its own. A code within some Hamm
 a fraction of that radius in at least one substring, so probing those few buckets finds every such code. The
 vectors found are then ranked by their exact inner products.
 
-The index is dealt into shards by id, and every block of queries visits every shard. Neither a crowd of equal
-vectors nor a popular bucket can overload a task, and the result does not depend on the sharding.
+The same argument spreads the search over tasks. Rows are partitioned by table and by the leading bits of that table's
+substring, and a query goes only to the partitions that it probes. A crowded partition is cut into cells of a bounded
+size, so neither equal vectors nor a popular bucket can overload a task. The result does not depend on the partitions.
+How much is pruned does depend on the data: vectors without clusters need a radius at which a query probes them all.
 """
 
 import math
@@ -18,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerframe.llm.frames import broadcast_if_small, literal_array
+from tickerframe.parallelism import shuffle_width
 from tickerframe.session import materialize
 
 BITS = 64
@@ -25,6 +29,9 @@ BITS = 64
 _FOUND_SCHEMA = "query_id long, vec_id long, score double, distance int"
 _MAX_SUBSTRING_BITS = 16
 _ROTATION_STEPS = 30
+# A cell holds about this many components of vectors at most, and as many of queries.
+_CELL_VALUES = 2**22
+_CELL = ["partition", "shard", "block"]
 
 
 class Encoder(NamedTuple):
@@ -67,11 +74,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 8192, seed: int = 0) -> V
     width, longest = width or 1, longest or 1.0
     sample = _matrix(_sample(usable, size, sample_rows).toArrow()["embedding"], width)
     encoder = Encoder(width, longest, *_learn_rotation(_on_sphere(sample, longest), seed))
-
-    def encode(embeddings: pa.Array) -> pa.Array:
-        return pa.array(encoder.encode(_matrix(embeddings, width), are_queries=False).view(np.int64))
-
-    return VectorIndex(materialize(usable.withColumn("code", F.arrow_udf(encode, "long")("embedding"))), size, encoder)
+    return VectorIndex(_encoded(usable, encoder, are_queries=False), size, encoder)
 
 
 def radius_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float, sample_queries: int = 200) -> int:
@@ -80,7 +83,8 @@ def radius_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     The true neighbours are found by brute force over the whole index.
     """
     usable = _usable(queries)
-    exact = _search_once(index, _sample(usable, usable.count(), sample_queries), sample_queries, k, BITS)
+    sample = _encoded(_sample(usable, usable.count(), sample_queries), index.encoder, are_queries=True)
+    exact = _search_once(index, sample, sample_queries, k, BITS)
     distances = sorted(row.distance for row in exact.select("distance").collect())
     return distances[max(math.ceil(recall * len(distances)), 1) - 1] if distances else BITS
 
@@ -94,7 +98,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, radius: int) -> DataF
     A query never finds its own id, and ties go to the lower ``vec_id``. Rows that share an id count as one, with
     their best score. Queries that could not be indexed take no part, and an empty side gives no rows.
     """
-    waiting, results = materialize(_usable(queries)), None
+    waiting, results = encode_queries(index, queries), None
     while (count := waiting.count()) or results is None:
         found = materialize(_search_once(index, waiting, count, k, radius))
         served = found.where(F.col("rank") == k).select("query_id")
@@ -107,6 +111,46 @@ def search(index: VectorIndex, queries: DataFrame, k: int, radius: int) -> DataF
     return results
 
 
+def encode_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    """The queries that can take part, stored with their ``code``."""
+    return _encoded(_usable(queries), index.encoder, are_queries=True)
+
+
+def route(index: VectorIndex, queries: DataFrame, count: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The indexed rows and ``count`` encoded queries, copied into cells so that all pairs within ``radius`` meet."""
+    cores = index.rows.sparkSession.sparkContext.defaultParallelism
+    cell_rows = max(min(_CELL_VALUES // index.encoder.width, math.ceil(index.size / cores)), 1)
+    bits = (index.size // cell_rows).bit_length()
+
+    def copies(tables: int) -> int:
+        """Each table takes a copy of every row, but lowers the radius within which a query must probe."""
+        probes = (math.comb(bits, flips) for table in range(tables) for flips in range((radius - table) // tables + 1))
+        return tables * index.size + count * sum(probes)
+
+    tables = min(range(1, BITS // max(bits, 1) + 1), key=copies)
+    flips = np.bitwise_count(np.arange(2**bits)).astype(int)
+
+    def in_partitions(rows: DataFrame, reach: int) -> DataFrame:
+        within = ((table, np.flatnonzero(flips <= (reach - table) // tables).tolist()) for table in range(tables))
+        probes = literal_array(((table, flip) for table, own in within for flip in own), "table int, flip long")
+        prefix = F.expr(f"shiftrightunsigned(code, table * {BITS // tables}) & {2**bits - 1}").bitwiseXOR(F.col("flip"))
+        partition = (prefix * tables + F.col("table")).alias("partition")
+        return rows.select("*", F.inline(probes)).select(*rows.columns, partition)
+
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("partition").agg(F.ceil(F.count("*") / size).alias(name))
+
+    postings, probes = in_partitions(index.rows, tables - 1), in_partitions(queries, radius)
+    blocks = parts(probes, max(_CELL_VALUES // index.encoder.width, 1), "blocks")
+    visited = broadcast_if_small(materialize(parts(postings, cell_rows, "shards").join(blocks, "partition")))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = {own: F.pmod(F.xxhash64("vec_id"), f"{own}s"), other: F.expr(f"explode(sequence(0L, {other}s - 1))")}
+        return rows.join(visited, "partition").withColumns(dealt).drop("shards", "blocks")
+
+    return in_cells(postings, "shard", "block"), in_cells(probes, "block", "shard")
+
+
 class SubstringTables:
     """The tables of one shard's codes, and the probes that cover a Hamming radius."""
 
@@ -143,20 +187,18 @@ class SubstringTables:
         return (codes >> self.shifts).astype(np.int64) & (self.sizes - 1) | self.bases
 
 
-def _search_once(
-    index: VectorIndex, queries: DataFrame, count: int, k: int, radius: int, cell_values: int = 2**22
-) -> DataFrame:
-    """One pass of at most ``count`` queries. A shard or a block holds about ``cell_values`` components at most."""
-    encoder, cores = index.encoder, index.rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(index.size * encoder.width / cell_values), cores)
-    blocks = max(math.ceil(count * encoder.width / cell_values), 1)
+def _encoded(vectors: DataFrame, encoder: Encoder, are_queries: bool) -> DataFrame:
+    def encode(embeddings: pa.Array) -> pa.Array:
+        return pa.array(encoder.encode(_matrix(embeddings, encoder.width), are_queries).view(np.int64))
+
+    return materialize(vectors.withColumn("code", F.arrow_udf(encode, "long")("embedding")))
+
 
-    def in_cells(rows: DataFrame, parts: int, stride: int, others: int, other_stride: int) -> DataFrame:
-        """Deal ``rows`` into ``parts``, and copy each into its cell with every part of the other side."""
-        first = (F.pmod(F.xxhash64("vec_id"), parts) * stride).cast("long")
-        cells = F.sequence(first, first + (others - 1) * other_stride, F.lit(other_stride).cast("long"))
-        renamed = [F.col(name).alias(name) for name in rows.columns]
-        return rows.select(*renamed, F.explode(cells).alias("cell")).repartition(8 * shards, "cell")
+def _search_once(index: VectorIndex, queries: DataFrame, count: int, k: int, radius: int) -> DataFrame:
+    """One pass of at most ``count`` encoded queries. A pair that meets in several tables counts once."""
+    encoder, sides = index.encoder, route(index, queries, count, radius)
+    tasks = 2 * shuffle_width(queries.sparkSession) + index.size * encoder.width // _CELL_VALUES
+    postings, probes = (rows.toDF(*rows.columns).repartition(tasks, *_CELL).groupBy(_CELL) for rows in sides)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         columns = [np.concatenate(parts) for parts in zip(*_nearest_in_shard(encoder, shard, block, k, radius))]
@@ -164,10 +206,11 @@ def _search_once(
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        in_cells(index.rows, shards, 1, blocks, shards)
-        .groupBy("cell")
-        .cogroup(in_cells(queries, blocks, shards, shards, 1).groupBy("cell"))
+        postings.cogroup(probes)
         .applyInArrow(search_cell, _FOUND_SCHEMA)
+        .repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"), F.max_by("distance", "score").alias("distance"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score", "distance")
         .where(F.col("rank") <= k)
     )
