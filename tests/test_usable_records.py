@@ -50,9 +50,9 @@ def test_a_study_can_start_from_the_usable_rows_and_take_any_order(files, tmp_pa
 def test_the_gap_report_grows_linearly_with_files_that_bring_their_own_names(spark):
     texts = {f"t{n}.txt": f"Date,Close,Own{n}\nx,1,\ny,,2\n" for n in range(300)} | {"twin.txt": "Own0,Date,Close\n"}
     report = report_gaps(count_values(files_of(spark, texts)))
-    assert [rows.count() for rows in vars(report).values()] == [300, 301, 600, 301]
+    assert [rows.count() for rows in (*vars(report).values(), report.column_coverage())] == [300, 301, 600, 301]
     assert report.header_layouts.where("n_files = 2").first()[1:] == (["Close", "Own0"], 2, 2)
-    assert report.column_coverage.where("column_name = 'Own0'").first() == ("Own0", 1, 2, 598, 599)
+    assert report.column_coverage().where("column_name = 'Own0'").first() == ("Own0", 1, 2, 598, 599)
     expected = [("t7", f"Own{n}", 2, 2 - (n == 7)) for n in range(300)] + [("t7", "Close", 2, 1)]
     assert_same_rows(report.of_ticker("t7"), expected)
     assert report.of_ticker("absent").isEmpty()

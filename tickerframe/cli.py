@@ -86,7 +86,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> Results:
 def _explore(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Show a folder's gaps and first rows, its highest mean return and its most volatile month."""
     files, output = read_price_folder(spark, args.folder), args.output or new_work_folder(spark, "explore")
-    return vars(explore.explore(files, args.as_of, output, args.years, _layout(args)))
+    found = explore.explore(files, args.as_of, output, args.years, _layout(args))
+    return {"column_coverage": found.column_coverage(), **vars(found)}
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Results:

@@ -5,7 +5,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.errors import UnknownTickerError
@@ -13,6 +13,8 @@ from tickerframe.functions.scalars import finite, years_before
 from tickerframe.session import new_work_folder
 from tickerframe.sources.stored_table import store
 
+MOST_LISTED_TICKERS = 100
+
 
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null in all floating-point columns; null is the only missing value."""
@@ -58,16 +60,18 @@ def select_ticker(rows: DataFrame, ticker: str) -> DataFrame:
     return rows.where(F.col("ticker") == ticker)
 
 
-def of_tickers(rows: DataFrame, wanted: DataFrame, most_listed: int = 100) -> DataFrame:
-    """The rows of the tickers that occur in ``wanted``.
+def of_tickers(rows: DataFrame, wanted: DataFrame, most_listed: int = MOST_LISTED_TICKERS) -> DataFrame:
+    """The rows of the tickers that occur in ``wanted``: by a :func:`ticker_filter` if there is one, else by a join."""
+    condition = ticker_filter(wanted, most_listed)
+    if condition is None:
+        return rows.join(distinct_tickers(wanted), "ticker", "left_semi").select(rows["*"])
+    return rows.where(condition)
 
-    Up to ``most_listed`` tickers become a filter, by which a scan can skip files and pages. More are joined.
-    """
-    tickers = distinct_tickers(wanted)
-    listed = [row.ticker for row in tickers.take(most_listed + 1)]
-    if len(listed) > most_listed:
-        return rows.join(tickers, "ticker", "left_semi").select(rows["*"])
-    return rows.where(F.col("ticker").isin(listed))
+
+def ticker_filter(wanted: DataFrame, most_listed: int = MOST_LISTED_TICKERS) -> Column | None:
+    """A condition that lists the tickers in ``wanted``, so a scan can skip files and pages; None if they are many."""
+    listed = [row.ticker for row in distinct_tickers(wanted).take(most_listed + 1)]
+    return F.col("ticker").isin(listed) if len(listed) <= most_listed else None
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions.windows import ticker_days
 from tickerframe.models.forest import predict_forests
-from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_rows, of_tickers
+from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_rows, of_tickers, ticker_filter
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.ordering import number_sorted_files, sort_panel
 from tickerframe.operators.versions import changed_bars, delivered_bars, merged_panel
@@ -71,7 +71,9 @@ def merge_delivery(table: StoredTable, updates: DataFrame) -> DataFrame:
     'updated' or 'kept'.
     """
     merge_id = uuid.uuid4().hex
-    changed = changed_bars(of_tickers(table.read(), updates), delivered_bars(updates))
+    is_touched = ticker_filter(updates)
+    stored = table.read() if is_touched is None else table.read().where(is_touched)
+    changed = changed_bars(stored, delivered_bars(updates))
     table.upsert(changed.withColumn("merge_id", F.lit(merge_id)))
     change_kind = F.when(F.col("merge_id") == merge_id, F.col("change_kind")).otherwise("kept")
     return table.read().select(*BAR_COLUMNS, change_kind.alias("change_kind"))

@@ -21,7 +21,7 @@ def file_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column that any file has, the header layouts and files that have it, and the values that it lacks."""
-    return file_gaps.report_gaps(file_gaps.count_values(inputs.files(spark, data_dir))).column_coverage
+    return file_gaps.report_gaps(file_gaps.count_values(inputs.files(spark, data_dir))).column_coverage()
 
 
 def file_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -86,5 +86,5 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, merge the next delivery into it, and return what is stored then."""
     table = maintain.panel_table(spark, new_work_folder(spark, "merge"))
-    maintain.start_panel(table, inputs.panel(spark, data_dir))
+    maintain.start_panel(table, inputs.series(spark, data_dir))
     return maintain.merge_delivery(table, inputs.updates(spark, data_dir))

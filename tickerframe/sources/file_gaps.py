@@ -21,21 +21,33 @@ class GapReport:
     * ``header_layouts``: each set of ``column_names``, whatever their order, with its files and records.
     * ``file_layouts``: each ticker's ``layout_id`` and ``n_records``.
     * ``missing_values``: per ticker with records, ``n_missing`` in each column of its own file.
-    * ``column_coverage``: per name, the layouts and files that have it, the records of the files that do not
-      (``n_absent``), and ``n_missing`` over all files, those records included.
     """
 
     header_layouts: DataFrame
     file_layouts: DataFrame
     missing_values: DataFrame
-    column_coverage: DataFrame
+
+    def column_coverage(self) -> DataFrame:
+        """Per name, the layouts and files that have it, and its ``n_missing`` over all files.
+
+        Of those, ``n_absent`` are the records of the files that do not have it.
+        """
+        names = self.header_layouts.withColumn("column_name", F.explode("column_names")).groupBy("column_name")
+        holders = names.agg(F.count("*").alias("n_layouts"), *[F.sum(n).alias(n) for n in ("n_files", "n_records")])
+        gaps = self.missing_values.groupBy("column_name").agg(F.sum("n_missing").alias("n_gaps"))
+        return (
+            holders.join(gaps, "column_name", "left")
+            .withColumn("n_absent", self.file_layouts.agg(F.sum("n_records")).scalar() - F.col("n_records"))
+            .withColumn("n_missing", F.col("n_absent") + F.coalesce("n_gaps", F.lit(0)))
+            .drop("n_records", "n_gaps")
+        )
 
     def of_ticker(self, ticker: str) -> DataFrame:
         """One ticker's ``missing_values`` in every column that any file has."""
         is_chosen = F.col("ticker") == ticker
         (n_records,) = self.file_layouts.where(is_chosen).agg(F.sum("n_records")).first()
         own = self.missing_values.where(is_chosen)
-        absent = self.column_coverage.join(own, "column_name", "left_anti").where(F.lit(bool(n_records)))
+        absent = self.column_coverage().join(own, "column_name", "left_anti").where(F.lit(bool(n_records)))
         return own.union(absent.select(F.lit(ticker), "column_name", F.lit(n_records), F.lit(n_records)))
 
 
@@ -43,24 +55,14 @@ def report_gaps(inventory: DataFrame) -> GapReport:
     """Group the files into layouts, and count their gaps. Nothing is paired with a column that it does not have."""
     counted = inventory.where(F.col("status") == "ok").withColumn("column_names", F.array_sort("column_names"))
     counted = counted.withColumn("layout_id", F.left(F.sha2(F.to_json("column_names"), 256), F.lit(32)))
-    n_records, n_files = F.sum("n_records").alias("n_records"), F.count_distinct("ticker").alias("n_files")
-    layouts = counted.groupBy("layout_id", "column_names").agg(n_files, n_records)
+    n_files = F.count_distinct("ticker").alias("n_files")
     cells = counted.select("ticker", "n_records", F.explode("present").alias("column_name", "n_present"))
-
-    total = counted.agg(n_records).scalar()
-    holders = layouts.withColumn("column_name", F.explode("column_names")).groupBy("column_name")
-    coverage = (
-        holders.agg(F.count("*").alias("n_layouts"), F.sum("n_files").alias("n_files"), n_records)
-        .join(cells.groupBy("column_name").agg(F.sum("n_present").alias("n_present")), "column_name")
-        .withColumns({"n_absent": total - F.col("n_records"), "n_missing": total - F.col("n_present")})
-        .drop("n_records", "n_present")
-    )
+    n_records = F.sum("n_records").alias("n_records")
     n_missing = F.sum(F.col("n_records") - F.col("n_present")).alias("n_missing")
     return GapReport(
-        header_layouts=layouts,
+        header_layouts=counted.groupBy("layout_id", "column_names").agg(n_files, n_records),
         file_layouts=counted.groupBy("ticker", "layout_id").agg(n_records),
         missing_values=cells.where(F.col("n_records") > 0).groupBy("ticker", "column_name").agg(n_records, n_missing),
-        column_coverage=coverage,
     )
 
 

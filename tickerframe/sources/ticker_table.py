@@ -7,11 +7,13 @@ Spark knows of buckets only through its catalog. So each write or read declares
 as it has served. The number of buckets is kept in the files themselves, and any session can open them.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerframe.parallelism import shuffle_width
 from tickerframe.schemas import BAR_KEY
@@ -40,31 +42,41 @@ class TickerTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("ticker",), buckets: int | None = None):
         super().__init__(spark, path, key)
         self.buckets = buckets
+        self._schemas: dict[str, StructType] = {}
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         if self.buckets is None:
-            stored = _bucket_count(super()._scan(self._live_versions()[:1])) if self.exists() else None
+            stored = _bucket_count(self._schema_of(self._live_versions()[0])) if self.exists() else None
             self.buckets = stored or shuffle_width(self.spark)
         dealt = rows.repartition(self.buckets, "ticker").withMetadata("ticker", {_BUCKETS: self.buckets})
         writer = dealt.write.bucketBy(self.buckets, "ticker").sortBy(*BAR_KEY).options(**_WRITE_OPTIONS)
         with self._table_name() as name:
             writer.saveAsTable(name, "parquet", path=folder)
-        if not has_entries(self.spark, folder):
+        if has_entries(self.spark, folder):
+            self._schemas[posixpath.basename(folder)] = dealt.schema
+        else:
             # Without rows there is no bucket file, so a plain and empty one keeps the schema.
             rows.limit(0).write.options(**_WRITE_OPTIONS).parquet(folder, mode="append")
         create_empty_file(self.spark, f"{folder}/_SUCCESS")
 
     def _scan(self, versions: Sequence, partitions: Sequence[str | None] | None = None) -> DataFrame:
-        plain = super()._scan(versions)
-        if len(versions) > 1 or (buckets := _bucket_count(plain)) is None:
-            return plain
+        schema = self._schema_of(versions[0])
+        if len(versions) > 1 or (buckets := _bucket_count(schema)) is None:
+            return super()._scan(versions)
         source = f"USING parquet OPTIONS ({_EXPAND_GLOBS} false)"
         layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, trade_date) INTO {buckets} BUCKETS"
         location = versions[0].path.replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({plain.schema.toDDL()}) {source} {layout} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {source} {layout} LOCATION '{location}'")
             return self.spark.table(name)
 
+    def _schema_of(self, version) -> StructType:
+        """Reading a schema takes a job, and a version never changes."""
+        name = posixpath.basename(version.path)
+        if name not in self._schemas:
+            self._schemas[name] = super()._scan([version]).schema
+        return self._schemas[name]
+
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """A name for an external table. Dropping such a table leaves its files, and the plans that read them."""
@@ -75,6 +87,6 @@ class TickerTable(StoredTable):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _bucket_count(scan: DataFrame) -> int | None:
+def _bucket_count(schema: StructType) -> int | None:
     """None for files that were not written as buckets."""
-    return scan.schema["ticker"].metadata.get(_BUCKETS)
+    return schema["ticker"].metadata.get(_BUCKETS)
