@@ -75,10 +75,12 @@ def _as_pieces(splits: DataFrame, file_columns: list[str], split_bytes: int) ->
     is_unreadable = F.isnull("n_records") | F.coalesce(length > MAX_RECORD_BYTES + split_bytes, F.lit(False))
     widest, header = F.max(F.greatest("spanning_commas", "most_commas")), F.min("first_commas")
     is_too_wide = F.coalesce(widest.over(entire(order)) > header.over(entire(order)), F.lit(False))
+    # Of a header that never ends, the first lines tell whether it has a date.
+    first_end, first_open_end = (F.first(name, True).over(entire(order)) for name in ("first_end", "open_end"))
     of_file = {
         "is_readable": ~F.max(is_unreadable).over(entire(order)),
         "is_malformed": is_too_wide | F.last("open_end").over(entire(order)).isNotNull(),
-        "header_end": F.coalesce(*[F.min(name).over(entire(order)) for name in ("first_end", "open_end")], F.lit(0)),
+        "header_end": F.coalesce(first_end, first_open_end, F.lit(0)),
         "has_data": F.max("records_so_far").over(entire(order)) > 1,
     }
     is_cut = F.col("is_readable") & ~F.col("is_malformed") & F.col("has_data")
