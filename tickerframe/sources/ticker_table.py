@@ -63,11 +63,11 @@ class TickerTable(StoredTable):
         schema = self._schema_of(versions[0])
         if len(versions) > 1 or (buckets := _bucket_count(schema)) is None:
             return super()._scan(versions)
-        source = f"USING parquet OPTIONS ({_EXPAND_GLOBS} false)"
+        source = f"({schema.toNullable().toDDL()}) USING parquet OPTIONS ({_EXPAND_GLOBS} false)"
         layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, trade_date) INTO {buckets} BUCKETS"
         location = versions[0].path.replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {source} {layout} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} {source} {layout} LOCATION '{location}'")
             return self.spark.table(name)
 
     def _schema_of(self, version) -> StructType:
