@@ -5,6 +5,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tickerframe.sources.filesystem import size_in_bytes
 from tickerframe.sources.price_files import audit_files, deal_out, parse_prices
 from tickerframe.sources.price_folder import list_folder, read_planned, read_price_folder
 from tickerframe.sources.stored_table import StoredTable
+from tickerframe.sources.task_files import TaskFolder
 from tickerframe.streaming.files import PriceFileLoader
 
 
@@ -58,6 +60,38 @@ def test_no_task_holds_a_large_file_and_no_text_is_copied_or_shuffled(spark, tmp
     assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
 
 
+def nested_files(folder) -> list[tuple]:
+    """Write files at three depths, and return the listing that they should have."""
+    paths = [f"{parent}{n} é.txt" for parent in ("", "old/", "old/older/", "other/") for n in range(60)]
+    for size, path in enumerate(paths):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(b"x" * size)
+    (folder / "nothing").mkdir()
+    return [(path, size, (folder / path).stat().st_mtime_ns // 1000) for size, path in enumerate(paths)]
+
+
+def test_all_cores_share_the_look_ups_of_a_listing(spark, tmp_path):
+    expected = [*nested_files(tmp_path), ("broken.txt", None, None), ("?.txt", None, None), ("?/a.txt", None, None)]
+    (tmp_path / "broken.txt").symlink_to(tmp_path / "nowhere")
+    not_utf8 = os.fsdecode(b"\xff")
+    (tmp_path / not_utf8).mkdir()
+    for name in (f"{not_utf8}.txt", f"{not_utf8}/a.txt"):
+        (tmp_path / name).touch()
+    listed = list_folder(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in listed], expected)
+    assert len({row.task for row in listed}) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_a_store_is_listed_subfolder_by_subfolder(tmp_path):
+    expected, folder = nested_files(tmp_path / "bucket"), TaskFolder(tmp_path.as_uri())
+    # A file system that is not the local one, with a bucket as the first part of its paths, stands in for a store.
+    folder.filesystem, folder.root = fs.SubTreeFileSystem(str(tmp_path), folder.filesystem), "bucket/"
+    listed = [tuple(file.values()) for entry in folder.entries() for file in folder.files_of(entry)]
+    assert_same_rows(listed, expected)
+    vanished = {"name": b"gone", "is_folder": True}
+    assert [*folder.files_of(vanished), *TaskFolder(tmp_path.as_uri()).files_of(vanished)] == []
+
+
 def test_a_piece_may_lie_beyond_four_gigabytes(spark, tmp_path):
     start, record = 5 * 2**30, b"2024-01-02,7\n"
     # The bytes between the header and the record are a hole, which takes no room.

@@ -1,13 +1,13 @@
 """A real folder of price files as rows of text, for :mod:`tickerframe.sources.price_files`.
 
-A task lists the folder into a table, and other tasks read the files that a table names. So the listing never reaches
+Tasks list the folder into a table, and other tasks read the files that a table names. So the listing never reaches
 the driver, a join with a manifest decides what is opened, and no text is copied. A large file arrives in pieces that
 each start with its header, and may have any size.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ READS_SCHEMA = (
     "records_before bigint, is_malformed boolean"
 )
 
+_ENTRIES = pa.schema({"name": pa.binary(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_us": pa.int64()})
 _LISTING = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified_us": pa.int64()})
 _TEXTS = pa.schema(
     {"file_path": pa.string(), "file_text": pa.string(), "records_before": pa.int64(), "is_malformed": pa.bool_()}
@@ -53,15 +54,24 @@ def read_price_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``file_path``, ``size`` and ``modified_us``, in microseconds. Every action on it lists anew."""
+    """Each file's ``file_path``, ``size`` and ``modified_us``, in microseconds. Every action on it lists anew.
+
+    A folder's own names can only be read in sequence. They are dealt to all cores, which do what takes a round trip
+    each on a network mount: looking up the files and walking the subfolders.
+    """
     uri = _task_uri(spark, folder)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFolder(uri).files()
-        while found := list(islice(files, _NAMES_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
+    def name_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(TaskFolder(uri).entries(), _ENTRIES)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        return _in_batches(chain.from_iterable(map(TaskFolder(uri).files_of, entries)), _LISTING)
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_files, from_arrow_schema(_LISTING))
+    named = spark.range(1, numPartitions=1).mapInArrow(name_entries, from_arrow_schema(_ENTRIES))
+    # Dealt by name, no entry is lost or doubled if a lost executor makes Spark list the folder again, in another order.
+    dealt = named.repartition(spark.sparkContext.defaultParallelism, "name")
+    return dealt.mapInArrow(look_up, from_arrow_schema(_LISTING))
 
 
 def read_listed(listing: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -141,6 +151,11 @@ def _task_uri(spark: SparkSession, folder: str) -> str:
     return uri
 
 
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while found := list(islice(rows, _NAMES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
 def _text(folder: TaskFolder, read: dict) -> str | None:
     if read["header_end"] is None:
         return None

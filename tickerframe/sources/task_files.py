@@ -6,7 +6,7 @@ over empty files and over names that start with an underscore or hold a colon.
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,11 +33,29 @@ class TaskFolder:
         self.filesystem, root = fs.FileSystem.from_uri(uri)
         self.root = root.rstrip("/") + "/"
 
-    def files(self) -> Iterator[dict]:
-        """All files, in subfolders too. A mounted folder is streamed; a store hands over its listing in one piece."""
-        if isinstance(self.filesystem, fs.LocalFileSystem):
-            return map(self._look_up, _walk(self.root))
-        found = self.filesystem.get_file_info(fs.FileSelector(self.root, recursive=True))
+    def entries(self) -> Iterator[dict]:
+        """The ``name`` in bytes of all that lies directly in the folder, and whether it ``is_folder``.
+
+        A mounted folder is streamed without a look at any file. A store hands over its listing in one piece, with the
+        sizes and times in it.
+        """
+        if self._is_mounted():
+            with os.scandir(os.fsencode(self.root)) as found:
+                yield from ({"name": entry.name, "is_folder": entry.is_dir(follow_symlinks=False)} for entry in found)
+            return
+        for info in self.filesystem.get_file_info(fs.FileSelector(self.root)):
+            is_folder = info.type == fs.FileType.Directory
+            yield {"name": os.fsencode(info.base_name), "is_folder": is_folder, **self._listed(info)}
+
+    def files_of(self, entry: dict) -> Iterator[dict]:
+        """One of the :meth:`entries` as a listed file, or all the files below it."""
+        name = os.fsdecode(entry["name"])
+        path = self.root + name
+        if self._is_mounted():
+            return map(self._look_up, _walk(path) if entry["is_folder"] else [path])
+        if not entry["is_folder"]:
+            return iter([{"file_path": name, "size": entry["size"], "modified_us": entry["modified_us"]}])
+        found = self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
         return (self._listed(info) for info in found if info.is_file)
 
     @contextmanager
@@ -48,6 +66,9 @@ class TaskFolder:
         if not self._look_up(self.root + file["file_path"]).items() <= file.items():
             raise OSError(f"{file['file_path']} has changed since it was listed")
 
+    def _is_mounted(self) -> bool:
+        return isinstance(self.filesystem, fs.LocalFileSystem)
+
     def _look_up(self, path: str) -> dict:
         """A broken link, or a name that is not UTF-8, is listed without a size."""
         path = path.encode(errors="replace").decode()
@@ -75,9 +96,7 @@ def read_lines(source: pa.NativeFile, start: int, end: int, longest_line: int) -
 
 
 def _walk(folder: str) -> Iterator[str]:
-    with os.scandir(folder) as entries:
+    """A subfolder that is locked, or that has vanished since it was named, has no files."""
+    with suppress(PermissionError, FileNotFoundError), os.scandir(folder) as entries:
         for entry in entries:
-            if not entry.is_dir(follow_symlinks=False):
-                yield entry.path
-            elif os.access(entry.path, os.R_OK | os.X_OK):
-                yield from _walk(entry.path)
+            yield from _walk(entry.path) if entry.is_dir(follow_symlinks=False) else [entry.path]
