@@ -149,7 +149,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> Results:
-    """Apply bar_updates to the stored panel and features, which the first run builds from daily_bars."""
+    """Apply bar_updates to the stored panel, features and linear models, which the first run builds from daily_bars."""
     history, updates = inputs.panel(spark, args.data_dir), inputs.updates(spark, args.data_dir)
     tables = maintain.apply_delivery(history, updates, args.as_of, args.output, args.years)
     return {"changes": tables.panel.groupBy("change_kind").count(), **vars(tables)}

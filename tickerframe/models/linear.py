@@ -36,7 +36,7 @@ def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
 
 
 def monthly_factors(closes: DataFrame, lookback: int = 5) -> DataFrame:
-    """Per ticker and ``month`` with a close, its ``n_samples`` and their ``factor``: all that a fit needs of them.
+    """Per ticker and ``month``, its ``n_closes``, ``n_samples`` and their ``factor``: all that a fit needs of them.
 
     A sample belongs to the month of the close that it predicts. A factor stands on its own, so factors can be stored,
     and new months added to them.
@@ -44,7 +44,7 @@ def monthly_factors(closes: DataFrame, lookback: int = 5) -> DataFrame:
     blocks = _sample_blocks(closes, lookback, F.lit(True), "ticker", F.trunc("trade_date", "month").alias("month"))
     reduce_block = partial(factor_blocks, width=lookback + 1)
     factor = call_numpy(reduce_block, "prices", "n_samples", returns="anchor double, r array<double>")
-    return blocks.select("ticker", "month", "n_samples", factor.alias("factor"))
+    return blocks.select("ticker", "month", "n_closes", "n_samples", factor.alias("factor"))
 
 
 def fit_factors(factors: DataFrame, lookback: int = 5) -> DataFrame:
@@ -134,7 +134,7 @@ def _sample_blocks(closes: DataFrame, lookback: int, condition: Column, *key: Co
     prices = F.array(*lags, "close_price").alias("prices")
     samples = F.sort_array(F.collect_list(F.when(condition & F.isnotnull(lags[-1]), F.struct("trade_date", prices))))
     figures = F.size(samples).cast("bigint").alias("n_samples"), F.flatten(samples["prices"]).alias("prices")
-    return with_lags(closes, lookback).groupBy(*key).agg(*figures)
+    return with_lags(closes, lookback).groupBy(*key).agg(F.count("*").alias("n_closes"), *figures)
 
 
 def _as_models(fits: DataFrame, lookback: int) -> DataFrame:

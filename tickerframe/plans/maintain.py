@@ -1,4 +1,4 @@
-"""Keep stored price and feature tables up to date as deliveries of new and corrected bars arrive.
+"""Keep stored prices, features and linear models up to date as deliveries of new and corrected bars arrive.
 
 Each step is a single write, so a stop leaves the old table or the new one, and each can be repeated
 without changing a price. The tables are bucketed and sorted, so a delivery for a few tickers reads only their rows.
@@ -17,6 +17,7 @@ from tickerframe.operators.cleaning import distinct_tickers, drop_incomplete_row
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.ordering import number_sorted_files, sort_panel
 from tickerframe.operators.versions import changed_bars, delivered_bars, merged_panel
+from tickerframe.plans.refit import LinearModelStore
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY
 from tickerframe.sources.stored_table import StoredTable, store
 from tickerframe.sources.ticker_table import TickerTable
@@ -28,24 +29,26 @@ class MaintainedTables:
 
     panel: DataFrame
     features: DataFrame
+    linear_models: DataFrame
 
 
 def apply_delivery(
     history: DataFrame, updates: DataFrame, as_of: datetime.date, output: str, years: int | None = 10
 ) -> MaintainedTables:
-    """Merge a delivery into the stored panel, and refresh the stored features.
+    """Merge a delivery into the stored panel, and refresh the stored features and linear models.
 
-    The first run builds both tables from the panel ``history``. Later runs should pass the same ``as_of``,
+    The first run builds all tables from the panel ``history``. Later runs should pass the same ``as_of``,
     because tickers without an update keep the period that they were prepared for.
     """
     prices, features = panel_table(history.sparkSession, output), feature_table(history.sparkSession, output)
     if not prices.exists():
         start_panel(prices, history)
     merged = merge_delivery(prices, updates)
-    panel = merged.select(*BAR_COLUMNS)
+    panel, linear = merged.select(*BAR_COLUMNS), LinearModelStore(history.sparkSession, output)
+    models = linear.refresh(panel, updates) if linear.models.exists() else linear.build(panel)
     if features.exists():
-        return MaintainedTables(merged, refresh_features(features, panel, updates, as_of, years))
-    return MaintainedTables(merged, features.write(technical_features(panel, as_of, years)))
+        return MaintainedTables(merged, refresh_features(features, panel, updates, as_of, years), models)
+    return MaintainedTables(merged, features.write(technical_features(panel, as_of, years)), models)
 
 
 def panel_table(spark: SparkSession, output: str) -> TickerTable:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerframe.functions.scalars import month_of
 from tickerframe.models import arima, forest, linear
 from tickerframe.models.arima_orders import ArimaOrder
 from tickerframe.models.unit_root import unit_root_tests
@@ -10,7 +11,8 @@ from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.strategy import backtest_summary
-from tickerframe.plans import maintain, pooled, study
+from tickerframe.operators.versions import delivered_bars
+from tickerframe.plans import maintain, pooled, refit, study
 from tickerframe.plans.compare_orders import compare_orders
 from tickerframe.queries import inputs
 from tickerframe.schemas import LINEAR
@@ -53,6 +55,20 @@ def stored_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.fit_linear(chronological_split(drop_incomplete_rows(features)))
 
 
+def refresh_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each ticker's linear model of its whole history, and refit it from the months that a delivery spoils."""
+    stored, closes = refit.LinearModelStore(spark, new_work_folder(spark, "refit")), inputs.closes(spark, data_dir)
+    stored.build(closes)
+    return stored.refresh(closes, inputs.updates(spark, data_dir))
+
+
+def months_to_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of each ticker that a refit reads after the next delivery, and which of them it must factor anew."""
+    stored = refit.closes_per_month(inputs.closes(spark, data_dir))
+    months = refit.months_to_read(stored, delivered_bars(inputs.updates(spark, data_dir)))
+    return months.select("ticker", month_of("month").alias("trade_month"), "is_touched", "is_spoiled")
+
+
 def next_close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next close and trading signal, from a linear model of its whole history."""
     closes = inputs.closes(spark, data_dir)
