@@ -20,7 +20,14 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tickerframe.llm.decontamination import SearchSizes, find_contamination, longest_matches, remove_contaminated
+from tickerframe.llm.corpus_index import CorpusIndex
+from tickerframe.llm.decontamination import (
+    SearchSizes,
+    drop_found,
+    find_contamination,
+    longest_matches,
+    remove_contaminated,
+)
 from tickerframe.llm.queries import benchmark_contamination
 from tickerframe.llm.suffix_array import sort_suffixes
 
@@ -149,3 +156,32 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_a_small_benchmark_moves_no_text(spark):
     plan = physical_plan(benchmark_contamination(spark, sample_dir()))
     assert "Exchange" not in plan[plan.index("MapInArrow") :]
+
+
+def test_a_stored_index_serves_several_benchmarks_without_the_documents(spark, tmp_path):
+    texts = [*babble(7, 60, 30), *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, texts), "shard_no", "order", "ids")
+    CorpusIndex(spark, str(tmp_path)).build(docs.union(docs), shard_bytes=500)
+    index, results, clean = CorpusIndex(spark, str(tmp_path)), [], set(range(len(texts)))
+    for seed, sizes in enumerate([SearchSizes(), SearchSizes(block_bytes=100)]):
+        items = [*(text for text in babble(seed, 8, 20) if len(words_of(text)) > 3), None, "東京 😀😀"]
+        windows, benchmark = windows_of(enumerate(items), 5), benchmark_of(spark, items)
+        results.append(find_contamination(index, benchmark, 5, sizes))
+        found = by_key(results[-1], "doc_id")
+        for doc_id, text in enumerate(texts):
+            row = found[doc_id]
+            hit = [place for span in row.spans for place in range(*span)]
+            assert (row.n_words, hit, row.item_ids) == plain_hits(text, windows)
+        clean -= {doc_id for doc_id, text in enumerate(texts) if plain_hits(text, windows)[1]}
+        assert_same_rows(longest_matches(index, benchmark, sizes), longest_matches(docs, benchmark))
+    kept = {row.doc_id for row in drop_found(docs, results[0].union(results[1])).collect()}
+    assert kept == clean and 10 < len(clean) < 60
+
+
+@pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(block_bytes=20)])
+def test_an_index_of_no_rows_or_no_words_finds_nothing(spark, tmp_path, sizes):
+    benchmark, docs = benchmark_of(spark, ["one", "two"]), frame(spark, [(None, None)], "doc_id long, text string")
+    index = CorpusIndex(spark, str(tmp_path))
+    assert find_contamination(index.build(docs.limit(0)), benchmark, sizes=sizes).collect() == []
+    found = find_contamination(index.build(docs), benchmark, sizes=sizes)
+    assert_same_rows(found.select("doc_id", "n_words", "contaminated"), [(None, 0, False)])

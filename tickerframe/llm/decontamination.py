@@ -4,8 +4,9 @@ Each task cuts the documents that it reads into shards of a bounded size, and so
 Every suffix of every benchmark item is looked up in every shard by binary search, which gives its longest verbatim
 match and all places of it. Matches are exact, since no hash stands in for a word, and no text is shuffled.
 
-That takes a benchmark that was measured to be small. A larger one is dealt into blocks, and each block meets each
-shard in a cogroup. The work grows with shards times benchmark words, so a large benchmark wants large shards.
+That takes a benchmark that was measured to be small. A larger one is dealt into blocks; the shards are then sorted once
+and stored, and each block meets each of them in a cogroup. The work grows with shards times benchmark words, so a large
+benchmark wants large shards. To check one corpus against several benchmarks, pass its stored :class:`CorpusIndex`.
 
 Texts are compared by their words: runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
 Documents have ``doc_id`` and ``text``, and a benchmark has ``item_id`` and ``text``. In both, a null text has no words,
@@ -26,12 +27,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerframe.errors import require_at_least
-from tickerframe.llm.batches import offsets_of, owners, places_in_runs, slices_by_bytes
+from tickerframe.llm.batches import offsets_of, owners, places_in_runs
+from tickerframe.llm.corpus_index import (
+    DOCUMENT_KEY,
+    SHARD_BYTES,
+    CorpusIndex,
+    Shard,
+    document_key,
+    keyed_texts,
+    load_shards,
+    sort_shards,
+)
 from tickerframe.llm.frames import BROADCAST_BYTES, broadcast_if_small, enclose, text_or_empty
 from tickerframe.llm.suffix_array import SuffixArray, Words, split_words
-from tickerframe.session import materialize
+from tickerframe.session import materialize, new_work_folder
+
+Corpus = DataFrame | CorpusIndex
 
-_DOCUMENT = ["doc_id", "text_hash"]
 _HITS = "doc_id long, text_hash long, n_words long, starts array<long>, ends array<long>, item_ids array<string>"
 _MATCHES = "item_id string, item_hash long, item_word long, length long, doc_id long, doc_word long"
 
@@ -40,7 +52,7 @@ _MATCHES = "item_id string, item_hash long, item_word long, length long, doc_id
 class SearchSizes:
     """About how many bytes of documents make a shard, and how many of a benchmark a block. Results do not change."""
 
-    shard_bytes: int = 4 * 2**20
+    shard_bytes: int = SHARD_BYTES
     block_bytes: int = BROADCAST_BYTES
 
 
@@ -48,7 +60,7 @@ DEFAULT_SIZES = SearchSizes()
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sizes: SearchSizes = DEFAULT_SIZES
+    corpus: Corpus, benchmark: DataFrame, window_words: int = 10, sizes: SearchSizes = DEFAULT_SIZES
 ) -> DataFrame:
     """One row per distinct ``doc_id`` and ``text_hash``, with what it holds of the benchmark.
 
@@ -58,15 +70,15 @@ def find_contamination(
     items share counts for all. An empty benchmark leaves no document ``contaminated``, and no documents give no rows.
     """
     require_at_least(1, window_words=window_words)
-    hits = _search(docs, benchmark, sizes, partial(_hits, window_words=window_words), _HITS)
-    merged = hits.groupBy(*_DOCUMENT, "n_words").agg(
+    hits = _search(corpus, benchmark, sizes, partial(_hits, window_words=window_words), _HITS)
+    merged = hits.groupBy(*DOCUMENT_KEY, "n_words").agg(
         F.collect_set(F.struct("starts", "ends")).alias("found"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return (
         merged.withColumns({name: F.sort_array(F.flatten(f"found.{name}")) for name in ("starts", "ends")})
-        .select(*_DOCUMENT, "n_words", _united_spans().alias("spans"), "item_ids")
+        .select(*DOCUMENT_KEY, "n_words", _united_spans().alias("spans"), "item_ids")
         .withColumns({"n_hit": n_hit, "contaminated": F.size("item_ids") > 0})
     )
 
@@ -75,12 +87,16 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sizes: SearchSizes = DEFAULT_SIZES
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns. Repeated rows share their fate."""
-    found = find_contamination(docs, benchmark, window_words, sizes).where("contaminated")
-    affected = broadcast_if_small(materialize(found.select(F.struct(*_DOCUMENT).alias("key"))))
-    return enclose(docs, (), key=F.struct(*_document_key())).join(affected, "key", "left_anti").select("row.*")
+    return drop_found(docs, find_contamination(docs, benchmark, window_words, sizes))
+
 
+def drop_found(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows that no row of ``found`` calls contaminated. That may be the union of several benchmarks' results."""
+    affected = broadcast_if_small(materialize(found.where("contaminated").select(F.struct(*DOCUMENT_KEY).alias("key"))))
+    return enclose(docs, (), key=F.struct(*document_key())).join(affected, "key", "left_anti").select("row.*")
 
-def longest_matches(docs: DataFrame, benchmark: DataFrame, sizes: SearchSizes = DEFAULT_SIZES) -> DataFrame:
+
+def longest_matches(corpus: Corpus, benchmark: DataFrame, sizes: SearchSizes = DEFAULT_SIZES) -> DataFrame:
     """For each suffix of each item, its longest verbatim match in any document.
 
     The suffix starts at ``item_word``, and ``length`` of its words stand in ``doc_id`` from ``doc_word``; words count
@@ -89,40 +105,39 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, sizes: SearchSizes =
     """
     best = F.min(F.struct(-F.col("length"), "doc_id", "doc_word", "length")).alias("best")
     suffix = ["item_id", "item_hash", "item_word"]
-    matches = _search(docs, benchmark, sizes, _longest, _MATCHES).groupBy(suffix).agg(best)
+    matches = _search(corpus, benchmark, sizes, _longest, _MATCHES).groupBy(suffix).agg(best)
     return matches.select(*suffix, "best.length", "best.doc_id", "best.doc_word")
 
 
-def _document_key() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")]
-
-
-def _search(docs: DataFrame, benchmark: DataFrame, sizes: SearchSizes, report: Callable, schema: str) -> DataFrame:
+def _search(corpus: Corpus, benchmark: DataFrame, sizes: SearchSizes, report: Callable, schema: str) -> DataFrame:
     """What ``report`` finds in each pair of a shard, with its suffix array, and a block of items, with their words."""
-    text, item_id = text_or_empty().alias("text"), F.col("item_id").cast("string").alias("item_id")
-    texts = docs.select(*_document_key(), text)
-    items = benchmark.select(item_id, F.xxhash64(text_or_empty()).alias("item_hash"), text).distinct()
+    spark, item_id = benchmark.sparkSession, F.col("item_id").cast("string").alias("item_id")
+    text = text_or_empty()
+    items = benchmark.select(item_id, F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct()
 
-    def search(batches: Iterable[pa.RecordBatch], block: pa.Table) -> Iterator[pa.RecordBatch]:
+    def search(shards: Iterable[Shard], block: pa.Table) -> Iterator[pa.RecordBatch]:
         words = split_words(block["text"].combine_chunks())
-        for batch in batches:
-            for rows in slices_by_bytes(batch["text"], sizes.shard_bytes):
-                shard = batch[rows].sort_by("doc_id", null_placement="at_start")
-                yield pa.record_batch(report(shard, SuffixArray(split_words(shard["text"])), block, words))
+        return (pa.record_batch(report(*shard, block, words)) for shard in shards)
 
     blocks = _parts(items, sizes.block_bytes)
     if blocks == 1:
-        shared = docs.sparkSession.sparkContext.broadcast(items.toArrow())
-        return texts.mapInArrow(lambda batches: search(batches, shared.value), schema)
+        shared = spark.sparkContext.broadcast(items.toArrow())
+        if isinstance(corpus, CorpusIndex):
+            rows, shards_of = corpus.read(), load_shards
+        else:
+            rows, shards_of = keyed_texts(corpus), partial(sort_shards, shard_bytes=sizes.shard_bytes)
+        return rows.mapInArrow(lambda batches: search(shards_of(batches), shared.value), schema)
 
-    def search_pair(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(search(shard.to_batches(), block), result)
+    def search_pair(shards: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search(load_shards(shards.to_batches()), block), result)
 
-    result = to_arrow_schema(StructType.fromDDL(schema))
-    shards = _parts(texts, sizes.shard_bytes)
-    left = texts.distinct().withColumns({"shard": F.pmod(F.xxhash64(*_DOCUMENT), shards), "block": _each_of(blocks)})
-    right = items.withColumns({"shard": _each_of(shards), "block": F.pmod(F.xxhash64("item_id", "item_hash"), blocks)})
-    return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search_pair, schema)
+    if not isinstance(corpus, CorpusIndex):
+        corpus = CorpusIndex(spark, new_work_folder(spark, "suffix-arrays")).build(corpus, sizes.shard_bytes)
+    stored, result = corpus.read(), to_arrow_schema(StructType.fromDDL(schema))
+    lots = max(stored.count(), 1)
+    left = stored.withColumns({"lot": F.pmod(F.xxhash64("shard_no"), lots), "block": _each_of(blocks)})
+    right = items.withColumns({"lot": _each_of(lots), "block": F.pmod(F.xxhash64("item_id", "item_hash"), blocks)})
+    return left.groupBy("lot", "block").cogroup(right.groupBy("lot", "block")).applyInArrow(search_pair, schema)
 
 
 def _parts(rows: DataFrame, part_bytes: int) -> int:
@@ -165,7 +180,7 @@ def _hits(shard: pa.RecordBatch, index: SuffixArray, block: pa.Table, words: Wor
 
     span_offsets = offsets_of(np.bincount(text[0::2], minlength=shard.num_rows)).astype(np.int32)
     return {
-        **{name: shard[name] for name in _DOCUMENT},
+        **{name: shard[name] for name in DOCUMENT_KEY},
         "n_words": index.words.counts,
         "starts": pa.ListArray.from_arrays(span_offsets, edge[0::2]),
         "ends": pa.ListArray.from_arrays(span_offsets, edge[1::2]),

@@ -50,11 +50,11 @@ def split_words(texts: pa.Array) -> Words:
 class SuffixArray:
     """All suffixes of some texts in sorted ``order``. Each text ends in a symbol of its own, so no match spans two."""
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, order: np.ndarray | None = None):
         self.words, n_texts = words, len(words.counts)
         self.text_starts = offsets_of(words.counts + 1)
         self.symbols = np.insert(words.ids + n_texts, offsets_of(words.counts)[1:], np.arange(n_texts))
-        self.order = sort_suffixes(self.symbols)
+        self.order = sort_suffixes(self.symbols) if order is None else order
 
     def suffixes_of(self, other: Words) -> Suffixes:
         """Every suffix of other texts, spelled in this array's symbols."""
