@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.errors import require_at_least
-from tickerframe.llm.frames import number_in_lanes
+from tickerframe.llm.frames import broadcast_if_small, number_in_lanes
 from tickerframe.session import new_work_folder
 from tickerframe.sources.stored_table import store
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PROOF = "array<struct<before: binary, after: binary>>"
+_SIDES = ("old", "new")
 
 
 def write_manifest(docs: DataFrame, path: str, arity: int = 2, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
@@ -76,6 +77,47 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str]
     )
 
 
+def missing_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+    """The ``doc_id``, ``source`` and ``leaf`` of each entry that ``docs`` lack, with the number ``n_missing``.
+
+    Every row of a copy may verify while others were lost. An altered row is missing too, and so is a repeated row that
+    now occurs less often. Without documents all entries are missing, and without entries none. Nulls and other columns
+    are treated as in :func:`write_manifest`.
+    """
+    held = docs.groupBy(leaf_digest(fields).alias("leaf")).agg(F.count("*").alias("n_held"))
+    listed = manifest.groupBy("doc_id", "source", "leaf").agg(F.count("*").alias("n_listed"))
+    n_missing = (F.col("n_listed") - F.zeroifnull("n_held")).alias("n_missing")
+    return listed.join(held, "leaf", "left").select("doc_id", "source", "leaf", n_missing).where(F.col("n_missing") > 0)
+
+
+def changed_sources(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``source`` whose ``old_subroot`` and ``new_subroot`` differ; one is null where a manifest lacks it."""
+    subroots = [F.max(F.when(F.col("side") == side, F.col("subroot"))).alias(f"{side}_subroot") for side in _SIDES]
+    sources = _both(old, new).where(F.col("position") == 0).groupBy("source").agg(*subroots)
+    return sources.where(~F.col("old_subroot").eqNullSafe(F.col("new_subroot")))
+
+
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``source`` and ``doc_id`` that was 'added', 'removed' or 'changed', as its ``change_kind``.
+
+    Both manifests must hash the same fields. Only the leaves of :func:`changed_sources` are shuffled, and no text is
+    needed. A document that moves is removed from one source and added to another. Rows that share an id, null
+    included, are one document, which also changes if one of them occurs more or less often. Either may be empty.
+    """
+    tree = F.struct("source").alias("tree")
+    differing = broadcast_if_small(_stored(changed_sources(old, new).select(tree)))
+    leaves = _both(old, new).select("*", tree).join(differing, "tree", "left_semi")
+    kind = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed").otherwise("changed")
+    return (
+        leaves.groupBy("source", "doc_id", "leaf")
+        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in _SIDES])
+        .groupBy("source", "doc_id")
+        .agg(F.bool_or(F.col("old") != F.col("new")).alias("differs"), *[F.sum(side).alias(side) for side in _SIDES])
+        .where("differs")
+        .select("source", "doc_id", kind.alias("change_kind"))
+    )
+
+
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
     """The digest of a row's ``fields``, each as '-' if null and else as its UTF-8 size, a colon and its text."""
     values = [F.col(name).cast("string") for name in fields]
@@ -93,6 +135,10 @@ def proof_siblings(proof: Column) -> Column:
     return F.array_join(F.transform(proof, lambda step: _hex(F.concat(step["before"], step["after"]))), "")
 
 
+def _both(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
+
+
 def _grow(leaves: DataFrame, arity: int) -> list[DataFrame]:
     """The levels of the trees over ``(tree, key, digest)``, from the leaves up. A lower tree ends sooner."""
     # Range partitioning reads its input twice, and lanes must not change once they are counted.
