@@ -74,6 +74,22 @@ def test_verdicts_equal_fences_around_exact_quartiles(spark):
     assert (kept == (inside_by >= 0))[is_clear].all() and (~kept[is_clear]).sum() > 15
 
 
+def test_a_measure_that_is_mostly_zero_takes_its_limit_from_the_tail(spark):
+    rule = quality_rules.Rule("symbols", "n_symbols", 0.1, tail=0.05)
+    usual = {"a": np.arange(-157, 41).clip(0), "b": 5 * np.arange(-157, 41).clip(0), "small": np.zeros(38, int)}
+    symbols = {source: np.append(counts, [100, 900]) for source, counts in usual.items()}
+    texts = [f"{prose(0)} {'#' * count}" for counts in symbols.values() for count in counts]
+    docs = documents(spark, texts, [source for source, counts in symbols.items() for _ in counts])
+    thresholds = fit_thresholds(sketch_measures(docs, [rule]), [rule])
+    limits = {row.source: row.limits["symbols"].high for row in thresholds.collect()}
+    fitted_on = symbols | {"small": np.concatenate(list(symbols.values()))}
+    exact = {source: np.quantile(counts, 0.95, method="inverted_cdf") for source, counts in fitted_on.items()}
+    # The quartiles of a normal distribution span 0.41 of the range between its 5% and 95% quantiles.
+    assert limits == pytest.approx({source: upper * (1 + 3 * 0.41) for source, upper in exact.items()}, rel=0.011)
+    rejected = assess_documents(docs, thresholds, [rule]).where("NOT kept").select("source", "n_symbols")
+    assert sorted(map(tuple, rejected.collect())) == [("a", 100), ("a", 900), ("b", 900), ("small", 900)]
+
+
 def test_a_value_on_a_threshold_passes(spark):
     schema = "lang string, source string, limits map<string, struct<low: double, high: double>>"
     thresholds = frame(spark, [("en", "web", [("symbols", (0.0, 0.5))])], schema)
@@ -86,7 +102,7 @@ def test_sketches_merge_exactly_and_give_quartiles_within_a_percent(spark):
     docs = documents(spark, [prose(n, words) for n, words in enumerate(lengths)])
     merged = sketch_measures(docs.where("doc_id < 30")).union(sketch_measures(docs.where("doc_id >= 30")))
     assert fit_thresholds(merged).collect() == fit_thresholds(sketch_measures(docs)).collect()
-    row = quality_rules.sketch_quartiles(merged, "lang").where("rule = 'length'").first()
+    row = quality_rules.sketch_quantiles(merged, "lang").where("rule = 'length'").first()
     exact = np.quantile(np.log(lengths), [0.25, 0.75], method="inverted_cdf")
     assert row.documents == 101 and [row.lower, row.upper] == pytest.approx(exact, rel=0.01)
 

@@ -3,11 +3,12 @@
 Every document is measured, and each measure is summarised per language and source by a quantile sketch with
 logarithmic buckets (Masson, Rim and Lee, 2019). A sketch is a few hundred counts, and sketches merge by adding
 them. So they combine inside each task before the shuffle, across sources, and across runs, always to the same
-result. The thresholds are Tukey fences around a group's quartiles, and are joined back to the documents.
+result. The thresholds are fences around a group's quartiles or tail quantiles, and are joined back to the documents.
 """
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -25,18 +26,23 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+QUARTILE = 0.25
 
 # A bucket of a sketch is this many times as high as the one below, so a quantile is off by at most 1%.
 _BUCKET_GROWTH = 1.02
 # Lower values, zero among them, share one bucket.
 _LOWEST_VALUE = 1e-6
+# A tail is widened to leave out so many documents, or a few outliers would set their own limit.
+_FEWEST_IN_TAIL = 3
 
 
 class Rule(NamedTuple):
     """A measure, in SQL over ``COUNTS`` and never negative, and the sides on which an outlier fails.
 
-    A group's spread is its interquartile range, but at least ``min_spread``. Otherwise a group in which nearly
-    all documents measure the same, such as zero symbols, would reject the slightest deviation.
+    A group's usual values lie between the quantiles that leave out the share ``tail`` on each side. Quartiles withstand
+    the most junk, but say nothing of a measure that is mostly zero. The group's spread is the interquartile range of a
+    normal distribution with those quantiles, but at least ``min_spread``. Otherwise a group in which all usual
+    documents measure the same would reject the slightest deviation.
     """
 
     name: str
@@ -44,15 +50,17 @@ class Rule(NamedTuple):
     min_spread: float
     fails_low: bool = False
     fails_high: bool = True
+    tail: float = QUARTILE
 
 
 RULES = (
     Rule("length", "ln(n_words)", 0.7, fails_low=True, fails_high=False),
-    Rule("word_length", "word_chars / n_words", 0.7, fails_low=True),
+    Rule("word_length", "word_chars / n_words", 0.2, fails_low=True, tail=0.1),
+    # Markup and spam are too common to be left out by a thinner tail.
     Rule("symbols", "n_symbols / n_words", 0.04),
-    Rule("capitals", "n_capitals / word_chars", 0.08),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.15),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.06),
+    Rule("capitals", "n_capitals / word_chars", 0.005, tail=0.005),
+    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.04, tail=0.005),
+    Rule("repeated_words", "n_repeat_words / n_words", 0.02, tail=0.005),
 )
 
 
@@ -109,16 +117,19 @@ def fit_thresholds(
 ) -> DataFrame:
     """Per ``lang`` and ``source``, the map ``limits`` from each rule to the ``low`` and ``high`` value that pass.
 
-    The limits lie ``spreads`` times the group's spread beyond its quartiles. A group of under ``min_documents``
-    takes the merged sketches of its language, or if that is as small, those of the whole corpus, however small.
+    The limits lie ``spreads`` times the group's spread beyond its usual values. Quartiles take ``min_documents``, and a
+    thinner tail more in proportion. For a rule that a group is too small for, it takes the merged sketches of its
+    language, or if that is too small as well, those of the whole corpus, however small.
     """
-    low, high = F.lit(-math.inf), F.lit(math.inf)
+    low, high, tail, deviate = F.lit(-math.inf), F.lit(math.inf), F.lit(QUARTILE), NormalDist().inv_cdf
     for rule in rules:
-        margin = spreads * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.min_spread))
+        spread = (F.col("upper") - F.col("lower")) * (deviate(QUARTILE) / deviate(rule.tail))
+        applies, margin = F.col("rule") == rule.name, spreads * F.greatest(spread, F.lit(rule.min_spread))
+        tail = F.when(applies, rule.tail).otherwise(tail)
         if rule.fails_low:
-            low = F.when(F.col("rule") == rule.name, F.col("lower") - margin).otherwise(low)
+            low = F.when(applies, F.col("lower") - margin).otherwise(low)
         if rule.fails_high:
-            high = F.when(F.col("rule") == rule.name, F.col("upper") + margin).otherwise(high)
+            high = F.when(applies, F.col("upper") + margin).otherwise(high)
     fences = F.map_from_entries(F.collect_list(F.struct("rule", F.struct(low.alias("low"), high.alias("high")))))
 
     # Structs are equal when their fields are null, so joins on them keep the null groups.
@@ -126,31 +137,38 @@ def fit_thresholds(
     keyed = materialize(sketches).withColumns(keys)
 
     def limits_by(key: str, fewest: int = min_documents) -> DataFrame:
-        large = sketch_quartiles(keyed, key).where(F.col("documents") >= fewest)
+        large = sketch_quantiles(keyed, key, tail=tail).where(F.col("documents") * tail >= fewest * QUARTILE)
         return large.groupBy(key).agg(fences.alias(f"of_{key}"))
 
-    of_corpus = limits_by("corpus", fewest=0).select("of_corpus").scalar()
+    nearest = [F.coalesce(*[F.col(f"of_{key}")[rule.name] for key in keys]) for rule in rules]
     return (
         keyed.select("group", "language")
         .distinct()
         .join(limits_by("group"), "group", "left")
         .join(limits_by("language"), "language", "left")
-        .select("group.*", F.coalesce("of_group", "of_language", of_corpus).alias("limits"))
+        .withColumn("of_corpus", limits_by("corpus", fewest=0).select("of_corpus").scalar())
+        .select("group.*", F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*nearest)).alias("limits"))
     )
 
 
-def sketch_quartiles(sketches: DataFrame, *key: str) -> DataFrame:
-    """Merge the sketches by ``key`` and ``rule`` into ``documents`` and a ``lower`` and ``upper`` quartile."""
+def sketch_quantiles(sketches: DataFrame, *key: str, tail: Column | float = QUARTILE) -> DataFrame:
+    """Merge the sketches by ``key`` and ``rule`` into ``documents`` and a ``lower`` and an ``upper`` quantile.
+
+    Each leaves out the share ``tail``. Among few documents that share grows, up to a quarter.
+    """
     sketch = Window.partitionBy(*key, "rule")
-    merged = sketches.groupBy(*key, "rule", "bucket").agg(F.sum("count").alias("count"))
-    ranked = merged.withColumn("rank", F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch))
+    total = F.sum("count").over(sketch)
+    shares = {
+        "rank": F.sum("count").over(sketch.orderBy("bucket")) / total,
+        "tail": F.greatest(F.lit(tail), F.least(_FEWEST_IN_TAIL / total, F.lit(QUARTILE))),
+    }
+    ranked = sketches.groupBy(*key, "rule", "bucket").agg(F.sum("count").alias("count")).withColumns(shares)
 
-    def quantile(rank: float) -> Column:
+    def quantile(rank: Column) -> Column:
         return F.pow(_BUCKET_GROWTH, F.min(F.when(F.col("rank") >= rank, F.col("bucket"))))
 
-    return ranked.groupBy(*key, "rule").agg(
-        F.sum("count").alias("documents"), quantile(0.25).alias("lower"), quantile(0.75).alias("upper")
-    )
+    bounds = quantile(F.col("tail")).alias("lower"), quantile(1 - F.col("tail")).alias("upper")
+    return ranked.groupBy(*key, "rule").agg(F.sum("count").alias("documents"), *bounds)
 
 
 def _measure(rule: Rule) -> Column:
