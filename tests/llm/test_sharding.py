@@ -41,6 +41,14 @@ def test_a_third_of_all_rows_as_copies_is_spread_without_python(spark, tmp_path)
     assert not any(node in corpus.physical_plan(assigned) for node in ("Python", "Arrow"))
 
 
+def test_tasks_are_sized_from_the_data_and_texts_are_shuffled_once(spark, tmp_path):
+    assigned = sharding.assign_shards(documents(spark, map(prose, range(2000))), str(tmp_path), 4, file_bytes=40_000)
+    tasks = assigned.selectExpr("spark_partition_id() AS task", "octet_length(text) + 8 AS size")
+    sizes = [size for _, size in tasks.groupBy("task").sum("size").collect()]
+    assert len(sizes) >= sum(sizes) / 40_000 and max(sizes) < 1.3 * 40_000
+    assert corpus.physical_plan(assigned).partition("BroadcastHashJoin")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("copies", "parts"), [(30, 1), (50, 2)])
 def test_shards_equal_a_plain_version_that_cuts_only_an_oversized_text(spark, tmp_path, copies, parts):
     def hashed(value: bytes) -> int:

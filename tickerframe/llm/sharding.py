@@ -13,10 +13,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerframe.llm.frames import enclose, literal_frame, number_in_lanes, text_or_empty
+from tickerframe.llm.frames import broadcast_if_small, enclose, literal_frame, text_or_empty
 from tickerframe.session import materialize
 from tickerframe.sources.filesystem import escape_glob
 from tickerframe.sources.stored_table import StoredTable
@@ -88,12 +88,18 @@ def assign_shards(
     shards = balance_slots(loads, n_shards, previous.shards if previous else None)
     slot_map = SlotMap(previous.version + 1 if previous else 1, n_shards, shards, loads, spread)
     stored = StoredTable(spark, f"{folder}/slot_map").write(slot_map.to_frame(spark)).select("virtual_slot", "shard")
-    lane = F.pmod(F.xxhash64("draw"), max(math.ceil(shard_bytes / file_bytes), 1))
+    lanes = max(math.ceil(shard_bytes / file_bytes), 1)
+    lane = (F.col("shard") * lanes + F.pmod(F.xxhash64("draw"), lanes)).cast("int")
 
     def routed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"virtual_slot": slot, "lane": lane}).join(F.broadcast(stored), "virtual_slot")
-
-    return number_in_lanes(routed(hashed), "shard", ["draw", "digest"], routed(keys)).select("row.*", *RESULTS)
+        return rows.withColumn("virtual_slot", slot).join(F.broadcast(stored), "virtual_slot").withColumn("lane", lane)
+
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
+    offsets = materialize(routed(keys).groupBy("shard", "lane").count().select("lane", rows_before.alias("position")))
+    # Each lane is a task of its own. Hashing would put several in one, and in no more tasks than the session has set.
+    dealt = routed(hashed).join(broadcast_if_small(offsets), "lane").repartitionById(n_shards * lanes, "lane")
+    place_in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "digest")) - 1
+    return dealt.withColumn("position", F.col("position") + place_in_lane).select("row.*", *RESULTS)
 
 
 def write_shards(
