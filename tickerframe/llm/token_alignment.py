@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -96,6 +96,29 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("is_best", F.col("n_documents") == F.max("n_documents").over(Window.partitionBy("a_id")))
 
 
+def transfer_weights(aligned: DataFrame) -> DataFrame:
+    """The sparse matrix that carries embeddings or logits between the vocabularies, from alignments with all details.
+
+    Per ``a_id`` and ``b_id``, ``n_bytes`` is how much their tokens overlap in all rows, repeated ones too. ``a_share``
+    is that part of all bytes of the A id, so an id's shares add up to 1, and ``b_share`` likewise. An id that never
+    occurs has no row. Sums combine within each task, and the vocabulary bounds an id's partners.
+    """
+
+    def by_ids(overlap: Column) -> Column:
+        ids = [F.get(f"{side}_tokens", overlap[f"{side}_place"])["id"].alias(f"{side}_id") for side in "ab"]
+        return F.struct(*ids, overlap["n_bytes"].alias("n_bytes"))
+
+    def share_of(token_id: str) -> Column:
+        return F.col("n_bytes") / F.sum("n_bytes").over(Window.partitionBy(token_id))
+
+    return (
+        aligned.select(F.inline(F.transform("overlaps", by_ids)))
+        .groupBy("a_id", "b_id")
+        .agg(F.sum("n_bytes").alias("n_bytes"))
+        .withColumns({"a_share": share_of("a_id"), "b_share": share_of("b_id")})
+    )
+
+
 def score_alignments(aligned: DataFrame, broadcast_pairs: int = 500_000) -> DataFrame:
     """Replace ``pairs`` by how usual each row's links are in the whole corpus, going by :func:`count_pairs`.
 
