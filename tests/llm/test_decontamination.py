@@ -25,6 +25,7 @@ from tickerframe.llm.decontamination import (
     SearchSizes,
     drop_found,
     find_contamination,
+    item_leakage,
     longest_matches,
     remove_contaminated,
 )
@@ -185,3 +186,36 @@ def test_an_index_of_no_rows_or_no_words_finds_nothing(spark, tmp_path, sizes):
     assert find_contamination(index.build(docs.limit(0)), benchmark, sizes=sizes).collect() == []
     found = find_contamination(index.build(docs), benchmark, sizes=sizes)
     assert_same_rows(found.select("doc_id", "n_words", "contaminated"), [(None, 0, False)])
+
+
+def plain_leakage(item, texts, width):
+    """An item's words and leaked words, and its longest match: length, first word, document and place there."""
+    words, leaked, matches = words_of(item), set(), []
+    for doc_id, held in enumerate(map(words_of, texts)):
+        for start, word in enumerate(words):
+            for place in (place for place, other in enumerate(held) if other == word):
+                sizes = range(1, len(words) - start + 1)
+                length = max(size for size in sizes if words[start : start + size] == held[place : place + size])
+                matches.append((length, start, doc_id, place))
+                leaked.update(range(start, start + length) if length >= min(width, len(words)) else ())
+    longest = min(matches, key=lambda match: (-match[0], *match[1:]), default=(0, None, None, None))
+    return len(words), len(leaked), *longest
+
+
+@pytest.mark.parametrize("sizes", ALL_SIZES[1:])
+def test_leakage_of_every_item(spark, sizes):
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS, *(" ".join(rng.choices("abcde", k=40)) for _ in range(8))]
+    items = [(f"q{n}", " ".join(rng.choices("abcdef", k=rng.randint(1, 25)))) for n in range(20)]
+    items += [(None, "two words"), ("null", None), ("blank", "?!"), ("new", "never seen"), ("q0", "Same line, too")]
+    benchmark = with_clashing_columns(frame(spark, items * 2, "item_id string, text string"), "item", "n_words")
+    found = item_leakage(documents(spark, texts), benchmark, 4, sizes).drop("item_hash")
+    expected = [(item_id, *plain_leakage(item, texts, 4)) for item_id, item in items]
+    assert_same_rows(found, expected)
+    assert any(0 < n_leaked < n_words for _, n_words, n_leaked, *_ in expected)
+
+
+def test_leakage_without_documents_or_items(spark):
+    docs, benchmark = documents(spark, ["one two"]), frame(spark, [("q", "one two")], "item_id string, text string")
+    assert_same_rows(item_leakage(docs.limit(0), benchmark).drop("item_hash"), [("q", 2, 0, 0, None, None, None)])
+    assert item_leakage(docs, benchmark.limit(0)).collect() == []

@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,7 +38,8 @@ from tickerframe.llm.corpus_index import (
     load_shards,
     sort_shards,
 )
-from tickerframe.llm.frames import BROADCAST_BYTES, broadcast_if_small, enclose, text_or_empty
+from tickerframe.llm.frames import BROADCAST_BYTES, broadcast_if_small, enclose, lower_case_words, text_or_empty
+from tickerframe.llm.licenses import WORD
 from tickerframe.llm.suffix_array import SuffixArray, Words, split_words
 from tickerframe.session import materialize, new_work_folder
 
@@ -109,11 +110,41 @@ def longest_matches(corpus: Corpus, benchmark: DataFrame, sizes: SearchSizes = D
     return matches.select(*suffix, "best.length", "best.doc_id", "best.doc_word")
 
 
+def item_leakage(
+    corpus: Corpus, benchmark: DataFrame, window_words: int = 10, sizes: SearchSizes = DEFAULT_SIZES
+) -> DataFrame:
+    """Per ``item_id`` and ``item_hash``, how much of the item a model that was trained on the corpus has seen.
+
+    ``n_leaked`` of its ``n_words`` lie in a window that occurs in some document, as in :func:`find_contamination`.
+    ``length``, ``item_word``, ``doc_id`` and ``doc_word`` give the longest of its :func:`longest_matches`, the earliest
+    in the item on ties. Every item has a row: without a match or a document, ``length`` is 0 and the places are null.
+    """
+    require_at_least(1, window_words=window_words)
+    item = F.struct("item_id", "item_hash").alias("item")
+    items = _items(benchmark).select(item, F.size(lower_case_words(F.col("text"), WORD)).cast("long").alias("n_words"))
+    matches = longest_matches(corpus, benchmark, sizes).select(item, "item_word", "length", "doc_id", "doc_word")
+    end = F.when(F.col("length") >= F.least("n_words", F.lit(window_words)), F.col("item_word") + F.col("length"))
+    before = Window.partitionBy("item").orderBy("item_word").rowsBetween(Window.unboundedPreceding, -1)
+    longest = F.min(F.struct(-F.col("length"), "item_word", "length", "doc_id", "doc_word")).alias("longest")
+    places = ("longest.length", "longest.item_word", "longest.doc_id", "longest.doc_word")
+    return (
+        items.join(matches, "item", "left")
+        .withColumn("newly_leaked", end - F.greatest("item_word", F.max(end).over(before)))
+        .groupBy("item", "n_words")
+        .agg(F.sum("newly_leaked").alias("n_leaked"), longest)
+        .select("item.*", "n_words", "n_leaked", *places)
+        .fillna(0, ["n_leaked", "length"])
+    )
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    item_id, text = F.col("item_id").cast("string").alias("item_id"), text_or_empty()
+    return benchmark.select(item_id, F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct()
+
+
 def _search(corpus: Corpus, benchmark: DataFrame, sizes: SearchSizes, report: Callable, schema: str) -> DataFrame:
     """What ``report`` finds in each pair of a shard, with its suffix array, and a block of items, with their words."""
-    spark, item_id = benchmark.sparkSession, F.col("item_id").cast("string").alias("item_id")
-    text = text_or_empty()
-    items = benchmark.select(item_id, F.xxhash64(text).alias("item_hash"), text.alias("text")).distinct()
+    spark, items = benchmark.sparkSession, _items(benchmark)
 
     def search(shards: Iterable[Shard], block: pa.Table) -> Iterator[pa.RecordBatch]:
         words = split_words(block["text"].combine_chunks())
