@@ -49,9 +49,13 @@ def monthly_factors(closes: DataFrame, lookback: int = 5) -> DataFrame:
 
 def fit_factors(factors: DataFrame, lookback: int = 5) -> DataFrame:
     """The models of :func:`fit_linear`, fitted to whichever :func:`monthly_factors` of each ticker are given."""
+    return _as_models(gather_factors(factors).withColumn("fit", _fit_blocks(fit_merged, lookback)), lookback)
+
+
+def gather_factors(factors: DataFrame) -> DataFrame:
+    """Per ticker, its ``n_samples``, and as ``blocks`` those of its :func:`monthly_factors` that have any."""
     blocks = F.sort_array(F.collect_list(_block())).alias("blocks")
-    gathered = factors.groupBy("ticker").agg(F.sum("n_samples").alias("n_samples"), blocks)
-    return _as_models(gathered.withColumn("fit", _fit_blocks(fit_merged, lookback)), lookback)
+    return factors.groupBy("ticker").agg(F.sum("n_samples").alias("n_samples"), blocks)
 
 
 def with_training_error(models: DataFrame, split: DataFrame) -> DataFrame:

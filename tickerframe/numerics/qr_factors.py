@@ -30,8 +30,23 @@ def fit_block(samples: np.ndarray, n_samples: np.ndarray, width: int) -> tuple[n
 
 def fit_merged(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple[np.ndarray]:
     """The intercept and the slopes that fit all blocks of a row together."""
-    anchor, blocks = _on_first_anchor(anchors, triangles, width)
-    return (_solve(anchor, _triangle(blocks.reshape(len(blocks), -1, width + 1))),)
+    return (_Fit(*_merged(anchors, triangles, width)).weights(),)
+
+
+def fit_with_errors(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The weights of :func:`fit_merged`, their standard errors under noise of size 1, and the residuals' norm."""
+    fit = _Fit(*_merged(anchors, triangles, width))
+    return fit.weights(), fit.unit_errors(), fit.residual()
+
+
+def fit_nested(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank and the residuals' norm of the fit on each sample's first price, on its first two, and so on.
+
+    Some columns of a triangle have the same factor as those columns of the samples, which are thus not needed.
+    """
+    anchor, triangle = _merged(anchors, triangles, width)
+    fits = [_Fit(anchor, _triangle(triangle[:, :, [*range(count + 1), width]])) for count in range(1, width)]
+    return np.column_stack([fit.rank() for fit in fits]), np.column_stack([fit.residual() for fit in fits])
 
 
 def fit_running(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple[np.ndarray]:
@@ -40,7 +55,7 @@ def fit_running(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple
     merged, fits = np.zeros_like(blocks[:, 0]), np.zeros((*blocks.shape[:2], width))
     for place in range(blocks.shape[1]):
         rows = np.flatnonzero(blocks[:, place, 0, 0] != 0)
-        fits[rows, place] = _solve(anchor[rows], merged[rows])
+        fits[rows, place] = _Fit(anchor[rows], merged[rows]).weights()
         merged[rows] = _triangle(np.hstack([merged[rows], blocks[rows, place]]))
     return (fits.reshape(len(fits), -1),)
 
@@ -54,19 +69,47 @@ def _on_first_anchor(anchors: np.ndarray, triangles: np.ndarray, width: int) ->
     return anchors[:, 0], blocks
 
 
-def _solve(anchor: np.ndarray, triangle: np.ndarray) -> np.ndarray:
-    """Of equally good fits, that with the slopes of least norm; NaN without a sample, or if the factor overflowed."""
-    is_usable = np.isfinite(triangle).all(axis=(1, 2)) & (triangle[:, 0, 0] != 0)
-    triangle = np.where(is_usable[:, None, None], triangle, np.eye(triangle.shape[1]))
-    # The top row holds the means, and the rest is the factor of the centred samples.
-    means = triangle[:, 0, 1:] / triangle[:, 0, :1]
-    left, spread, right = np.linalg.svd(triangle[:, 1:-1, 1:-1])
-    size = np.abs(anchor * triangle[:, 0, 0]) + np.abs(triangle[:, :, 1:-1]).max(axis=(1, 2))
-    varies = spread > _ROUNDING_ERRORS * np.finfo(float).eps * size[:, None]
-    along_axes = np.where(varies, (left.mT @ triangle[:, 1:-1, -1:])[..., 0] / spread, 0)
-    slopes = (right.mT @ along_axes[..., None])[..., 0]
-    intercept = anchor * (1 - slopes.sum(axis=1)) + means[:, -1] - np.vecdot(slopes, means[:, :-1])
-    return np.where(is_usable[:, None], np.column_stack([intercept, slopes]), np.nan)
+def _merged(anchors: np.ndarray, triangles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    anchor, blocks = _on_first_anchor(anchors, triangles, width)
+    return anchor, _triangle(blocks.reshape(len(blocks), -1, width + 1))
+
+
+class _Fit:
+    """The fit to each row's triangle. All its figures are NaN without a sample, or if the factor overflowed."""
+
+    def __init__(self, anchor: np.ndarray, triangle: np.ndarray):
+        self.is_usable = np.isfinite(triangle).all(axis=(1, 2)) & (triangle[:, 0, 0] != 0)
+        triangle = np.where(self.is_usable[:, None, None], triangle, np.eye(triangle.shape[1]))
+        # The top row holds the means, and the rest is the factor of the centred samples.
+        self.anchor, self.triangle, self.means = anchor, triangle, triangle[:, 0, 1:] / triangle[:, 0, :1]
+        left, self.spread, self.axes = np.linalg.svd(triangle[:, 1:-1, 1:-1])
+        size = np.abs(anchor * triangle[:, 0, 0]) + np.abs(triangle[:, :, 1:-1]).max(axis=(1, 2))
+        self.rounding = _ROUNDING_ERRORS * np.finfo(float).eps * size
+        self.varies = self.spread > self.rounding[:, None]
+        self.along_axes = (left.mT @ triangle[:, 1:-1, -1:])[..., 0]
+
+    def weights(self) -> np.ndarray:
+        """The intercept and the slopes; of equally good fits, that with the slopes of least norm."""
+        slopes = (self.axes.mT @ np.where(self.varies, self.along_axes / self.spread, 0)[..., None])[..., 0]
+        intercept = self.anchor * (1 - slopes.sum(axis=1)) + self.means[:, -1] - np.vecdot(slopes, self.means[:, :-1])
+        return np.where(self.is_usable[:, None], np.column_stack([intercept, slopes]), np.nan)
+
+    def rank(self) -> np.ndarray:
+        return np.where(self.is_usable, self.varies.sum(axis=1), np.nan)
+
+    def residual(self) -> np.ndarray:
+        """The residuals' norm, which is 0 if rounding accounts for it."""
+        left_over = np.column_stack([np.where(self.varies, 0, self.along_axes), self.triangle[:, -1, -1]])
+        norm = np.hypot.reduce(left_over, axis=1)
+        return np.where(self.is_usable, np.where(norm > self.rounding, norm, 0), np.nan)
+
+    def unit_errors(self) -> np.ndarray:
+        """The roots of the diagonal of (XᵀX)⁻¹, or NaN if the samples do not determine the weights."""
+        scaled = self.axes / self.spread[..., None]
+        at_means = (scaled @ (self.means[:, :-1] + self.anchor[:, None])[..., None])[..., 0]
+        intercept = np.hypot(np.hypot.reduce(at_means, axis=1), 1 / self.triangle[:, 0, 0])
+        errors = np.column_stack([intercept, np.hypot.reduce(np.abs(scaled), axis=1)])
+        return np.where((self.is_usable & self.varies.all(axis=1))[:, None], errors, np.nan)
 
 
 def _triangle(matrices: np.ndarray) -> np.ndarray:

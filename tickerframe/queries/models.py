@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.functions.scalars import month_of
-from tickerframe.models import arima, forest, linear
+from tickerframe.models import arima, forest, linear, linear_diagnostics
 from tickerframe.models.arima_orders import ArimaOrder
 from tickerframe.models.unit_root import unit_root_tests
 from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
-from tickerframe.operators.samples import chronological_split
+from tickerframe.operators.samples import chronological_split, in_training
 from tickerframe.operators.strategy import backtest_summary
 from tickerframe.operators.versions import delivered_bars
 from tickerframe.plans import maintain, pooled, refit, study
@@ -48,6 +48,18 @@ def rolling_year_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.walk_forward(inputs.closes(spark, data_dir), window_months=12)
 
 
+def linear_weight_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weight of each ticker's linear model, with its standard error and t-value."""
+    training = inputs.split_closes(spark, data_dir).where(in_training())
+    return linear_diagnostics.weight_errors(linear.monthly_factors(training))
+
+
+def linear_lookback_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's training error and AIC for linear models of 1 to 10 earlier closes, and which is best."""
+    training, longest = inputs.split_closes(spark, data_dir).where(in_training()), 10
+    return linear_diagnostics.search_lookback(linear.monthly_factors(training, longest), longest)
+
+
 def stored_feature_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features in buckets by ticker, and fit each ticker's linear model from there without a shuffle."""
     table = maintain.feature_table(spark, new_work_folder(spark, "features"))
