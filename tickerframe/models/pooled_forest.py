@@ -1,27 +1,43 @@
-"""One MLlib random forest, trained across the cluster on the samples of all tickers together.
+"""One random forest, trained across the cluster on the samples of all tickers together.
+
+All trees grow a level at a time. Tasks sum their samples into a histogram per tree, and Spark gathers each tree's
+histograms in the task that splits its nodes. Between levels a sample takes some 20 bytes, whatever the number of trees:
+how often a tree draws it follows from a hash of its key.
 
 The model is an ordinary ``PipelineModel``: ``model.save(path)`` stores it, and ``PipelineModel.load(path)``
 brings it back ready to predict. Its size is bounded by the number and depth of the trees, not by the data.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerframe.functions.arrow import call_numpy
 from tickerframe.models.forest import DEFAULT_FOREST, ForestSettings
+from tickerframe.numerics.binned_trees import BinnedSamples, Sapling, add_level, histogram, seedling
+from tickerframe.numerics.trees import LEAF, single_tree, sum_predictions
 from tickerframe.operators.samples import available_features, in_training
-from tickerframe.session import heap_megabytes_per_core
+from tickerframe.parallelism import tasks_for
+from tickerframe.session import materialize, new_work_folder
+from tickerframe.sources.stored_table import store
+
+# Every task shuffles histograms of all nodes, so it should have many samples; but it also holds them in memory.
+_MIN_SAMPLES_PER_TASK = 25_000
+_MAX_SAMPLES_PER_TASK = 4_000_000
+# So many samples fit the processor's cache while a tree sorts them into its nodes.
+_SAMPLES_AT_ONCE = 32_000
 
-# The share of a task's memory for split statistics. The more nodes fit, the fewer passes over the data it takes.
-_STATISTICS_SHARE = 0.125
-# Every task shuffles statistics for all nodes, so it should have many samples; but it also holds them in memory.
-_MIN_SAMPLES_PER_TASK = 5_000
-_MAX_SAMPLES_PER_TASK = 200_000
+_FILLED_CELL = np.dtype([("place", np.uint32), ("sums", complex)])
+_HISTOGRAMS = "tree bigint, cells binary"
+_SAPLINGS = "feature array<bigint>, value array<double>, root_gain array<double>, is_counted array<boolean>"
 
 # Bin edges are chosen from a histogram whose cells are this share of their value wide, down to the smallest value.
 # The range of doubles thus bounds the number of cells.
@@ -33,43 +49,49 @@ _MIN_ROWS_PER_BIN = 10
 _MIN_BINS = 16
 
 
+class PooledForestModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``predicted``, the mean of the trees' predictions."""
+
+    forest = Param(Params._dummy(), "forest", "the features, trees, label_range and importances")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        forest = self.getOrDefault(self.forest)
+        trees, label_range = [single_tree(*tree) for tree in forest["trees"]], forest["label_range"]
+
+        def predict(*features: np.ndarray) -> tuple[np.ndarray]:
+            x = np.array(features, float)
+            # A mean of labels can leave their range in its last digit.
+            return (np.clip(sum(sum_predictions(tree, x) for tree in trees) / len(trees), *label_range),)
+
+        result = call_numpy(predict, *forest["features"], returns="predicted double")
+        return rows.withColumn("predicted", result.predicted)
+
+
 def fit_pooled_forest(
     samples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, max_bins: int = 64
 ) -> PipelineModel:
     """Train on all training rows of ``samples``. Splits are sought between ``max_bins`` bins per feature.
 
-    MLlib's own bins are quantiles, one of which would span the gap between a cheap and a dear ticker and confuse
-    the two. The first stage of the model therefore bins the features itself, with edges in such gaps.
+    A bin of plain quantiles would span the gap between a cheap and a dear ticker and confuse the two. Some of the
+    :func:`bin_edges` therefore lie in such gaps.
     """
     spark, features, training = samples.sparkSession, available_features(samples), samples.where(in_training())
-    n_samples, lowest, highest = training.agg(F.count("*"), F.min("next_close"), F.max("next_close")).first()
-    binned = [f"{name}_bin" for name in features]
-    bins = Bucketizer(splitsArray=bin_edges(training, features, max_bins), inputCols=features, outputCols=binned)
-    # Bins are marked as unordered categories, while numbers computed from them keep their order.
-    ranks = ", ".join(f"{name}_bin + 1 AS {name}_rank" for name in features)
-    ordered = SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in features], outputCol="features")
-    preparation = PipelineModel([bins, ordered, assembler])
-    forest = RandomForestRegressor(
-        labelCol="next_close",
-        predictionCol="mean_label",
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-        maxBins=max_bins,
-        maxMemoryInMB=int(_STATISTICS_SHARE * heap_megabytes_per_core(spark)),
-        cacheNodeIds=True,
-    )
-    # A mean of labels can leave their range in its last digit.
-    in_range = SQLTransformer(
-        statement=f"SELECT *, least(greatest(mean_label, {lowest!r}D), {highest!r}D) AS predicted FROM __THIS__"
-    )
-    busy_cores = min(math.ceil(n_samples / _MIN_SAMPLES_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(math.ceil(n_samples / _MAX_SAMPLES_PER_TASK), busy_cores)
-    # The order makes a retried task draw the same bootstrap samples.
-    dealt = training.repartition(tasks, "ticker", "origin_date").sortWithinPartitions("ticker", "origin_date")
-    return PipelineModel([*preparation.stages, forest.fit(preparation.transform(dealt)), in_range])
+    figures = [aggregate(F.col("next_close").cast("double")) for aggregate in (F.min, F.mean, F.max)]
+    n_samples, lowest, mean, highest = training.agg(F.count("*"), *figures).first()
+    edges = [np.array(bounds[1:-1]) for bounds in bin_edges(training, features, max_bins)]
+    tasks = min(math.ceil(n_samples / _MIN_SAMPLES_PER_TASK), tasks_for(spark, n_samples, _MAX_SAMPLES_PER_TASK))
+    blocks = materialize(_binned_blocks(training, features, edges).repartition(tasks))
+    saplings = _grow(blocks, mean, (len(features), max(map(len, edges)) + 1), settings)
+
+    model = PooledForestModel()
+    forest = {
+        "features": features,
+        "trees": [_with_thresholds(sapling, edges) for sapling in saplings],
+        "label_range": [lowest, highest],
+        "importances": _importances(saplings, len(features)),
+    }
+    model.set(model.forest, forest)
+    return PipelineModel([model])
 
 
 def bin_edges(rows: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
@@ -93,8 +115,110 @@ def predict_pooled(model: PipelineModel, samples: DataFrame) -> DataFrame:
 
 def pooled_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the squared error that the trees remove."""
-    bins, *_, forest, _ = model.stages
-    return dict(zip(bins.getInputCols(), forest.featureImportances.toArray().tolist(), strict=True))
+    forest = model.stages[-1].getOrDefault("forest")
+    return dict(zip(forest["features"], forest["importances"], strict=True))
+
+
+def _binned_blocks(training: DataFrame, features: list[str], edges: list[np.ndarray]) -> DataFrame:
+    """One row per batch of samples, with their bins, labels and hashed keys packed together."""
+    layout = _sample_layout(len(features), max(map(len, edges)) + 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.empty(len(batch), layout)
+            *values, block["labels"], block["keys"] = (column.to_numpy() for column in batch.columns)
+            block["bins"] = np.transpose([np.searchsorted(*pair, "right") for pair in zip(edges, values, strict=True)])
+            yield pa.record_batch({"samples": [block.tobytes()]})
+
+    keyed = training.select(*features, "next_close", F.hash("ticker", "origin_date").alias("key"))
+    return keyed.mapInArrow(pack, "samples binary")
+
+
+def _sample_layout(n_features: int, n_bins: int) -> np.dtype:
+    return np.dtype([("bins", np.min_scalar_type(n_bins), (n_features,)), ("labels", float), ("keys", np.uint32)])
+
+
+def _grow(blocks: DataFrame, mean: float, shape: tuple[int, int], settings: ForestSettings) -> list[Sapling]:
+    """Only the trees pass through the Spark driver. ``shape`` is the number of features and of bins."""
+    context, folder = blocks.sparkSession.sparkContext, new_work_folder(blocks.sparkSession, "pooled-levels")
+    multipliers = np.random.default_rng(settings.seed % 2**64).integers(2**32, size=settings.n_trees, dtype=np.uint32)
+    saplings, level = [seedling(mean)] * settings.n_trees, None
+    for depth in range(settings.max_depth):
+        shared, is_last = context.broadcast(list(map(tuple, saplings))), depth == settings.max_depth - 1
+        parts = _histograms(blocks, shared, multipliers | 1, shape)
+        if level is not None:
+            parts = parts.unionByName(level.select(parts.columns))
+        level = _next_level(parts.repartition(context.defaultParallelism, "tree"), shared, shape, is_last)
+        if not is_last:
+            level = store(level, f"{folder}/{depth}")
+        for row in level.drop("cells").collect():
+            saplings[row.tree] = Sapling(*[np.array(row[name]) for name in Sapling._fields])
+        if not any(len(sapling.is_counted) for sapling in saplings):
+            break
+    return saplings
+
+
+def _histograms(blocks: DataFrame, saplings: Broadcast, multipliers: np.ndarray, shape: tuple[int, int]) -> DataFrame:
+    """Per task and growing ``tree``, the filled ``cells`` of its histogram."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = []
+        for batch in batches:
+            packed = np.frombuffer(b"".join(batch["samples"].to_pylist()), _sample_layout(*shape))
+            for start in range(0, len(packed), _SAMPLES_AT_ONCE):
+                run = packed[start : start + _SAMPLES_AT_ONCE]
+                samples.append(BinnedSamples(*[run[name].T.copy() for name in BinnedSamples._fields]))
+        for tree, sapling in enumerate(map(Sapling._make, saplings.value)):
+            if samples and len(sapling.is_counted):
+                cells = histogram(sapling, multipliers[tree], samples, shape[1])
+                yield pa.record_batch({"tree": [tree], "cells": [_filled_cells(cells)]})
+
+    return blocks.mapInArrow(count, _HISTOGRAMS)
+
+
+def _next_level(parts: DataFrame, saplings: Broadcast, shape: tuple[int, int], is_last: bool) -> DataFrame:
+    """Each ``tree`` with one more level, and the ``cells`` that its new nodes inherit unless that level ``is_last``."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = None
+        for batch in batches:
+            if cells is None:
+                tree = batch["tree"][0].as_py()
+                sapling = Sapling(*saplings.value[tree])
+                cells = np.zeros((shape[0], len(sapling.is_counted), shape[1]), complex)
+            for part in batch["cells"]:
+                filled = np.frombuffer(part.as_py(), _FILLED_CELL)
+                cells.ravel()[filled["place"]] += filled["sums"]
+        sapling, inherited = add_level(sapling, cells)
+        nodes = {name: [values] for name, values in sapling._asdict().items()}
+        yield pa.record_batch({"tree": [tree], "cells": [b"" if is_last else _filled_cells(inherited)], **nodes})
+
+    return parts.groupBy("tree").applyInArrow(extend, f"{_HISTOGRAMS}, {_SAPLINGS}")
+
+
+def _filled_cells(cells: np.ndarray) -> bytes:
+    places = np.flatnonzero(cells.real > 0)
+    filled = np.empty(len(places), _FILLED_CELL)
+    filled["place"], filled["sums"] = places, cells.take(places)
+    return filled.tobytes()
+
+
+def _with_thresholds(sapling: Sapling, edges: list[np.ndarray]) -> list[list]:
+    """A tree's features and values, with the largest number of its last bin on the left in place of that bin."""
+    value = sapling.value.copy()
+    for feature, bounds in enumerate(edges):
+        splits = sapling.feature == feature
+        value[splits] = np.nextafter(bounds[value[splits].astype(int)], -np.inf)
+    return [sapling.feature.tolist(), value.tolist()]
+
+
+def _importances(saplings: list[Sapling], n_features: int) -> list[float]:
+    shares = []
+    for feature, _, root_gain, _ in saplings:
+        if (splits := feature != LEAF).any():
+            gains = np.bincount(feature[splits], (root_gain[splits] / root_gain.max()) ** 2, n_features)
+            shares.append(gains / gains.sum())
+    return np.mean(shares or np.zeros((1, n_features)), axis=0).tolist()
 
 
 def _edges(cells: np.ndarray, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray, max_bins: int) -> list[float]:
