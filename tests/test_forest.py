@@ -200,3 +200,10 @@ def test_the_pooled_forest_predicts_every_test_sample_well(spark, data_dir, samp
     expected = test[["ticker", "target_date", "origin_date", "next_close"]]
     assert_same_rows(rows.drop_columns("predicted"), expected.itertuples(index=False))
     assert_in_range_and_far_better_than_the_mean(rows.to_pandas(), train.next_close)
+
+
+def test_trees_pass_through_spark_packed_smaller_than_their_numbers(split):
+    blocks = forest.fit_forests(split.where("ticker = 'cheap'")).first().trees
+    assert sum(len(block.sizes) for block in blocks) == 100
+    n_bytes = sum(len(block.feature) + len(block.value) for block in blocks)
+    assert n_bytes < 6 * sum(sum(block.sizes) for block in blocks)
