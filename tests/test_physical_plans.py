@@ -114,3 +114,12 @@ def test_an_endlessly_resent_day_crosses_the_shuffle_once_per_partition(spark, s
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() == 4
+
+
+def test_stored_trees_are_not_shuffled_to_predict(spark, odd_dir, spark_settings):
+    spark_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    nodes, shuffled = [models.stored_forest_predictions(spark, odd_dir)._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        shuffled += [node.output().toString()] if node.nodeName() == "Exchange" else []
+    assert shuffled and not any("trees#" in columns for columns in shuffled)

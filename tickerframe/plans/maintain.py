@@ -20,7 +20,7 @@ from tickerframe.operators.versions import changed_bars, delivered_bars, merged_
 from tickerframe.plans.refit import LinearModelStore
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY
 from tickerframe.sources.stored_table import StoredTable, store
-from tickerframe.sources.ticker_table import TickerTable
+from tickerframe.sources.ticker_table import ModelTable, TickerTable
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,8 @@ def predict_new_days(
     """Predict the days that a delivery adds to ``panel``, with the forests stored at a path and without a new fit.
 
     A new day with complete features is predicted from the refreshed features of its ticker's previous complete
-    day, however old that is. Corrected days and tickers without a forest get no row.
+    day, however old that is. Corrected days and tickers without a forest get no row. Forests that were stored as a
+    :class:`ModelTable` stay where they are read, and only the new days are shuffled to them.
     """
     delivered = delivered_bars(updates)
     touched = distinct_tickers(delivered)
@@ -114,7 +115,7 @@ def predict_new_days(
         .where("is_new")
         .withColumnRenamed("trade_date", "origin_date")
     )
-    forests = StoredTable(panel.sparkSession, forests_path).read()
+    forests = ModelTable(panel.sparkSession, forests_path).read()
     return predict_forests(forests.join(touched, "ticker", "left_semi"), samples)
 
 
