@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows, by_key, day, panel_of, run_sql
 from tests.odd_tables import walk
 from tickerframe.models import forest
 from tickerframe.models.pooled_forest import predict_pooled
+from tickerframe.numerics import trees as tree_search
 from tickerframe.numerics.trees import LEAF, Trees, grow_trees, sum_predictions
 from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
@@ -207,3 +208,16 @@ def test_trees_pass_through_spark_packed_smaller_than_their_numbers(split):
     assert sum(len(block.sizes) for block in blocks) == 100
     n_bytes = sum(len(block.feature) + len(block.value) for block in blocks)
     assert n_bytes < 6 * sum(sum(block.sizes) for block in blocks)
+
+
+def test_the_search_visits_a_repeated_draw_once_and_a_pure_node_never(monkeypatch):
+    search, visited = tree_search._best_cuts, []
+
+    def counting_search(orders, *arguments):
+        visited.append(orders.shape[1])
+        return search(orders, *arguments)
+
+    monkeypatch.setattr(tree_search, "_best_cuts", counting_search)
+    x, y = np.arange(10.0)[None], np.array([1.0] * 8 + [50, 60])
+    trees, _ = grow_trees(x, y, np.repeat(np.arange(10), 3)[None], np.array([[0]]), 10)
+    assert visited == [10, 2] and list(sum_predictions(trees, x)) == list(y)
