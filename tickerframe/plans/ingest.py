@@ -24,6 +24,7 @@ from tickerframe.sources.price_files import (
     file_date_formats,
     is_from_folder,
     parse_prices,
+    series_tasks,
     set_large_files_apart,
     skipped_files,
     take_inventory,
@@ -55,7 +56,8 @@ def screen_files(
     found, failed = Observation(), Observation()
     n_ok = F.count_if((F.col("status") == "ok") & (F.coalesce("records_before", F.lit(0)) == 0)).alias("ok")
     n_pieces = F.count("records_before").alias("pieces")
-    observed = take_inventory(files, count_values, layout).observe(found, n_pieces, n_ok)
+    n_bytes = F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("bytes")
+    observed = take_inventory(files, count_values, layout).observe(found, n_pieces, n_ok, n_bytes)
     inventory = store(observed, new_work_folder(files.sparkSession, "inventory"))
     reasons = [F.count_if(F.col("reason") == name).alias(name) for name in SKIP_REASONS]
     skipped = store(skipped_files(inventory).observe(failed, *reasons), f"{output}/skipped_files")
@@ -63,10 +65,11 @@ def screen_files(
         logger.warning("Skipped price files (%s) are listed in %s/skipped_files", tally, output)
     if is_from_folder(files):
         files, inventory = _still_readable(files, skipped), inventory.join(skipped, "file_path", "left_anti")
-    ready = set_large_files_apart(files, inventory if found.get["pieces"] else None)
+    counts = found.get | failed.get
+    ready = set_large_files_apart(files, inventory if counts["pieces"] else None)._replace(n_bytes=counts.pop("bytes"))
     if layout.date_candidates:
         ready = with_file_votes(ready, _store_date_formats(inventory, layout, f"{output}/date_formats"))
-    return ScreenedFiles(ready, inventory, skipped, found.get | failed.get)
+    return ScreenedFiles(ready, inventory, skipped, counts)
 
 
 def require_loadable(screened: ScreenedFiles) -> FilesBySize:
@@ -126,7 +129,9 @@ def store_features(
 ) -> DataFrame:
     """Like :func:`prepare_features`, for files that were screened. The table is a :class:`TickerTable`."""
     features = technical_features(panel_from_files(files, layout, further_columns), as_of, years)
-    return TickerTable(features.sparkSession, f"{output}/features").write(features)
+    table = TickerTable(features.sparkSession, f"{output}/features")
+    table.buckets = max(table.bucket_count(), series_tasks(files))
+    return table.write(features)
 
 
 def _still_readable(files: DataFrame, skipped: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tickerframe.errors import InputError, InvalidDateError
 from tickerframe.functions import csv_text
 from tickerframe.functions.date_formats import count_votes, date_in, leading_formats
 from tickerframe.functions.scalars import parse_date, parse_number
-from tickerframe.parallelism import task_count
+from tickerframe.parallelism import task_count, tasks_for
 from tickerframe.schemas import BAR_NUMBERS
 
 # Header names, and the columns that they are bound to.
@@ -43,6 +43,8 @@ DATE_FORMAT_COLUMNS = ("date_format", "is_ambiguous")
 # A table's file of more bytes than this would hold up its task, and is parsed in pieces of so many records.
 LARGE_FILE_BYTES = 2 * 2**20
 RECORDS_PER_PIECE = 5_000
+# A task that sorts the records of whole files gets so much of their text. Parsed, it is over ten times as large.
+TEXT_BYTES_PER_TASK = 8 * 2**20
 
 _PRICE_FILE_NAME = r"\A([^./][^/]*)\.txt\z"
 
@@ -70,11 +72,15 @@ STANDARD_LAYOUT = FileLayout()
 
 
 class FilesBySize(NamedTuple):
-    """The ``small`` files as they are, and the ``pieces`` of the large ones that load, if there may be any."""
+    """The ``small`` files as they are, and the ``pieces`` of the large ones that load, if there may be any.
+
+    ``n_bytes`` is the size of all their text, if it was measured.
+    """
 
     small: DataFrame
     pieces: DataFrame | None
     is_dealt_out: bool = False
+    n_bytes: int = 0
 
 
 def ticker_from_path(file_path: Column) -> Column:
@@ -124,15 +130,16 @@ def is_from_folder(files: DataFrame) -> bool:
 def take_inventory(files: DataFrame, count_values: bool = False, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """In one pass, all that later steps need to know of each file, or of each piece of a large one.
 
-    That is its ``ticker``, ``status`` and ``column_names``, and for a piece its ``records_before`` and, unless a folder
-    can give it again, its text. ``count_values`` adds ``n_records`` and the values ``present`` in each column, and a
-    layout with candidates adds the ``date_votes`` for :func:`file_date_formats`.
+    That is its ``ticker``, ``status``, ``column_names`` and ``n_bytes``, and for a piece its ``records_before`` and,
+    unless a folder can give it again, its text. ``count_values`` adds ``n_records`` and the values ``present`` in each
+    column, and a layout with candidates adds the ``date_votes`` for :func:`file_date_formats`.
     """
     cut, is_table = cut_large_files(files), not is_from_folder(files)
     inspected = _inspect(cut.repartition(task_count(files)) if count_values and is_table else cut)
     piece = F.when(_is_piece() & F.lit(is_table), F.col("file_text")).alias("file_text")
     names = _if_ok(_column_names("Date")).alias("column_names")
-    columns = ["file_path", "ticker", "status", "records_before", piece, names]
+    n_bytes = F.octet_length("file_text").alias("n_bytes")
+    columns = ["file_path", "ticker", "status", "records_before", piece, names, n_bytes]
     if layout.date_candidates:
         inspected, columns = _with_votes(inspected, layout), [*columns, "date_votes"]
     if not count_values:
@@ -180,7 +187,7 @@ def with_file_votes(files: FilesBySize, formats: DataFrame) -> FilesBySize:
 
 def deal_out(files: DataFrame | FilesBySize, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Spread files over the cores for parsing, with large ones in pieces. A wide scan of small files stays as it is."""
-    small, pieces, is_dealt_out = _by_size(files, layout)
+    small, pieces, is_dealt_out, _ = _by_size(files, layout)
     if not is_dealt_out:
         tasks = task_count(small)
         small = small if tasks > small.sparkSession.sparkContext.defaultParallelism else small.repartition(tasks)
@@ -193,14 +200,20 @@ def deal_out_by_ticker(files: DataFrame | FilesBySize, layout: FileLayout = STAN
 
     A large file is first thinned, by many tasks, to its last record of each date. The calendar bounds what is left.
     """
-    compact, pieces, is_dealt_out = _by_size(files, layout)
-    tasks = task_count(compact)
+    files = _by_size(files, layout)
+    compact, pieces, is_dealt_out, _ = files
+    tasks = series_tasks(files)
     if pieces is not None:
         thinned = _thinned(pieces if is_dealt_out else pieces.repartition(tasks), layout)
         compact = compact.unionByName(thinned, allowMissingColumns=True)
     return _with_ticker(compact).repartition(tasks, "ticker")
 
 
+def series_tasks(files: FilesBySize) -> int:
+    """The partitions of :func:`deal_out_by_ticker`. A scan's own go by compressed size, and hold far too much text."""
+    return max(task_count(files.small), tasks_for(files.small.sparkSession, files.n_bytes, TEXT_BYTES_PER_TASK))
+
+
 def cut_large_files(files: DataFrame) -> DataFrame:
     """Cut each large file that loads into pieces with the same header, which together hold all its records.
 
