@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import day
-from tickerframe.plans import ingest
+from tickerframe.plans import ingest, usable
 from tickerframe.sources import price_files
 
 FILE_TEXT = "Date,Close,Extra\n2024-01-02,1,4\n2024-01-03,2,\n2024-01-04,3,6\n"
@@ -28,3 +28,9 @@ def test_further_columns_are_filled_in_tasks_sized_by_the_text(many_files, usual
     assert len(features.inputFiles()) > usual_tasks
     filled = features.where("trade_date = '2024-01-03'").select("further_columns.Extra.number_value")
     assert [value for (value,) in filled.collect()] == [5] * 20 * usual_tasks
+
+
+def test_usable_records_are_found_in_tasks_sized_by_the_text(many_files, usual_tasks, tmp_path):
+    accounting = usable.usable_records(many_files, day("2025-01-01"), str(tmp_path)).accounting
+    assert len(list(tmp_path.glob("features/*/*.parquet"))) > usual_tasks
+    assert [(row.n_records, row.n_incomplete) for row in accounting.collect()] == [(3, 3)] * 40 * usual_tasks
