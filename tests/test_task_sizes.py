@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import day
+from tests.helpers import assert_same_rows, day
+from tests.test_physical_plans import plan_of
+from tickerframe import parallelism
+from tickerframe.operators.versions import measured_price_series, price_panel
 from tickerframe.plans import ingest, usable
+from tickerframe.queries import inputs
 from tickerframe.sources import price_files
 
 FILE_TEXT = "Date,Close,Extra\n2024-01-02,1,4\n2024-01-03,2,\n2024-01-04,3,6\n"
@@ -34,3 +38,15 @@ def test_usable_records_are_found_in_tasks_sized_by_the_text(many_files, usual_t
     accounting = usable.usable_records(many_files, day("2025-01-01"), str(tmp_path)).accounting
     assert len(list(tmp_path.glob("features/*/*.parquet"))) > usual_tasks
     assert [(row.n_records, row.n_incomplete) for row in accounting.collect()] == [(3, 3)] * 40 * usual_tasks
+
+
+def test_bars_are_shuffled_once_unless_their_ticker_is_crowded(spark, odd_dir, monkeypatch):
+    bars = inputs.bars(spark, odd_dir)
+    series, tasks = measured_price_series(bars)
+    assert plan_of(series).count("Exchange") == 1
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", bars.count() // (2 * tasks))
+    monkeypatch.setattr(parallelism, "CROWDED_TICKER_ROWS", 50)
+    thinned, more_tasks = measured_price_series(bars)
+    assert more_tasks > tasks and "partial_max_by" in plan_of(thinned)
+    for rows in (series, thinned):
+        assert_same_rows(rows, price_panel(bars))

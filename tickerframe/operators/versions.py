@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import drop_nulls_in, with_finite_numbers
+from tickerframe.parallelism import ticker_load
 from tickerframe.schemas import BAR_COLUMNS, BAR_KEY, BAR_NUMBERS, FORECAST_COLUMNS, FORECAST_KEY
 
 
@@ -47,10 +48,20 @@ def price_series(bars: DataFrame, tasks: int | None = None) -> DataFrame:
     An aggregate that carries text has to sort on both sides of its shuffle. So versions are first reduced per
     venue, by hashing, and the few that are left of a day are settled in the one sort by date.
     """
-    numbers = [F.max_by(name, "bar_id").alias(name) for name in BAR_NUMBERS]
-    reduced = drop_nulls_in(bars, BAR_KEY).groupBy(*BAR_KEY, "venue").agg(F.max("bar_id").alias("bar_id"), *numbers)
-    latest = latest_in_series(reduced.repartition(tasks, "ticker") if tasks else reduced, "bar_id")
-    return with_finite_numbers(latest.select(*BAR_COLUMNS))
+    reduced = _latest_per_venue(drop_nulls_in(bars, BAR_KEY))
+    return _as_series(reduced.repartition(tasks, "ticker") if tasks else reduced)
+
+
+def measured_price_series(bars: DataFrame, least_tasks: int = 1) -> tuple[DataFrame, int]:
+    """The :func:`price_series` in as many partitions as its size calls for, and their number.
+
+    The bars are counted at once. Only crowded tickers are then reduced beforehand, and the rest is shuffled just once.
+    """
+    rows, crowded, tasks = ticker_load(drop_nulls_in(bars, BAR_KEY).select("bar_id", *BAR_COLUMNS))
+    if crowded is not None:
+        rows = rows.unionByName(_latest_per_venue(crowded))
+    tasks = max(tasks, least_tasks)
+    return _as_series(rows.repartition(tasks, "ticker")), tasks
 
 
 def known_closes(bars: DataFrame) -> DataFrame:
@@ -86,11 +97,24 @@ def changed_bars(panel: DataFrame, delivered: DataFrame) -> DataFrame:
     return merged.select(*BAR_COLUMNS, F.coalesce("change_kind", F.lit("inserted")).alias("change_kind"))
 
 
-def merged_panel(panel: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The panel with the :func:`changed_bars` in place, reading each input once. ``is_new`` marks the inserted days."""
+def merged_panel(panel: DataFrame, delivered: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The panel with the :func:`changed_bars` in place, reading each input once. ``is_new`` marks the inserted days.
+
+    The result is partitioned by ticker, into ``tasks`` if given.
+    """
     stacked = panel.withColumn("is_delivered", F.lit(False)).unionByName(
         delivered.withColumn("is_delivered", F.lit(True)), allowMissingColumns=True
     )
     numbers = [F.max_by(name, "is_delivered").alias(name) for name in BAR_NUMBERS]
     others = [F.max("venue").alias("venue"), F.every("is_delivered").alias("is_new")]
-    return stacked.repartition("ticker").groupBy(*BAR_KEY).agg(*numbers, *others)
+    dealt = stacked.repartition(tasks, "ticker") if tasks else stacked.repartition("ticker")
+    return dealt.groupBy(*BAR_KEY).agg(*numbers, *others)
+
+
+def _latest_per_venue(bars: DataFrame) -> DataFrame:
+    numbers = [F.max_by(name, "bar_id").alias(name) for name in BAR_NUMBERS]
+    return bars.groupBy(*BAR_KEY, "venue").agg(F.max("bar_id").alias("bar_id"), *numbers)
+
+
+def _as_series(bars: DataFrame) -> DataFrame:
+    return with_finite_numbers(latest_in_series(bars, "bar_id").select(*BAR_COLUMNS))

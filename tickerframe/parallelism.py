@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,27 @@ from pyspark.sql import functions as F
 
 # So many daily rows, and the forests that they grow, fit a task's memory with room to spare.
 ROWS_PER_TASK = 250_000
+# Two centuries of trading days. Only repeats give a ticker more rows, and those should not all go to one task.
+CROWDED_TICKER_ROWS = 50_000
+
+
+class TickerLoad(NamedTuple):
+    """The rows of ``ordinary`` tickers, those of ``crowded`` ones if there are any, and enough ``tasks`` for all."""
+
+    ordinary: DataFrame
+    crowded: DataFrame | None
+    tasks: int
+
+
+def ticker_load(rows: DataFrame) -> TickerLoad:
+    """Count each ticker's rows, which reads one column and shuffles only counts. Every row must have a ticker."""
+    if_crowded = F.when(F.col("count") > CROWDED_TICKER_ROWS, F.col("ticker"))
+    n_rows, crowded = rows.groupBy("ticker").count().agg(F.sum("count"), F.collect_list(if_crowded)).first()
+    tasks = tasks_for(rows.sparkSession, n_rows or 0, ROWS_PER_TASK)
+    if not crowded:
+        return TickerLoad(rows, None, tasks)
+    is_crowded = F.col("ticker").isin(crowded)
+    return TickerLoad(rows.where(~is_crowded), rows.where(is_crowded), tasks)
 
 
 def task_count(scan: DataFrame) -> int:

@@ -51,14 +51,14 @@ def apply_delivery(
     return MaintainedTables(merged, features.write(technical_features(panel, as_of, years)), models)
 
 
-def panel_table(spark: SparkSession, output: str) -> TickerTable:
+def panel_table(spark: SparkSession, output: str, buckets: int | None = None) -> TickerTable:
     """The stored price panel, in which single days are replaced."""
-    return TickerTable(spark, f"{output}/panel", BAR_KEY)
+    return TickerTable(spark, f"{output}/panel", BAR_KEY, buckets)
 
 
-def feature_table(spark: SparkSession, output: str) -> TickerTable:
+def feature_table(spark: SparkSession, output: str, buckets: int | None = None) -> TickerTable:
     """The stored features, in which all rows of a ticker are replaced together."""
-    return TickerTable(spark, f"{output}/features", ["ticker"])
+    return TickerTable(spark, f"{output}/features", ["ticker"], buckets)
 
 
 def start_panel(table: StoredTable, panel: DataFrame) -> None:
@@ -92,7 +92,9 @@ def refresh_features(
     """
     delivered = delivered_bars(updates)
     touched = of_tickers(panel, delivered)
-    table.upsert(technical_features(merged_panel(touched, delivered).drop("is_new"), as_of, years))
+    # Merging in the table's own buckets spares the features, which are far wider than the prices, a shuffle.
+    tasks = table.bucket_count() if isinstance(table, TickerTable) else None
+    table.upsert(technical_features(merged_panel(touched, delivered, tasks).drop("is_new"), as_of, years))
     return table.read()
 
 

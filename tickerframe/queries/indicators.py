@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import indicators
 from tickerframe.operators.cleaning import select_ticker
+from tickerframe.operators.versions import measured_price_series
 from tickerframe.plans import maintain
 from tickerframe.queries import inputs
 from tickerframe.schemas import BAR_KEY
@@ -47,10 +48,12 @@ def technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, redo the tickers that the next delivery touches, and return what is stored then."""
-    table = maintain.feature_table(spark, new_work_folder(spark, "refresh"))
-    table.write(indicators.technical_features(inputs.series(spark, data_dir), inputs.AS_OF))
-    panel, updates = inputs.panel(spark, data_dir), inputs.updates(spark, data_dir)
-    return maintain.refresh_features(table, panel, updates, inputs.AS_OF)
+    series, buckets = measured_price_series(inputs.bars(spark, data_dir))
+    output = new_work_folder(spark, "refresh")
+    panel = maintain.panel_table(spark, output, buckets).write(series)
+    table = maintain.feature_table(spark, output, buckets)
+    table.write(indicators.technical_features(panel, inputs.AS_OF))
+    return maintain.refresh_features(table, panel, inputs.updates(spark, data_dir), inputs.AS_OF)
 
 
 def select_stored_ticker(spark: SparkSession, data_dir: str, ticker: str = "zqxfund.us") -> DataFrame:

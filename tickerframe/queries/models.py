@@ -11,7 +11,7 @@ from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.operators.indicators import technical_features
 from tickerframe.operators.samples import chronological_split, in_training
 from tickerframe.operators.strategy import backtest_summary
-from tickerframe.operators.versions import delivered_bars
+from tickerframe.operators.versions import delivered_bars, measured_price_series
 from tickerframe.plans import maintain, pooled, refit, study
 from tickerframe.plans.compare_orders import compare_orders
 from tickerframe.queries import inputs
@@ -153,7 +153,8 @@ def arima_111_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a random forest for every ticker, and report its training error."""
-    return forest.forest_summaries(_store_forests(spark, data_dir, new_work_folder(spark, "forests")))
+    series, tasks = measured_price_series(inputs.bars(spark, data_dir), forest.forest_tasks(spark))
+    return forest.forest_summaries(_store_forests(series, tasks, new_work_folder(spark, "forests")))
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +169,11 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every ticker's forest, then load the forests and predict the days that the next delivery adds."""
-    path = new_work_folder(spark, "forests")
-    _store_forests(spark, data_dir, path)
-    return maintain.predict_new_days(path, inputs.panel(spark, data_dir), inputs.updates(spark, data_dir), inputs.AS_OF)
+    series, tasks = measured_price_series(inputs.bars(spark, data_dir), forest.forest_tasks(spark))
+    output = new_work_folder(spark, "forests")
+    panel = maintain.panel_table(spark, output, tasks).write(series)
+    _store_forests(panel, tasks, f"{output}/forests")
+    return maintain.predict_new_days(f"{output}/forests", panel, inputs.updates(spark, data_dir), inputs.AS_OF)
 
 
 def pooled_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,15 +193,10 @@ def forecast_study_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forests(spark: SparkSession, data_dir: str) -> DataFrame:
-    tasks = _forest_tasks(spark, data_dir)
+    tasks = forest.forest_tasks(spark, inputs.bars(spark, data_dir).count())
     return forest.fit_forests(inputs.split_features(spark, data_dir, tasks), keep_trees=False, tasks=tasks)
 
 
-def _store_forests(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    tasks = _forest_tasks(spark, data_dir)
-    forests = forest.fit_forests(inputs.split_features(spark, data_dir, tasks), tasks=tasks)
-    return ModelTable(spark, path, buckets=tasks).write(forests)
-
-
-def _forest_tasks(spark: SparkSession, data_dir: str) -> int:
-    return forest.forest_tasks(spark, inputs.bars(spark, data_dir).count())
+def _store_forests(series: DataFrame, tasks: int, path: str) -> DataFrame:
+    split = chronological_split(drop_incomplete_rows(technical_features(series, inputs.AS_OF)))
+    return ModelTable(series.sparkSession, path, buckets=tasks).write(forest.fit_forests(split, tasks=tasks))
