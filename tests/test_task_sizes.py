@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, day
 from tests.test_physical_plans import plan_of
 from tickerframe import parallelism
+from tickerframe.operators.profiling import repeated_keys
 from tickerframe.operators.versions import measured_price_series, price_panel
 from tickerframe.plans import ingest, usable
 from tickerframe.queries import inputs
@@ -50,3 +51,12 @@ def test_bars_are_shuffled_once_unless_their_ticker_is_crowded(spark, odd_dir, m
     assert more_tasks > tasks and "partial_max_by" in plan_of(thinned)
     for rows in (series, thinned):
         assert_same_rows(rows, price_panel(bars))
+
+
+def test_repeated_keys_are_counted_in_tasks_sized_by_the_rows(spark, odd_dir, usual_tasks, monkeypatch):
+    bars = inputs.bars(spark, odd_dir)
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", bars.count() // (2 * usual_tasks))
+    repeated = repeated_keys(bars)
+    assert plan_of(repeated).count("Exchange") == 1 and repeated.rdd.getNumPartitions() > usual_tasks
+    monkeypatch.setattr(parallelism, "CROWDED_TICKER_ROWS", 50)
+    assert_same_rows(repeated_keys(bars), repeated)
