@@ -8,7 +8,7 @@ from tests.test_physical_plans import plan_of
 from tickerframe import parallelism
 from tickerframe.operators.profiling import repeated_keys
 from tickerframe.operators.versions import measured_price_series, price_panel
-from tickerframe.plans import ingest, usable
+from tickerframe.plans import explore, ingest, usable
 from tickerframe.queries import inputs
 from tickerframe.sources import price_files
 
@@ -60,3 +60,9 @@ def test_repeated_keys_are_counted_in_tasks_sized_by_the_rows(spark, odd_dir, us
     assert plan_of(repeated).count("Exchange") == 1 and repeated.rdd.getNumPartitions() > usual_tasks
     monkeypatch.setattr(parallelism, "CROWDED_TICKER_ROWS", 50)
     assert_same_rows(repeated_keys(bars), repeated)
+
+
+def test_files_are_explored_in_tasks_sized_by_the_text(many_files, usual_tasks, tmp_path):
+    findings = explore.explore(many_files, day("2025-01-01"), str(tmp_path)).findings
+    assert len(list(tmp_path.glob("filled_panel/*/*.parquet"))) > usual_tasks
+    assert [row.ticker for row in findings.collect()] == ["t0", "t0"]
