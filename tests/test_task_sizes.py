@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day
+from tests.helpers import assert_same_rows, day, panel_of
 from tests.test_physical_plans import plan_of
 from tickerframe import parallelism
+from tickerframe.models import linear
 from tickerframe.operators.profiling import repeated_keys
+from tickerframe.operators.samples import chronological_split
 from tickerframe.operators.versions import measured_price_series, price_panel
 from tickerframe.plans import explore, ingest, usable
 from tickerframe.queries import inputs
@@ -66,3 +68,17 @@ def test_files_are_explored_in_tasks_sized_by_the_text(many_files, usual_tasks,
     findings = explore.explore(many_files, day("2025-01-01"), str(tmp_path)).findings
     assert len(list(tmp_path.glob("filled_panel/*/*.parquet"))) > usual_tasks
     assert [row.ticker for row in findings.collect()] == ["t0", "t0"]
+
+
+def test_a_linear_fit_holds_the_samples_of_one_ticker_at_a_time(spark, monkeypatch):
+    fit_block = linear.fit_block
+
+    def fit_one_ticker(samples, n_samples, width):
+        if len(samples) > 1:
+            raise MemoryError(f"{len(samples)} tickers at once")
+        return fit_block(samples, n_samples, width)
+
+    monkeypatch.setattr(linear, "fit_block", fit_one_ticker)
+    closes = {f"t{number}": [float(row * row % 7 + number) for row in range(20)] for number in range(20)}
+    models = linear.fit_linear(chronological_split(panel_of(spark, **closes)))
+    assert [(row.status, row.n_samples) for row in models.collect()] == [("ok", 11)] * 20

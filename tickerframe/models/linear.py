@@ -8,11 +8,14 @@ before a given one or a rolling year, takes only their factors.
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerframe.errors import require_at_least
-from tickerframe.functions.arrow import call_numpy
+from tickerframe.functions.arrow import as_lists, call_numpy
 from tickerframe.functions.scalars import month_of
 from tickerframe.functions.windows import age_in_rows, earlier
 from tickerframe.numerics.qr_factors import factor_blocks, fit_block, fit_merged, fit_running
@@ -23,6 +26,8 @@ from tickerframe.operators.strategy import DEFAULT_STRATEGY, Strategy
 # So many tickers, with some ten thousand numbers each, are fitted at once.
 _FITS_AT_ONCE = 128
 
+_FITS = pa.schema({"ticker": pa.string(), "n_samples": pa.int64(), "fit": pa.list_(pa.float64())})
+
 
 def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
     """Fit each ticker's training closes on the ``lookback`` before them, with an intercept and no penalty.
@@ -30,9 +35,21 @@ def fit_linear(split: DataFrame, lookback: int = 5) -> DataFrame:
     Gives ``status``, ``n_samples``, ``intercept`` and the slopes ``coef_<lookback>`` down to ``coef_1``,
     which weighs the latest close. Of equally good fits it takes the slopes of least norm. ``status`` is
     'ok', 'too_short' without a sample, or 'failed' if the closes are so large that their differences overflow.
+    Python holds one ticker's samples at a time, however many tickers a task has.
     """
-    blocks = _sample_blocks(split, lookback, in_training(), "ticker")
-    return _as_models(blocks.withColumn("fit", _weights(fit_block, lookback, "prices", "n_samples")), lookback)
+    prices = [*lag_names(lookback), "close_price"]
+
+    def fit_ticker(rows: pa.Table) -> pa.Table:
+        by_date = np.argsort(rows["trade_date"].to_numpy())
+        chosen = by_date[rows["is_sample"].to_numpy()[by_date]]
+        samples = np.array([rows[name].to_numpy() for name in prices], float).T[chosen]
+        with np.errstate(all="ignore"):
+            (weights,) = fit_block(samples.reshape(1, -1), np.array([len(samples)]), len(prices))
+        return pa.table([rows["ticker"][:1], [len(samples)], as_lists(weights[0], [len(prices)])], schema=_FITS)
+
+    is_sample = F.coalesce(in_training() & F.isnotnull(f"lag_{lookback}"), F.lit(False)).alias("is_sample")
+    days = with_lags(split, lookback).select("ticker", "trade_date", is_sample, *prices)
+    return _as_models(days.groupBy("ticker").applyInArrow(fit_ticker, from_arrow_schema(_FITS)), lookback)
 
 
 def monthly_factors(closes: DataFrame, lookback: int = 5) -> DataFrame:
