@@ -89,6 +89,14 @@ def rows_scanned(spark, action: Callable, location: str) -> int:
     return total
 
 
+def plan_that_wrote(spark, location: str) -> str:
+    """The physical plan of the latest write to a path that holds ``location``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
+    return next(plan for plan in plans if f"Arguments: file:{location}" in plan and "WriteFiles" in plan)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:

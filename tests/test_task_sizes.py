@@ -1,9 +1,11 @@
 """More input makes more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, panel_of
+from tests.helpers import assert_same_rows, day, panel_of, plan_that_wrote
 from tests.test_physical_plans import plan_of
 from tickerframe import parallelism
 from tickerframe.models import linear
@@ -43,6 +45,12 @@ def test_usable_records_are_found_in_tasks_sized_by_the_text(many_files, usual_t
     assert [(row.n_records, row.n_incomplete) for row in accounting.collect()] == [(3, 3)] * 40 * usual_tasks
 
 
+def test_the_days_of_usable_records_are_told_apart_in_tasks_sized_by_the_text(spark, many_files, usual_tasks, tmp_path):
+    usable.usable_records(many_files, day("2025-01-01"), str(tmp_path))
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\)", plan_that_wrote(spark, f"{tmp_path}/accounting"))
+    assert shuffles and all("trade_date" not in keys and int(tasks) > usual_tasks for keys, tasks in shuffles)
+
+
 def test_bars_are_shuffled_once_unless_their_ticker_is_crowded(spark, odd_dir, monkeypatch):
     bars = inputs.bars(spark, odd_dir)
     series, tasks = measured_price_series(bars)

@@ -9,6 +9,7 @@ from tickerframe.models.arima_orders import ArimaOrder
 from tickerframe.models.forest import ForestSettings
 from tickerframe.plans.study import StudySettings, study_files
 from tickerframe.plans.usable import usable_records
+from tickerframe.sources import price_files
 from tickerframe.sources.file_gaps import count_values, report_gaps
 
 AS_OF = day("2025-01-01")
@@ -39,6 +40,14 @@ def test_every_record_is_accounted_for_in_both_scopes(files, tmp_path):
         usable_records(files, AS_OF, str(tmp_path), "all")
 
 
+def test_records_count_the_same_in_a_file_that_is_cut_into_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(price_files, "RECORDS_PER_PIECE", 4)
+    files = files_of(spark, {"large.txt": price_file(), "undated.txt": "Date,Close\n,1\nsoon,2\n"})
+    accounting = usable_records(files, AS_OF, str(tmp_path)).accounting.where("column_scope = 'file'")
+    assert_same_rows(accounting, [("large", "file", 63, 1, 1, 1, 30, 0, 30), ("undated", "file", 2, 2, 0, 0, 0, 0, 0)])
+
+
 def test_a_study_can_start_from_the_usable_rows_and_take_any_order(files, tmp_path):
     settings = StudySettings(forest=ForestSettings(n_trees=2), arima_order=ArimaOrder(1, 0, 2))
     study = study_files(files, AS_OF, str(tmp_path), settings=settings, column_scope="file")

@@ -11,7 +11,7 @@ from tickerframe.errors import InputError
 from tickerframe.operators.cleaning import drop_incomplete_rows
 from tickerframe.parallelism import run_together
 from tickerframe.plans.ingest import screen_files, store_features
-from tickerframe.sources.price_files import FILE_COLUMNS, STANDARD_LAYOUT, FileLayout, deal_out, parse_prices
+from tickerframe.sources.price_files import FILE_COLUMNS, STANDARD_LAYOUT, FileLayout, count_records
 from tickerframe.sources.stored_table import store
 
 # Whose further columns a row must have values in: those of its own file, or those of every file that loads.
@@ -44,10 +44,10 @@ def usable_records(
     screened = screen_files(files, output, layout=layout)
     demands = {name: has_further_values(screened.inventory, name, layout) for name in COLUMN_SCOPES}
     features = store_features(screened.files, as_of, output, years, layout)
-    records = parse_prices(deal_out(screened.files, layout), layout)
+    loaded = count_records(screened.files, layout)
     return UsableRecords(
         *run_together(
-            lambda: store(_accounting(records, features, demands), f"{output}/accounting"),
+            lambda: store(_accounting(loaded, features, demands), f"{output}/accounting"),
             lambda: store(drop_incomplete_rows(features).where(demands[scope]), f"{output}/usable_rows"),
         )
     )
@@ -75,12 +75,7 @@ def _any_of(struct: Column, fields: Sequence[str]) -> Column:
     return F.greatest(*[struct[name].isNotNull() for name in fields])
 
 
-def _accounting(records: DataFrame, features: DataFrame, demands: dict[str, Column]) -> DataFrame:
-    loaded = records.groupBy("ticker").agg(
-        F.count("*").alias("n_records"),
-        F.count("trade_date").alias("dated"),
-        F.count_distinct("trade_date").alias("days"),
-    )
+def _accounting(loaded: DataFrame, features: DataFrame, demands: dict[str, Column]) -> DataFrame:
     is_complete = F.least(*map(F.isnotnull, features.columns))
     prepared = features.groupBy("ticker").agg(
         F.count("*").alias("recent"),

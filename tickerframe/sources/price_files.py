@@ -18,7 +18,7 @@ from tickerframe.functions import csv_text
 from tickerframe.functions.date_formats import count_votes, date_in, leading_formats
 from tickerframe.functions.scalars import parse_date, parse_number
 from tickerframe.parallelism import task_count, tasks_for
-from tickerframe.schemas import BAR_NUMBERS
+from tickerframe.schemas import BAR_KEY, BAR_NUMBERS
 
 # Header names, and the columns that they are bound to.
 FILE_COLUMNS = {
@@ -255,6 +255,26 @@ def parse_prices(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> Data
     )
 
 
+def count_records(files: FilesBySize, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Each ticker's ``n_records``, how many of them are ``dated``, and on how many different ``days``.
+
+    Telling days apart takes memory for each, so it is left to the :func:`series_tasks` and not done in the scan.
+    A large file is first reduced, by many tasks, to one count per date.
+    """
+    tasks = series_tasks(files)
+    records = parse_prices(deal_out(files._replace(pieces=None), layout), layout)
+    dates = records.select(*BAR_KEY, F.lit(1).alias("count"))
+    if files.pieces is not None:
+        pieces = files.pieces if files.is_dealt_out else files.pieces.repartition(tasks)
+        dates = dates.unionByName(parse_prices(pieces, layout).groupBy(*BAR_KEY).count())
+    per_date = dates.repartition(tasks, "ticker").groupBy(*BAR_KEY).agg(F.sum("count").alias("count"))
+    return per_date.groupBy("ticker").agg(
+        F.sum("count").alias("n_records"),
+        F.sum(F.when(F.isnotnull("trade_date"), F.col("count")).otherwise(0)).alias("dated"),
+        F.count("trade_date").alias("days"),
+    )
+
+
 def date_problems(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT, strict: bool = False) -> DataFrame:
     """The records without a usable date, as 'missing' or 'invalid'. ``strict`` fails on an invalid one."""
     dated = _bind(_inspect_dates(files, layout), {"Date": "date_text"})
