@@ -221,3 +221,24 @@ def test_the_search_visits_a_repeated_draw_once_and_a_pure_node_never(monkeypatc
     x, y = np.arange(10.0)[None], np.array([1.0] * 8 + [50, 60])
     trees, _ = grow_trees(x, y, np.repeat(np.arange(10), 3)[None], np.array([[0]]), 10)
     assert visited == [10, 2] and list(sum_predictions(trees, x)) == list(y)
+
+
+def test_equal_values_are_looked_for_only_in_nodes_that_would_part_them(monkeypatch):
+    search, looked_up = tree_search._best_cuts, []
+
+    def counting_search(orders, value_of, *arguments):
+        def counted(feature, member):
+            looked_up.append(member.size)
+            return value_of(feature, member)
+
+        return search(orders, counted, *arguments)
+
+    monkeypatch.setattr(tree_search, "_best_cuts", counting_search)
+    x, draws = np.arange(100.0)[None] // 2, np.arange(100)[None]
+    for first_high, n_looked_up in ((60, 2), (61, 2 + 100 + 2)):
+        looked_up.clear()
+        labels = np.zeros(100)
+        labels[np.argsort(x[0])[first_high:]] = 1
+        trees, _ = grow_trees(x, labels, draws, np.array([[0]]), 1)
+        error = {cut: squared_error(labels[x[0] < cut]) + squared_error(labels[x[0] > cut]) for cut in x[0, 2:] - 0.5}
+        assert trees.value[0] == min(error, key=error.get) and sum(looked_up) == n_looked_up
