@@ -53,6 +53,12 @@ def test_forests_add_no_shuffle_and_return_no_unused_trees(spark, odd_dir, query
     assert plan.count("Exchange") == 2 and plan.count("Sort [") == 1 and "trees#" not in plan
 
 
+def test_the_training_summary_fits_its_forests_from_the_stored_split_in_place(spark, odd_dir):
+    plan = plan_of(models.training_summary(spark, odd_dir))
+    assert "Bucketed: true" in plan and "REPARTITION" not in plan
+    assert "Exchange" not in plan.rpartition("FlatMapGroupsInArrow")[2]
+
+
 @pytest.mark.parametrize("query", [scoring.common_day_comparison, strategy.holdout_backtest])
 def test_model_comparisons_shuffle_once_after_the_versions_are_reduced(spark, odd_dir, query):
     assert plan_of(query(spark, odd_dir)).count("Exchange") == 2
