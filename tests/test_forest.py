@@ -137,6 +137,18 @@ def test_stored_forests_predict_without_a_new_fit(spark, split, tmp_path):
     assert_same_rows(again, forest.held_out_predictions(stored))
 
 
+def test_a_fit_predicts_its_test_samples_without_a_second_descent(split, monkeypatch):
+    samples, features = next_close_samples(split.where("ticker = 'dear'")).toArrow(), list(FOREST_FEATURES)
+    samples = samples.sort_by("origin_date")
+    with monkeypatch.context() as patch:
+        patch.setattr(tree_search, "leaf_finder", lambda trees: pytest.fail("The trees were descended again"))
+        patch.setattr(forest, "_DRAWS_PER_BLOCK", 500)
+        fit = forest._fit(samples, features, SMALL)
+    descended = forest._predict(fit["trees"], forest._feature_matrix(samples[fit["n_samples"] :], features))
+    assert len(fit["trees"]) > 1 and len(descended) == 33
+    assert fit["test_predictions"].field("predicted").to_pylist() == list(descended.clip(*fit["label_range"]))
+
+
 def test_stored_forests_predict_each_inserted_day_from_the_complete_day_before(spark, data_dir, samples):
     days = f"""
         SELECT ticker, trade_date, lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS origin, close_price
