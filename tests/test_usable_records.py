@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, day, weekdays
+from tests.helpers import assert_same_rows, day, plan_that_wrote, weekdays
 from tests.test_price_files import files_of
 from tickerframe.errors import InputError
 from tickerframe.models.arima_orders import ArimaOrder
-from tickerframe.models.forest import ForestSettings
+from tickerframe.models.forest import ForestSettings, forest_tasks
 from tickerframe.plans.study import StudySettings, study_files
 from tickerframe.plans.usable import usable_records
 from tickerframe.sources import price_files
@@ -65,3 +65,10 @@ def test_the_gap_report_grows_linearly_with_files_that_bring_their_own_names(spa
     expected = [("t7", f"Own{n}", 2, 2 - (n == 7)) for n in range(300)] + [("t7", "Close", 2, 1)]
     assert_same_rows(report.of_ticker("t7"), expected)
     assert report.of_ticker("absent").isEmpty()
+
+
+def test_a_large_study_keeps_its_rows_in_the_tasks_that_the_text_was_dealt_to(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_files, "TEXT_BYTES_PER_TASK", 3 * len(price_file()) // forest_tasks(spark))
+    study = study_files(files, AS_OF, str(tmp_path), settings=StudySettings(forest=ForestSettings(n_trees=2)))
+    assert "Exchange" not in plan_that_wrote(spark, f"{tmp_path}/forests")
+    assert_same_rows(study.winners.select("ticker", "n_test"), [(ticker, 6) for ticker in ("full", "part", "hollow")])
