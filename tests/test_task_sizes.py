@@ -78,6 +78,15 @@ def test_files_are_explored_in_tasks_sized_by_the_text(many_files, usual_tasks,
     assert [row.ticker for row in findings.collect()] == ["t0", "t0"]
 
 
+def test_first_rows_are_found_in_the_tasks_that_the_text_was_dealt_to(spark, many_files, tmp_path):
+    heads = explore.explore(many_files, day("2025-01-01"), str(tmp_path)).first_rows_per_ticker
+    plan = plan_that_wrote(spark, f"{tmp_path}/first_rows_per_ticker")
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert sorted(heads.groupBy("row_no", "close_price").count().collect()) == [
+        (number, number, many_files.count()) for number in (1, 2, 3)
+    ]
+
+
 def test_a_linear_fit_holds_the_samples_of_one_ticker_at_a_time(spark, monkeypatch):
     fit_block = linear.fit_block
 

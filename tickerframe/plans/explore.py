@@ -15,8 +15,9 @@ from tickerframe.operators.rankings import highest_mean_return, most_volatile_mo
 from tickerframe.parallelism import run_together
 from tickerframe.plans.ingest import panel_from_files, screen_files
 from tickerframe.sources.file_gaps import GapReport, report_gaps
-from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout
+from tickerframe.sources.price_files import STANDARD_LAYOUT, FileLayout, series_tasks
 from tickerframe.sources.stored_table import store
+from tickerframe.sources.ticker_table import TickerTable
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,10 @@ def explore(
     """
     screened = screen_files(files, output, count_values=True, layout=layout)
     kept = recent_years(fill_gaps(panel_from_files(screened.files, layout, further_columns=True)), as_of, years)
+    # Read bucket by bucket, a task sorts no more rows than one wrote. A plain scan packs files by compressed size.
+    table = TickerTable(files.sparkSession, f"{output}/filled_panel", buckets=series_tasks(screened.files))
     panel, *gaps = run_together(
-        lambda: store(with_volatility(with_moving_averages(with_daily_return(kept))), f"{output}/filled_panel"),
+        lambda: table.write(with_volatility(with_moving_averages(with_daily_return(kept)))),
         *[partial(store, rows, f"{output}/{name}") for name, rows in vars(report_gaps(screened.inventory)).items()],
     )
     heads, head, best_ticker, wildest_month = run_together(
